@@ -7,10 +7,10 @@ requests cost about as much as one report.
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forwardbook.functions.rules import HORIZON_MONTHS, REPORT_DATE, variance_pct, years_before
+from forwardbook.functions.rules import HORIZON_MONTHS, REPORT_DATE, anniversaries, variance_pct, years_before
 from forwardbook.operators.bookings import build_facts
 from forwardbook.operators.positions import position_spans
 from forwardbook.operators.reports import MEASURES, year_comparison
@@ -23,9 +23,38 @@ from forwardbook.schemas import (
     TAG_FEED,
     VERSION,
 )
-from forwardbook.sources.store import BROADCAST_ROW_LIMIT
+from forwardbook.sources.store import (
+    BROADCAST_ROW_LIMIT,
+    COUNTRY_SNAPSHOT,
+    TAG_SNAPSHOT,
+    ensure_checkpoint_dir,
+    read_table,
+)
 
 DIMENSION_FILTERS = ["tour_type", "tour_generic_code", "country_code"]
+FILTERS = [*DIMENSION_FILTERS, "tag_name"]
+
+# The wording that questions may use besides the names of countries, tours, tour types and tags.
+WORD = r"[0-9]+\.[0-9]+|[\p{L}\p{M}\p{N}]+|%"
+PASSENGERS = r"\b(?:pax|passengers|travellers|travelers|people)\b"
+MONTHS_AHEAD = r"\b(?:next|coming) ([0-9]{1,4}) (?:departure )?months?\b"
+SHORTFALL = (
+    r"\b(?:below|down|behind|trails?) (?:by )?(?:more than )?([0-9.]{1,6}) (?:%|percent)"
+    r"|\b(?:more than )?([0-9.]{1,6}) (?:%|percent) (?:below|down|behind)\b"
+)
+BREAKDOWNS = {
+    "departure_month": r"\b(?:months?|monthly)\b",
+    "country_code": r"\b(?:by|per|each|which) (?:country|countries|destinations?)\b",
+    "tour_type": r"\b(?:by|per|each|which) tour types?\b",
+    "tour_generic_code": r"\b(?:by|per|each|which) tours?\b(?! type)",
+    "tag_name": r"\b(?:by|per|each|which) (?:tags?|themes?)\b",
+}
+FILLER_WORDS = """
+    a against all and are booked booking bookings compare compared departing departure departures do does doing
+    for forward give have holidays how in is it last list look looking many me much of on or our over overall
+    please position revenue s sales show tag tagged the this to total tour tours trips value versus vs we what
+    where which with worth year yoy
+""".split()
 
 
 def yoy_report_requests(spark: SparkSession, data_dir: str, default_date: date = REPORT_DATE) -> DataFrame:
@@ -116,3 +145,156 @@ def yoy_report_requests(spark: SparkSession, data_dir: str, default_date: date =
         .select("request_id", "status", *totals)
         .withColumn("variance_pct", variance_pct(F.col("current_total"), F.col("prior_total")))
     )
+
+
+def interpret_questions(questions: DataFrame, position: DataFrame) -> DataFrame:
+    """Turn each question into parameters: lists of filter values, measure, months, breakdown and threshold.
+
+    Names are found by joining a question's words to the names that occur in its tenant's position. Of
+    several spellings the most valuable is meant, and a name inside a longer one does not count. Words
+    that are neither a name nor known wording are returned as ``unknown_words``.
+    """
+    spellings = [("country_code", "country_name"), *zip(FILTERS, FILTERS)]
+    entries = [
+        F.struct(F.lit(dimension).alias("dimension"), F.col(dimension).alias("value"), F.col(text).alias("text"))
+        for dimension, text in spellings
+    ]
+    names = (
+        position.select("tenant_id", "booking_value", F.inline(F.array(*entries)))
+        .where(F.col("value").isNotNull())
+        .groupBy("tenant_id", "dimension", "value", "text")
+        .agg(F.sum("booking_value").alias("weight"))
+        .groupBy("tenant_id", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("name"))
+        .agg(F.max(F.struct("weight", "dimension", "value")).alias("meaning"))
+        .select("tenant_id", F.get("name", 0).alias("word"), "name", "meaning.dimension", "meaning.value")
+    )
+
+    questions = questions.withColumn("words", F.regexp_extract_all(F.lower("question"), F.lit(WORD), 0))
+    earlier = Window.partitionBy("question_id").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    mentions = (
+        questions.select("question_id", "tenant_id", "words", F.posexplode("words").alias("start", "word"))
+        .join(names, ["tenant_id", "word"])
+        .where(F.slice("words", F.col("start") + 1, F.size("name")) == F.col("name"))
+        .withColumn("end", F.col("start") + F.size("name") - 1)
+        .withColumn("covered_up_to", F.coalesce(F.max("end").over(earlier), F.lit(-1)))
+        .where(F.col("end") > F.col("covered_up_to"))
+        .groupBy("question_id")
+        .agg(
+            F.flatten(F.collect_list(F.sequence("start", "end"))).alias("in_names"),
+            *[F.collect_set(F.when(F.col("dimension") == name, F.col("value"))).alias(name) for name in FILTERS],
+        )
+    )
+
+    outside_names = F.filter("words", lambda word, index: ~F.array_contains("in_names", index).eqNullSafe(True))
+    without_numbers = F.regexp_replace("wording", f"{MONTHS_AHEAD}|{SHORTFALL}", "")
+    leftover = F.regexp_replace(without_numbers, "|".join([PASSENGERS, *BREAKDOWNS.values()]), "")
+    threshold = F.concat(F.regexp_extract("wording", SHORTFALL, 1), F.regexp_extract("wording", SHORTFALL, 2))
+    breakdowns = [F.when(without_numbers.rlike(pattern), name) for name, pattern in BREAKDOWNS.items()]
+    months_ahead = F.regexp_extract("wording", MONTHS_AHEAD, 1).try_cast("int")
+    return (
+        questions.join(mentions, "question_id", "left")
+        .withColumn("wording", F.array_join(outside_names, " "))
+        .select(
+            "question_id",
+            "tenant_id",
+            "question",
+            *[F.sort_array(F.coalesce(name, F.array())).alias(name) for name in FILTERS],
+            F.when(F.col("wording").rlike(PASSENGERS), "pax").otherwise("value").alias("measure_name"),
+            F.coalesce(months_ahead, F.lit(HORIZON_MONTHS)).alias("months_ahead"),
+            F.array_compact(F.array(*breakdowns)).alias("breakdowns"),
+            threshold.try_cast("decimal(10,4)").alias("shortfall_pct"),
+            F.array_except(F.split(leftover, " "), F.lit(["", *FILLER_WORDS])).alias("unknown_words"),
+        )
+    )
+
+
+def answer_questions(questions: DataFrame, store: str, snapshot_date: date = REPORT_DATE) -> DataFrame:
+    """Answer questions (``question_id``, ``tenant_id``, ``question``) from a store's two snapshot tables.
+
+    A question such as "How many passengers for Walking in Peru over the next 6 months, by month?" or
+    "Which months is Peru more than 10% below last year?" gets one row per ``item`` of its breakdown, or
+    a single row with a null item for a total or when nothing matches.
+
+    Nothing is guessed. The status is 'not_understood' if a word is unknown or the question makes no
+    sense, and 'several_tags' if the answer would sum across tags.
+    """
+    spark = questions.sparkSession
+    ensure_checkpoint_dir(spark)
+    dates = anniversaries(snapshot_date, 1)
+    by_country = read_table(spark, store, COUNTRY_SNAPSHOT, periods=dates).withColumn("has_tags", F.lit(False))
+    by_tag = read_table(spark, store, TAG_SNAPSHOT, periods=dates).withColumn("has_tags", F.lit(True))
+    position = by_country.unionByName(by_tag, allowMissingColumns=True).withColumn(
+        "departure_month", F.date_format(F.add_months(F.lit(snapshot_date), F.col("rdm") - 1), "yyyy-MM")
+    )
+
+    makes_sense = (
+        F.col("tenant_id").isNotNull()
+        & F.col("question").rlike(WORD)
+        & (F.size("unknown_words") == 0)
+        & (F.size("breakdowns") <= 1)
+        & F.col("months_ahead").between(1, HORIZON_MONTHS)
+    )
+    sums_tags = (F.size("tag_name") > 1) & (F.col("breakdown") != "tag_name")
+    asked = (
+        interpret_questions(questions, position)
+        .withColumn("breakdown", F.coalesce(F.get("breakdowns", 0), F.lit("total")))
+        .withColumn(
+            "status", F.when(makes_sense, F.when(sums_tags, "several_tags").otherwise("ok")).otherwise("not_understood")
+        )
+        .checkpoint()
+    )
+    answerable = asked.where(F.col("status") == "ok")
+
+    # A shape says which dimensions are filtered and which is broken down. There are 96 at most.
+    shapes = answerable.select(
+        "tenant_id",
+        "breakdown",
+        *[(F.size(name) > 0).alias(f"by_{name}") for name in FILTERS],
+        ((F.size("tag_name") > 0) | (F.col("breakdown") == "tag_name")).alias("has_tags"),
+    ).distinct()
+    members = position.join(shapes, ["tenant_id", "has_tags"]).withColumn(
+        "item", F.coalesce(*[F.when(F.col("breakdown") == name, F.col(name)) for name in BREAKDOWNS])
+    )
+    for name in FILTERS:
+        is_used = F.col(f"by_{name}")
+        members = members.where(~is_used | F.col(name).isNotNull()).withColumn(name, F.when(is_used, F.col(name)))
+    sums = members.groupBy(
+        "tenant_id", F.struct(*FILTERS).alias("series"), "breakdown", "item", "snapshot_date", "rdm"
+    ).agg(F.sum("booking_value").alias("booking_value"), F.sum("no_of_pax").alias("no_of_pax"))
+
+    # Questions that mean the same are answered once. One that names several values covers several series.
+    meaning = ["tenant_id", "filters", "breakdown", "months_ahead"]
+    lookups = answerable.withColumn("filters", F.struct(*FILTERS)).select(*meaning).distinct()
+    for name in FILTERS:
+        lookups = lookups.withColumn(name, F.explode_outer(f"filters.{name}"))
+    answers = (
+        lookups.withColumn("series", F.struct(*FILTERS))
+        .join(sums, ["tenant_id", "series", "breakdown"])
+        .where(F.col("rdm") <= F.col("months_ahead"))
+        .groupBy(*meaning, "item")
+        .agg(*year_comparison(F.col("snapshot_date") == snapshot_date))
+    )
+
+    is_pax = F.col("measure_name") == "pax"
+    current, prior, threshold = F.col("current_total"), F.col("prior_total"), F.col("shortfall_pct")
+    lines = (
+        answerable.withColumn("filters", F.struct(*FILTERS))
+        .join(answers, meaning)
+        .withColumn("current_total", F.when(is_pax, F.col("current_pax")).otherwise(F.col("current_value")))
+        .withColumn("prior_total", F.when(is_pax, F.col("prior_pax")).otherwise(F.col("prior_value")))
+        .where(threshold.isNull() | ((prior > 0) & (current * 100 < prior * (100 - threshold))))
+        .select("question_id", "item", "current_total", "prior_total")
+    )
+    empty_total = F.when((F.col("status") == "ok") & (F.col("breakdown") == "total") & threshold.isNull(), 0)
+    return asked.join(lines, "question_id", "left").select(
+        "question_id",
+        "question",
+        "status",
+        F.array_join("unknown_words", " ").alias("unknown_words"),
+        "measure_name",
+        "breakdown",
+        "item",
+        F.coalesce(current, empty_total).alias("current_total"),
+        F.coalesce(prior, empty_total).alias("prior_total"),
+        variance_pct(current, prior).alias("variance_pct"),
+    )

@@ -150,7 +150,6 @@ def main(arguments: list[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     spark = (
         SparkSession.builder.appName(f"forwardbook {args.command}")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )

@@ -1 +1 @@
-"""Business rules shared by the jobs, as Column expressions."""
+"""Business rules and building blocks that several jobs share."""

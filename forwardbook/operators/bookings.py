@@ -135,6 +135,8 @@ def assemble_versions(headers: DataFrame, countries: DataFrame, tags: DataFrame)
         )
         lists = (
             kept_rows(feed, columns)
+            # Lists are no smaller than their rows, so it is cheaper to shuffle first and collect afterwards.
+            .repartition(*VERSION)
             .select(*VERSION, F.struct(*columns).alias("child"), line.alias("line"))
             .groupBy(*VERSION)
             .agg(

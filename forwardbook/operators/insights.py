@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forwardbook.functions.groups import with_group_aggregates
 from forwardbook.functions.rules import (
     PRIOR_YEARS,
     REPORT_DATE,
@@ -26,7 +27,7 @@ from forwardbook.sources.store import ensure_checkpoint_dir
 HLL_BUCKET_BITS = 14
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the group's size.
 QUANTILE_ACCURACY = 1_000
-# The frequent-items sketch tracks this many clients, so counts are off by less than 0.04% of all bookings.
+# The frequent-items sketch tracks at least this many clients, for an error below 0.04% of all bookings.
 TRACKED_CLIENTS = 10_000
 
 
@@ -153,7 +154,8 @@ def approx_top_clients(spark: SparkSession, data_dir: str, min_share: float = 0.
     threshold = 0.75 * min_share
     # No more than this many clients can each hold that share.
     candidates = int(1 / threshold) + 1
-    frequent = F.call_function("approx_top_k", F.col("client_code"), F.lit(candidates), F.lit(TRACKED_CLIENTS))
+    tracked = max(TRACKED_CLIENTS, 50 * candidates)
+    frequent = F.call_function("approx_top_k", F.col("client_code"), F.lit(candidates), F.lit(tracked))
     return (
         live_bookings(headers)
         .where(F.col("client_code").isNotNull())
@@ -176,26 +178,26 @@ def collapse_to_stars(edges: DataFrame) -> DataFrame:
         F.struct(F.col("high").alias("node"), F.col("low").alias("neighbour")),
         F.struct(F.col("low").alias("node"), F.col("high").alias("neighbour")),
     )
+    least_neighbour = F.min("neighbour").alias("least")
     while True:
         edges = edges.where(F.col("high") != F.col("low")).distinct().checkpoint()
         links = edges.select("tenant_id", F.inline(both_ways))
-        nodes = links.groupBy("tenant_id", "node").agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
+        nodes = links.groupBy("tenant_id", "node").agg(least_neighbour, F.count("*").alias("degree"))
         # In a star, a node that has a smaller neighbour has no other.
         if nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return edges
 
         # Large star: each node attaches its greater neighbours to the least node that it knows.
         edges = (
-            links.where(F.col("neighbour") > F.col("node"))
-            .join(nodes, ["tenant_id", "node"])
+            with_group_aggregates(links, ["tenant_id", "node"], "neighbour", least_neighbour)
+            .where(F.col("neighbour") > F.col("node"))
             .select("tenant_id", F.col("neighbour").alias("high"), F.least("node", "least").alias("low"))
         )
         # Small star: each node attaches itself and its smaller neighbours to the least of them.
-        least_below = edges.groupBy("tenant_id", "high").agg(F.min("low").alias("least"))
-        edges = edges.join(least_below, ["tenant_id", "high"]).select(
+        edges = with_group_aggregates(edges, ["tenant_id", "high"], "low", F.min("low").alias("least")).select(
             "tenant_id",
-            F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"),
-            F.col("least").alias("low"),
+            F.when(F.col("low") > F.col("least"), F.col("low")).otherwise(F.col("high")).alias("high"),
+            F.least("low", "least").alias("low"),
         )
 
 
@@ -211,30 +213,21 @@ def duplicate_booking_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
 
-    same_trip = F.when(
-        F.col("tour_generic_code").isNotNull(),
-        F.struct(F.lit("trip").alias("kind"), F.col("departure_date").alias("day"), F.col("tour_generic_code").alias("detail")),
-    )
-    same_sale = F.when(
-        F.col("booking_value") > 0,
-        F.struct(F.lit("sale").alias("kind"), F.col("booking_date").alias("day"), F.col("booking_value").cast("string").alias("detail")),
-    )
+    # A booking's two keys, by position: a day with a detail that is null where the key matches nothing.
+    price = F.when(F.col("booking_value") > 0, F.col("booking_value").cast("string"))
+    trip = F.struct(F.col("departure_date").alias("day"), F.col("tour_generic_code").alias("detail"))
+    sale = F.struct(F.col("booking_date").alias("day"), price.alias("detail"))
     match_keys = (
         live_bookings(headers)
-        .where(F.col("client_code").isNotNull())
-        .select(*BOOKING, "client_code", "booking_value", F.explode(F.array(same_trip, same_sale)).alias("key"))
-        .where(F.col("key").isNotNull())
-        .select(*BOOKING, "client_code", "booking_value", "key.*")
+        .select(*BOOKING, "client_code", "booking_value", F.posexplode(F.array(trip, sale)).alias("kind", "key"))
+        .select(*BOOKING, "client_code", "booking_value", "kind", "key.*")
+        .where(F.col("client_code").isNotNull() & F.col("detail").isNotNull())
         .checkpoint()
     )
     match = ["client_code", "tenant_id", "kind", "day", "detail"]
-    leaders = (
-        match_keys.groupBy(*match)
-        .agg(F.min("enquiry_no").alias("leader"), F.count("*").alias("bookings"))
-        .where(F.col("bookings") > 1)
-    )
     matched = (
-        match_keys.join(leaders, match)
+        with_group_aggregates(match_keys, match, "enquiry_no", F.min("enquiry_no").alias("leader"))
+        .where(F.col("leader").isNotNull())
         .groupBy(*BOOKING, "booking_value")
         .agg(F.max("leader").alias("high"), F.min("leader").alias("low"))
         .checkpoint()
@@ -243,9 +236,7 @@ def duplicate_booking_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     stars = collapse_to_stars(matched.select("tenant_id", "high", "low"))
     roots = stars.select("tenant_id", F.col("high").alias("low"), F.col("low").alias("root"))
     members = matched.join(roots, ["tenant_id", "low"], "left").withColumn("group_no", F.coalesce("root", "low"))
-    groups = members.groupBy("tenant_id", "group_no").agg(
-        F.count("*").alias("group_size"), F.zeroifnull(F.sum("booking_value")).alias("group_value")
-    )
-    return members.join(groups, ["tenant_id", "group_no"]).select(
+    group_value = F.zeroifnull(F.sum("booking_value")).alias("group_value")
+    return with_group_aggregates(members, ["tenant_id", "group_no"], "enquiry_no", group_value).select(
         "tenant_id", "enquiry_no", "group_no", "group_size", "group_value"
     )

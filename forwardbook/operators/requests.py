@@ -7,7 +7,7 @@ requests cost about as much as one report.
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forwardbook.functions.rules import HORIZON_MONTHS, REPORT_DATE, anniversaries, variance_pct, years_before
@@ -57,6 +57,20 @@ FILLER_WORDS = """
 """.split()
 
 
+def totals_by_measure() -> Column:
+    """The columns of ``year_comparison`` as one record per measure, for each request to pick its own."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(measure).alias("measure_name"),
+                F.col(f"current_{measure}").cast(MONEY_TOTAL).alias("current_total"),
+                F.col(f"prior_{measure}").cast(MONEY_TOTAL).alias("prior_total"),
+            )
+            for measure in MEASURES
+        ]
+    )
+
+
 def yoy_report_requests(spark: SparkSession, data_dir: str, default_date: date = REPORT_DATE) -> DataFrame:
     """Answer every request in ``report_requests`` with this year's total, last year's and the variance.
 
@@ -87,7 +101,7 @@ def yoy_report_requests(spark: SparkSession, data_dir: str, default_date: date =
             "months_ahead": F.coalesce("months_ahead", F.lit(HORIZON_MONTHS)),
             "tag_names": F.array_distinct(F.array_compact("tag_names")),
         }
-    ).withColumns({"status": status, "series": series})
+    ).withColumns({"status": status, "series": F.when(status == "ok", series)})
     question = ["tenant_id", "series", "snapshot_date", "months_ahead"]
     questions = requests.where(F.col("status") == "ok").select(*question).distinct()
     asked_series = questions.select("tenant_id", "series").distinct()
@@ -128,22 +142,20 @@ def yoy_report_requests(spark: SparkSession, data_dir: str, default_date: date =
         .where(F.col("day").between(F.col("from_date"), F.col("to_date")))
         .groupBy(*question)
         .agg(*year_comparison(F.col("day") == F.col("snapshot_date")))
+        .select(*question, F.inline(totals_by_measure()))
     )
-
-    totals = {
-        f"{year}_total": F.when(
-            F.col("status") == "ok",
-            F.zeroifnull(F.when(F.col("measure_name") == "pax", F.col(f"{year}_pax")).otherwise(F.col(f"{year}_value"))),
-        ).cast(MONEY_TOTAL)
-        for year in ["current", "prior"]
-    }
+    no_match = F.when(F.col("status") == "ok", 0)
     return (
         requests.select("request_id", "status", "measure_name", *question)
         .distinct()
-        .join(answers, question, "left")
-        .withColumns(totals)
-        .select("request_id", "status", *totals)
-        .withColumn("variance_pct", variance_pct(F.col("current_total"), F.col("prior_total")))
+        .join(answers, [*question, "measure_name"], "left")
+        .select(
+            "request_id",
+            "status",
+            F.coalesce("current_total", no_match).alias("current_total"),
+            F.coalesce("prior_total", no_match).alias("prior_total"),
+            variance_pct(F.col("current_total"), F.col("prior_total")).alias("variance_pct"),
+        )
     )
 
 
@@ -245,13 +257,15 @@ def answer_questions(questions: DataFrame, store: str, snapshot_date: date = REP
     )
     answerable = asked.where(F.col("status") == "ok")
 
-    # A shape says which dimensions are filtered and which is broken down. There are 96 at most.
+    # A shape says which dimensions are filtered and which is broken down. A tenant has 96 at most.
     shapes = answerable.select(
         "tenant_id",
         "breakdown",
         *[(F.size(name) > 0).alias(f"by_{name}") for name in FILTERS],
         ((F.size("tag_name") > 0) | (F.col("breakdown") == "tag_name")).alias("has_tags"),
     ).distinct()
+    if shapes.count() <= BROADCAST_ROW_LIMIT:
+        shapes = F.broadcast(shapes)
     members = position.join(shapes, ["tenant_id", "has_tags"]).withColumn(
         "item", F.coalesce(*[F.when(F.col("breakdown") == name, F.col(name)) for name in BREAKDOWNS])
     )
@@ -273,15 +287,13 @@ def answer_questions(questions: DataFrame, store: str, snapshot_date: date = REP
         .where(F.col("rdm") <= F.col("months_ahead"))
         .groupBy(*meaning, "item")
         .agg(*year_comparison(F.col("snapshot_date") == snapshot_date))
+        .select(*meaning, "item", F.inline(totals_by_measure()))
     )
 
-    is_pax = F.col("measure_name") == "pax"
     current, prior, threshold = F.col("current_total"), F.col("prior_total"), F.col("shortfall_pct")
     lines = (
         answerable.withColumn("filters", F.struct(*FILTERS))
-        .join(answers, meaning)
-        .withColumn("current_total", F.when(is_pax, F.col("current_pax")).otherwise(F.col("current_value")))
-        .withColumn("prior_total", F.when(is_pax, F.col("prior_pax")).otherwise(F.col("prior_value")))
+        .join(answers, [*meaning, "measure_name"])
         .where(threshold.isNull() | ((prior > 0) & (current * 100 < prior * (100 - threshold))))
         .select("question_id", "item", "current_total", "prior_total")
     )

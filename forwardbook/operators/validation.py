@@ -8,6 +8,7 @@ or a child row without a valid header.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forwardbook.functions.groups import with_group_aggregates
 from forwardbook.functions.rules import header_fault, is_cancellation, is_valid_header
 from forwardbook.schemas import COUNTRY_FEED, HEADER_FEED, TAG_FEED, VERSION
 from forwardbook.sources.store import QUARANTINE, new_output_dir
@@ -36,18 +37,13 @@ def find_rejects(headers: DataFrame, countries: DataFrame, tags: DataFrame) -> D
     )
     rejects = invalid.unionByName(failed)
 
+    first_seq = F.min("row_seq").alias("first_seq")
     for feed, children, item in [("country", countries, "country_code"), ("tag", tags, "tag_name")]:
-        # Inside a struct, a null code or tag joins like any other value.
-        rows = children.select("row_seq", *VERSION, F.struct(item).alias("item"))
-        # Joining an aggregate back, unlike ranking in a window, lets Spark split a huge group of copies.
-        repeated = (
-            rows.groupBy(*VERSION, "item")
-            .agg(F.min("row_seq").alias("first_seq"), F.count("*").alias("copies"))
-            .where(F.col("copies") > 1)
-            .join(versions, VERSION, "left_semi")
-        )
+        # A null code or tag is an ordinary value, so it is rewritten into a key that joins.
+        item_key = {"item": F.coalesce(item, F.lit("")), "is_null": F.col(item).isNull()}
+        rows = children.withColumns(item_key)
         repeats = (
-            rows.join(repeated, [*VERSION, "item"])
+            with_group_aggregates(rows, [*VERSION, *item_key], "row_seq", first_seq, within=versions.select(*VERSION))
             .where(F.col("row_seq") > F.col("first_seq"))
             .select(F.lit(feed).alias("feed"), "row_seq", *VERSION, F.lit(f"duplicate_{feed}").alias("reason"))
         )
@@ -63,19 +59,14 @@ def validate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
 
-    repeated = (
-        headers.where(is_valid_header())
-        .groupBy(*VERSION)
-        .agg(F.max("row_seq").alias("last_seq"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    last_valid_seq = F.max(F.when(is_valid_header(), F.col("row_seq"))).alias("last_seq")
     status_if_valid = (
         F.when(F.col("row_seq") < F.col("last_seq"), "superseded")
         .when(is_cancellation(), "cancellation")
         .when(F.col("departure_date").isNull(), "no_departure")
         .otherwise("ok")
     )
-    return headers.join(repeated, VERSION, "left").select(
+    return with_group_aggregates(headers, VERSION, "row_seq", last_valid_seq).select(
         "row_seq", "tenant_id", "enquiry_no", F.coalesce(header_fault(), status_if_valid).alias("status")
     )
 
@@ -91,6 +82,7 @@ def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = N
         find_rejects(headers, countries, tags)
         .hint("rebalance", "tenant_id")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("tenant_id")
         .parquet(path)
     )

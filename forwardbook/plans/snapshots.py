@@ -184,9 +184,8 @@ def run_snapshots(
         table = SNAPSHOT_TABLES[letter]
         rows = build_snapshot(facts, dates).where(is_due).checkpoint()
         written = replace_partitions(rows, read_table(spark, store, table, periods=dates).where(is_due), store, table)
-        row_counts = {row.tenant_id: row.row_count for row in written.where(day == snapshot_date).collect()}
         for tenant in tenants:
-            counts[tenant][f"snapshot_{letter}_rows"] = row_counts.get(tenant, 0)
+            counts[tenant][f"snapshot_{letter}_rows"] = written.get((tenant, snapshot_date), 0)
 
     for table in SNAPSHOT_TABLES.values():
         retire_partitions(read_table(spark, store, table, tenants).where(is_expired), store, table)
@@ -247,7 +246,7 @@ def backfill(
     )
     steps.sort()
 
-    built = missing.select(*TENANT_DATE).limit(0)
+    built = set()
     if steps:
         start, end = steps[0].start, steps[-1].end
         is_relevant = (F.col("booking_month") <= f"{end:%Y-%m}") & (F.col("departure_date") >= start)
@@ -274,10 +273,11 @@ def backfill(
                     .withColumn("rdm", relative_month(F.col("departure_month"), day))
                 )
                 outgoing = stored[letter].where(day.between(step.start, step.end)).join(targets, TENANT_DATE, "left_semi")
-                built = built.union(replace_partitions(rows, outgoing, store, table).select(*TENANT_DATE))
+                built.update(replace_partitions(rows, outgoing, store, table))
             logger.info("Backfilled %s to %s", step.start, step.end)
 
-    actions = calendar.join(built.distinct().withColumn("action", F.lit("built")), TENANT_DATE, "left").select(
+    built_dates = spark.createDataFrame(list(built), calendar.select(*TENANT_DATE).schema)
+    actions = calendar.join(built_dates.withColumn("action", F.lit("built")), TENANT_DATE, "left").select(
         *TENANT_DATE, F.coalesce("action", F.lit("skipped")).alias("action")
     )
     for row in sorted(actions.groupBy("tenant_id", "action").count().collect()):

@@ -157,11 +157,14 @@ def select_tenants(tenants: DataFrame, tenant_id: str | None = None) -> tuple[di
     return supported, errors
 
 
-def summarise_landing(spark: SparkSession, landing_dir: str, tenants: DataFrame, failed: Collection[str]) -> DataFrame:
-    """Control totals of the landed files per tenant and feed. A failed tenant's figures are null."""
+def summarise_landing(
+    landing_dir: str, tenants: DataFrame, marks: Mapping[str, datetime], failed: Collection[str]
+) -> DataFrame:
+    """Control totals of the landed rows that await loading, per tenant and feed, or nulls if it failed."""
     header_rows, country_rows, tag_rows = [
-        spark.read.schema(schema)
+        tenants.sparkSession.read.schema(schema)
         .parquet(f"{landing_dir}/{feed}_feed.parquet")
+        .where(is_pending(marks))
         .select("tenant_id", F.lit(feed).alias("feed"), "enquiry_no", "booking_value", "modified_at")
         for feed, schema in FEEDS.items()
     ]
@@ -194,16 +197,19 @@ def extract_feeds(spark: SparkSession, data_dir: str, landing_dir: str | None =
     """Land each configured tenant's changes since its 'fact' mark from feeds that are replicated as Parquet.
 
     Invalid, repeated and orphan rows are landed too, so versions arrive whole. Repeating the extract
-    replaces the landing. Returns its control totals.
+    replaces each tenant's landing. Returns the control totals.
     """
     tenants = spark.read.schema(TENANTS).parquet(f"{data_dir}/tenants.parquet")
     run_log = spark.read.schema(RUN_LOG).parquet(f"{data_dir}/run_log.parquet")
     landing_dir = landing_dir or new_output_dir(spark, "landing")
+    if landing_dir.rstrip("/") == data_dir.rstrip("/"):
+        raise ValueError("The landing would overwrite the feeds that it is taken from")
 
     supported, errors = select_tenants(tenants)
     for tenant_id, error in errors.items():
         logger.error("Tenant %s is not extracted: %s", tenant_id, error)
-    is_wanted = F.col("tenant_id").isin(*supported) & is_pending(read_marks(run_log, "fact"))
+    marks = read_marks(run_log, "fact")
+    is_wanted = F.col("tenant_id").isin(*supported) & is_pending(marks)
     for feed, schema in FEEDS.items():
         (
             spark.read.schema(schema)
@@ -211,11 +217,11 @@ def extract_feeds(spark: SparkSession, data_dir: str, landing_dir: str | None =
             .where(is_wanted)
             .hint("rebalance", "tenant_id")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("tenant_id")
             .parquet(f"{landing_dir}/{feed}_feed.parquet")
         )
-    return summarise_landing(spark, landing_dir, tenants, errors)
+    return summarise_landing(landing_dir, tenants, marks, errors)
 
 
 def land_database(
@@ -340,7 +346,7 @@ def extract_from_databases(
     landing_dir, errors = land_databases(spark, supported, connections, marks, until or datetime.now(UTC))
     if len(errors) == len(supported):
         raise RuntimeError(f"No tenant could be extracted: {unsupported | errors}")
-    totals = summarise_landing(spark, landing_dir, tenants, unsupported | errors)
+    totals = summarise_landing(landing_dir, tenants, marks, unsupported | errors)
     return totals.withColumn("landing_dir", F.lit(landing_dir))
 
 

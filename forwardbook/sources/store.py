@@ -15,7 +15,7 @@ anything themselves. A partition that has to go, because it lost its last row or
 its files are listed under ``retired_files``, readers leave them out from then on, and the store's owner
 can reclaim the space from that list at any time.
 
-Only one job may write a tenant's data at a time.
+Only one job may write to a store at a time.
 """
 
 import logging
@@ -45,7 +45,7 @@ logger = logging.getLogger(__name__)
 # A list of keys is broadcast only after it has been counted and found to be no longer than this.
 BROADCAST_ROW_LIMIT = 1_000_000
 # Up to this many rows, the time of a write goes into opening files rather than filling them.
-SMALL_WRITE_ROWS = 10_000_000
+SMALL_WRITE_ROWS = 1_000_000
 
 # How each kind of period is spelled in folder names, and the glob that its values match.
 PERIOD_FOLDERS = {
@@ -239,33 +239,40 @@ def retire_partitions(rows: DataFrame, store: str, table: Table) -> None:
     It is the files that are listed, and Spark never reuses a file name. So a partition that is written
     again later is live again, and purging the listed files can never harm it.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     files = rows.select("source_file").distinct().checkpoint()
     if not files.isEmpty():
         files.write.mode("append").text(f"{store}/retired_files/{table.name}")
 
 
-def replace_partitions(rows: DataFrame, outgoing: DataFrame, store: str, table: Table) -> DataFrame:
+def replace_partitions(rows: DataFrame, outgoing: DataFrame, store: str, table: Table) -> dict[tuple, int]:
     """Write ``rows`` in place of the partitions that ``outgoing`` (from ``read_table``) covers.
 
     Partitions that receive rows are overwritten, outgoing ones that receive none are retired, and all
-    others keep their files. Returns the ``row_count`` of each written partition.
+    others keep their files. Returns the number of rows written per tenant and period.
+
+    ``rows`` is evaluated twice, to count and to write, so checkpoint it if it is costly.
     """
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
     partition = ["tenant_id", table.period]
-
-    written = rows.groupBy(*partition).agg(F.count("*").alias("row_count")).checkpoint()
-    partition_count, row_count = written.agg(F.count("*"), F.sum("row_count")).first()
+    census = (
+        rows.select(*partition, F.lit(1).alias("rows"))
+        .union(outgoing.select(*partition, F.lit(0)))
+        .groupBy(*partition)
+        .sum("rows")
+        .collect()
+    )
+    written = {(tenant_id, period): row_count for tenant_id, period, row_count in census if row_count}
+    emptied = [f"{tenant_id}/{period}" for tenant_id, period, row_count in census if not row_count]
     # Retiring comes first, so that a job which stops in between leaves no row in two partitions.
-    refilled = F.broadcast(written) if partition_count <= BROADCAST_ROW_LIMIT else written
-    retire_partitions(outgoing.join(refilled, partition, "left_anti"), store, table)
-    if not partition_count:
+    if emptied:
+        retire_partitions(outgoing.where(F.concat_ws("/", *partition).isin(emptied)), store, table)
+    if not written:
         return written
 
     folders = ["tenant_id", PERIOD_FOLDERS[table.period][0]]
     rows = rows.select(*table.columns).withColumnRenamed(table.period, folders[1])
-    if row_count <= SMALL_WRITE_ROWS:
-        rows = rows.repartition(min(partition_count, spark.sparkContext.defaultParallelism), *folders)
+    if sum(written.values()) <= SMALL_WRITE_ROWS:
+        rows = rows.repartition(min(len(written), rows.sparkSession.sparkContext.defaultParallelism), *folders)
     else:
         # Rebalancing splits a large tenant's partitions over as many tasks and files as they need.
         rows = rows.hint("rebalance", *folders)

@@ -8,7 +8,7 @@ import json
 import logging
 import os
 import sys
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ REPORTS = {
     "top-countries": reports.top_countries,
     "multi-year": reports.yoy_multi_year,
     "shortfall": reports.yoy_shortfall,
+    "price-volume": reports.yoy_price_volume,
     "by-tour": reports.yoy_by_tour,
     "by-financial-year": reports.yoy_by_financial_year,
     "by-tag": reports.tag_breakdown,
@@ -63,11 +64,13 @@ def parse_arguments(arguments: list[str] | None) -> argparse.Namespace:
     parser.set_defaults(output=None)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("daily", parents=[feeds, store, tenant, day, retention, sources], help="the daily run")
-    commands.add_parser("reconcile", parents=[feeds, store, tenant, sources], help="the weekly safety net")
     commands.add_parser("load", parents=[feeds, store, output], help="load the whole feeds")
     commands.add_parser("reload", parents=[feeds, store], help="discard the booking state and load all bookings again")
     commands.add_parser("audit", parents=[store, output], help="compare the booking state with the facts")
 
+    command = commands.add_parser("reconcile", parents=[feeds, store, tenant, sources], help="the weekly safety net")
+    command.add_argument("--overlap-days", type=int, default=0, help="how far to reach back beyond the mark")
+
     command = commands.add_parser("rebuild-month", parents=[feeds, store], help="replace one month of country facts")
     command.add_argument("month", help="booking month as yyyy-MM")
 
@@ -108,7 +111,8 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame | No
                 connections=args.connections,
             )
         case "reconcile":
-            outcomes = scheduled.reconcile(spark, args.data, args.store, args.tenant, args.connections)
+            overlap = timedelta(days=args.overlap_days)
+            outcomes = scheduled.reconcile(spark, args.data, args.store, args.tenant, args.connections, overlap=overlap)
             return outcomes.groupBy("tenant_id", "outcome").count()
         case "load":
             return fact_load.initial_fact_load(spark, args.data, args.store)
@@ -121,7 +125,7 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame | No
         case "stream":
             merge_stream(spark, args.inbox, args.store)
         case "snapshots":
-            counts = snapshots.run_snapshots(
+            snapshots.run_snapshots(
                 spark,
                 args.store,
                 args.date,
@@ -129,7 +133,7 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame | No
                 args.prior_years,
                 keep_later_dates=args.keep_later_dates,
             )
-            logger.info("Built snapshots: %s", counts)
+            return snapshots.snapshot_totals(spark, args.store).orderBy("tenant_id", "snapshot_date")
         case "backfill":
             configured = spark.read.schema(TENANTS).parquet(f"{args.data}/tenants.parquet")
             tenants = [row.tenant_id for row in configured.collect()]

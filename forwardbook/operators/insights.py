@@ -6,7 +6,7 @@ were cancelled, clients, distributions and double entries all need the headers t
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forwardbook.functions.groups import with_group_aggregates
@@ -19,7 +19,8 @@ from forwardbook.functions.rules import (
     takes_effect,
 )
 from forwardbook.operators.bookings import live_bookings, version_headers
-from forwardbook.operators.positions import open_facts
+from forwardbook.operators.positions import open_facts, version_totals
+from forwardbook.operators.reports import VALUE_COMPARISON, year_comparison
 from forwardbook.schemas import BOOKING, COUNTRY_FEED, HEADER_FEED, VERSION
 from forwardbook.sources.store import ensure_checkpoint_dir
 
@@ -88,6 +89,38 @@ def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def yoy_client_retention(spark: SparkSession, data_dir: str, snapshot_date: date = REPORT_DATE) -> DataFrame:
+    """Explain the variance on last year by clients who stayed, came and went.
+
+    A client with an open booking on both dates is 'retained', on this year's only 'new', and on last
+    year's only 'lost'. Bookings without a client are 'unknown'. The segments add up to the position.
+    """
+    headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
+    countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
+
+    client_years = (
+        open_facts(live_bookings(headers), anniversaries(snapshot_date, 1))
+        .select(*VERSION, "client_code", "snapshot_date")
+        .join(version_totals(countries), VERSION)
+        .groupBy("client_code", "tenant_id", "snapshot_date")
+        .agg(F.sum("booking_value").alias("booking_value"), F.sum("no_of_pax").alias("no_of_pax"))
+    )
+    is_current = F.col("snapshot_date") == snapshot_date
+    segment = (
+        F.when(F.col("client_code").isNull(), "unknown")
+        .when(F.count("*").over(Window.partitionBy("client_code", "tenant_id")) == 2, "retained")
+        .when(is_current, "new")
+        .otherwise("lost")
+    )
+    counts_as_client = F.col("client_code").isNotNull() & (is_current | (F.col("segment") == "lost"))
+    return (
+        client_years.withColumn("segment", segment)
+        .groupBy("tenant_id", "segment")
+        .agg(F.count_if(counts_as_client).alias("clients"), *year_comparison(is_current))
+        .select("tenant_id", "segment", "clients", *VALUE_COMPARISON)
+    )
+
+
 def approx_open_clients(
     spark: SparkSession, data_dir: str, snapshot_date: date = REPORT_DATE, prior_years: int = PRIOR_YEARS
 ) -> DataFrame:

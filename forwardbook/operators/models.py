@@ -25,11 +25,13 @@ from forwardbook.functions.rules import (
     years_before,
 )
 from forwardbook.operators.bookings import build_facts, live_bookings, version_headers
-from forwardbook.operators.positions import open_facts
+from forwardbook.operators.positions import open_facts, version_totals
 from forwardbook.operators.reports import year_comparison
-from forwardbook.schemas import BOOKING, COUNTRY_COLUMNS, COUNTRY_FEED, HEADER_COLUMNS, HEADER_FEED
+from forwardbook.schemas import BOOKING, COUNTRY_COLUMNS, COUNTRY_FEED, HEADER_COLUMNS, HEADER_FEED, MONEY_TOTAL, VERSION
 from forwardbook.sources.store import ensure_checkpoint_dir
 
+# Further ahead, last year's departures have not all happened yet, so there is nothing to learn from.
+FORECAST_MONTHS = 12
 # Clients are hashed into this many groups. An agency large enough to matter dominates its group.
 CLIENT_GROUPS = 1024
 # The weight of the risk model's ridge penalty, in bookings. It keeps rare clients near the average.
@@ -81,28 +83,20 @@ def yoy_mix_adjusted(
     return cells.drop("country_total", "month_total")
 
 
-def final_value_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    snapshot_date: date = REPORT_DATE,
-    prior_years: int = PRIOR_YEARS,
-    months_ahead: int = 12,
-) -> DataFrame:
-    """Forecast the final value of the coming departure months per country.
+def forecast_by_pickup(facts: DataFrame, snapshot_date: date, prior_years: int) -> DataFrame:
+    """Forecast what each country's position for the coming departure months will grow into.
 
     On the same day of each prior year, a country's position for a month later grew into a known final
     value. ``pickup_factor`` is the least-squares slope through the origin of those points, per tenant
-    and relative month, or 1 without any. The forecast is today's position times that factor.
+    and relative month, or 1 without any. ``forecast_value`` is the position times that factor, and
+    ``final_value`` is what has been booked for the month by now.
     """
-    headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
-    countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
-
     day, value = F.col("snapshot_date"), F.col("booking_value")
     points = (
-        build_facts(headers, countries, COUNTRY_COLUMNS)
+        facts.where(F.col("departure_date") >= years_before(snapshot_date, prior_years))
         .withColumn("snapshot_date", F.explode(F.lit(anniversaries(snapshot_date, prior_years))))
         .withColumn("rdm", relative_month(F.col("departure_date"), day))
-        .where((F.col("departure_date") >= day) & (F.col("rdm") <= months_ahead))
+        .where((F.col("departure_date") >= day) & (F.col("rdm") <= FORECAST_MONTHS))
         .groupBy("tenant_id", "country_code", "rdm", "snapshot_date")
         .agg(
             F.count_if(F.col("booking_date") <= day).alias("open_facts"),
@@ -127,10 +121,45 @@ def final_value_forecast(
             "training_points",
             "pickup_factor",
             (F.col("open_value") * F.col("pickup_factor")).alias("forecast_value"),
+            "final_value",
         )
     )
 
 
+def final_value_forecast(
+    spark: SparkSession, data_dir: str, snapshot_date: date = REPORT_DATE, prior_years: int = PRIOR_YEARS
+) -> DataFrame:
+    """The expected final value of the next twelve departure months, per country."""
+    headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
+    countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
+    facts = build_facts(headers, countries, COUNTRY_COLUMNS)
+    return forecast_by_pickup(facts, snapshot_date, prior_years).drop("final_value")
+
+
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, prior_years: int = PRIOR_YEARS
+) -> DataFrame:
+    """How good the forecast would have been a year ago, now that those months' final values are known.
+
+    Per tenant and relative month, ``forecast_error_pct`` sums the countries' absolute errors as a share
+    of the final value. ``no_pickup_error_pct`` is the same for taking the position itself as final.
+    """
+    headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
+    countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
+    facts = build_facts(headers, countries, COUNTRY_COLUMNS)
+
+    final = F.col("final_value").cast("double")
+    errors = [
+        (F.try_divide(F.sum(F.abs(F.col(estimate) - final)), F.sum(F.abs(final))) * 100).alias(name)
+        for name, estimate in [("forecast_error_pct", "forecast_value"), ("no_pickup_error_pct", "current_value")]
+    ]
+    return (
+        forecast_by_pickup(facts, years_before(run_date, 1), prior_years)
+        .groupBy("tenant_id", "rdm")
+        .agg(F.sum("forecast_value").alias("forecast_value"), F.sum(final).alias("final_value"), *errors)
+    )
+
+
 def cancellation_risk(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Score every booking's chance of being cancelled, from what was known when it was first made.
 
@@ -189,6 +218,32 @@ def cancellation_risk(spark: SparkSession, data_dir: str, run_date: date = REPOR
     )
 
 
+def risk_adjusted_position(spark: SparkSession, data_dir: str, snapshot_date: date = REPORT_DATE) -> DataFrame:
+    """The position per tenant and relative month, beside the part of it that is expected to travel.
+
+    A booking's risk covers its whole life, and it has already survived some of that. Cancellations are
+    taken to fall evenly between booking and departure, so only the share of the risk still ahead counts.
+    """
+    headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
+    countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
+    risks = cancellation_risk(spark, data_dir, snapshot_date)
+
+    time_passed = F.datediff("snapshot_date", "booking_date") / (F.datediff("departure_date", "booking_date") + 1)
+    chance_to_travel = (1 - F.col("risk")) / (1 - F.col("risk") * time_passed)
+    return (
+        open_facts(live_bookings(headers).drop("booking_value", "no_of_pax"), [snapshot_date])
+        .join(risks, BOOKING)
+        .join(version_totals(countries), VERSION)
+        .groupBy("tenant_id", "rdm")
+        .agg(
+            F.count("*").alias("bookings"),
+            F.sum("booking_value").cast(MONEY_TOTAL).alias("booking_value"),
+            F.sum(chance_to_travel).alias("expected_bookings"),
+            F.sum(chance_to_travel * F.col("booking_value")).alias("expected_value"),
+        )
+    )
+
+
 def expected_booking_value(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Estimate what each live booking should be worth, to fill in unpriced ones and expose mistyped values.
 

@@ -349,6 +349,30 @@ def yoy_shortfall(
     )
 
 
+def yoy_price_volume(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot_date: date = REPORT_DATE,
+    selection: Selection = EVERYTHING,
+    from_store: bool = False,
+) -> DataFrame:
+    """Split each country's variance into what more passengers brought and what higher prices did.
+
+    ``volume_effect`` values the change in passengers at last year's price per head, and ``price_effect``
+    is the rest. Without passengers in both years there is no price to compare, and all of it is volume.
+    """
+    position = select_position(spark, data_dir, anniversaries(snapshot_date, 1), selection, from_store)
+    current_pax, prior_pax = F.col("current_pax"), F.col("prior_pax")
+    volume_effect = F.when(
+        (current_pax > 0) & (prior_pax > 0), (current_pax - prior_pax) / prior_pax * F.col("prior_value")
+    ).otherwise(F.col("variance_value").cast("double"))
+    return (
+        position.groupBy("tenant_id", "country_code")
+        .agg(*year_comparison(F.col("snapshot_date") == snapshot_date))
+        .withColumns({"volume_effect": volume_effect, "price_effect": F.col("variance_value") - volume_effect})
+    )
+
+
 def yoy_by_tour(
     spark: SparkSession,
     data_dir: str,

@@ -43,7 +43,7 @@ SHORTFALL = (
     r"|\b(?:more than )?([0-9.]{1,6}) (?:%|percent) (?:below|down|behind)\b"
 )
 BREAKDOWNS = {
-    "departure_month": r"\b(?:months?|monthly)\b",
+    "departure_month": r"\b(?:(?:by|per|each) )?(?:departure )?(?:months?|monthly)\b",
     "country_code": r"\b(?:by|per|each|which) (?:country|countries|destinations?)\b",
     "tour_type": r"\b(?:by|per|each|which) tour types?\b",
     "tour_generic_code": r"\b(?:by|per|each|which) tours?\b(?! type)",

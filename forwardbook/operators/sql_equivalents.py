@@ -69,7 +69,7 @@ FACT_MARK = """coalesce(
     TIMESTAMPTZ '1900-01-01 00:00:00+00')"""
 
 FEEDS = f"""
-WITH RECURSIVE kept_countries AS (
+WITH kept_countries AS (
     SELECT * FROM country_feed
     QUALIFY row_number() OVER (PARTITION BY tenant_id, enquiry_no, modified_at, country_code ORDER BY row_seq) = 1
 ),
@@ -189,6 +189,16 @@ SELECT tenant_id, feed, count(status) AS rows_in,
 FROM (SELECT DISTINCT tenant_id, unnest(['header', 'country', 'tag']) AS feed FROM checked)
 LEFT JOIN checked USING (tenant_id, feed) GROUP BY ALL"""
 
+LATE_ARRIVALS = """
+SELECT tenant_id, strftime(make_timestamp(epoch_us(modified_at)), '%Y-%m') AS change_month, count(*) AS rows_in,
+    count(*) FILTER (hours > 0) AS late_rows, count(*) FILTER (hours > 24) AS over_a_day,
+    count(*) FILTER (hours > 168) AS over_a_week, max(hours) AS longest_delay_hours
+FROM (
+    SELECT *, max(epoch_us(modified_at)) OVER (PARTITION BY tenant_id ORDER BY row_seq) AS newest,
+        (newest - epoch_us(modified_at)) / 3600e6 AS hours
+    FROM header_feed
+) GROUP BY 1, 2"""
+
 # Bookings
 
 CURRENT_BOOKINGS = f"{FEEDS} SELECT tenant_id, enquiry_no, modified_at, {HEADER} FROM live"
@@ -468,6 +478,13 @@ SELECT tenant_id, country_code, rdm, strftime(DATE '2026-03-01' + to_months(rdm)
     {BOTH_VALUES}, {VARIANCE_PCT}
 FROM two_years GROUP BY 1, 2, 3 HAVING prior_value > 0 AND current_value < 0.9 * prior_value"""
 
+YOY_PRICE_VOLUME = f"""{FEEDS}
+SELECT tenant_id, country_code, {BOTH_VALUES}, {BOTH_PAX}, {VARIANCES},
+    CASE WHEN least(current_pax, prior_pax) > 0 THEN (current_pax - prior_pax) / prior_pax * prior_value::DOUBLE
+         ELSE variance_value::DOUBLE END AS volume_effect,
+    variance_value::DOUBLE - volume_effect AS price_effect
+FROM two_years GROUP BY 1, 2"""
+
 YOY_BY_TOUR = f"""{FEEDS}
 SELECT tenant_id, level, CASE WHEN level <> 'tenant' THEN tour_type END AS tour_type,
     CASE WHEN level = 'tour' THEN tour_generic_code END AS tour_generic_code, {BOTH_VALUES}, {VARIANCES}
@@ -565,19 +582,46 @@ FROM (
     QUALIFY row_number() OVER (PARTITION BY tenant_id, enquiry_no ORDER BY modified_at DESC) = 1
 ) b JOIN latest l USING (tenant_id, enquiry_no) GROUP BY 1, 2, 3"""
 
-FINAL_VALUE_FORECAST = f"""{FEEDS},
+YOY_CLIENT_RETENTION = f"""{FEEDS},
+open_rows AS (
+    SELECT tenant_id, client_code, f.booking_value, year(snapshot_date) = 2026 AS is_current
+    FROM {open_on("country_facts", SIX_YEARS[-2:])} f JOIN live USING (tenant_id, enquiry_no)
+)
+SELECT tenant_id, segment, count(DISTINCT client_code) AS clients, {BOTH_VALUES}, {VARIANCES}
+FROM (
+    SELECT *, CASE WHEN client_code IS NULL THEN 'unknown' WHEN bool_and(is_current) OVER client THEN 'new'
+                   WHEN bool_or(is_current) OVER client THEN 'retained' ELSE 'lost' END AS segment
+    FROM open_rows WINDOW client AS (PARTITION BY tenant_id, client_code)
+) GROUP BY 1, 2"""
+
+
+def forecast_in(year: int) -> str:
+    """Common table expressions that end in ``forecast``, as made on 24 April of a year."""
+    return f"""
 points AS (
-    SELECT tenant_id, country_code, year(day) = 2026 AS is_current, day,
+    SELECT tenant_id, country_code, year(day) = {year} AS is_current, day,
         (date_diff('month', date_trunc('month', day), date_trunc('month', departure_date)) + 1)::INT AS rdm,
         bool_or(booking_date <= day) AS is_open, coalesce(sum(booking_value) FILTER (booking_date <= day), 0) AS x,
-        coalesce(sum(booking_value), 0) AS y
-    FROM country_facts JOIN (SELECT unnest({SIX_YEARS}::DATE[]) AS day) ON departure_date >= day
+        coalesce(sum(booking_value), 0)::DOUBLE AS y
+    FROM country_facts JOIN (SELECT make_date({year} - range, 4, 24) AS day FROM range(6)) ON departure_date >= day
     WHERE rdm <= 12 GROUP BY ALL
 ),
 slopes AS (
-    SELECT tenant_id, rdm, count(*) AS training_points, sum(x::DOUBLE * y::DOUBLE) / sum(x::DOUBLE * x::DOUBLE) AS slope
+    SELECT tenant_id, rdm, count(*) AS training_points, sum(x::DOUBLE * y) / sum(x::DOUBLE * x::DOUBLE) AS slope
     FROM points WHERE NOT is_current AND x <> 0 GROUP BY ALL
-)
-SELECT tenant_id, country_code, rdm, x::DECIMAL(28, 2) AS current_value, coalesce(training_points, 0) AS training_points,
-    coalesce(slope, 1) AS pickup_factor, x::DOUBLE * pickup_factor AS forecast_value
-FROM points LEFT JOIN slopes USING (tenant_id, rdm) WHERE is_current AND is_open"""
+),
+forecast AS (
+    SELECT tenant_id, country_code, rdm, x::DECIMAL(28, 2) AS current_value,
+        coalesce(training_points, 0) AS training_points, coalesce(slope, 1) AS pickup_factor,
+        x::DOUBLE * pickup_factor AS forecast_value, y
+    FROM points LEFT JOIN slopes USING (tenant_id, rdm) WHERE is_current AND is_open
+)"""
+
+
+FINAL_VALUE_FORECAST = f"{FEEDS}, {forecast_in(2026)} SELECT * EXCLUDE (y) FROM forecast"
+
+FORECAST_BACKTEST = f"""{FEEDS}, {forecast_in(2025)}
+SELECT tenant_id, rdm, sum(forecast_value) AS forecast_value, sum(y) AS final_value,
+    sum(abs(forecast_value - y)) / nullif(sum(abs(y)), 0) * 100 AS forecast_error_pct,
+    sum(abs(current_value - y)) / nullif(sum(abs(y)), 0) * 100 AS no_pickup_error_pct
+FROM forecast GROUP BY 1, 2"""

@@ -5,14 +5,17 @@ silently because it is expected: an enquiry that is not a booking yet, a header
 or a child row without a valid header.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forwardbook.functions.groups import with_group_aggregates
-from forwardbook.functions.rules import header_fault, is_cancellation, is_valid_header
+from forwardbook.functions.rules import header_fault, is_cancellation, is_valid_header, utc_day
 from forwardbook.schemas import COUNTRY_FEED, HEADER_FEED, TAG_FEED, VERSION
 from forwardbook.sources.store import QUARANTINE, new_output_dir
 
+# Fetch order is worked through in blocks of this many sequence numbers, each by one task.
+FETCH_BLOCK = 100_000
+
 
 def find_rejects(headers: DataFrame, countries: DataFrame, tags: DataFrame) -> DataFrame:
     """The feed rows that belong in the quarantine, with their feed, key and reason.
@@ -141,3 +144,39 @@ def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("rows_rejected", F.col("rows_in") - F.col("rows_valid") - F.col("rows_dropped"))
         .select("tenant_id", "feed", "rows_in", "rows_valid", "rows_rejected", "rows_dropped")
     )
+
+
+def late_arrivals(spark: SparkSession, data_dir: str, block_size: int = FETCH_BLOCK) -> DataFrame:
+    """How many header rows arrived late, and by how much, per tenant and UTC month of saving.
+
+    A row's delay is how much older it is than the newest row that its tenant had delivered before it. A
+    daily extract is sure to miss a row that is over a day late, and a weekly reconciliation one that is
+    over a week late, so this shows how far back reconciliations should reach.
+
+    The running maximum is taken within blocks of the fetch order, and across the blocks' own maxima. No
+    task thus sorts a tenant's whole feed.
+    """
+    headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
+
+    rows = headers.withColumn("block", F.floor(F.col("row_seq") / block_size))
+    earlier_rows = Window.partitionBy("block", "tenant_id").orderBy("row_seq")
+    earlier_blocks = Window.partitionBy("tenant_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        rows.groupBy("block", "tenant_id")
+        .agg(F.max("modified_at").alias("newest"))
+        .select("block", "tenant_id", F.max("newest").over(earlier_blocks).alias("newest_before_block"))
+    )
+    newest = F.greatest("newest_in_block", "newest_before_block")
+    delay_hours = (F.unix_micros(newest) - F.unix_micros("modified_at")) / 3_600_000_000
+    return (
+        rows.withColumn("newest_in_block", F.max("modified_at").over(earlier_rows))
+        .join(blocks, ["block", "tenant_id"])
+        .groupBy("tenant_id", F.date_format(utc_day(F.col("modified_at")), "yyyy-MM").alias("change_month"))
+        .agg(
+            F.count("*").alias("rows_in"),
+            F.count_if(delay_hours > 0).alias("late_rows"),
+            F.count_if(delay_hours > 24).alias("over_a_day"),
+            F.count_if(delay_hours > 7 * 24).alias("over_a_week"),
+            F.max(delay_hours).alias("longest_delay_hours"),
+        )
+    )

@@ -137,6 +137,22 @@ def stored_inventory(
     )
 
 
+def snapshot_totals(spark: SparkSession, store: str) -> DataFrame:
+    """Control totals per tenant and stored date: the rows in both tables, and the sums of table A."""
+    table_a = read_table(spark, store, COUNTRY_SNAPSHOT).select(*TENANT_DATE, "booking_value", "no_of_pax")
+    table_b = read_table(spark, store, TAG_SNAPSHOT).select(*TENANT_DATE, F.lit(True).alias("in_b"))
+    return (
+        table_a.unionByName(table_b, allowMissingColumns=True)
+        .groupBy(*TENANT_DATE)
+        .agg(
+            F.count_if(F.col("in_b").isNull()).alias("snapshot_a_rows"),
+            F.count("in_b").alias("snapshot_b_rows"),
+            F.zeroifnull(F.sum("booking_value")).cast(MONEY_TOTAL).alias("booking_value"),
+            F.zeroifnull(F.sum("no_of_pax")).alias("no_of_pax"),
+        )
+    )
+
+
 def run_snapshots(
     spark: SparkSession,
     store: str,

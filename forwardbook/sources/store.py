@@ -204,7 +204,7 @@ def read_table(
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-        return spark.range(0).select(*nulls, F.lit("").alias("source_file")).limit(0)
+        return spark.range(0).select(*nulls, F.lit("").alias("source_file")).where(F.lit(False))
 
     # Spark reads the folder of an empty partition value back as null.
     rows = rows.withColumns(

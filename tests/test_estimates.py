@@ -122,7 +122,7 @@ def test_proportional_fitting_equals_a_plain_loop(spark, data_dir):
             if cell["fitted"]:
                 cell["fitted"] *= targets[cell["tenant_id"], cell[axis]] / sums[cell["tenant_id"], cell[axis]]
 
-    actual = {row[:3]: row[3:] for row in models.yoy_mix_adjusted(spark, data_dir).collect()}
+    actual = {row[:3]: tuple(map(float, row[3:])) for row in models.yoy_mix_adjusted(spark, data_dir).collect()}
     assert len(actual) == len(cells)
     for cell in cells:
         values = tuple(cell.values())
@@ -139,6 +139,20 @@ def test_risk_ranks_held_out_cancellations_higher(spark, medium_dir):
     assert area_under_curve >= 0.65
 
 
+def test_the_position_is_discounted_by_the_risk_still_ahead(spark, hostile_dir):
+    risks = {row[:2]: row.risk for row in models.cancellation_risk(spark, hostile_dir).collect()}
+    expected = Counter()
+    for fact in run_sql(f"{FEEDS} SELECT * FROM {open_on('country_facts', ['2026-04-24'])}", hostile_dir).to_pylist():
+        days = (fact["departure_date"] - fact["booking_date"]).days + 1
+        days_left = (fact["departure_date"] - fact["snapshot_date"]).days + 1
+        risk = risks[fact["tenant_id"], fact["enquiry_no"]]
+        travels, cancels_later = 1 - risk, risk * days_left / days
+        expected[fact["tenant_id"], fact["rdm"]] += float(fact["booking_value"] or 0) * travels / (travels + cancels_later)
+
+    actual = {row[:2]: row.expected_value for row in models.risk_adjusted_position(spark, hostile_dir).collect()}
+    assert actual == pytest.approx(dict(expected), rel=1e-4)
+
+
 def test_expected_values_beat_the_median_on_held_out_bookings(spark, medium_dir):
     scored = models.expected_booking_value(spark, medium_dir).toArrow().to_pandas().astype({"booking_value": float})
     train, held_out = scored[scored.data_split == "train"], scored[scored.data_split == "test"]

@@ -169,6 +169,7 @@ def test_questions_in_plain_english(spark, store, seven_bookings):
         "Family GRP trips to India": [("ok", None, 0, 0)],
         "Family bookings by country": [("ok", "IN", 600, 800), ("ok", "KE", 400, 0), ("ok", "PE", 300, 0)],
         "Compare Family and Riding, per tag": [("ok", "Family", 1300, 800), ("ok", "Riding", 1000, 0)],
+        "Sales to Kenya by departure month": [("ok", "2026-05", 0, 250), ("ok", "2026-06", 400, 0)],
         "Revenue by tour type": [("ok", "FIT", 1579, 1050), ("ok", "GRP", 300, 0)],
         "Give me departure months where India is below 10% of last year": [("ok", "2026-06", 600, 800)],
         "Which months is India more than 25.5% down?": [("ok", None, None, None)],

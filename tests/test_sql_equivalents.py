@@ -14,6 +14,7 @@ STATEMENTS = {
     validation.validate_headers: operators_sql.VALIDATE_HEADERS,
     validation.rejected_rows: operators_sql.REJECTED_ROWS,
     validation.validation_counts: operators_sql.VALIDATION_COUNTS,
+    validation.late_arrivals: operators_sql.LATE_ARRIVALS,
     bookings.current_bookings: operators_sql.CURRENT_BOOKINGS,
     bookings.assemble_bookings: operators_sql.ASSEMBLE_BOOKINGS,
     bookings.booking_fingerprint: operators_sql.BOOKING_FINGERPRINT,
@@ -40,6 +41,7 @@ STATEMENTS = {
     reports.top_countries: operators_sql.TOP_COUNTRIES,
     reports.yoy_multi_year: operators_sql.YOY_MULTI_YEAR,
     reports.yoy_shortfall: operators_sql.YOY_SHORTFALL,
+    reports.yoy_price_volume: operators_sql.YOY_PRICE_VOLUME,
     reports.yoy_by_tour: operators_sql.YOY_BY_TOUR,
     reports.yoy_by_financial_year: operators_sql.YOY_BY_FINANCIAL_YEAR,
     reports.tag_breakdown: operators_sql.TAG_BREAKDOWN,
@@ -51,7 +53,9 @@ STATEMENTS = {
     requests.yoy_report_requests: operators_sql.YOY_REPORT_REQUESTS,
     insights.enquiry_funnel: operators_sql.ENQUIRY_FUNNEL,
     insights.cancellation_rates: operators_sql.CANCELLATION_RATES,
+    insights.yoy_client_retention: operators_sql.YOY_CLIENT_RETENTION,
     models.final_value_forecast: operators_sql.FINAL_VALUE_FORECAST,
+    models.forecast_backtest: operators_sql.FORECAST_BACKTEST,
     extracts.last_run_marks: sources_sql.LAST_RUN_MARKS,
     extracts.extract_feeds: sources_sql.EXTRACT_FEEDS,
     extracts.conform_feeds: sources_sql.CONFORM_FEEDS,
@@ -72,3 +76,8 @@ def test_job_matches_its_statement(spark, request, job, data):
     expected = run_sql(STATEMENTS[job], data_dir)
     assert expected.num_rows > 0
     assert_same_rows(job(spark, data_dir).toArrow(), expected)
+
+
+def test_late_arrivals_do_not_depend_on_the_block_size(spark, small_dir):
+    expected = run_sql(operators_sql.LATE_ARRIVALS, small_dir)
+    assert_same_rows(validation.late_arrivals(spark, small_dir, block_size=7).toArrow(), expected)

@@ -143,7 +143,7 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame | No
             selection = reports.Selection(*map(tuple, filters))
             return REPORTS[args.name](spark, args.store, args.date, selection, from_store=True)
         case "ask":
-            question = spark.createDataFrame([(1, args.tenant, args.question)], ["question_id", "tenant_id", "question"])
+            question = spark.createDataFrame([{"question_id": 1, "tenant_id": args.tenant, "question": args.question}])
             return answer_questions(question, args.store, args.date).drop("question_id", "question").orderBy("item")
     return None
 

@@ -27,7 +27,15 @@ from forwardbook.functions.rules import (
 from forwardbook.operators.bookings import build_facts, live_bookings, version_headers
 from forwardbook.operators.positions import open_facts, version_totals
 from forwardbook.operators.reports import year_comparison
-from forwardbook.schemas import BOOKING, COUNTRY_COLUMNS, COUNTRY_FEED, HEADER_COLUMNS, HEADER_FEED, MONEY_TOTAL, VERSION
+from forwardbook.schemas import (
+    BOOKING,
+    COUNTRY_COLUMNS,
+    COUNTRY_FEED,
+    HEADER_COLUMNS,
+    HEADER_FEED,
+    MONEY_TOTAL,
+    VERSION,
+)
 from forwardbook.sources.store import ensure_checkpoint_dir
 
 # Further ahead, last year's departures have not all happened yet, so there is nothing to learn from.

@@ -165,7 +165,9 @@ def snapshot_restatement(
     )
 
 
-def position_movement(spark: SparkSession, data_dir: str, closing_date: date = REPORT_DATE, days: int = 30) -> DataFrame:
+def position_movement(
+    spark: SparkSession, data_dir: str, closing_date: date = REPORT_DATE, days: int = 30
+) -> DataFrame:
     """Explain how the position changed over the last days, each end taken as it was known at the time.
 
     A booking that is open at closing was 'added', 'amended' in value or is 'unchanged'. One that was

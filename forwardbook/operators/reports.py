@@ -6,7 +6,7 @@ and never on the calendar month. A group that is absent from one year counts as
 Values add across countries and tours, but not across tags, since every tag of a booking carries its
 whole value. Reports on the snapshots therefore take one tag at most.
 
-Every report reads either a folder of change feeds or, with ``from_store``, the tables of a store.
+A report's ``data_dir`` is either a folder of change feeds or, with ``from_store``, the root of a store.
 """
 
 from dataclasses import dataclass
@@ -91,6 +91,18 @@ def select_facts(spark: SparkSession, data_dir: str, selection: Selection, from_
     return facts.join(tagged, key)
 
 
+def stored_position(spark: SparkSession, store: str, dates: list[date], by_tag: bool) -> DataFrame:
+    """The rows of the country or country-tag snapshot for a report's dates, of which its own is the first.
+
+    A prior year may well be empty. If the report's own date is, then the snapshot job has not run yet,
+    and the report would show every booking as lost.
+    """
+    by_country = read_table(spark, store, COUNTRY_SNAPSHOT, periods=dates)
+    if by_country.where(F.col("snapshot_date") == dates[0]).isEmpty():
+        raise ValueError(f"The store has no snapshot for {dates[0]}")
+    return read_table(spark, store, TAG_SNAPSHOT, periods=dates) if by_tag else by_country
+
+
 def select_position(
     spark: SparkSession, data_dir: str, dates: list[date], selection: Selection, from_store: bool
 ) -> DataFrame:
@@ -103,10 +115,9 @@ def select_position(
         raise ValueError(f"Values don't add across tags, so choose one of {selection.tags} or use yoy_any_tags")
     if not from_store:
         return open_facts(select_facts(spark, data_dir, selection, from_store), dates)
+    rows = stored_position(spark, data_dir, dates, by_tag=bool(selection.tags))
     if selection.tags:
-        rows = read_table(spark, data_dir, TAG_SNAPSHOT, periods=dates).where(F.col("tag_name") == selection.tags[0])
-    else:
-        rows = read_table(spark, data_dir, COUNTRY_SNAPSHOT, periods=dates)
+        rows = rows.where(F.col("tag_name") == selection.tags[0])
     return rows.where(selection.matches_dimensions())
 
 
@@ -140,7 +151,9 @@ def pivot_grid(months: DataFrame, keys: list[str], snapshot_date: date, measure:
         "Variance %": variance_pct(current, prior),
     }
     rows = [
-        F.struct(F.lit(order).alias("row_order"), F.lit(label).alias("row_label"), figure.cast("double").alias("figure"))
+        F.struct(
+            F.lit(order).alias("row_order"), F.lit(label).alias("row_label"), figure.cast("double").alias("figure")
+        )
         for order, (label, figure) in enumerate(figures.items(), start=1)
     ]
     horizon = list(range(1, HORIZON_MONTHS + 1))
@@ -437,7 +450,7 @@ def tag_breakdown(
     """The position per tag, this year and last. A booking counts in full under each, so there is no total."""
     dates = anniversaries(snapshot_date, 1)
     if from_store:
-        position = read_table(spark, data_dir, TAG_SNAPSHOT, periods=dates)
+        position = stored_position(spark, data_dir, dates, by_tag=True)
     else:
         headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
         countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")

@@ -1,7 +1,7 @@
 """Answering users in bulk: a table of parameterised report requests, or of questions in plain English.
 
-Neither is answered one by one. All of them are joined to sums that are worked out once, so a million
-requests cost about as much as one report.
+Neither is answered one by one. All of them are joined to sums that are worked out once, so the
+bookings are read once however many requests there are.
 """
 
 from datetime import date
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forwardbook.functions.rules import HORIZON_MONTHS, REPORT_DATE, anniversaries, variance_pct, years_before
 from forwardbook.operators.bookings import build_facts
 from forwardbook.operators.positions import position_spans
-from forwardbook.operators.reports import MEASURES, year_comparison
+from forwardbook.operators.reports import MEASURES, stored_position, year_comparison
 from forwardbook.schemas import (
     COUNTRY_COLUMNS,
     COUNTRY_FEED,
@@ -23,16 +23,12 @@ from forwardbook.schemas import (
     TAG_FEED,
     VERSION,
 )
-from forwardbook.sources.store import (
-    BROADCAST_ROW_LIMIT,
-    COUNTRY_SNAPSHOT,
-    TAG_SNAPSHOT,
-    ensure_checkpoint_dir,
-    read_table,
-)
+from forwardbook.sources.store import BROADCAST_ROW_LIMIT, ensure_checkpoint_dir
 
 DIMENSION_FILTERS = ["tour_type", "tour_generic_code", "country_code"]
 FILTERS = [*DIMENSION_FILTERS, "tag_name"]
+# Questions that agree in these columns are about the same sums, however they are worded.
+MEANING = ["tenant_id", "filters", "breakdown", "months_ahead"]
 
 # The wording that questions may use besides the names of countries, tours, tour types and tags.
 WORD = r"[0-9]+\.[0-9]+|[\p{L}\p{M}\p{N}]+|%"
@@ -182,7 +178,8 @@ def interpret_questions(questions: DataFrame, position: DataFrame) -> DataFrame:
     )
 
     questions = questions.withColumn("words", F.regexp_extract_all(F.lower("question"), F.lit(WORD), 0))
-    earlier = Window.partitionBy("question_id").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    longest_first = Window.partitionBy("question_id").orderBy("start", F.desc("end"))
+    earlier = longest_first.rowsBetween(Window.unboundedPreceding, -1)
     mentions = (
         questions.select("question_id", "tenant_id", "words", F.posexplode("words").alias("start", "word"))
         .join(names, ["tenant_id", "word"])
@@ -220,6 +217,41 @@ def interpret_questions(questions: DataFrame, position: DataFrame) -> DataFrame:
     )
 
 
+def look_up_answers(questions: DataFrame, position: DataFrame, snapshot_date: date) -> DataFrame:
+    """Both years' totals per ``MEANING`` of some interpreted questions, per ``item`` and per measure."""
+    # A shape says which dimensions are filtered and which is broken down. A tenant has 96 at most.
+    shapes = questions.select(
+        "tenant_id",
+        "breakdown",
+        *[(F.size(name) > 0).alias(f"by_{name}") for name in FILTERS],
+        ((F.size("tag_name") > 0) | (F.col("breakdown") == "tag_name")).alias("has_tags"),
+    ).distinct()
+    if shapes.count() <= BROADCAST_ROW_LIMIT:
+        shapes = F.broadcast(shapes)
+    members = position.join(shapes, ["tenant_id", "has_tags"]).withColumn(
+        "item", F.coalesce(*[F.when(F.col("breakdown") == name, F.col(name)) for name in BREAKDOWNS])
+    )
+    for name in FILTERS:
+        is_used = F.col(f"by_{name}")
+        members = members.where(~is_used | F.col(name).isNotNull()).withColumn(name, F.when(is_used, F.col(name)))
+    sums = members.groupBy(
+        "tenant_id", F.struct(*FILTERS).alias("series"), "breakdown", "item", "snapshot_date", "rdm"
+    ).agg(F.sum("booking_value").alias("booking_value"), F.sum("no_of_pax").alias("no_of_pax"))
+
+    # A question that names several values of a dimension covers one series for each.
+    lookups = questions.select(*MEANING).distinct()
+    for name in FILTERS:
+        lookups = lookups.withColumn(name, F.explode_outer(f"filters.{name}"))
+    return (
+        lookups.withColumn("series", F.struct(*FILTERS))
+        .join(sums, ["tenant_id", "series", "breakdown"])
+        .where(F.col("rdm") <= F.col("months_ahead"))
+        .groupBy(*MEANING, "item")
+        .agg(*year_comparison(F.col("snapshot_date") == snapshot_date))
+        .select(*MEANING, "item", F.inline(totals_by_measure()))
+    )
+
+
 def answer_questions(questions: DataFrame, store: str, snapshot_date: date = REPORT_DATE) -> DataFrame:
     """Answer questions (``question_id``, ``tenant_id``, ``question``) from a store's two snapshot tables.
 
@@ -233,8 +265,8 @@ def answer_questions(questions: DataFrame, store: str, snapshot_date: date = REP
     spark = questions.sparkSession
     ensure_checkpoint_dir(spark)
     dates = anniversaries(snapshot_date, 1)
-    by_country = read_table(spark, store, COUNTRY_SNAPSHOT, periods=dates).withColumn("has_tags", F.lit(False))
-    by_tag = read_table(spark, store, TAG_SNAPSHOT, periods=dates).withColumn("has_tags", F.lit(True))
+    by_country = stored_position(spark, store, dates, by_tag=False).withColumn("has_tags", F.lit(False))
+    by_tag = stored_position(spark, store, dates, by_tag=True).withColumn("has_tags", F.lit(True))
     position = by_country.unionByName(by_tag, allowMissingColumns=True).withColumn(
         "departure_month", F.date_format(F.add_months(F.lit(snapshot_date), F.col("rdm") - 1), "yyyy-MM")
     )
@@ -255,45 +287,11 @@ def answer_questions(questions: DataFrame, store: str, snapshot_date: date = REP
         )
         .checkpoint()
     )
-    answerable = asked.where(F.col("status") == "ok")
-
-    # A shape says which dimensions are filtered and which is broken down. A tenant has 96 at most.
-    shapes = answerable.select(
-        "tenant_id",
-        "breakdown",
-        *[(F.size(name) > 0).alias(f"by_{name}") for name in FILTERS],
-        ((F.size("tag_name") > 0) | (F.col("breakdown") == "tag_name")).alias("has_tags"),
-    ).distinct()
-    if shapes.count() <= BROADCAST_ROW_LIMIT:
-        shapes = F.broadcast(shapes)
-    members = position.join(shapes, ["tenant_id", "has_tags"]).withColumn(
-        "item", F.coalesce(*[F.when(F.col("breakdown") == name, F.col(name)) for name in BREAKDOWNS])
-    )
-    for name in FILTERS:
-        is_used = F.col(f"by_{name}")
-        members = members.where(~is_used | F.col(name).isNotNull()).withColumn(name, F.when(is_used, F.col(name)))
-    sums = members.groupBy(
-        "tenant_id", F.struct(*FILTERS).alias("series"), "breakdown", "item", "snapshot_date", "rdm"
-    ).agg(F.sum("booking_value").alias("booking_value"), F.sum("no_of_pax").alias("no_of_pax"))
-
-    # Questions that mean the same are answered once. One that names several values covers several series.
-    meaning = ["tenant_id", "filters", "breakdown", "months_ahead"]
-    lookups = answerable.withColumn("filters", F.struct(*FILTERS)).select(*meaning).distinct()
-    for name in FILTERS:
-        lookups = lookups.withColumn(name, F.explode_outer(f"filters.{name}"))
-    answers = (
-        lookups.withColumn("series", F.struct(*FILTERS))
-        .join(sums, ["tenant_id", "series", "breakdown"])
-        .where(F.col("rdm") <= F.col("months_ahead"))
-        .groupBy(*meaning, "item")
-        .agg(*year_comparison(F.col("snapshot_date") == snapshot_date))
-        .select(*meaning, "item", F.inline(totals_by_measure()))
-    )
+    answerable = asked.where(F.col("status") == "ok").withColumn("filters", F.struct(*FILTERS))
 
     current, prior, threshold = F.col("current_total"), F.col("prior_total"), F.col("shortfall_pct")
     lines = (
-        answerable.withColumn("filters", F.struct(*FILTERS))
-        .join(answers, [*meaning, "measure_name"])
+        answerable.join(look_up_answers(answerable, position, snapshot_date), [*MEANING, "measure_name"])
         .where(threshold.isNull() | ((prior > 0) & (current * 100 < prior * (100 - threshold))))
         .select("question_id", "item", "current_total", "prior_total")
     )

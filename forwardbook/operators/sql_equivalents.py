@@ -374,7 +374,8 @@ curves AS (
         sum(booking_value) AS total
     FROM (
         SELECT *, unnest(range(1, 25)) AS months_out,
-            date_diff('month', date_trunc('month', booking_date), date_trunc('month', departure_date)) + 1 AS lead_months
+            date_diff('month', date_trunc('month', booking_date), date_trunc('month', departure_date)) + 1
+                AS lead_months
         FROM country_facts
     ) GROUP BY ALL
 )
@@ -391,7 +392,8 @@ tagged AS (
     FROM {open_on("tagged_facts", ["2026-04-24"])} GROUP BY 1, 2, 3
 )
 SELECT tenant_id, a.tag_name AS tag_a, b.tag_name AS tag_b, count(*) AS shared_bookings,
-    sum(a.booking_value)::DECIMAL(28, 2) AS shared_value, count(*) / (max(a.with_tag + b.with_tag) - count(*)) AS jaccard
+    sum(a.booking_value)::DECIMAL(28, 2) AS shared_value,
+    count(*) / (max(a.with_tag + b.with_tag) - count(*)) AS jaccard
 FROM tagged a JOIN tagged b USING (tenant_id, enquiry_no) WHERE a.tag_name < b.tag_name GROUP BY 1, 2, 3"""
 
 # Reports
@@ -544,7 +546,8 @@ requests AS (
 totals AS (
     SELECT request_id, is_current, sum(CASE WHEN measure = 'pax' THEN no_of_pax ELSE booking_value END) AS booking_value
     FROM (
-        SELECT *, unnest([true, false]) AS is_current, unnest([day, (day - INTERVAL 1 YEAR)::DATE]) AS seen FROM requests
+        SELECT *, unnest([true, false]) AS is_current, unnest([day, (day - INTERVAL 1 YEAR)::DATE]) AS seen
+        FROM requests
     ) r
     JOIN (SELECT *, NULL AS tag_name FROM country_facts UNION ALL FROM tagged_facts WHERE tag_name IS NOT NULL) f
         ON f.tenant_id = r.tenant_id AND f.tag_name IS NOT DISTINCT FROM r.tags[1]
@@ -559,7 +562,8 @@ SELECT request_id, status, CASE WHEN status = 'ok' THEN current_value END AS cur
     CASE WHEN status = 'ok' THEN prior_value END AS prior_total,
     CASE WHEN status = 'ok' THEN variance_pct END AS variance_pct
 FROM (
-    SELECT request_id, status, {BOTH_VALUES}, {VARIANCE_PCT} FROM requests LEFT JOIN totals USING (request_id) GROUP BY 1, 2
+    SELECT request_id, status, {BOTH_VALUES}, {VARIANCE_PCT}
+    FROM requests LEFT JOIN totals USING (request_id) GROUP BY 1, 2
 )"""
 
 # Insights and models

@@ -88,7 +88,7 @@ def plan_merge(store: str, headers: DataFrame, countries: DataFrame, tags: DataF
         .join(versions.select(*VERSION, *fact_inputs), VERSION)
         .checkpoint()
     )
-    return outcomes.select("tenant_id", "enquiry_no", "modified_at", "outcome", "booking_month", "stored_month"), changes
+    return outcomes.drop("data_hash", "state"), changes
 
 
 def apply_changes(store: str, table: Table, changes: DataFrame) -> None:
@@ -188,10 +188,11 @@ def store_totals(spark: SparkSession, store: str, keys: list[str]) -> DataFrame:
     state = read_table(spark, store, BOOKING_STATE).where(F.col("is_live"))
     countries = read_table(spark, store, COUNTRY_FACTS)
     tags = read_table(spark, store, TAG_FACTS)
+    country_rows = countries.select(*keys, F.lit(1).alias("country"), "booking_value", "no_of_pax")
     return (
         state.select(*keys, F.col("booking_month").alias("state_month"), "data_hash")
-        .unionByName(countries.select(*keys, F.lit(1).alias("country"), "booking_value", "no_of_pax"), True)
-        .unionByName(tags.select(*keys, F.lit(1).alias("tag")), True)
+        .unionByName(country_rows, allowMissingColumns=True)
+        .unionByName(tags.select(*keys, F.lit(1).alias("tag")), allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
             F.max("state_month").alias("state_month"),
@@ -241,7 +242,7 @@ def audit_store(spark: SparkSession, store: str) -> DataFrame:
     )
     state_months = state.where(F.col("is_live")).select(*BOOKING, F.col("booking_month").alias("state_month"))
     # If rows lie in several months, show one in which they should not.
-    fact_month = F.when(F.col("first_month") == F.col("state_month"), F.col("last_month")).otherwise(F.col("first_month"))
+    fact_month = F.coalesce(F.nullif("first_month", "state_month"), "last_month")
     finding = (
         F.when(F.col("state_month").isNull(), "no_state")
         .when(F.col("fact_rows").isNull(), "no_facts")
@@ -279,7 +280,7 @@ def reload_bookings(spark: SparkSession, data_dir: str, store: str) -> DataFrame
     """Discard the booking state and merge every booking's current version again. Returns the outcomes.
 
     This is needed when the feeds' columns change, as all stored fingerprints are then void. The facts
-    stay readable throughout, and are not doubled, because an insert replaces the booking's rows.
+    stay readable throughout. They are not doubled, because every booking's stored rows are replaced.
     """
     ensure_checkpoint_dir(spark)
     headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
@@ -294,4 +295,19 @@ def reload_bookings(spark: SparkSession, data_dir: str, store: str) -> DataFrame
         .checkpoint()
     )
     retire_partitions(read_table(spark, store, BOOKING_STATE), store, BOOKING_STATE)
-    return merge_feeds(store, *[feed.join(current, VERSION, "left_semi") for feed in (headers, countries, tags)])
+    extract = [feed.join(current, VERSION, "left_semi") for feed in (headers, countries, tags)]
+    outcomes, changes = plan_merge(store, *extract)
+
+    # Without a state, only the facts can tell where a booking lies that has since moved or been cancelled.
+    found = (
+        read_table(spark, store, COUNTRY_FACTS)
+        .unionByName(read_table(spark, store, TAG_FACTS), allowMissingColumns=True)
+        .groupBy(*BOOKING)
+        .agg(F.collect_set("booking_month").alias("found_in"))
+    )
+    months = F.array_union("months", F.coalesce("found_in", F.array()))
+    changes = changes.join(found, BOOKING, "left").withColumns({"months": months, "alters_facts": F.lit(True)})
+    changes = changes.checkpoint()
+    for table in MERGED_TABLES:
+        apply_changes(store, table, changes)
+    return outcomes

@@ -182,6 +182,7 @@ def run_snapshots(
         return {}
     tags = read_table(spark, store, TAG_FACTS, tenants)
 
+    # The tenants for which each date is due: the date itself always, a prior year unless both tables have it.
     prior_dates = anniversaries(snapshot_date, prior_years)[1:]
     due = {due_date: set(tenants) for due_date in [snapshot_date, *prior_dates]}
     for row in stored_inventory(spark, store, tenants, prior_dates).where(F.col("has_a") & F.col("has_b")).collect():
@@ -189,10 +190,10 @@ def run_snapshots(
     dates = [due_date for due_date in due if due[due_date]]
     is_due = reduce(or_, [(day == due_date) & F.col("tenant_id").isin(*due[due_date]) for due_date in dates])
 
-    is_relevant = (F.col("booking_month") <= f"{snapshot_date:%Y-%m}") & reduce(
-        or_, [is_open(F.lit(due_date)) for due_date in dates]
-    )
+    ever_open = reduce(or_, [is_open(F.lit(due_date)) for due_date in dates])
+    is_relevant = ever_open & (F.col("booking_month") <= f"{snapshot_date:%Y-%m}")
     countries = countries.where(is_relevant)
+    # A booking has each tag once in the tag facts, so this join inflates nothing.
     tagged = countries.join(tags.where(is_relevant).select(*BOOKING, "tag_name"), BOOKING)
 
     counts = {tenant: {"backfill_dates": sum(tenant in due[prior] for prior in prior_dates)} for tenant in tenants}
@@ -208,6 +209,53 @@ def run_snapshots(
     return counts
 
 
+def write_date_range(
+    store: str, tenants: Collection[str], countries: DataFrame, wanted: DataFrame, days_per_step: int
+) -> set[tuple[str, date]]:
+    """Write both snapshots for the ``wanted`` tenants and dates, and return those that received rows.
+
+    The facts are turned into spans once per table, however many dates there are. The dates are then
+    written in steps, so a job that is stopped keeps what it has finished.
+    """
+    spark = wanted.sparkSession
+    day = F.col("snapshot_date")
+    start, end = wanted.agg(F.min(day), F.max(day)).first()
+    if start is None:
+        return set()
+
+    is_relevant = (F.col("booking_month") <= f"{end:%Y-%m}") & (F.col("departure_date") >= start)
+    countries = countries.where(is_relevant)
+    tags = read_table(spark, store, TAG_FACTS, tenants).where(is_relevant)
+    tagged = countries.join(tags.select(*BOOKING, "tag_name"), BOOKING)
+    dimensions = ["booking_fy", "departure_fy", "tour_type", "tour_generic_code", "country_code", "country_name"]
+    spans = {
+        "a": position_spans(countries, dimensions, start, end).checkpoint(),
+        "b": position_spans(tagged, [*dimensions, "tag_name"], start, end).checkpoint(),
+    }
+    stored = {letter: read_table(spark, store, table, tenants) for letter, table in SNAPSHOT_TABLES.items()}
+
+    written = set()
+    for offset in range(0, (end - start).days + 1, days_per_step):
+        first = start + timedelta(days=offset)
+        last = min(end, first + timedelta(days=days_per_step - 1))
+        targets = wanted.where(day.between(first, last))
+        if len(tenants) * days_per_step <= BROADCAST_ROW_LIMIT:
+            targets = F.broadcast(targets)
+        days = F.sequence(F.greatest("from_date", F.lit(first)), F.least("to_date", F.lit(last)))
+        for letter, table in SNAPSHOT_TABLES.items():
+            rows = (
+                spans[letter]
+                .where((F.col("from_date") <= last) & (F.col("to_date") >= first))
+                .withColumn("snapshot_date", F.explode(days))
+                .join(targets, TENANT_DATE, "left_semi")
+                .withColumn("rdm", relative_month(F.col("departure_month"), day))
+            )
+            outgoing = stored[letter].where(day.between(first, last)).join(targets, TENANT_DATE, "left_semi")
+            written.update(replace_partitions(rows, outgoing, store, table))
+        logger.info("Wrote the snapshots from %s to %s", first, last)
+    return written
+
+
 def backfill(
     spark: SparkSession,
     store: str,
@@ -223,10 +271,7 @@ def backfill(
 
     This can write years of data, so it does nothing unless ``enabled``. It applies no retention, but the
     next daily run does: widen that to keep the whole range. An ``inventory`` from ``snapshot_inventory``
-    can stand in for looking at the store.
-
-    The facts are scanned once per table, however long the range is. Dates are then written in steps, so
-    a backfill that is stopped keeps what it has finished, and the next one skips that.
+    can stand in for looking at the store. A backfill that was stopped is resumed by running it again.
 
     Returns each date of each tenant with facts as 'built', if any row was written for it, or 'skipped'.
     """
@@ -241,9 +286,7 @@ def backfill(
         tenants = [tenant_id]
     ensure_checkpoint_dir(spark)
 
-    day = F.col("snapshot_date")
     countries = read_table(spark, store, COUNTRY_FACTS, tenants)
-    tags = read_table(spark, store, TAG_FACTS, tenants)
     if inventory is None:
         inventory = stored_inventory(spark, store, tenants)
     calendar = (
@@ -254,43 +297,7 @@ def backfill(
         .select(*TENANT_DATE, (F.col("has_a") & F.col("has_b")).eqNullSafe(True).alias("is_present"))
         .checkpoint()
     )
-    missing = calendar.where(~F.col("is_present"))
-    steps = (
-        missing.groupBy(F.floor(F.datediff(day, F.lit(first_day)) / days_per_step))
-        .agg(F.min(day).alias("start"), F.max(day).alias("end"), F.count("*").alias("dates"))
-        .collect()
-    )
-    steps.sort()
-
-    built = set()
-    if steps:
-        start, end = steps[0].start, steps[-1].end
-        is_relevant = (F.col("booking_month") <= f"{end:%Y-%m}") & (F.col("departure_date") >= start)
-        countries = countries.where(is_relevant)
-        tagged = countries.join(tags.where(is_relevant).select(*BOOKING, "tag_name"), BOOKING)
-        dimensions = ["booking_fy", "departure_fy", "tour_type", "tour_generic_code", "country_code", "country_name"]
-        spans = {
-            "a": position_spans(countries, dimensions, start, end).checkpoint(),
-            "b": position_spans(tagged, [*dimensions, "tag_name"], start, end).checkpoint(),
-        }
-        stored = {letter: read_table(spark, store, table, tenants) for letter, table in SNAPSHOT_TABLES.items()}
-
-        for step in steps:
-            targets = missing.where(day.between(step.start, step.end))
-            if step.dates <= BROADCAST_ROW_LIMIT:
-                targets = F.broadcast(targets)
-            days = F.sequence(F.greatest("from_date", F.lit(step.start)), F.least("to_date", F.lit(step.end)))
-            for letter, table in SNAPSHOT_TABLES.items():
-                rows = (
-                    spans[letter]
-                    .where((F.col("from_date") <= step.end) & (F.col("to_date") >= step.start))
-                    .withColumn("snapshot_date", F.explode(days))
-                    .join(targets, TENANT_DATE, "left_semi")
-                    .withColumn("rdm", relative_month(F.col("departure_month"), day))
-                )
-                outgoing = stored[letter].where(day.between(step.start, step.end)).join(targets, TENANT_DATE, "left_semi")
-                built.update(replace_partitions(rows, outgoing, store, table))
-            logger.info("Backfilled %s to %s", step.start, step.end)
+    built = write_date_range(store, tenants, countries, calendar.where(~F.col("is_present")), days_per_step)
 
     built_dates = spark.createDataFrame(list(built), calendar.select(*TENANT_DATE).schema)
     actions = calendar.join(built_dates.withColumn("action", F.lit("built")), TENANT_DATE, "left").select(
@@ -331,7 +338,8 @@ def refresh_snapshot(facts: DataFrame, store: str, table: Table, dates: list[dat
     stale = differences.where(F.col("refreshed")).select(*TENANT_DATE)
     if stale.count() <= BROADCAST_ROW_LIMIT:
         stale = F.broadcast(stale)
-    replace_partitions(new.join(stale, TENANT_DATE, "left_semi"), old.join(stale, TENANT_DATE, "left_semi"), store, table)
+    outgoing = old.join(stale, TENANT_DATE, "left_semi")
+    replace_partitions(new.join(stale, TENANT_DATE, "left_semi"), outgoing, store, table)
 
     new_values = (
         read_table(spark, store, table, periods=dates)

@@ -40,7 +40,8 @@ MISSING_SNAPSHOT_DATES = f"""
 SELECT tenant_id, snapshot_date, CASE WHEN has_a IS NULL THEN 'both' WHEN has_a THEN 'b' ELSE 'a' END AS missing,
     strftime(snapshot_date, '%m-%d') = '04-24' AS is_prior_year_date
 FROM (
-    SELECT tenant_id, unnest(generate_series(DATE '2021-04-24', DATE '2026-04-23', INTERVAL 1 DAY))::DATE AS snapshot_date
+    SELECT tenant_id,
+        unnest(generate_series(DATE '2021-04-24', DATE '2026-04-23', INTERVAL 1 DAY))::DATE AS snapshot_date
     FROM tenants
 ) LEFT JOIN ({SNAPSHOT_INVENTORY}) USING (tenant_id, snapshot_date)
 WHERE (has_a AND has_b) IS NOT true"""

@@ -179,6 +179,7 @@ def summarise_landing(
             F.max("modified_at").alias("last_modified_at"),
         )
     )
+    figures = ["row_count", "bookings", "value_checksum"]
     succeeded = ~F.col("tenant_id").isin(*failed)
     return (
         tenants.select("tenant_id", F.explode(F.lit(list(FEEDS))).alias("feed"))
@@ -187,7 +188,7 @@ def summarise_landing(
             "tenant_id",
             "feed",
             F.when(succeeded, "success").otherwise("failed").alias("status"),
-            *[F.when(succeeded, F.zeroifnull(name)).alias(name) for name in ["row_count", "bookings", "value_checksum"]],
+            *[F.when(succeeded, F.zeroifnull(name)).alias(name) for name in figures],
             F.when(succeeded, F.col("last_modified_at")).alias("last_modified_at"),
         )
     )

@@ -39,7 +39,8 @@ WITH placed AS (
 ),
 parsed AS (
     SELECT *,
-        [CASE WHEN regexp_full_match(c, '-?[0-9]{1,18}') THEN TRY_CAST(c AS BIGINT) END FOR c IN integer_cells] AS integers,
+        [CASE WHEN regexp_full_match(c, '-?[0-9]{1,18}') THEN TRY_CAST(c AS BIGINT) END
+         FOR c IN integer_cells] AS integers,
         CASE WHEN regexp_full_match(money_cell, '-?[0-9]{1,15}(\.[0-9]{1,4})?')
              THEN round(TRY_CAST(money_cell AS DECIMAL(20, 4)), 2) END::DECIMAL(18, 2) AS money,
         [CASE WHEN regexp_full_match(c, '(?s)[0-9]{4}-[0-9]{2}-[0-9]{2}( .*)?') AND c[:4] <> '0000'

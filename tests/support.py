@@ -57,7 +57,8 @@ class Feeds:
         }
         self.add("header_feed", **key, **header)
         for code, share in countries.items():
-            self.add("country_feed", **key, country_code=code, country_name=COUNTRY_NAMES.get(code), booking_value=share)
+            name = COUNTRY_NAMES.get(code)
+            self.add("country_feed", **key, country_code=code, country_name=name, booking_value=share)
         for tag in tags:
             self.add("tag_feed", **key, tag_name=tag, booking_value=header["booking_value"])
 
@@ -102,7 +103,8 @@ def hostile_feeds(seed: int, bookings: int = 60) -> Feeds:
         for tenant in tenants:
             earlier = None
             for _ in range(pick([1, 2, 3, 6, 14])):
-                key = {"tenant_id": tenant, "enquiry_no": enquiry_no, "modified_at": moment(pick(midnights)) + pick(offsets)}
+                saved_at = moment(pick(midnights)) + pick(offsets)
+                key = {"tenant_id": tenant, "enquiry_no": enquiry_no, "modified_at": saved_at}
                 content = [
                     (
                         "header_feed",
@@ -125,7 +127,8 @@ def hostile_feeds(seed: int, bookings: int = 60) -> Feeds:
                     names = {"country_code": pick(codes), "country_name": pick([None, "Old", "New"])}
                     content.append(("country_feed", {**names, "booking_value": pick(money), "no_of_pax": pick(pax)}))
                 for _ in range(pick([0, 1, 2, 5])):
-                    content.append(("tag_feed", {"tag_name": pick(tags), "booking_value": pick(money), "no_of_pax": pick(pax)}))
+                    tag = {"tag_name": pick(tags), "booking_value": pick(money), "no_of_pax": pick(pax)}
+                    content.append(("tag_feed", tag))
                 earlier = earlier if earlier and chance.random() < 0.3 else content
                 for table, values in earlier:
                     feeds.add(table, **key, **values)
@@ -139,7 +142,8 @@ def hostile_feeds(seed: int, bookings: int = 60) -> Feeds:
         ("plain", "Fact", "2026-04-24"),
         ("gone", "export", "2026-04-24"),
     ]:
-        feeds.add("run_log", tenant_id=tenant, process_name=process, last_run_datetime=moment(at), updated_datetime=moment(at))
+        times = {"last_run_datetime": moment(at), "updated_datetime": moment(at)}
+        feeds.add("run_log", tenant_id=tenant, process_name=process, **times)
 
     for request_id in range(300):
         request = {

@@ -1,4 +1,4 @@
-"""Jobs that SQL cannot state: sketches against exact figures, iterations against brute force, models on held-out rows."""
+"""Sketches against exact figures, iterative jobs against brute force, and models on held-out rows."""
 
 import math
 import random
@@ -54,7 +54,8 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
         values, slack = sorted(groups[row[:4]]), 0.01 * row.n + 1
         for quantile, estimate in [(0.5, row.p50), (0.9, row.p90), (0.99, row.p99)]:
             assert estimate in values
-            assert bisect_left(values, estimate) + 1 - slack <= quantile * row.n <= bisect_right(values, estimate) + slack
+            first_rank, last_rank = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            assert first_rank - slack <= quantile * row.n <= last_rank + slack
 
 
 def test_top_clients_miss_no_large_one(spark, data_dir):
@@ -147,7 +148,8 @@ def test_the_position_is_discounted_by_the_risk_still_ahead(spark, hostile_dir):
         days_left = (fact["departure_date"] - fact["snapshot_date"]).days + 1
         risk = risks[fact["tenant_id"], fact["enquiry_no"]]
         travels, cancels_later = 1 - risk, risk * days_left / days
-        expected[fact["tenant_id"], fact["rdm"]] += float(fact["booking_value"] or 0) * travels / (travels + cancels_later)
+        value = float(fact["booking_value"] or 0)
+        expected[fact["tenant_id"], fact["rdm"]] += value * travels / (travels + cancels_later)
 
     actual = {row[:2]: row.expected_value for row in models.risk_adjusted_position(spark, hostile_dir).collect()}
     assert actual == pytest.approx(dict(expected), rel=1e-4)
@@ -163,7 +165,8 @@ def test_expected_values_beat_the_median_on_held_out_bookings(spark, medium_dir)
 
 
 def test_models_score_every_odd_row(spark, hostile_dir):
-    booked = f"{FEEDS} SELECT DISTINCT tenant_id, enquiry_no FROM versions WHERE NOT cancels AND departure_date IS NOT NULL"
+    booked = f"""{FEEDS}
+        SELECT DISTINCT tenant_id, enquiry_no FROM versions WHERE NOT cancels AND departure_date IS NOT NULL"""
     live = {(row["tenant_id"], row["enquiry_no"]) for row in live_rows(hostile_dir)}
 
     risks = models.cancellation_risk(spark, hostile_dir).collect()

@@ -16,7 +16,8 @@ from tests.support import Feeds, assert_same_rows, data_files, hostile_feeds, mo
 
 
 def country_rows(spark, store):
-    return rows_of(read_table(spark, store, COUNTRY_FACTS), "enquiry_no", "booking_month", "country_code", "booking_value")
+    facts = read_table(spark, store, COUNTRY_FACTS)
+    return rows_of(facts, "enquiry_no", "booking_month", "country_code", "booking_value")
 
 
 def test_every_outcome_and_a_repeat(spark, store, seven_bookings):
@@ -116,13 +117,23 @@ def test_restart_strands_nothing_when_the_booking_has_moved_again(spark, store,
     assert rows_of(read_table(spark, store, BOOKING_STATE), "booking_month") == [("2025-03",)]
 
 
-def test_reload_and_month_repair(spark, store, tmp_path, seven_bookings):
+def test_a_reload_neither_doubles_nor_strands_rows(spark, store, tmp_path, seven_bookings):
     fact_load.merge_feeds(store, *seven_bookings.frames(spark))
+    seven_bookings.cancel(1, "2026-04-02", "2025-11-10")
+    seven_bookings.save(5, "2026-04-02", "2025-02-01", "2025-06-20", {"IN": 800})
+    data_dir = seven_bookings.write(tmp_path / "data")
+
+    outcomes = fact_load.reload_bookings(spark, data_dir, store)
+    assert rows_of(outcomes, "outcome") == [("A",)] * 6 + [("skipped",)]
+    assert fact_load.locate_bookings(spark, store).count() == 6
+    for table, statement in [(COUNTRY_FACTS, sql_equivalents.FACT_COUNTRIES), (TAG_FACTS, sql_equivalents.FACT_TAGS)]:
+        assert_same_rows(read_table(spark, store, table).drop("source_file").toArrow(), run_sql(statement, data_dir))
+
+
+def test_a_month_can_be_emptied_and_filled_again(spark, store, tmp_path, seven_bookings):
+    fact_load.merge_feeds(store, *seven_bookings.frames(spark))
+    seven_bookings.write(tmp_path / "data")
     before = country_rows(spark, store)
-    outcomes = fact_load.reload_bookings(spark, seven_bookings.write(tmp_path / "data"), store)
-    assert rows_of(outcomes, "outcome") == [("A",)] * 7
-    assert country_rows(spark, store) == before
-    assert read_table(spark, store, BOOKING_STATE).count() == 7
 
     seven_bookings.cancel(1, "2026-04-02", "2025-11-10")
     seven_bookings.cancel(2, "2026-04-02", "2026-04-24")

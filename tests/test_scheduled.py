@@ -3,6 +3,7 @@
 import json
 import uuid
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -108,8 +109,8 @@ def test_unparsable_raw_rows_are_quarantined_as_they_came(spark, tmp_path):
     feeds.add("raw_feed_rows", tenant_id="acme", feed=None, cells=["7"])
     typed = extracts.conform_feeds(spark, feeds.write(tmp_path / "data"), str(tmp_path))
 
-    rows = rows_of(typed.withColumn("cents", F.col("booking_value") * 100), "bad_cells", "enquiry_no", "tag_name", "cents")
-    assert rows == [(0, 7, " Family", 101), (2, None, "Family", None)]
+    rows = rows_of(typed, "bad_cells", "enquiry_no", "tag_name", "booking_value")
+    assert rows == [(0, 7, " Family", Decimal("1.01")), (2, None, "Family", None)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/raw_quarantine"), "reason", "cells") == [
         ("bad_cells", ["seven", "Family", "1,5"]),
         ("unknown_feed", ["7"]),
@@ -138,14 +139,16 @@ def test_daily_run_from_databases(spark, store, tmp_path, seven_bookings):
 
     with pytest.raises(scheduled.TenantsFailed) as failure:
         scheduled.run_daily(spark, data_dir, store, TODAY, until=moment("2026-04-25"), connections=connections)
-    assert rows_of(failure.value.result, "tenant_id", "inserted") == [("acme", 7), ("offline", None), ("unlisted", None)]
+    inserted = dict(rows_of(failure.value.result, "tenant_id", "inserted"))
+    assert inserted == {"acme": 7, "offline": None, "unlisted": None}
 
 
 def test_connection_secrets_come_from_the_environment_and_stay_out_of_logs(tmp_path, monkeypatch):
     # The address and password are made up for this test.
     monkeypatch.setenv("ACME_PASSWORD", "not-a-real-password")
     path = tmp_path / "connections.json"
-    path.write_text(json.dumps({"acme": {"url": "jdbc:postgresql://db.invalid/x", "options": {"password": "${ACME_PASSWORD}"}}}))
+    settings = {"url": "jdbc:postgresql://db.invalid/sales", "options": {"password": "${ACME_PASSWORD}"}}
+    path.write_text(json.dumps({"acme": settings}))
     connection = read_connections(str(path))["acme"]
     assert connection.options == {"password": "not-a-real-password"}
     assert "password" not in repr(connection)

@@ -126,7 +126,9 @@ def test_the_headline_grids_worked_out_by_hand(spark, tmp_path, seven_bookings):
     assert [sum(row[-24:]) for row in grid if row.row_order < 3] == [1100, 800, 700, 250]
 
 
-def test_reports_refuse_what_they_cannot_answer(spark, hostile_dir):
+def test_reports_refuse_what_they_cannot_answer(spark, hostile_dir, hostile_store):
+    with pytest.raises(ValueError, match="no snapshot for 2026-04-25"):
+        reports.yoy_overall(spark, hostile_store, date(2026, 4, 25), from_store=True)
     for report in [reports.yoy_for_tag, reports.yoy_by_country_for_tag]:
         with pytest.raises(ValueError, match="across tags"):
             report(spark, hostile_dir, selection=reports.LEADING_THEMES)
@@ -145,7 +147,8 @@ def test_reports_from_a_store_equal_those_from_the_feeds(spark, hostile_store, h
 def test_reports_read_no_more_than_they_need(spark, hostile_store, hostile_dir, capsys):
     selection = reports.Selection(tenants=("0042",), country_codes=("XVE",), tags=("Wildlife",))
     report = reports.yoy_overall(spark, hostile_store, selection=selection, from_store=True)
-    assert {file.split("/")[-2] for file in report.inputFiles()} == {f"SnapshotDate={day}" for day in (TODAY, LAST_YEAR)}
+    folders = {file.split("/")[-2] for file in report.inputFiles()}
+    assert folders == {f"SnapshotDate={day}" for day in (TODAY, LAST_YEAR)}
     assert "EqualTo(tag_name,Wildlife)" in executed_plan(report, capsys)
 
     plan = executed_plan(reports.yoy_overall(spark, hostile_dir, selection=selection), capsys)
@@ -182,7 +185,8 @@ def test_questions_in_plain_english(spark, store, seven_bookings):
         None: [("not_understood", None, None, None)],
     }
     questions = spark.createDataFrame(
-        [(number, "acme", question) for number, question in enumerate(expected)], ["question_id", "tenant_id", "question"]
+        [(number, "acme", question) for number, question in enumerate(expected)],
+        ["question_id", "tenant_id", "question"],
     )
     answers = {}
     columns = ["question", "status", "item", "current_total", "prior_total"]

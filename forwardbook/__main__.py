@@ -61,6 +61,7 @@ def parse_arguments(arguments: list[str] | None) -> argparse.Namespace:
     output.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
 
     parser = argparse.ArgumentParser(prog="forwardbook", description="Year-on-year analytics of forward bookings")
+    parser.add_argument("--spark-log-level", default="ERROR", choices=["DEBUG", "INFO", "WARN", "ERROR"])
     parser.set_defaults(output=None)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("daily", parents=[feeds, store, tenant, day, retention, sources], help="the daily run")
@@ -157,6 +158,7 @@ def main(arguments: list[str] | None = None) -> int:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
+    spark.sparkContext.setLogLevel(args.spark_log_level)
     try:
         result = run_command(spark, args)
     except scheduled.TenantsFailed as failure:

@@ -203,9 +203,10 @@ def yoy_overall(
     months = (
         position.groupBy("tenant_id", "rdm")
         .agg(*year_comparison(F.col("snapshot_date") == snapshot_date))
+        # What is left is 24 rows per tenant. One shuffle serves both steps of the pivot.
         .repartition("tenant_id")
     )
-    return pivot_grid(months, ["tenant_id"], snapshot_date, measure).sortWithinPartitions("tenant_id", "row_order")
+    return pivot_grid(months, ["tenant_id"], snapshot_date, measure).orderBy("tenant_id", "row_order")
 
 
 def yoy_for_tag(
@@ -261,7 +262,7 @@ def yoy_by_country(
     )
     grid = pivot_grid(months, country, snapshot_date, measure)
     order = ["tenant_id", "country_rank", "row_order"]
-    return grid.select(*order, *grid.drop(*order).columns).sortWithinPartitions(*order)
+    return grid.select(*order, *grid.drop(*order).columns).orderBy(*order)
 
 
 def yoy_by_country_for_tag(
@@ -296,7 +297,7 @@ def top_countries(
         .agg(*year_comparison(F.col("snapshot_date") == snapshot_date))
         .select(*country, "current_value", "prior_value")
         .withColumn("combined_value", (F.col("current_value") + F.col("prior_value")).cast(MONEY_TOTAL))
-        .sortWithinPartitions("tenant_id", "country_rank")
+        .orderBy("tenant_id", "country_rank")
     )
 
 

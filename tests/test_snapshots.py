@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,16 @@ def test_a_resumed_backfill_equals_building_each_date(spark, store, hostile_dir)
         assert_same_rows(read_table(spark, store, table).drop("source_file").toArrow(), expected)
 
 
+def test_stored_rows_are_in_report_order(hostile_store):
+    for table in [COUNTRY_SNAPSHOT, TAG_SNAPSHOT]:
+        files = data_files(f"{hostile_store}/{table.name}")
+        assert files
+        for file in files:
+            rows = pq.ParquetFile(file).read(table.row_order).to_pylist()
+            keys = [[(value is not None, value) for value in row.values()] for row in rows]
+            assert keys == sorted(keys)
+
+
 def test_a_backfill_checks_its_arguments(spark, store):
     assert snapshots.backfill(spark, store, ["acme"], LAST_YEAR, TODAY) is None
     with pytest.raises(ValueError, match="after its end"):

@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forwardbook.functions.rules import (
@@ -40,7 +40,7 @@ def open_facts(facts: DataFrame, dates: list[date]) -> DataFrame:
     )
 
 
-def position_spans(facts: DataFrame, dimensions: list[str], first_day: date, last_day: date) -> DataFrame:
+def position_spans(facts: DataFrame, dimensions: list[str], first_day: date | Column, last_day: date) -> DataFrame:
     """The position on every day of a range, as spans of days during which it does not change.
 
     One row per tenant, ``dimensions``, ``departure_month`` (as its first day) and span from

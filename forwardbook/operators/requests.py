@@ -10,7 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forwardbook.functions.rules import HORIZON_MONTHS, REPORT_DATE, anniversaries, variance_pct, years_before
+from forwardbook.functions.rules import HORIZON_MONTHS, REPORT_DATE, anniversaries, variance_pct
 from forwardbook.operators.bookings import build_facts
 from forwardbook.operators.positions import position_spans
 from forwardbook.operators.reports import MEASURES, stored_position, year_comparison
@@ -126,7 +126,7 @@ def yoy_report_requests(spark: SparkSession, data_dir: str, default_date: date =
     if series_count <= BROADCAST_ROW_LIMIT:
         # Series that nobody asks for are dropped before the shuffle. Otherwise the join below drops them.
         members = members.join(F.broadcast(asked_series), ["tenant_id", "series"], "left_semi")
-    spans = position_spans(members, ["series"], years_before(first_day, 1), last_day)
+    spans = position_spans(members, ["series"], F.add_months(F.lit(first_day), -12), last_day)
 
     lookups = (
         questions.withColumn("day", F.explode(F.array("snapshot_date", F.add_months("snapshot_date", -12))))

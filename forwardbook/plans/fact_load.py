@@ -104,13 +104,14 @@ def apply_changes(store: str, table: Table, changes: DataFrame) -> None:
         children = "countries" if table == COUNTRY_FACTS else "tags"
         new_rows = changes.where(F.col("is_live")).select(*BOOKING, *fact_attributes(), F.inline(children))
 
+    # The touched partitions, tenants times months at most, become literals by which the scan is pruned.
     touched = changes.select("tenant_id", F.explode("months").alias("month")).groupBy("tenant_id", "month").count()
     bookings_by_month = {(row.tenant_id, row.month): row["count"] for row in touched.collect()}
     if not bookings_by_month:
         return
     is_touched = F.concat_ws("/", "tenant_id", "booking_month").isin(["/".join(key) for key in bookings_by_month])
-    months = {month for _, month in bookings_by_month}
-    stored = read_table(changes.sparkSession, store, table, periods=months).where(is_touched)
+    tenants, months = map(set, zip(*bookings_by_month))
+    stored = read_table(changes.sparkSession, store, table, tenants, months).where(is_touched)
 
     keys = changes.select(*BOOKING)
     if sum(bookings_by_month.values()) <= BROADCAST_ROW_LIMIT:
@@ -119,21 +120,31 @@ def apply_changes(store: str, table: Table, changes: DataFrame) -> None:
     replace_partitions(rows, stored, store, table)
 
 
-def merge_feeds(store: str, headers: DataFrame, countries: DataFrame, tags: DataFrame) -> DataFrame:
-    """Validate a batch of whole versions and merge it into a store. Returns each valid version's outcome.
-
-    Merging is idempotent, and batches may come in any order: the store ends up as if all versions had
-    been loaded at once.
-    """
-    rejected_row = ["row_seq", "tenant_id", "feed", "modified_at"]
+def quarantine(store: str, rejects: DataFrame) -> None:
+    """Append rejected rows to the store's quarantine, except those that an earlier attempt put there."""
+    ensure_checkpoint_dir(rejects.sparkSession)
+    rejects = rejects.checkpoint()
+    oldest = rejects.agg(F.min("modified_at")).first()[0]
+    if oldest is None:
+        return
+    # The quarantine grows in order of time, so this bound skips nearly all of its files.
+    known = read_table(rejects.sparkSession, store, QUARANTINE).where(F.col("modified_at") >= oldest.astimezone(UTC))
     (
-        find_rejects(headers, countries, tags)
-        .join(read_table(headers.sparkSession, store, QUARANTINE), rejected_row, "left_anti")
+        rejects.join(known, ["row_seq", "tenant_id", "feed", "modified_at"], "left_anti")
         .hint("rebalance", "tenant_id")
         .write.mode("append")
         .partitionBy("tenant_id")
         .parquet(f"{store}/{QUARANTINE.name}")
     )
+
+
+def merge_feeds(store: str, headers: DataFrame, countries: DataFrame, tags: DataFrame) -> DataFrame:
+    """Validate a batch of whole versions and merge it into a store. Returns each valid version's outcome.
+
+    Merging is idempotent, and batches may come in any order: the store ends up as if all versions had
+    been loaded at once.
+    """
+    quarantine(store, find_rejects(headers, countries, tags))
     outcomes, changes = plan_merge(store, headers, countries, tags)
     for table in MERGED_TABLES:
         apply_changes(store, table, changes)

@@ -200,7 +200,7 @@ def run_snapshots(
     for letter, facts in [("a", countries), ("b", tagged)]:
         table = SNAPSHOT_TABLES[letter]
         rows = build_snapshot(facts, dates).where(is_due).checkpoint()
-        written = replace_partitions(rows, read_table(spark, store, table, periods=dates).where(is_due), store, table)
+        written = replace_partitions(rows, read_table(spark, store, table, tenants, dates).where(is_due), store, table)
         for tenant in tenants:
             counts[tenant][f"snapshot_{letter}_rows"] = written.get((tenant, snapshot_date), 0)
 

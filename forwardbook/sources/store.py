@@ -19,6 +19,7 @@ Only one job may write to a store at a time.
 """
 
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Collection
@@ -183,14 +184,17 @@ def read_table(
     """The current rows of a stored table, plus the ``source_file`` in which each lies.
 
     A table that does not exist yet reads as empty. Stray files and folders and retired files are left
-    out, and a column that older files lack reads as null. Given ``periods`` (booking months or snapshot
-    dates), no other period's folder is even listed.
+    out, and a column that older files lack reads as null. Given ``tenants`` or ``periods`` (booking months
+    or snapshot dates), no other folders are even listed.
 
     An unreadable file fails the read, because skipping it understates every total. With
     ``skip_unreadable`` it is left out with a warning. Never write back what was read that way.
     """
     path = f"{store}/{table.name}"
     folders, schema = f"{path}/tenant_id=*", table.schema
+    # Spark escapes unusual characters in folder names. Such tenants are only picked by the filter below.
+    if tenants and all(re.fullmatch(r"[A-Za-z0-9_-]+", tenant) for tenant in tenants):
+        folders = f"{path}/tenant_id=" + "{" + ",".join(sorted(tenants)) + "}"
     if table.period:
         period_folder, pattern = PERIOD_FOLDERS[table.period]
         if periods is not None:
@@ -254,6 +258,7 @@ def replace_partitions(rows: DataFrame, outgoing: DataFrame, store: str, table:
     ``rows`` is evaluated twice, to count and to write, so checkpoint it if it is costly.
     """
     partition = ["tenant_id", table.period]
+    # One row per partition comes back, which is no more than Spark tracks to commit the write.
     census = (
         rows.select(*partition, F.lit(1).alias("rows"))
         .union(outgoing.select(*partition, F.lit(0)))

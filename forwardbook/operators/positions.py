@@ -40,7 +40,9 @@ def open_facts(facts: DataFrame, dates: list[date]) -> DataFrame:
     )
 
 
-def position_spans(facts: DataFrame, dimensions: list[str], first_day: date | Column, last_day: date) -> DataFrame:
+def position_spans(
+    facts: DataFrame, dimensions: list[str], first_day: date | Column, last_day: date | Column
+) -> DataFrame:
     """The position on every day of a range, as spans of days during which it does not change.
 
     One row per tenant, ``dimensions``, ``departure_month`` (as its first day) and span from

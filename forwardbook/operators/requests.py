@@ -101,11 +101,12 @@ def yoy_report_requests(spark: SparkSession, data_dir: str, default_date: date =
     question = ["tenant_id", "series", "snapshot_date", "months_ahead"]
     questions = requests.where(F.col("status") == "ok").select(*question).distinct()
     asked_series = questions.select("tenant_id", "series").distinct()
-    series_count, first_day, last_day = questions.agg(
-        F.count_distinct("tenant_id", "series"),
-        F.coalesce(F.min("snapshot_date"), F.lit(default_date)),
-        F.coalesce(F.max("snapshot_date"), F.lit(default_date)),
+    # The range is fetched as day numbers, since users can ask for dates that Python cannot hand back.
+    day_no = F.unix_date("snapshot_date")
+    series_count, *day_range = questions.agg(
+        F.count_distinct("tenant_id", "series"), F.min(day_no), F.max(day_no)
     ).first()
+    first_day, last_day = [F.date_from_unix_date(F.lit(number or 0)) for number in day_range]
 
     # A fact belongs to one series per subset of its non-null dimensions, without a tag and with each tag.
     version_tags = tags.groupBy(*VERSION).agg(F.collect_set("tag_name").alias("tags"))
@@ -126,7 +127,7 @@ def yoy_report_requests(spark: SparkSession, data_dir: str, default_date: date =
     if series_count <= BROADCAST_ROW_LIMIT:
         # Series that nobody asks for are dropped before the shuffle. Otherwise the join below drops them.
         members = members.join(F.broadcast(asked_series), ["tenant_id", "series"], "left_semi")
-    spans = position_spans(members, ["series"], F.add_months(F.lit(first_day), -12), last_day)
+    spans = position_spans(members, ["series"], F.add_months(first_day, -12), last_day)
 
     lookups = (
         questions.withColumn("day", F.explode(F.array("snapshot_date", F.add_months("snapshot_date", -12))))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forwardbook.functions.groups import with_group_aggregates
 from forwardbook.functions.rules import header_fault, is_cancellation, is_valid_header, utc_day
 from forwardbook.schemas import COUNTRY_FEED, HEADER_FEED, TAG_FEED, VERSION
-from forwardbook.sources.store import QUARANTINE, new_output_dir
+from forwardbook.sources.store import QUARANTINE, new_output_dir, read_table
 
 # Fetch order is worked through in blocks of this many sequence numbers, each by one task.
 FETCH_BLOCK = 100_000
@@ -24,8 +24,8 @@ def find_rejects(headers: DataFrame, countries: DataFrame, tags: DataFrame) -> D
     their version and cannot be loaded. A valid version's repeats of a country or tag are rejected as
     'duplicate_country' or 'duplicate_tag', whether or not their values agree with the first row's.
     """
-    invalid = headers.select(F.lit("header").alias("feed"), "row_seq", *VERSION, header_fault().alias("reason")).where(
-        F.col("reason") != "unconverted"
+    invalid = headers.where(header_fault() != "unconverted").select(
+        F.lit("header").alias("feed"), "row_seq", *VERSION, header_fault().alias("reason")
     )
     versions = (
         headers.where(is_valid_header())
@@ -80,16 +80,16 @@ def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = N
     countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
     tags = spark.read.schema(TAG_FEED).parquet(f"{data_dir}/tag_feed.parquet")
 
-    path = f"{output_dir or new_output_dir(spark, 'rejected-rows')}/{QUARANTINE.name}"
+    output_dir = output_dir or new_output_dir(spark, "rejected-rows")
     (
         find_rejects(headers, countries, tags)
         .hint("rebalance", "tenant_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("tenant_id")
-        .parquet(path)
+        .parquet(f"{output_dir}/{QUARANTINE.name}")
     )
-    return spark.read.schema(QUARANTINE.schema).parquet(path).select(*QUARANTINE.columns)
+    return read_table(spark, output_dir, QUARANTINE).drop("source_file")
 
 
 def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:

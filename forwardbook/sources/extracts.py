@@ -164,6 +164,7 @@ def summarise_landing(
     header_rows, country_rows, tag_rows = [
         tenants.sparkSession.read.schema(schema)
         .parquet(f"{landing_dir}/{feed}_feed.parquet")
+        .fillna("", "tenant_id")
         .where(is_pending(marks))
         .select("tenant_id", F.lit(feed).alias("feed"), "enquiry_no", "booking_value", "modified_at")
         for feed, schema in FEEDS.items()

@@ -48,6 +48,7 @@ def store(tmp_path):
 def seven_bookings():
     """Seven bookings that sit on the edges of the rules, as seen from 2026-04-24."""
     feeds = Feeds()
+    feeds.configure(acme="postgres")
     feeds.save(1, "2026-04-01", "2025-11-10", "2026-06-15", {"IN": 600, "KE": 400}, ["Family", "Riding"], pax=2)
     feeds.save(2, "2026-04-01", "2026-04-24", "2026-04-24", {"IN": 500})
     feeds.save(3, "2026-04-01", "2025-07-31", "2028-03-31", {"PE": 300}, ["Family"], pax=3, tour_type="GRP")

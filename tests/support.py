@@ -87,7 +87,7 @@ def hostile_feeds(seed: int, bookings: int = 60) -> Feeds:
     chance = random.Random(seed)
     pick = chance.choice
     feeds = Feeds()
-    tenants = ["0042", "a b/c=d", "plain"]
+    tenants = ["", "0042", "a b/c=d", "plain"]
     money = [None, 0, -5, Decimal("0.50"), 90, 100, 100, 1000, Decimal("9999999999.99")]
     pax = [None, 0, -1, 1, 2, 2]
     days = "2000-01-01 2023-02-28 2024-02-29 2024-08-01 2024-11-30 2025-03-09 2025-04-24 2025-07-31 2025-11-02"
@@ -133,7 +133,7 @@ def hostile_feeds(seed: int, bookings: int = 60) -> Feeds:
                 for table, values in earlier:
                     feeds.add(table, **key, **values)
 
-    feeds.configure(**{"0042": "mssql", "a b/c=d": "mariadb", "plain": None, "idle": "postgres"})
+    feeds.configure(**{"": "mssql", "0042": "mssql", "a b/c=d": "mariadb", "plain": None, "idle": "postgres"})
     for tenant, process, at in [
         ("0042", "fact", "2026-04-01"),
         ("0042", "fact", "2025-01-01"),
@@ -149,7 +149,7 @@ def hostile_feeds(seed: int, bookings: int = 60) -> Feeds:
         request = {
             "request_id": request_id,
             "tenant_id": pick([None, "nobody", *tenants, *tenants]),
-            "snapshot_date": pick([None, date(2024, 2, 29), date(2026, 4, 1), date(2026, 4, 23)]),
+            "snapshot_date": pick([None, date.min, date(2024, 2, 29), date(2026, 4, 1), date(2026, 4, 23)]),
             "measure_name": pick([None, "value", "pax", "pax", "Value"]),
             "months_ahead": pick([None, None, 0, 1, 12, 24, 25]),
             "tour_type": pick([None, None, "Escorted"]),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forwardbook.__main__ import main, read_connections
 from forwardbook.plans import scheduled
+from forwardbook.plans.snapshots import stored_inventory
 from forwardbook.schemas import FEEDS
 from forwardbook.sources import extracts
 from forwardbook.sources.store import COUNTRY_FACTS, QUARANTINE, RUNS, read_table
@@ -86,6 +87,20 @@ def test_reconciliation_picks_up_what_the_daily_run_missed(spark, store, tmp_pat
     assert main(["reconcile", "--data", feeds.write(tmp_path / "misconfigured"), "--store", store]) == 1
 
 
+def test_maintenance_commands(spark, store, tmp_path, seven_bookings):
+    places = ["--data", seven_bookings.write(tmp_path / "data"), "--store", store]
+    assert main(["load", *places, "--output", f"{tmp_path}/totals"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/totals").agg(F.sum("bookings")).first()[0] == 7
+    assert main(["rebuild-month", "2025-11", *places]) == 0
+    assert main(["audit", "--store", store, "--output", f"{tmp_path}/findings"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/findings").isEmpty()
+
+    assert main(["backfill", *places, "--enabled", "--first-day", "2026-04-21", "--last-day", "2026-04-23"]) == 0
+    retention = ["--retention-days", "1", "--prior-years", "0"]
+    assert main(["snapshots", "--store", store, "--date", str(TODAY), *retention]) == 0
+    assert rows_of(stored_inventory(spark, store), "snapshot_date") == [(date(2026, 4, 23),), (TODAY,)]
+
+
 def test_marks_of_many_tenants_reach_the_scan(spark, hostile_dir, capsys):
     headers = spark.read.parquet(f"{hostile_dir}/header_feed.parquet")
     marks = {f"tenant{number}": moment("2026-01-01") for number in range(500)} | {"0042": moment("2026-04-01")}

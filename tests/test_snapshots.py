@@ -79,7 +79,7 @@ def test_the_daily_job_builds_fills_in_and_retires(spark, store, seven_bookings)
 
 def test_a_resumed_backfill_equals_building_each_date(spark, store, hostile_dir):
     store_facts(spark, store, hostile_feeds(seed=7))
-    tenants = ["0042", "a b/c=d", "plain", "idle"]
+    tenants = ["", "0042", "a b/c=d", "plain", "idle"]
     days = [date(2026, 3, 29) + timedelta(days=offset) for offset in range(6)]
 
     snapshots.backfill(spark, store, tenants, days[1], days[2], enabled=True)
@@ -89,7 +89,7 @@ def test_a_resumed_backfill_equals_building_each_date(spark, store, hostile_dir)
 
     actions = snapshots.backfill(spark, store, tenants, days[0], days[-1], enabled=True, days_per_step=4)
     assert rows_of(actions, "*") == [
-        (tenant, day, "skipped" if day in days[1:3] else "built") for tenant in tenants[:3] for day in days
+        (tenant, day, "skipped" if day in days[1:3] else "built") for tenant in tenants[:-1] for day in days
     ]
     assert finished <= data_files(store)
     for table, source in [(COUNTRY_SNAPSHOT, "country_facts"), (TAG_SNAPSHOT, "tagged_facts")]:

@@ -19,6 +19,7 @@ from forwardbook.operators.requests import answer_questions
 from forwardbook.plans import fact_load, scheduled, snapshots
 from forwardbook.schemas import TENANTS
 from forwardbook.sources.extracts import Connection
+from forwardbook.sources.store import list_retired_files
 from forwardbook.streaming.feeds import merge_stream
 
 logger = logging.getLogger("forwardbook")
@@ -68,6 +69,7 @@ def parse_arguments(arguments: list[str] | None) -> argparse.Namespace:
     commands.add_parser("load", parents=[feeds, store, output], help="load the whole feeds")
     commands.add_parser("reload", parents=[feeds, store], help="discard the booking state and load all bookings again")
     commands.add_parser("audit", parents=[store, output], help="compare the booking state with the facts")
+    commands.add_parser("retired", parents=[store, output], help="list the files that can be purged")
 
     command = commands.add_parser("reconcile", parents=[feeds, store, tenant, sources], help="the weekly safety net")
     command.add_argument("--overlap-days", type=int, default=0, help="how far to reach back beyond the mark")
@@ -121,6 +123,8 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame | No
             return fact_load.reload_bookings(spark, args.data, args.store).groupBy("tenant_id", "outcome").count()
         case "audit":
             return fact_load.audit_store(spark, args.store)
+        case "retired":
+            return list_retired_files(spark, args.store)
         case "rebuild-month":
             fact_load.rebuild_month(spark, args.data, args.store, args.month)
         case "stream":

@@ -249,6 +249,20 @@ def retire_partitions(rows: DataFrame, store: str, table: Table) -> None:
         files.write.mode("append").text(f"{store}/retired_files/{table.name}")
 
 
+def list_retired_files(spark: SparkSession, store: str) -> DataFrame:
+    """The full ``path`` of every retired file in a store, for its owner's housekeeping to purge."""
+    try:
+        entries = spark.read.option("recursiveFileLookup", True).text(f"{store}/retired_files")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.range(0).select(F.lit("").alias("path"))
+    table_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    # Entries are encoded like the path of a URL, where a plus sign stands for itself.
+    file = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return entries.select(F.concat_ws("/", F.lit(store), table_name, file).alias("path"))
+
+
 def replace_partitions(rows: DataFrame, outgoing: DataFrame, store: str, table: Table) -> dict[tuple, int]:
     """Write ``rows`` in place of the partitions that ``outgoing`` (from ``read_table``) covers.
 

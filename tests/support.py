@@ -217,7 +217,7 @@ def data_files(folder: str, pattern: str = "") -> set[Path]:
     return {path for path in Path(folder).rglob("part-*.parquet") if pattern in str(path.relative_to(folder))}
 
 
-def executed_plan(frame: DataFrame, capsys) -> str:
+def physical_plan(frame: DataFrame, capsys) -> str:
     capsys.readouterr()
     frame.explain("formatted")
     return capsys.readouterr().out

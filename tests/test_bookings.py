@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forwardbook.functions import rules
 from forwardbook.functions.groups import with_group_aggregates
 from forwardbook.operators.bookings import assemble_versions, live_bookings
-from forwardbook.operators.changes import classify_versions
+from forwardbook.operators.changes import classify_versions, with_neighbour
 from tests.support import Feeds, hostile_feeds, rows_of
 
 
@@ -105,6 +105,19 @@ def test_outcomes_equal_a_replay_one_version_at_a_time(spark):
     assert actual == sorted(expected)
 
 
+def test_a_hot_booking_is_spread_over_tasks(spark):
+    versions = spark.range(200_000).select(
+        "id",
+        F.lit(1).alias("enquiry_no"),
+        F.lit("acme").alias("tenant_id"),
+        F.timestamp_seconds(F.col("id") * 10).alias("modified_at"),
+    )
+    linked = with_neighbour(versions, "previous", F.col("id"))
+    is_wrong = F.coalesce("previous", F.lit(-1)) != F.col("id") - 1
+    tasks = linked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count_if(is_wrong).alias("wrong"))
+    assert all(task.rows < 100_000 and task.wrong == 0 for task in tasks.collect())
+
+
 def test_group_aggregates_reach_every_row_of_a_hot_group_once(spark):
     group = F.when(F.col("id") < 5000, "hot").when(F.col("id") < 5002, "pair").when(F.col("id") == 5002, "alone")
     rows = with_group_aggregates(spark.range(5005).withColumn("key", group), ["key"], "id", F.max("id").alias("last"))

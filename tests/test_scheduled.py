@@ -15,7 +15,7 @@ from forwardbook.plans.snapshots import stored_inventory
 from forwardbook.schemas import FEEDS
 from forwardbook.sources import extracts
 from forwardbook.sources.store import COUNTRY_FACTS, QUARANTINE, RUNS, read_table
-from tests.support import Feeds, assert_same_rows, data_files, executed_plan, moment, rows_of
+from tests.support import Feeds, assert_same_rows, data_files, moment, physical_plan, rows_of
 
 TODAY = date(2026, 4, 24)
 TRIP = ("2025-11-10", "2026-06-15")
@@ -107,7 +107,7 @@ def test_marks_of_many_tenants_reach_the_scan(spark, hostile_dir, capsys):
     pending = headers.where(extracts.is_pending(marks))
     expected = headers.where((F.col("tenant_id") != "0042") | (F.col("modified_at") >= moment("2026-04-01")))
     assert pending.count() == expected.count()
-    assert "And(EqualTo(tenant_id,0042),GreaterThanOrEqual(modified_at" in executed_plan(pending, capsys)
+    assert "And(EqualTo(tenant_id,0042),GreaterThanOrEqual(modified_at" in physical_plan(pending, capsys)
 
 
 def test_repeating_an_extract_adds_no_duplicates(spark, hostile_dir, tmp_path):

@@ -8,7 +8,7 @@ from forwardbook.plans import fact_load, snapshots
 from forwardbook.plans import sql_equivalents as plans_sql
 from forwardbook.sources import extracts
 from forwardbook.sources import sql_equivalents as sources_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 STATEMENTS = {
     validation.validate_headers: operators_sql.VALIDATE_HEADERS,
@@ -78,6 +78,13 @@ def test_job_matches_its_statement(spark, request, job, data):
     assert_same_rows(job(spark, data_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize("job", [job for job in STATEMENTS if ".operators." in job.__module__])
+def test_no_plan_funnels_rows_into_one_task_or_through_python(spark, hostile_dir, capsys, job):
+    plan = physical_plan(job(spark, hostile_dir), capsys)
+    for operator in ["SinglePartition", "CartesianProduct", "NestedLoopJoin", "EvalPython"]:
+        assert operator not in plan
+
+
 def test_late_arrivals_do_not_depend_on_the_block_size(spark, small_dir):
     expected = run_sql(operators_sql.LATE_ARRIVALS, small_dir)
     assert_same_rows(validation.late_arrivals(spark, small_dir, block_size=7).toArrow(), expected)

@@ -12,7 +12,7 @@ What is stored before a version depends only on the latest earlier version that
 is no need to replay versions one by one: it is enough to find each version's predecessor.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forwardbook.functions.rules import is_cancellation, takes_effect, utc_day
@@ -32,33 +32,30 @@ OUTCOME_NAMES = {
 }
 
 
-def with_neighbour(versions: DataFrame, name: str, value: Column, look_ahead: bool = False) -> DataFrame:
-    """Add the last non-null ``value`` among each booking's earlier versions, or the first among its later.
+def with_neighbour(versions: DataFrame, name: str, column: str, look_ahead: bool = False) -> DataFrame:
+    """Add ``name``: a column's last non-null value in the booking's earlier versions, or its first in the later.
 
     One window per booking would do, but a faulty source can save one booking so often that it holds a
     large part of the feed, and all of that would be sorted by one task. So each history is cut into
-    hours. Versions look for their neighbour within their hour, and only one delegate per hour meets the
-    booking's other delegates to fetch the value with which the hour begins.
+    hours. Versions look for their neighbour within their hour, and only the hour's first version, its
+    delegate, meets the booking's other delegates to fetch the value with which the hour opens.
     """
     order = F.desc("modified_at") if look_ahead else F.asc("modified_at")
     hour = Window.partitionBy(*BOOKING, "hour").orderBy(order)
     whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Delegates have a null venue and so come together. All other versions stay with their hour.
     across_hours = Window.partitionBy(*BOOKING, "venue").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    is_delegate = F.col("venue").isNull()
+    earlier_in_hour = F.last(column, ignorenulls=True).over(hour.rowsBetween(Window.unboundedPreceding, -1))
+    from_delegate = F.first("opening").over(hour.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    after_delegate = F.when(F.col("venue").isNotNull(), F.col(column))
     return (
-        versions.withColumns({"hour": F.floor(F.unix_seconds("modified_at") / 3600), "own": value})
+        versions.withColumn("hour", F.floor(F.unix_seconds("modified_at") / 3600))
         .withColumn("venue", F.when(F.row_number().over(hour) > 1, F.col("hour")))
-        .withColumn("closing", F.when(is_delegate, F.last("own", ignorenulls=True).over(whole_hour)))
-        .withColumn("opening", F.last("closing", ignorenulls=True).over(across_hours))
-        .withColumn(
-            name,
-            F.coalesce(
-                F.last("own", ignorenulls=True).over(hour.rowsBetween(Window.unboundedPreceding, -1)),
-                F.first("opening").over(hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            ),
-        )
-        .drop("hour", "own", "venue", "closing", "opening")
+        # An hour closes with the last value after its delegate or, in most hours, with the delegate's own.
+        .withColumn("closing", F.last(after_delegate, ignorenulls=True).over(whole_hour))
+        .withColumn("opening", F.last(F.coalesce("closing", column), ignorenulls=True).over(across_hours))
+        .withColumn(name, F.coalesce(earlier_in_hour, from_delegate))
+        .drop("hour", "venue", "closing", "opening")
     )
 
 
@@ -78,7 +75,7 @@ def classify_versions(versions: DataFrame, state: DataFrame | None = None) -> Da
     versions = versions.withColumn("booking_month", F.date_format("booking_date", "yyyy-MM")).withColumn(
         "effect", F.when(takes_effect(), effect)
     )
-    versions = with_neighbour(versions, "stored", F.col("effect"))
+    versions = with_neighbour(versions, "stored", "effect")
 
     is_stale = F.lit(False)
     if state is not None:
@@ -140,9 +137,11 @@ def booking_history(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = spark.read.schema(TAG_FEED).parquet(f"{data_dir}/tag_feed.parquet")
 
     outcomes = classify_versions(assemble_versions(headers, countries, tags))
-    events = outcomes.where(F.col("outcome").isin("A", "C", "D", "E"))
+    events = outcomes.where(F.col("outcome").isin("A", "C", "D", "E")).withColumn(
+        "event", F.struct("modified_at", "outcome")
+    )
     return (
-        with_neighbour(events, "next_event", F.struct("modified_at", "outcome"), look_ahead=True)
+        with_neighbour(events, "next_event", "event", look_ahead=True)
         .where(F.col("outcome") != "E")
         .select(
             "tenant_id",
@@ -184,7 +183,7 @@ def amendment_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in [*HEADER_COLUMNS, "countries", "tags"]
     ]
     return (
-        with_neighbour(stored_versions, "old", F.col("new"))
+        with_neighbour(stored_versions, "old", "new")
         .where(F.col("outcome") != "A")
         .select(
             *BOOKING,

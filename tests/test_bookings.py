@@ -112,7 +112,7 @@ def test_a_hot_booking_is_spread_over_tasks(spark):
         F.lit("acme").alias("tenant_id"),
         F.timestamp_seconds(F.col("id") * 10).alias("modified_at"),
     )
-    linked = with_neighbour(versions, "previous", F.col("id"))
+    linked = with_neighbour(versions, "previous", "id")
     is_wrong = F.coalesce("previous", F.lit(-1)) != F.col("id") - 1
     tasks = linked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count_if(is_wrong).alias("wrong"))
     assert all(task.rows < 100_000 and task.wrong == 0 for task in tasks.collect())

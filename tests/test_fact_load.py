@@ -2,6 +2,7 @@
 
 import logging
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -165,3 +166,13 @@ def test_reading_a_damaged_table(spark, store, caplog):
     assert rows_of(rows, "tenant_id", "booking_month", "enquiry_no", "country_name") == [("007", "2025-01", 1, None)]
     assert "BookingMonth=2025-02/data.parquet" in caplog.text
     assert "2025-01" not in caplog.text
+
+
+def test_a_cluster_never_gets_a_local_checkpoint_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        store_module.ensure_checkpoint_dir(session)
+
+    session.conf.get.return_value = "hdfs:///shared/"
+    assert store_module.new_output_dir(session, "landing").startswith("hdfs:///shared/landing-")

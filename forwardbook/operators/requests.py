@@ -265,7 +265,8 @@ def answer_questions(questions: DataFrame, store: str, snapshot_date: date = REP
     """
     spark = questions.sparkSession
     ensure_checkpoint_dir(spark)
-    dates = anniversaries(snapshot_date, 1)
+    # Earlier years only add names, so that a country which no longer sells is answered with 0.
+    dates = anniversaries(snapshot_date)
     by_country = stored_position(spark, store, dates, by_tag=False).withColumn("has_tags", F.lit(False))
     by_tag = stored_position(spark, store, dates, by_tag=True).withColumn("has_tags", F.lit(True))
     position = by_country.unionByName(by_tag, allowMissingColumns=True).withColumn(
@@ -290,9 +291,10 @@ def answer_questions(questions: DataFrame, store: str, snapshot_date: date = REP
     )
     answerable = asked.where(F.col("status") == "ok").withColumn("filters", F.struct(*FILTERS))
 
+    two_years = position.where(F.col("snapshot_date").isin(dates[:2]))
     current, prior, threshold = F.col("current_total"), F.col("prior_total"), F.col("shortfall_pct")
     lines = (
-        answerable.join(look_up_answers(answerable, position, snapshot_date), [*MEANING, "measure_name"])
+        answerable.join(look_up_answers(answerable, two_years, snapshot_date), [*MEANING, "measure_name"])
         .where(threshold.isNull() | ((prior > 0) & (current * 100 < prior * (100 - threshold))))
         .select("question_id", "item", "current_total", "prior_total")
     )

@@ -183,6 +183,7 @@ def test_reports_read_no_more_than_they_need(spark, hostile_store, hostile_dir,
 
 def test_questions_in_plain_english(spark, store, seven_bookings):
     seven_bookings.save(8, "2026-04-01", "2026-01-01", "2026-05-01", {"PG": 70, "GN": 9})
+    seven_bookings.save(9, "2026-04-01", "2022-01-01", "2022-06-01", {"IN": 5}, ["Skiing"])
     store_facts(spark, store, seven_bookings)
     snapshots.run_snapshots(spark, store, TODAY)
 
@@ -193,6 +194,7 @@ def test_questions_in_plain_english(spark, store, seven_bookings):
         "Value for Kenya and PE": [("ok", None, 700, 250)],
         "Sales to Papua New Guinea": [("ok", None, 70, 0)],
         "Family GRP trips to India": [("ok", None, 0, 0)],
+        "Skiing sales": [("ok", None, 0, 0)],
         "Family bookings by country": [("ok", "IN", 600, 800), ("ok", "KE", 400, 0), ("ok", "PE", 300, 0)],
         "Compare Family and Riding, per tag": [("ok", "Family", 1300, 800), ("ok", "Riding", 1000, 0)],
         "Sales to Kenya by departure month": [("ok", "2026-05", 0, 250), ("ok", "2026-06", 400, 0)],

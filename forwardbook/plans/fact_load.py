@@ -38,7 +38,7 @@ MERGED_TABLES = [COUNTRY_FACTS, TAG_FACTS, BOOKING_STATE]
 
 
 def plan_merge(store: str, headers: DataFrame, countries: DataFrame, tags: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Judge a batch against the stored state, without changing anything.
+    """Classify a batch against the stored state, without changing anything.
 
     Returns the outcome of each version, and the *changes*: one row per booking whose state moves on,
     with its new state, its latest version and the ``months`` in which rows of it may lie. Both are

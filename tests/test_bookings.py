@@ -106,7 +106,11 @@ def test_outcomes_equal_a_replay_one_version_at_a_time(spark):
 
 
 def test_a_hot_booking_is_spread_over_tasks(spark):
-    versions = spark.range(200_000).select(
+    # Spark would merge partitions this small, and so hide how the rows were spread.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    versions = session.range(200_000).select(
         "id",
         F.lit(1).alias("enquiry_no"),
         F.lit("acme").alias("tenant_id"),
@@ -115,7 +119,7 @@ def test_a_hot_booking_is_spread_over_tasks(spark):
     linked = with_neighbour(versions, "previous", "id")
     is_wrong = F.coalesce("previous", F.lit(-1)) != F.col("id") - 1
     tasks = linked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count_if(is_wrong).alias("wrong"))
-    assert all(task.rows < 100_000 and task.wrong == 0 for task in tasks.collect())
+    assert all(task.rows < 40_000 and task.wrong == 0 for task in tasks.collect())
 
 
 def test_group_aggregates_reach_every_row_of_a_hot_group_once(spark):

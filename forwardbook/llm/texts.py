@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def slices_by_size(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut a batch into runs of texts with about ``max_bytes`` each, which bounds the arrays made from them."""
-    part = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // max_bytes
+def slices_by_size(sizes: pa.Array, limit: int) -> Iterator[slice]:
+    """Cut a batch into runs of rows whose ``sizes`` add up to about ``limit``, to bound the arrays made from them."""
+    part = np.cumsum(sizes.fill_null(0).to_numpy()) // limit
     cuts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*cuts, len(texts)]))
+    return (slice(start, stop) for start, stop in pairwise([*cuts, len(sizes)]))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -144,26 +144,36 @@ def base64_layers(layer: Layer) -> Iterator[Layer]:
             yield layer.unwrap(*match.span(), "base64", data.decode(errors="surrogateescape"))
 
 
+def decompress(codec: str, stream: memoryview, max_bytes: int) -> tuple[bytes, bytes]:
+    """Up to ``max_bytes`` of a stream's content, and the bytes that follow the stream if its end was reached."""
+    if codec == "zstd":
+        # Only the reader takes a limit, and only the decompressor tells where the stream ends.
+        content = zstandard.ZstdDecompressor().stream_reader(stream).read(max_bytes)
+        if len(content) == max_bytes:
+            return content, b""
+        decompressor = zstandard.ZstdDecompressor().decompressobj()
+        return decompressor.decompress(stream), decompressor.unused_data
+    if codec == "bzip2":
+        decompressor = bz2.BZ2Decompressor()
+    elif codec == "xz":
+        decompressor = lzma.LZMADecompressor(memlimit=1 << 27)
+    else:
+        decompressor = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    return decompressor.decompress(stream, max_bytes), decompressor.unused_data
+
+
 def compressed_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     """The content of each compressed stream in a decoded layer, up to ``max_bytes``. Broken streams yield nothing."""
     data = layer.text.encode(errors="surrogateescape")
     for match in STREAM_START.finditer(data):
-        stream = memoryview(data)[match.start() :]
         try:
-            if match.lastgroup == "zstd":
-                content = zstandard.ZstdDecompressor().stream_reader(stream).read(max_bytes)
-            elif match.lastgroup == "bzip2":
-                content = bz2.BZ2Decompressor().decompress(stream, max_bytes)
-            elif match.lastgroup == "xz":
-                content = lzma.LZMADecompressor(memlimit=1 << 27).decompress(stream, max_bytes)
-            else:
-                content = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(stream, max_bytes)
+            content, rest = decompress(match.lastgroup, memoryview(data)[match.start() :], max_bytes)
         except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
             continue
         # Content that was cut off keeps one character per byte, so that its length shows it.
         text = content.decode("ascii" if len(content) == max_bytes else "utf-8", "surrogateescape")
-        start = len(data[: match.start()].decode(errors="surrogateescape"))
-        yield layer.unwrap(start, len(layer.text), match.lastgroup, text)
+        start, end = (len(data[:at].decode(errors="surrogateescape")) for at in (match.start(), len(data) - len(rest)))
+        yield layer.unwrap(start, min(end, len(layer.text)), match.lastgroup, text)
 
 
 def scan_text(text: str, max_expansion: int) -> list[tuple[str, int, int, str]]:

@@ -136,20 +136,25 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int = 20, block_
     items = items.withColumn("item_block", F.floor(place / item_rows))
     queries = queries.withColumn("query_block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)))
 
-    def search(asking: DataFrame) -> DataFrame:
-        tile = ["item_block", "query_block"]
-        asked = items.join(asking.select(*tile).distinct(), "item_block").select(*tile, "vec_id", "vector", "length")
+    tile = ["item_block", "query_block"]
+
+    def search(asking: DataFrame, asked: DataFrame) -> DataFrame:
         return (
             asking.select(*[F.col(name).alias(f"own_{name}") for name in tile], "query_id", "vector", "length", "floor")
             .groupBy(*[f"own_{name}" for name in tile])
-            .cogroup(asked.groupBy(*tile))
+            .cogroup(asked.select(*tile, "vec_id", "vector", "length").groupBy(*tile))
             .applyInArrow(lambda left, right: search_block(left, right, rotation, leading, k), MATCHES)
         )
 
     # The block of the longest items gives each query a floor, and it only visits blocks that could reach that.
-    opening = search(queries.withColumns({"item_block": F.lit(0).cast("long"), "floor": F.lit(-math.inf)})).checkpoint()
+    every_query_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1)))
+    opening = search(
+        queries.withColumns({"item_block": F.lit(0).cast("long"), "floor": F.lit(-math.inf)}),
+        items.where(F.col("item_block") == 0).withColumn("query_block", every_query_block),
+    ).checkpoint()
     floors = opening.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score") * 1.0).alias("floor"))
-    reachable = F.filter(F.lit(longest), lambda length: length * F.col("length") * (1 + ROUNDING_MARGIN) >= F.col("floor"))
+    reach = F.col("length") * (1 + ROUNDING_MARGIN)
+    reachable = F.filter(F.lit(longest), lambda item_length: item_length * reach >= F.col("floor"))
     last_block = F.floor((F.get(F.lit(band_ends), F.size(reachable) - 1) - 1) / item_rows)
     onward = (
         queries.join(floors, "query_id", "left")
@@ -158,9 +163,10 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int = 20, block_
         .where(F.col("last_block") >= 1)
         .withColumn("item_block", F.explode(F.sequence(F.lit(1).cast("long"), "last_block")))
     )
+    visited = items.join(onward.select(*tile).distinct(), "item_block")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        opening.unionByName(search(onward))
+        opening.unionByName(search(onward, visited))
         .select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )

@@ -11,7 +11,7 @@ from forwardbook.llm import search
 
 def top(spark, queries, items, k, **options):
     queries = spark.createDataFrame(queries, "query_id long, vector array<long>")
-    items = spark.createDataFrame([(*item, "extra") for item in items], "vec_id long, vector array<long>, length string")
+    items = spark.createDataFrame([(*item, "extra") for item in items], "vec_id long, vector array<long>, band string")
     return sorted(search.top_inner_products(queries, items, k, **options).collect())
 
 

@@ -11,6 +11,7 @@ nothing removed. Other columns are ignored.
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -309,12 +310,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group_suffixes:
     are judged on the input, not on what is left. The result has ``doc_id``, ``n_words``, ``n_removed``,
     ``removed_spans`` (in words, stop exclusive) and ``text``, the remaining words joined by single spaces.
     """
-    result = remove_repeats(
-        docs, window, math.ceil(0.6 * window), True, lambda regions: suffix_tree_repeats(regions, window, group_suffixes)
-    )
-    return result.select(
-        "doc_id", F.col("length").alias("n_words"), "n_removed", "removed_spans", F.col("kept").cast("string").alias("text")
-    )
+    find_repeats = partial(suffix_tree_repeats, window=window, group_suffixes=group_suffixes)
+    result = remove_repeats(docs, window, anchor=math.ceil(0.6 * window), by_words=True, find_repeats=find_repeats)
+    return result.withColumnRenamed("length", "n_words").withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
 # Prefix doubling gives each byte of the regions a position, in corpus order: its block's number, then these bits.
@@ -482,7 +480,8 @@ def doubled_ranks(ranks: DataFrame, offset: int) -> DataFrame:
         starts = lane * RANKS_PER_GROUP + own % RANKS_PER_GROUP
         cuts, cut_at = np.unique(np.stack([starts, starts + lengths]), return_inverse=True)
         first_cut, last_cut = cut_at.reshape(2, -1)
-        row, kind = np.repeat(np.arange(len(rows)), last_cut - first_cut), expand_ranges(first_cut, last_cut - first_cut)
+        row = np.repeat(np.arange(len(rows)), last_cut - first_cut)
+        kind = expand_ranges(first_cut, last_cut - first_cut)
         return row, cuts[kind] - starts[row], np.diff(cuts)[kind], kind
 
     return rerank(ranks.groupBy("block").applyInArrow(pair_up, f"group int, {RANKS}, content binary"), by_overlap)
@@ -545,9 +544,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     ``n_bytes``, ``n_removed``, the maximal ``removed_spans`` (in bytes, stop exclusive) and ``kept``. That is
     binary, because a cut can fall inside a character.
     """
-    result = remove_repeats(
-        docs, min_bytes, math.ceil(0.4 * min_bytes), False, lambda regions: prefix_doubling_repeats(regions, min_bytes)
-    )
+    find_repeats, anchor = partial(prefix_doubling_repeats, min_bytes=min_bytes), math.ceil(0.4 * min_bytes)
+    result = remove_repeats(docs, min_bytes, anchor, by_words=False, find_repeats=find_repeats)
     return result.withColumnRenamed("length", "n_bytes")
 
 

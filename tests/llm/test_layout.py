@@ -113,8 +113,8 @@ def test_mixing_awkward_and_empty_tables(awkward_docs, no_docs):
 
 def test_mix_report_on_the_sample_runs_no_python(spark, medium_dir, sample_texts, capsys):
     report = layout.mix_report(spark, medium_dir)
-    rows = report.join(spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "source"), "doc_id").collect()
-    assert {row.doc_id: row.size for row in rows} == {key: len(text.encode().split()) for key, text in sample_texts.items()}
+    rows = sorted(report.join(spark.read.parquet(f"{medium_dir}/documents.parquet"), "doc_id").collect())
+    assert [row[:2] for row in rows] == [(doc_id, len(text.encode().split())) for doc_id, text in sample_texts.items()]
     assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
 
     by_source = sorted(grouped(rows, "source").items())
@@ -122,7 +122,8 @@ def test_mix_report_on_the_sample_runs_no_python(spark, medium_dir, sample_texts
     weights, targets = np.resize([3, 1, 2], len(supply)), np.zeros(len(supply))
     for _ in supply:
         open_weights = weights * (targets < supply)
-        targets = np.minimum(targets + (0.75 * supply.sum() - targets.sum()) * open_weights / open_weights.sum(), supply)
+        unshared = 0.75 * supply.sum() - targets.sum()
+        targets = np.minimum(targets + unshared * open_weights / open_weights.sum(), supply)
     for (_, members), target in zip(by_source, targets):
         assert members[0].target == pytest.approx(target)
         assert abs(sum(row.taken for row in members) - target) <= max(row.size for row in members) / 2

@@ -74,7 +74,8 @@ def test_results_do_not_depend_on_how_the_work_is_split(spark, monkeypatch, wind
     for name, value in (tiny | {"BROADCAST_ROW_LIMIT": 0}).items():
         monkeypatch.setattr(repeats, name, value)
     texts = patchwork(window)
-    assert remove(documents(spark, list(texts.items())), window, by_words) == remove_by_brute_force(texts, window, by_words)
+    docs = documents(spark, list(texts.items()))
+    assert remove(docs, window, by_words) == remove_by_brute_force(texts, window, by_words)
 
 
 @pytest.mark.parametrize("window, by_words", [(50, True), (100, False)])
@@ -95,5 +96,6 @@ def test_passage_report_on_the_sample(spark, medium_dir, sample_texts):
 def test_bytes_report_on_the_sample(spark, medium_dir, sample_texts):
     expected = remove_by_brute_force(sample_texts, 100, by_words=False)
     assert sorted(repeats.repeated_bytes_report(spark, medium_dir).collect()) == [
-        (doc_id, size, gone, len(spans), sha256(kept).hexdigest()) for doc_id, (size, gone, spans, kept) in expected.items()
+        (doc_id, size, gone, len(spans), sha256(kept).hexdigest())
+        for doc_id, (size, gone, spans, kept) in expected.items()
     ]

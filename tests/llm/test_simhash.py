@@ -81,5 +81,7 @@ def test_awkward_and_empty_tables(awkward_docs, no_docs):
 def test_report_on_the_sample(spark, medium_dir, sample_texts):
     fingerprints = {doc_id: plain_fingerprint(text) for doc_id, text in sample_texts.items()}
     assert sorted(simhash.near_duplicate_report(spark, medium_dir).collect()) == sorted(
-        (doc_id, f"{fingerprints[doc_id]:016x}", min(group)) for group in plain_groups(fingerprints, 3) for doc_id in group
+        (doc_id, f"{fingerprints[doc_id]:016x}", min(group))
+        for group in plain_groups(fingerprints, 3)
+        for doc_id in group
     )

@@ -18,6 +18,7 @@ from forwardbook.functions.rules import (
     PRIOR_YEARS,
     REPORT_DATE,
     anniversaries,
+    end_of_day,
     financial_year_start,
     is_cancellation,
     relative_month,
@@ -33,6 +34,7 @@ from forwardbook.schemas import (
     COUNTRY_FEED,
     HEADER_COLUMNS,
     HEADER_FEED,
+    MONEY,
     MONEY_TOTAL,
     VERSION,
 )
@@ -97,7 +99,8 @@ def forecast_by_pickup(facts: DataFrame, snapshot_date: date, prior_years: int)
     On the same day of each prior year, a country's position for a month later grew into a known final
     value. ``pickup_factor`` is the least-squares slope through the origin of those points, per tenant
     and relative month, or 1 without any. ``forecast_value`` is the position times that factor, and
-    ``final_value`` is what has been booked for the month by now.
+    ``final_value`` is what has been booked for the month by now. A country that had no ``open_facts`` on the
+    date, but has sold since, has a forecast of 0.
     """
     day, value = F.col("snapshot_date"), F.col("booking_value")
     points = (
@@ -120,7 +123,7 @@ def forecast_by_pickup(facts: DataFrame, snapshot_date: date, prior_years: int)
         points.withColumns(
             {"training_points": F.count_if(x != 0).over(month), "pickup_factor": F.coalesce(slope, F.lit(1.0))}
         )
-        .where((day == snapshot_date) & (F.col("open_facts") > 0))
+        .where(day == snapshot_date)
         .select(
             "tenant_id",
             "country_code",
@@ -130,6 +133,7 @@ def forecast_by_pickup(facts: DataFrame, snapshot_date: date, prior_years: int)
             "pickup_factor",
             (F.col("open_value") * F.col("pickup_factor")).alias("forecast_value"),
             "final_value",
+            "open_facts",
         )
     )
 
@@ -141,7 +145,8 @@ def final_value_forecast(
     headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
     countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
     facts = build_facts(headers, countries, COUNTRY_COLUMNS)
-    return forecast_by_pickup(facts, snapshot_date, prior_years).drop("final_value")
+    forecast = forecast_by_pickup(facts, snapshot_date, prior_years)
+    return forecast.where(F.col("open_facts") > 0).drop("final_value", "open_facts")
 
 
 def forecast_backtest(
@@ -151,6 +156,7 @@ def forecast_backtest(
 
     Per tenant and relative month, ``forecast_error_pct`` sums the countries' absolute errors as a share
     of the final value. ``no_pickup_error_pct`` is the same for taking the position itself as final.
+    Countries that had nothing open a year ago count too: the forecast missed all of their value.
     """
     headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
     countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
@@ -168,16 +174,14 @@ def forecast_backtest(
     )
 
 
-def cancellation_risk(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+def lifetime_risk(headers: DataFrame, run_date: date) -> DataFrame:
     """Score every booking's chance of being cancelled, from what was known when it was first made.
 
     A logistic regression learns from the trips that were due over a year ago ('train'). Those due within
     the last year are held out ('test'), and the rest are still 'open'. It looks at the lead time, the
     tour type, the client, and whether the booking is for one traveller or was made without a quote.
     """
-    ensure_checkpoint_dir(spark)
-    headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
-
+    ensure_checkpoint_dir(headers.sparkSession)
     booked_at = F.when(~is_cancellation(), F.col("modified_at"))
     first_headers = (
         version_headers(headers)
@@ -226,21 +230,64 @@ def cancellation_risk(spark: SparkSession, data_dir: str, run_date: date = REPOR
     )
 
 
-def risk_adjusted_position(spark: SparkSession, data_dir: str, snapshot_date: date = REPORT_DATE) -> DataFrame:
-    """The position per tenant and relative month, beside the part of it that is expected to travel.
+def cancellation_risk(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """Every booking's chance of being cancelled over its whole life, beside whether it was and how it was used."""
+    headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
+    return lifetime_risk(headers, run_date)
+
+
+def remaining_risk(headers: DataFrame, snapshot_date: date) -> DataFrame:
+    """The live bookings that are open on a date, each with its ``rdm`` and its ``risk`` of still being cancelled.
+
+    A booking's lifetime risk covers a time that it has partly survived. Cancellations are taken to fall
+    evenly between booking and departure, so only the share of the risk that is still ahead counts.
+    """
+    lifetime = F.col("risk")
+    time_passed = F.datediff("snapshot_date", "booking_date") / (F.datediff("departure_date", "booking_date") + 1)
+    return (
+        open_facts(live_bookings(headers), [snapshot_date])
+        .join(lifetime_risk(headers, snapshot_date).select(*BOOKING, "risk"), BOOKING)
+        .withColumn("risk", 1 - (1 - lifetime) / (1 - lifetime * time_passed))
+    )
+
 
-    A booking's risk covers its whole life, and it has already survived some of that. Cancellations are
-    taken to fall evenly between booking and departure, so only the share of the risk still ahead counts.
+def risk_position_backtest(
+    spark: SparkSession, data_dir: str, snapshot_date: date = years_before(REPORT_DATE, 1)
+) -> DataFrame:
+    """For each booking that was open on a past date: the risk and value expected then, and what became of it.
+
+    The risk is worked out only from the versions that were saved by the end of that day.
     """
     headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
+    known_then = headers.where(F.col("modified_at") < end_of_day(snapshot_date))
+    live_now = live_bookings(headers).select(*BOOKING, F.lit(True).alias("is_live"))
+
+    value, cancelled = F.zeroifnull("booking_value"), F.col("is_live").isNull()
+    return (
+        remaining_risk(known_then, snapshot_date)
+        .join(live_now, BOOKING, "left")
+        .select(
+            "tenant_id",
+            "enquiry_no",
+            "rdm",
+            value.cast(MONEY).alias("booking_value"),
+            cancelled.alias("cancelled"),
+            "risk",
+            (value * (1 - F.col("risk"))).alias("expected_value"),
+            F.when(cancelled, 0).otherwise(value).cast(MONEY).alias("actual_value"),
+        )
+    )
+
+
+def risk_adjusted_position(spark: SparkSession, data_dir: str, snapshot_date: date = REPORT_DATE) -> DataFrame:
+    """The position per tenant and relative month, beside the part of it that is expected to travel."""
+    headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
     countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
-    risks = cancellation_risk(spark, data_dir, snapshot_date)
 
-    time_passed = F.datediff("snapshot_date", "booking_date") / (F.datediff("departure_date", "booking_date") + 1)
-    chance_to_travel = (1 - F.col("risk")) / (1 - F.col("risk") * time_passed)
+    chance_to_travel = 1 - F.col("risk")
     return (
-        open_facts(live_bookings(headers).drop("booking_value", "no_of_pax"), [snapshot_date])
-        .join(risks, BOOKING)
+        remaining_risk(headers, snapshot_date)
+        .drop("booking_value", "no_of_pax")
         .join(version_totals(countries), VERSION)
         .groupBy("tenant_id", "rdm")
         .agg(
@@ -268,8 +315,9 @@ def expected_booking_value(spark: SparkSession, data_dir: str, run_date: date =
         .when(F.col("booking_date") < financial_year_start(F.lit(run_date)), "train")
         .otherwise("test")
     )
-    # Missing and absurd inputs are replaced by typical ones: two travellers, a fortnight, booked today.
+    # Missing and impossible inputs are replaced by typical ones: two travellers and a fortnight.
     nights = F.datediff("return_date", "departure_date")
+    # Sources use dates such as 2000-01-01 and 2099-12-31 as placeholders. Those are priced as of today.
     years_ago = F.datediff(F.lit(run_date), "booking_date") / 365
     bookings = (
         live_bookings(headers)
@@ -280,8 +328,8 @@ def expected_booking_value(spark: SparkSession, data_dir: str, run_date: date =
             data_split.alias("data_split"),
             F.coalesce(F.lower(F.trim("tour_type")), F.lit("")).alias("tour_kind"),
             F.coalesce(F.upper(F.trim("tour_generic_code")), F.lit("")).alias("tour"),
-            F.log(F.when(F.col("no_of_pax").between(1, 60), F.col("no_of_pax")).otherwise(2)).alias("log_pax"),
-            F.log(F.when(nights.between(1, 365), nights).otherwise(14)).alias("log_nights"),
+            F.log(F.when(F.col("no_of_pax") > 0, F.col("no_of_pax")).otherwise(2)).alias("log_pax"),
+            F.log(F.when(nights > 0, nights).otherwise(14)).alias("log_nights"),
             F.when(years_ago.between(0, 15), years_ago).otherwise(0.0).alias("years_ago"),
         )
         .withColumn("label", F.when(F.col("data_split") == "train", F.log("booking_value")))
@@ -307,7 +355,9 @@ def expected_booking_value(spark: SparkSession, data_dir: str, run_date: date =
     )
     assembler = VectorAssembler(inputCols=["tour_price", "log_pax", "log_nights", "years_ago"], outputCol="features")
     examples = assembler.transform(bookings.join(tour_prices, ["tenant_id", "tour_kind", "tour"]).checkpoint())
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples.where(F.col("data_split") == "train"))
+    # Unstandardised, the penalty keeps an input that hardly varied in training from getting a large weight.
+    regression = LinearRegression(solver="normal", regParam=1e-3, standardization=False)
+    model = regression.fit(examples.where(F.col("data_split") == "train"))
 
     within_experience = F.least(F.greatest("prediction", F.lit(overall.least)), F.lit(overall.greatest))
     return model.transform(examples).select(*result, F.exp(within_experience).alias("expected_value"))

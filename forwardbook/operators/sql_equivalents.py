@@ -617,12 +617,12 @@ slopes AS (
 forecast AS (
     SELECT tenant_id, country_code, rdm, x::DECIMAL(28, 2) AS current_value,
         coalesce(training_points, 0) AS training_points, coalesce(slope, 1) AS pickup_factor,
-        x::DOUBLE * pickup_factor AS forecast_value, y
-    FROM points LEFT JOIN slopes USING (tenant_id, rdm) WHERE is_current AND is_open
+        x::DOUBLE * pickup_factor AS forecast_value, y, is_open
+    FROM points LEFT JOIN slopes USING (tenant_id, rdm) WHERE is_current
 )"""
 
 
-FINAL_VALUE_FORECAST = f"{FEEDS}, {forecast_in(2026)} SELECT * EXCLUDE (y) FROM forecast"
+FINAL_VALUE_FORECAST = f"{FEEDS}, {forecast_in(2026)} SELECT * EXCLUDE (y, is_open) FROM forecast WHERE is_open"
 
 FORECAST_BACKTEST = f"""{FEEDS}, {forecast_in(2025)}
 SELECT tenant_id, rdm, sum(forecast_value) AS forecast_value, sum(y) AS final_value,

@@ -130,14 +130,47 @@ def test_proportional_fitting_equals_a_plain_loop(spark, data_dir):
         assert actual[values[:3]] == pytest.approx(values[3:], rel=1e-9)
 
 
+def area_under_curve(scored) -> float:
+    cancelled, kept = scored.cancelled.sum(), (~scored.cancelled).sum()
+    rank_sum = scored.risk.rank()[scored.cancelled].sum()
+    return (rank_sum - cancelled * (cancelled + 1) / 2) / (cancelled * kept)
+
+
 def test_risk_ranks_held_out_cancellations_higher(spark, medium_dir):
     scored = models.cancellation_risk(spark, medium_dir).toArrow().to_pandas()
     held_out = scored[scored.data_split == "test"]
-    cancelled, kept = held_out.cancelled.sum(), (~held_out.cancelled).sum()
-    rank_sum = held_out.risk.rank()[held_out.cancelled].sum()
-    area_under_curve = (rank_sum - cancelled * (cancelled + 1) / 2) / (cancelled * kept)
     assert len(held_out) > 1000
-    assert area_under_curve >= 0.65
+    assert area_under_curve(held_out) >= 0.65
+
+
+def test_last_years_risks_add_up_to_the_cancellations_that_followed(spark, sample_root):
+    scored = models.risk_position_backtest(spark, f"{sample_root}/sf0.1").toArrow().to_pandas()
+    scored = scored[scored.rdm <= 12]
+    assert len(scored) >= 5000
+    assert area_under_curve(scored) >= 0.65
+    for first, last, share in [(1, 12, 0.1), (1, 3, 0.25), (4, 6, 0.25), (7, 12, 0.25)]:
+        expected, cancelled = scored[scored.rdm.between(first, last)][["risk", "cancelled"]].sum()
+        assert abs(expected - cancelled) <= share * cancelled + 4 * math.sqrt(cancelled)
+
+
+def test_later_versions_change_the_outcome_of_a_backtest_but_not_its_risk(spark, tmp_path, seven_bookings):
+    seven_bookings.save(8, "2023-01-01", "2023-01-01", "2023-06-01", {"IN": 100})
+    seven_bookings.save(9, "2025-04-24 23:59", "2025-04-15", "2025-05-02", {"IN": 100})
+    seven_bookings.cancel(8, "2025-04-25", "2023-01-01")
+    seven_bookings.cancel(9, "2025-04-25", "2025-04-15")
+    # One past trip, not cancelled by then, gives a lifetime risk of 1/3. Half of booking 9's 18 days had passed.
+    assert models.risk_position_backtest(spark, seven_bookings.write(tmp_path)).collect() == [
+        ("acme", 9, 2, 100, True, pytest.approx(0.2), pytest.approx(80), 0)
+    ]
+
+
+def test_a_large_party_is_priced_as_one(spark, tmp_path):
+    feeds = Feeds()
+    for number, pax in enumerate([1, 2, 4, 10, 30, 100], start=1):
+        feeds.save(number, "2024-01-01", "2024-01-01", "2024-06-01", {"IN": 100 * pax}, pax=pax)
+    feeds.save(9, "2026-01-01", "2026-01-01", "2026-06-01", pax=61)
+    estimates = models.expected_booking_value(spark, feeds.write(tmp_path))
+    assert dict(rows_of(estimates, "enquiry_no", "expected_value"))[9] == pytest.approx(6100, rel=0.01)
 
 
 def test_the_position_is_discounted_by_the_risk_still_ahead(spark, hostile_dir):

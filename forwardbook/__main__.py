@@ -4,6 +4,7 @@ Cluster settings come from ``spark-submit`` or ``spark-defaults.conf``. The exit
 """
 
 import argparse
+import csv
 import json
 import logging
 import os
@@ -16,14 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from forwardbook.functions.rules import PRIOR_YEARS, RETENTION_DAYS
 from forwardbook.operators import reports
 from forwardbook.operators.requests import answer_questions
-from forwardbook.plans import fact_load, scheduled, snapshots
-from forwardbook.schemas import TENANTS
+from forwardbook.plans import fact_load, legacy_import, scheduled, snapshots
+from forwardbook.schemas import QUESTION_PHRASES, TENANTS
 from forwardbook.sources.extracts import Connection
-from forwardbook.sources.store import list_retired_files
+from forwardbook.sources.store import removable_folders
 from forwardbook.streaming.feeds import merge_stream
 
 logger = logging.getLogger("forwardbook")
 
+# A run consists of many small queries. These let them share generated code and free their checkpoints.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 REPORTS = {
     "overall": reports.yoy_overall,
     "passengers": reports.yoy_filtered_pax,
@@ -59,7 +68,7 @@ def parse_arguments(arguments: list[str] | None) -> argparse.Namespace:
     retention.add_argument("--retention-days", type=int, default=RETENTION_DAYS)
     retention.add_argument("--prior-years", type=int, default=PRIOR_YEARS)
     sources.add_argument("--connections", type=read_connections, help="extract from the databases in this JSON file")
-    output.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
+    output.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
 
     parser = argparse.ArgumentParser(prog="forwardbook", description="Year-on-year analytics of forward bookings")
     parser.add_argument("--spark-log-level", default="ERROR", choices=["DEBUG", "INFO", "WARN", "ERROR"])
@@ -67,9 +76,15 @@ def parse_arguments(arguments: list[str] | None) -> argparse.Namespace:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("daily", parents=[feeds, store, tenant, day, retention, sources], help="the daily run")
     commands.add_parser("load", parents=[feeds, store, output], help="load the whole feeds")
-    commands.add_parser("reload", parents=[feeds, store], help="discard the booking state and load all bookings again")
+    commands.add_parser("load-raw", parents=[feeds, store, output], help="load an extract of untyped result rows")
+    commands.add_parser("reload", parents=[feeds, store, tenant, sources], help="extract tenants whole and load anew")
+    commands.add_parser("reset-state", parents=[feeds, store], help="load all bookings again for new fingerprints")
     commands.add_parser("audit", parents=[store, output], help="compare the booking state with the facts")
-    commands.add_parser("retired", parents=[store, output], help="list the files that can be purged")
+    commands.add_parser("removable", parents=[store, output], help="list the folders that no job will read again")
+    commands.add_parser("publish", parents=[feeds, store, day, output], help="write all tenants' grids to the store")
+
+    command = commands.add_parser("import", parents=[store], help="take over a single-machine pipeline's store")
+    command.add_argument("--old-store", required=True)
 
     command = commands.add_parser("reconcile", parents=[feeds, store, tenant, sources], help="the weekly safety net")
     command.add_argument("--overlap-days", type=int, default=0, help="how far to reach back beyond the mark")
@@ -80,7 +95,7 @@ def parse_arguments(arguments: list[str] | None) -> argparse.Namespace:
     command = commands.add_parser("stream", parents=[store], help="merge the change files that have arrived")
     command.add_argument("--inbox", required=True)
 
-    command = commands.add_parser("snapshots", parents=[store, day, retention], help="the snapshot job on its own")
+    command = commands.add_parser("snapshots", parents=[store, day, retention, output], help="the snapshot job alone")
     command.add_argument("--keep-later-dates", action="store_true", help="for replaying a past date")
 
     command = commands.add_parser("backfill", parents=[feeds, store, tenant], help="build a range of snapshot dates")
@@ -95,6 +110,7 @@ def parse_arguments(arguments: list[str] | None) -> argparse.Namespace:
 
     command = commands.add_parser("ask", parents=[store, day, output], help="answer a question in plain English")
     command.add_argument("--tenant", required=True)
+    command.add_argument("--glossary", help="Parquet table of further phrases: phrase, kind, meanings")
     command.add_argument("question")
     return parser.parse_args(arguments)
 
@@ -119,12 +135,22 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame | No
             return outcomes.groupBy("tenant_id", "outcome").count()
         case "load":
             return fact_load.initial_fact_load(spark, args.data, args.store)
+        case "load-raw":
+            return fact_load.raw_feed_load(spark, args.data, args.store)
         case "reload":
+            outcomes = scheduled.full_reload(spark, args.data, args.store, args.tenant, args.connections)
+            return outcomes.groupBy("tenant_id", "outcome").count()
+        case "import":
+            legacy_import.import_store(spark, args.old_store, args.store)
+        case "publish":
+            configured = spark.read.schema(TENANTS).parquet(f"{args.data}/tenants.parquet")
+            return reports.publish_grids(spark, args.store, [row.tenant_id for row in configured.collect()], args.date)
+        case "reset-state":
             return fact_load.reload_bookings(spark, args.data, args.store).groupBy("tenant_id", "outcome").count()
         case "audit":
             return fact_load.audit_store(spark, args.store)
-        case "retired":
-            return list_retired_files(spark, args.store)
+        case "removable":
+            return removable_folders(spark, args.store)
         case "rebuild-month":
             fact_load.rebuild_month(spark, args.data, args.store, args.month)
         case "stream":
@@ -149,7 +175,9 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame | No
             return REPORTS[args.name](spark, args.store, args.date, selection, from_store=True)
         case "ask":
             question = spark.createDataFrame([{"question_id": 1, "tenant_id": args.tenant, "question": args.question}])
-            return answer_questions(question, args.store, args.date).drop("question_id", "question").orderBy("item")
+            glossary = spark.read.schema(QUESTION_PHRASES).parquet(args.glossary) if args.glossary else None
+            answers = answer_questions(question, args.store, args.date, glossary)
+            return answers.drop("question_id", "question").orderBy("item")
     return None
 
 
@@ -157,12 +185,10 @@ def main(arguments: list[str] | None = None) -> int:
     args = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
-    spark = (
-        SparkSession.builder.appName(f"forwardbook {args.command}")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(f"forwardbook {args.command}").config(map=SESSION_SETTINGS).getOrCreate()
     spark.sparkContext.setLogLevel(args.spark_log_level)
+    # By default, Spark lists a table with one task per folder.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
     try:
         result = run_command(spark, args)
     except scheduled.TenantsFailed as failure:
@@ -173,7 +199,10 @@ def main(arguments: list[str] | None = None) -> int:
     if args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        result.show(1000, truncate=False)
+        # Rows are fetched one partition at a time, so a result of any length is printed whole.
+        table = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+        table.writerow(result.columns)
+        table.writerows(result.toLocalIterator())
     return 0
 
 

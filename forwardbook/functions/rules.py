@@ -59,13 +59,18 @@ def relative_month(day: Column, origin: Column) -> Column:
     return (F.year(day) - F.year(origin)) * 12 + F.month(day) - F.month(origin) + 1
 
 
-def is_retained(snapshot_date: Column, run_date: date, days: int, prior_years: int) -> Column:
-    """Whether a date lies in a retention window. Both ends count, so 30 days are 31 dates a year."""
+def retention_windows(run_date: date, days: int, prior_years: int) -> list[tuple[date, date]]:
+    """The first and last date that each year keeps. Both ends count, so 30 days are 31 dates a year."""
     if days < 0 or prior_years < 0:
         raise ValueError(f"Retention cannot be negative: {days} days, {prior_years} years")
+    return [(last - timedelta(days=days), last) for last in anniversaries(run_date, prior_years)]
+
+
+def is_retained(snapshot_date: Column, run_date: date, days: int, prior_years: int) -> Column:
+    """Whether a date lies in a retention window."""
     retained = F.lit(False)
-    for window_end in anniversaries(run_date, prior_years):
-        retained |= snapshot_date.between(window_end - timedelta(days=days), window_end)
+    for first, last in retention_windows(run_date, days, prior_years):
+        retained |= snapshot_date.between(first, last)
     return retained
 
 

@@ -86,7 +86,6 @@ def classify_versions(versions: DataFrame, state: DataFrame | None = None) -> Da
         )
         state_is_newer = F.col("stored").isNull() | (F.col("stored.version_at") < F.col("state.version_at"))
         state_rows = state.select(*BOOKING, F.struct(*state.drop(*BOOKING).columns).alias("state"))
-        # Both sides are shuffled just for this join, so adaptive execution can split a hot booking.
         versions = versions.join(state_rows, BOOKING, "left").withColumn(
             "stored", F.when(state_is_newer, stored_in_state).otherwise(F.col("stored"))
         )

@@ -40,16 +40,13 @@ def open_facts(facts: DataFrame, dates: list[date]) -> DataFrame:
     )
 
 
-def position_spans(
+def position_events(
     facts: DataFrame, dimensions: list[str], first_day: date | Column, last_day: date | Column
 ) -> DataFrame:
-    """The position on every day of a range, as spans of days during which it does not change.
+    """By how many ``rows``, how much ``value`` and how many ``pax`` the position changes on each ``from_date``.
 
-    One row per tenant, ``dimensions``, ``departure_month`` (as its first day) and span from
-    ``from_date`` to ``to_date``, with the ``open_rows``, ``booking_value`` and ``no_of_pax`` throughout.
-
-    Each fact becomes two events, which are summed per day before the shuffle. The running totals then
-    see at most two years of days per group, however many bookings there are.
+    Each fact enters the position once and leaves it once within a range of days. Those events are summed per
+    tenant, ``dimensions``, ``departure_month`` and day before the shuffle.
     """
     departure_month = F.trunc("departure_date", "month")
     enters = F.greatest("booking_date", F.add_months(departure_month, 1 - HORIZON_MONTHS), F.lit(first_day))
@@ -59,16 +56,26 @@ def position_spans(
         F.struct(enters.alias("from_date"), F.lit(1).alias("rows"), value.alias("value"), pax.alias("pax")),
         F.struct(leaves.alias("from_date"), F.lit(-1).alias("rows"), (-value).alias("value"), (-pax).alias("pax")),
     )
-
-    group = ["tenant_id", *dimensions, "departure_month"]
-    by_day = Window.partitionBy(*group).orderBy("from_date")
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         facts.where((F.col("booking_date") <= last_day) & (F.col("departure_date") >= first_day) & (enters < leaves))
         .select("tenant_id", *dimensions, departure_month.alias("departure_month"), F.inline(events))
-        .groupBy(*group, "from_date")
+        .groupBy("tenant_id", *dimensions, "departure_month", "from_date")
         .agg(F.sum("rows").alias("rows"), F.sum("value").alias("value"), F.sum("pax").alias("pax"))
-        .select(
+    )
+
+
+def position_spans(events: DataFrame) -> DataFrame:
+    """The position on every day that ``position_events`` cover, as spans of days during which it does not change.
+
+    One row per tenant, dimensions, ``departure_month`` (as its first day) and span from ``from_date`` to
+    ``to_date``, with the ``open_rows``, ``booking_value`` and ``no_of_pax`` throughout. The running totals see
+    at most two years of days per group, however many bookings there are.
+    """
+    group = events.drop("from_date", "rows", "value", "pax").columns
+    by_day = Window.partitionBy(*group).orderBy("from_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        events.select(
             *group,
             "from_date",
             F.date_sub(F.lead("from_date").over(by_day), 1).alias("to_date"),
@@ -120,7 +127,7 @@ def open_book_history(
     # With one row per booking, the running count of open rows is the count of distinct bookings.
     bookings = live_bookings(headers).drop("booking_value", "no_of_pax").join(version_totals(countries), VERSION)
     return (
-        position_spans(bookings, [], years_before(last_day, years), last_day)
+        position_spans(position_events(bookings, [], years_before(last_day, years), last_day))
         .withColumn("snapshot_date", F.explode(F.sequence("from_date", "to_date")))
         .select(
             "tenant_id",

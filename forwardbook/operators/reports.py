@@ -9,6 +9,8 @@ whole value. Reports on the snapshots therefore take one tag at most.
 A report's ``data_dir`` is either a folder of change feeds or, with ``from_store``, the root of a store.
 """
 
+import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 from decimal import Decimal
@@ -29,9 +31,11 @@ from forwardbook.functions.rules import (
     years_before,
 )
 from forwardbook.operators.bookings import build_facts, kept_rows, live_bookings_as_known
-from forwardbook.operators.positions import open_facts, position_spans
+from forwardbook.operators.positions import open_facts, position_events, position_spans
 from forwardbook.schemas import BOOKING, COUNTRY_COLUMNS, COUNTRY_FEED, HEADER_FEED, MONEY_TOTAL, TAG_FEED, VERSION
-from forwardbook.sources.store import COUNTRY_FACTS, COUNTRY_SNAPSHOT, TAG_FACTS, TAG_SNAPSHOT, read_table
+from forwardbook.sources.store import COUNTRY_FACTS, COUNTRY_SNAPSHOT, TAG_FACTS, TAG_SNAPSHOT, built_dates, read_table
+
+logger = logging.getLogger(__name__)
 
 MEASURES = ("value", "pax")
 VALUE_COMPARISON = ["current_value", "prior_value", "variance_value", "variance_pct"]
@@ -91,16 +95,37 @@ def select_facts(spark: SparkSession, data_dir: str, selection: Selection, from_
     return facts.join(tagged, key)
 
 
-def stored_position(spark: SparkSession, store: str, dates: list[date], by_tag: bool) -> DataFrame:
-    """The rows of the country or country-tag snapshot for a report's dates, of which its own is the first.
+def tenant_readiness(
+    spark: SparkSession, store: str, dates: list[date], tenants: Collection[str] | None = None, by_tag: bool = True
+) -> dict[str, bool]:
+    """Whether all ``dates`` are built, even if empty, for each of the ``tenants`` or else each that has any of them.
 
-    A prior year may well be empty. If the report's own date is, then the snapshot job has not run yet,
-    and the report would show every booking as lost.
+    A daily run can fail for a single tenant. Reporting on it regardless would show all its bookings as lost.
     """
-    by_country = read_table(spark, store, COUNTRY_SNAPSHOT, periods=dates)
-    if by_country.where(F.col("snapshot_date") == dates[0]).isEmpty():
-        raise ValueError(f"The store has no snapshot for {dates[0]}")
-    return read_table(spark, store, TAG_SNAPSHOT, periods=dates) if by_tag else by_country
+    tables = [COUNTRY_SNAPSHOT, TAG_SNAPSHOT] if by_tag else [COUNTRY_SNAPSHOT]
+    built = [built_dates(spark, store, table, tenants, dates) for table in tables]
+    if tenants is None:
+        tenants = {tenant for table_dates in built for tenant, _ in table_dates}
+    return {tenant: all((tenant, day) in table_dates for table_dates in built for day in dates) for tenant in tenants}
+
+
+def stored_position(
+    spark: SparkSession, store: str, dates: list[date], tenants: Collection[str], by_tag: bool
+) -> DataFrame:
+    """The rows of the country or country-tag snapshot on a report's dates, for the named ``tenants`` or for all.
+
+    A tenant that lacks one of the dates is never reported on. If it was named, or if no tenant is left, that is
+    an error. Otherwise it is left out with a warning.
+    """
+    readiness = tenant_readiness(spark, store, dates, tenants or None, by_tag)
+    ready = [tenant for tenant in readiness if readiness[tenant]]
+    lacking = sorted(readiness.keys() - ready)
+    problem = f"The store has no snapshot for {' or '.join(map(str, dates))} of {lacking or 'any tenant'}"
+    if not ready or (tenants and lacking):
+        raise ValueError(problem)
+    if lacking:
+        logger.warning("%s, which the report leaves out", problem)
+    return read_table(spark, store, TAG_SNAPSHOT if by_tag else COUNTRY_SNAPSHOT, ready, dates)
 
 
 def select_position(
@@ -115,7 +140,7 @@ def select_position(
         raise ValueError(f"Values don't add across tags, so choose one of {selection.tags} or use yoy_any_tags")
     if not from_store:
         return open_facts(select_facts(spark, data_dir, selection, from_store), dates)
-    rows = stored_position(spark, data_dir, dates, by_tag=bool(selection.tags))
+    rows = stored_position(spark, data_dir, dates, selection.tenants, by_tag=bool(selection.tags))
     if selection.tags:
         rows = rows.where(F.col("tag_name") == selection.tags[0])
     return rows.where(selection.matches_dimensions())
@@ -170,26 +195,57 @@ def pivot_grid(months: DataFrame, keys: list[str], snapshot_date: date, measure:
     )
 
 
-def rank_countries(position: DataFrame) -> DataFrame:
-    """Sum a position per country, date and month, and add each country's ``country_rank`` in its tenant.
+def rank_countries(position: DataFrame, scope: list[str]) -> DataFrame:
+    """Sum a position per country, date and month, and add each country's ``country_rank`` within its ``scope``.
 
     Countries are ranked by code, on their value over all dates together, with ties in order of code.
     ``country_name`` becomes the name of the latest date, so that a renamed country stays one country.
     """
-    country = Window.partitionBy("tenant_id", "country_code")
-    by_value = Window.partitionBy("tenant_id").orderBy(F.desc("combined_value"), F.asc_nulls_first("country_code"))
+    country = Window.partitionBy(*scope, "country_code")
+    by_value = Window.partitionBy(*scope).orderBy(F.desc("combined_value"), F.asc_nulls_first("country_code"))
     dated_name = F.when(F.col("country_name").isNotNull(), F.struct("snapshot_date", "country_name"))
     return (
-        position.groupBy("tenant_id", "country_code", "country_name", "snapshot_date", "rdm")
+        position.groupBy(*scope, "country_code", "country_name", "snapshot_date", "rdm")
         .agg(F.sum("booking_value").alias("booking_value"), F.sum("no_of_pax").alias("no_of_pax"))
-        # What is left is countries times months per tenant. One shuffle serves all further steps.
-        .repartition("tenant_id")
+        # What is left is countries times months per scope. One shuffle serves all further steps.
+        .repartition(*scope)
         .withColumn("combined_value", F.zeroifnull(F.sum("booking_value").over(country)))
         .withColumn("country_name", F.max(dated_name).over(country)["country_name"])
         .withColumn("country_rank", F.dense_rank().over(by_value))
     )
 
 
+def overall_grid(position: DataFrame, scope: list[str], snapshot_date: date, measure: str) -> DataFrame:
+    """One grid per ``scope`` of a position on a date and on the same day a year earlier."""
+    months = (
+        position.groupBy(*scope, "rdm")
+        .agg(*year_comparison(F.col("snapshot_date") == snapshot_date))
+        # What is left is 24 rows per scope. One shuffle serves both steps of the pivot.
+        .repartition(*scope)
+    )
+    return pivot_grid(months, scope, snapshot_date, measure)
+
+
+def country_grid(position: DataFrame, scope: list[str], snapshot_date: date, measure: str, top: int) -> DataFrame:
+    """Per ``scope``, one grid for each of its ``top`` countries and one for all the others."""
+    # It is the rank that identifies Others, as a source may use 'OTH' as a real code too.
+    is_top = F.col("country_rank") <= top
+    country = [*scope, "country_rank", "country_code", "country_name"]
+    months = (
+        rank_countries(position, scope)
+        .withColumns(
+            {
+                "country_rank": F.least("country_rank", F.lit(top + 1)),
+                "country_code": F.when(is_top, F.col("country_code")).otherwise("OTH"),
+                "country_name": F.when(is_top, F.col("country_name")).otherwise("Others"),
+            }
+        )
+        .groupBy(*country, "rdm")
+        .agg(*year_comparison(F.col("snapshot_date") == snapshot_date))
+    )
+    return pivot_grid(months, country, snapshot_date, measure)
+
+
 def yoy_overall(
     spark: SparkSession,
     data_dir: str,
@@ -200,13 +256,7 @@ def yoy_overall(
 ) -> DataFrame:
     """The headline grid per tenant: this year, last year and the two variances, by departure month."""
     position = select_position(spark, data_dir, anniversaries(snapshot_date, 1), selection, from_store)
-    months = (
-        position.groupBy("tenant_id", "rdm")
-        .agg(*year_comparison(F.col("snapshot_date") == snapshot_date))
-        # What is left is 24 rows per tenant. One shuffle serves both steps of the pivot.
-        .repartition("tenant_id")
-    )
-    return pivot_grid(months, ["tenant_id"], snapshot_date, measure).orderBy("tenant_id", "row_order")
+    return overall_grid(position, ["tenant_id"], snapshot_date, measure).orderBy("tenant_id", "row_order")
 
 
 def yoy_for_tag(
@@ -244,23 +294,7 @@ def yoy_by_country(
 ) -> DataFrame:
     """The grid for each of a tenant's most valuable countries, followed by one for all the others."""
     position = select_position(spark, data_dir, anniversaries(snapshot_date, 1), selection, from_store)
-
-    # It is the rank that identifies Others, as a source may use 'OTH' as a real code too.
-    is_top = F.col("country_rank") <= top
-    country = ["tenant_id", "country_rank", "country_code", "country_name"]
-    months = (
-        rank_countries(position)
-        .withColumns(
-            {
-                "country_rank": F.least("country_rank", F.lit(top + 1)),
-                "country_code": F.when(is_top, F.col("country_code")).otherwise("OTH"),
-                "country_name": F.when(is_top, F.col("country_name")).otherwise("Others"),
-            }
-        )
-        .groupBy(*country, "rdm")
-        .agg(*year_comparison(F.col("snapshot_date") == snapshot_date))
-    )
-    grid = pivot_grid(months, country, snapshot_date, measure)
+    grid = country_grid(position, ["tenant_id"], snapshot_date, measure, top)
     order = ["tenant_id", "country_rank", "row_order"]
     return grid.select(*order, *grid.drop(*order).columns).orderBy(*order)
 
@@ -279,6 +313,56 @@ def yoy_by_country_for_tag(
     return yoy_by_country(spark, data_dir, snapshot_date, selection, from_store, top=top)
 
 
+def publish_grids(
+    spark: SparkSession, store: str, tenants: Collection[str], snapshot_date: date = REPORT_DATE, top: int = 10
+) -> DataFrame:
+    """Write each tenant's overall and by-country grids, for all bookings and for each tag, from the stored snapshots.
+
+    They replace ``reports/<date>`` in the store, by tenant. Returns one row per grid as read back, with its number
+    of rows and both years' totals, and the status 'published'. A tenant without grids gets one row instead:
+    'not_built' if it lacks a snapshot of either date, and 'empty' if nothing was open on them.
+    """
+    dates, path = anniversaries(snapshot_date, 1), f"{store}/reports/{snapshot_date}"
+    readiness = tenant_readiness(spark, store, dates, tenants)
+    ready = [tenant for tenant in readiness if readiness[tenant]]
+    tagged = read_table(spark, store, TAG_SNAPSHOT, ready, dates).where(F.col("tag_name").isNotNull())
+    position = read_table(spark, store, COUNTRY_SNAPSHOT, ready, dates).unionByName(tagged, allowMissingColumns=True)
+
+    scope = ["tenant_id", "tag_name"]
+    by_country = country_grid(position, scope, snapshot_date, "value", top).withColumn("report", F.lit("by_country"))
+    overall = overall_grid(position, scope, snapshot_date, "value").withColumn("report", F.lit("overall"))
+    grids = by_country.unionByName(overall, allowMissingColumns=True)
+    (
+        grids.repartition("tenant_id")
+        .sortWithinPartitions(*scope, "report", "country_rank", "row_order")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("tenant_id")
+        .parquet(path)
+    )
+
+    cells = F.array(*[F.col(f"rdm_{rdm}").cast(MONEY_TOTAL) for rdm in range(1, HORIZON_MONTHS + 1)])
+    row_total = F.aggregate(cells, F.lit(0).cast(MONEY_TOTAL), lambda total, cell: (total + cell).cast(MONEY_TOTAL))
+    published = (
+        spark.read.schema(grids.schema)
+        .parquet(path)
+        .fillna("", "tenant_id")
+        .groupBy("tenant_id", "report", "tag_name")
+        .agg(
+            F.lit("published").alias("status"),
+            F.count("*").alias("grid_rows"),
+            F.sum(F.when(F.col("row_order") == 1, row_total)).cast(MONEY_TOTAL).alias("current_total"),
+            F.sum(F.when(F.col("row_order") == 2, row_total)).cast(MONEY_TOTAL).alias("prior_total"),
+        )
+    )
+    return (
+        spark.createDataFrame(list(readiness.items()), "tenant_id string, is_ready boolean")
+        .join(published, "tenant_id", "left")
+        .withColumn("status", F.coalesce("status", F.when(F.col("is_ready"), "empty").otherwise("not_built")))
+        .drop("is_ready")
+    )
+
+
 def top_countries(
     spark: SparkSession,
     data_dir: str,
@@ -291,7 +375,7 @@ def top_countries(
     position = select_position(spark, data_dir, anniversaries(snapshot_date, 1), selection, from_store)
     country = ["tenant_id", "country_rank", "country_code", "country_name"]
     return (
-        rank_countries(position)
+        rank_countries(position, ["tenant_id"])
         .where(F.col("country_rank") <= top)
         .groupBy(*country)
         .agg(*year_comparison(F.col("snapshot_date") == snapshot_date))
@@ -451,7 +535,7 @@ def tag_breakdown(
     """The position per tag, this year and last. A booking counts in full under each, so there is no total."""
     dates = anniversaries(snapshot_date, 1)
     if from_store:
-        position = stored_position(spark, data_dir, dates, by_tag=True)
+        position = stored_position(spark, data_dir, dates, selection.tenants, by_tag=True)
     else:
         headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
         countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
@@ -548,7 +632,7 @@ def yoy_window_trend(
     """How each country's gap to last year moved, day by day, over the days up to the snapshot date."""
     facts = select_facts(spark, data_dir, selection, from_store)
     first_day = snapshot_date - timedelta(days=days)
-    spans = position_spans(facts, ["country_code"], years_before(first_day, 1), snapshot_date)
+    spans = position_spans(position_events(facts, ["country_code"], years_before(first_day, 1), snapshot_date))
 
     # Each reported day looks at two days of the spans: itself, and the same day a year earlier.
     months_back = -12 * F.col("years_back")

@@ -7,50 +7,65 @@ bookings are read once however many requests there are.
 from datetime import date
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forwardbook.functions.rules import HORIZON_MONTHS, REPORT_DATE, anniversaries, variance_pct
 from forwardbook.operators.bookings import build_facts
-from forwardbook.operators.positions import position_spans
-from forwardbook.operators.reports import MEASURES, stored_position, year_comparison
+from forwardbook.operators.positions import position_events, position_spans
+from forwardbook.operators.reports import MEASURES, tenant_readiness, year_comparison
+from forwardbook.plans.snapshots import snapshot_country, snapshot_country_tag
 from forwardbook.schemas import (
     COUNTRY_COLUMNS,
     COUNTRY_FEED,
     HEADER_FEED,
     MONEY_TOTAL,
+    QUESTION_PHRASES,
+    QUESTIONS,
     REPORT_REQUESTS,
     TAG_FEED,
     VERSION,
 )
-from forwardbook.sources.store import BROADCAST_ROW_LIMIT, ensure_checkpoint_dir
+from forwardbook.sources.store import (
+    BROADCAST_ROW_LIMIT,
+    COUNTRY_SNAPSHOT,
+    TAG_SNAPSHOT,
+    ensure_checkpoint_dir,
+    new_output_dir,
+    read_table,
+)
 
 DIMENSION_FILTERS = ["tour_type", "tour_generic_code", "country_code"]
 FILTERS = [*DIMENSION_FILTERS, "tag_name"]
+BREAKDOWNS = [*FILTERS, "departure_month"]
 # Questions that agree in these columns are about the same sums, however they are worded.
-MEANING = ["tenant_id", "filters", "breakdown", "months_ahead"]
+MEANING = ["tenant_id", "filters", "breakdown", "rdms"]
 
-# The wording that questions may use besides the names of countries, tours, tour types and tags.
 WORD = r"[0-9]+\.[0-9]+|[\p{L}\p{M}\p{N}]+|%"
-PASSENGERS = r"\b(?:pax|passengers|travellers|travelers|people)\b"
-MONTHS_AHEAD = r"\b(?:next|coming) ([0-9]{1,4}) (?:departure )?months?\b"
-SHORTFALL = (
-    r"\b(?:below|down|behind|trails?) (?:by )?(?:more than )?([0-9.]{1,6}) (?:%|percent)"
-    r"|\b(?:more than )?([0-9.]{1,6}) (?:%|percent) (?:below|down|behind)\b"
-)
-BREAKDOWNS = {
-    "departure_month": r"\b(?:(?:by|per|each) )?(?:departure )?(?:months?|monthly)\b",
-    "country_code": r"\b(?:by|per|each|which) (?:country|countries|destinations?)\b",
-    "tour_type": r"\b(?:by|per|each|which) tour types?\b",
-    "tour_generic_code": r"\b(?:by|per|each|which) tours?\b(?! type)",
-    "tag_name": r"\b(?:by|per|each|which) (?:tags?|themes?)\b",
-}
-FILLER_WORDS = """
-    a against all and are booked booking bookings compare compared departing departure departures do does doing
-    for forward give have holidays how in is it last list look looking many me much of on or our over overall
-    please position revenue s sales show tag tagged the this to total tour tours trips value versus vs we what
-    where which with worth year yoy
-""".split()
+NUMBER = r"\A[0-9]{1,4}(\.[0-9]{1,4})?\z"
+# The wording that is understood without a glossary: a kind, its meaning, and the alternatives for each part of
+# the phrase. '#' stands for a number, which is then the meaning.
+WORDING = [
+    ("measure", "booking_value", "value|worth|revenue|sales"),
+    ("measure", "no_of_pax", "|how many", "pax|passengers|travellers|travelers|people"),
+    ("group", "rdm", "by|per|each|which|departure|by departure|per departure|which departure", "month|months"),
+    ("group", "country_code", "by|per|each|which", "country|countries|destination|destinations"),
+    ("group", "tour_type", "by|per|each|which", "tour type|tour types"),
+    ("group", "tour_generic_code", "by|per|each|which", "tour|tours"),
+    ("group", "tag_name", "by|per|each|which", "tag|tags|theme|themes"),
+    ("rdm", "1", "this month"),
+    ("rdm", "2", "next month"),
+    ("months_ahead", "#", "|over the", "next|coming", "#", "month|months|departure months"),
+    ("below", "#", "below|down|behind|trail|trails", "|by", "|more than", "#", "%|percent"),
+    ("below", "#", "|more than|over", "#", "%|percent", "below|down|behind"),
+    ("filler", "", "a|against|all|and|are|booked|booking|bookings|compare|compared|departing|departures|do|does"),
+    ("filler", "", "doing|for|forward|give|have|holidays|how|how much|in|is|it|last year|list|look|looking|me|of"),
+    ("filler", "", "on|or|our|overall|please|position|s|show|tag|tagged|the|to|total|tour|tours|trips|versus|vs"),
+    ("filler", "", "we|what|where|with|year on year|yoy"),
+]
+KINDS = [*FILTERS, "measure", "group", "rdm", "months_ahead", "below"]
+# Where several phrases fit the same words, the one from the later of these origins is meant.
+FROM_SNAPSHOTS, FROM_WORDING, FROM_GLOSSARY = range(3)
 
 
 def totals_by_measure() -> Column:
@@ -74,8 +89,9 @@ def yoy_report_requests(spark: SparkSession, data_dir: str, default_date: date =
     tour type, tour, country and tag. Its status is 'invalid' if a parameter makes no sense,
     'several_tags' if it asks for a total across tags, and otherwise 'ok'.
 
-    Each combination of filters is a *series*. A fact is added to the series that it belongs to, the
-    series are turned into spans of days, and each distinct question looks up its two dates in them.
+    Each combination of filters is a *series*. The facts' daily changes are summed at the finest grain,
+    added to the series that were asked for, and turned into spans of days. Each distinct question then looks
+    up its two dates in them.
     """
     headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
     countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
@@ -103,31 +119,37 @@ def yoy_report_requests(spark: SparkSession, data_dir: str, default_date: date =
     asked_series = questions.select("tenant_id", "series").distinct()
     # The range is fetched as day numbers, since users can ask for dates that Python cannot hand back.
     day_no = F.unix_date("snapshot_date")
-    series_count, *day_range = questions.agg(
-        F.count_distinct("tenant_id", "series"), F.min(day_no), F.max(day_no)
+    # A shape says which of the four filters are set.
+    shape = F.array(*[F.col("series")[name].isNotNull() for name in FILTERS])
+    series_count, shapes, *day_range = questions.agg(
+        F.count_distinct("tenant_id", "series"), F.collect_set(shape), F.min(day_no), F.max(day_no)
     ).first()
     first_day, last_day = [F.date_from_unix_date(F.lit(number or 0)) for number in day_range]
 
-    # A fact belongs to one series per subset of its non-null dimensions, without a tag and with each tag.
+    # A fact counts once without a tag, and once more for each of its booking's tags.
     version_tags = tags.groupBy(*VERSION).agg(F.collect_set("tag_name").alias("tags"))
-    subsets = [
-        F.struct(*[F.lit(is_used).alias(f"by_{name}") for name, is_used in zip(DIMENSION_FILTERS, subset)])
-        for subset in product([False, True], repeat=len(DIMENSION_FILTERS))
-    ]
-    members = (
+    facts = (
         build_facts(headers, countries, COUNTRY_COLUMNS)
         .join(version_tags, VERSION, "left")
         .withColumn("tag_name", F.explode_outer(F.array_append("tags", F.lit(None).cast("string"))))
-        .select("*", F.inline(F.array(*subsets)))
+    )
+    is_set = {name: F.col("shape")[place] for place, name in enumerate(FILTERS)}
+    events = (
+        position_events(facts, FILTERS, F.add_months(first_day, -12), last_day)
+        .withColumn("shape", F.explode(F.lit(sorted(shapes)).cast("array<array<boolean>>")))
+        .where(is_set["tag_name"] == F.col("tag_name").isNotNull())
     )
     for name in DIMENSION_FILTERS:
-        is_used = F.col(f"by_{name}")
-        members = members.where(~is_used | F.col(name).isNotNull()).withColumn(name, F.when(is_used, F.col(name)))
-    members = members.withColumn("series", F.struct(*DIMENSION_FILTERS, "tag_name"))
+        events = events.where(~is_set[name] | F.col(name).isNotNull())
+    events = events.withColumn("series", F.struct(*[F.when(is_set[name], F.col(name)).alias(name) for name in FILTERS]))
     if series_count <= BROADCAST_ROW_LIMIT:
         # Series that nobody asks for are dropped before the shuffle. Otherwise the join below drops them.
-        members = members.join(F.broadcast(asked_series), ["tenant_id", "series"], "left_semi")
-    spans = position_spans(members, ["series"], F.add_months(first_day, -12), last_day)
+        events = events.join(F.broadcast(asked_series), ["tenant_id", "series"], "left_semi")
+    spans = position_spans(
+        events.groupBy("tenant_id", "series", "departure_month", "from_date").agg(
+            F.sum("rows").alias("rows"), F.sum("value").alias("value"), F.sum("pax").alias("pax")
+        )
+    )
 
     lookups = (
         questions.withColumn("day", F.explode(F.array("snapshot_date", F.add_months("snapshot_date", -12))))
@@ -156,65 +178,101 @@ def yoy_report_requests(spark: SparkSession, data_dir: str, default_date: date =
     )
 
 
-def interpret_questions(questions: DataFrame, position: DataFrame) -> DataFrame:
-    """Turn each question into parameters: lists of filter values, measure, months, breakdown and threshold.
+def known_phrases(position: DataFrame, glossary: DataFrame | None) -> DataFrame:
+    """Every phrase that a question may use, as ``phrase_words``, with its ``kind``, ``meanings`` and ``origin``.
 
-    Names are found by joining a question's words to the names that occur in its tenant's position. Of
-    several spellings the most valuable is meant, and a name inside a longer one does not count. Words
-    that are neither a name nor known wording are returned as ``unknown_words``.
+    The names in a tenant's position are only that ``owner``'s. Of several spellings, the most valuable is meant.
     """
+    words = F.regexp_extract_all("phrase", F.lit(WORD), 0).alias("phrase_words")
     spellings = [("country_code", "country_name"), *zip(FILTERS, FILTERS)]
     entries = [
-        F.struct(F.lit(dimension).alias("dimension"), F.col(dimension).alias("value"), F.col(text).alias("text"))
-        for dimension, text in spellings
+        F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value"), F.col(text).alias("phrase"))
+        for kind, text in spellings
     ]
     names = (
-        position.select("tenant_id", "booking_value", F.inline(F.array(*entries)))
+        position.select(F.col("tenant_id").alias("owner"), "booking_value", F.inline(F.array(*entries)))
         .where(F.col("value").isNotNull())
-        .groupBy("tenant_id", "dimension", "value", "text")
+        .groupBy("owner", "kind", "value", "phrase")
         .agg(F.sum("booking_value").alias("weight"))
-        .groupBy("tenant_id", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("name"))
-        .agg(F.max(F.struct("weight", "dimension", "value")).alias("meaning"))
-        .select("tenant_id", F.get("name", 0).alias("word"), "name", "meaning.dimension", "meaning.value")
+        .groupBy("owner", F.regexp_extract_all(F.lower("phrase"), F.lit(WORD), 0))
+        .agg(F.max(F.struct("weight", "kind", F.array("value").alias("meanings"), words)).alias("name"))
+        .select("owner", "name.kind", "name.meanings", "name.phrase_words", F.lit(FROM_SNAPSHOTS).alias("origin"))
     )
+    wording = position.sparkSession.createDataFrame(
+        [
+            (None, kind, [meaning], " ".join(parts).split(), FROM_WORDING)
+            for kind, meaning, *choices in WORDING
+            for parts in product(*(choice.split("|") for choice in choices))
+        ],
+        "owner string, kind string, meanings array<string>, phrase_words array<string>, origin int",
+    )
+    phrases = names.unionByName(wording)
+    if glossary is not None:
+        listed = glossary.select("kind", "meanings", words, F.lit(FROM_GLOSSARY).alias("origin"))
+        phrases = phrases.unionByName(listed, allowMissingColumns=True)
+    return phrases
+
+
+def interpret_questions(questions: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Read each question from left to right, always taking the longest phrase that fits.
+
+    Returns the meanings found for each of the ``KINDS``, and the ``unknown_words`` that no phrase covers. Case is
+    ignored, except in short codes: 'IN' is a country, and 'in' is not. A question in capitals does not show which
+    is meant, so there such a word is unknown.
+    """
+
+    def lowered(words: Column) -> Column:
+        return F.transform(words, lambda word: F.lower(word))
+
+    def with_placeholders(words: Column) -> Column:
+        return F.transform(words, lambda word: F.regexp_replace(F.lower(word), NUMBER, "#"))
 
-    questions = questions.withColumn("words", F.regexp_extract_all(F.lower("question"), F.lit(WORD), 0))
-    longest_first = Window.partitionBy("question_id").orderBy("start", F.desc("end"))
-    earlier = longest_first.rowsBetween(Window.unboundedPreceding, -1)
-    mentions = (
-        questions.select("question_id", "tenant_id", "words", F.posexplode("words").alias("start", "word"))
-        .join(names, ["tenant_id", "word"])
-        .where(F.slice("words", F.col("start") + 1, F.size("name")) == F.col("name"))
-        .withColumn("end", F.col("start") + F.size("name") - 1)
-        .withColumn("covered_up_to", F.coalesce(F.max("end").over(earlier), F.lit(-1)))
-        .where(F.col("end") > F.col("covered_up_to"))
+    phrases = phrases.withColumn("first_word", F.get(with_placeholders(F.col("phrase_words")), 0)).checkpoint()
+    if phrases.count() <= BROADCAST_ROW_LIMIT:
+        phrases = F.broadcast(phrases)
+    questions = questions.withColumn("words", F.regexp_extract_all(F.coalesce("question", F.lit("")), F.lit(WORD), 0))
+
+    phrase, length = F.col("phrase_words"), F.size("phrase_words")
+    typed = F.slice("words", F.col("start") + 1, length)
+    # A glossary vouches that its codes of three letters are no everyday words. The snapshots' names do not.
+    code = F.when(F.col("origin") == FROM_GLOSSARY, r"\A[A-Z]{1,2}\z").otherwise(r"\A[A-Z]{1,3}\z")
+    is_code = F.rlike(F.array_join(phrase, " "), code)
+    fits = F.when(is_code, typed == phrase).otherwise(lowered(phrase).isin(lowered(typed), with_placeholders(typed)))
+    numbers = F.filter(typed, lambda word: word.rlike(NUMBER))
+    meanings = F.when(F.array_contains(phrase, "#"), numbers).otherwise(F.col("meanings"))
+    # The greatest of these structs is the longest match, then an exact code, then that of the latest origin.
+    precedence = [length.alias("length"), is_code.alias("is_code"), "origin"]
+    match = F.struct("start", *precedence, "kind", meanings.alias("meanings"))
+    in_capitals = F.col("question") == F.upper("question")
+    may_be_a_word = in_capitals & (~F.col("kind").isin(FILTERS) | (F.length("first_word") <= 2))
+    matches = (
+        questions.select("*", F.posexplode(with_placeholders(F.col("words"))).alias("start", "first_word"))
+        .join(phrases, "first_word")
+        .where((F.col("owner").isNull() | (F.col("owner") == F.col("tenant_id"))) & fits)
+        .groupBy("question_id", "start")
+        .agg(F.max(match).alias("best"), F.bool_or(may_be_a_word).alias("unsure"))
+        .where(~(F.col("best.is_code") & F.col("unsure")))
         .groupBy("question_id")
-        .agg(
-            F.flatten(F.collect_list(F.sequence("start", "end"))).alias("in_names"),
-            *[F.collect_set(F.when(F.col("dimension") == name, F.col("value"))).alias(name) for name in FILTERS],
-        )
+        .agg(F.sort_array(F.collect_list("best")).alias("matches"))
     )
 
-    outside_names = F.filter("words", lambda word, index: ~F.array_contains("in_names", index).eqNullSafe(True))
-    without_numbers = F.regexp_replace("wording", f"{MONTHS_AHEAD}|{SHORTFALL}", "")
-    leftover = F.regexp_replace(without_numbers, "|".join([PASSENGERS, *BREAKDOWNS.values()]), "")
-    threshold = F.concat(F.regexp_extract("wording", SHORTFALL, 1), F.regexp_extract("wording", SHORTFALL, 2))
-    breakdowns = [F.when(without_numbers.rlike(pattern), name) for name, pattern in BREAKDOWNS.items()]
-    months_ahead = F.regexp_extract("wording", MONTHS_AHEAD, 1).try_cast("int")
+    def take_unless_covered(taken: Column, match: Column) -> Column:
+        last = F.try_element_at(taken, F.lit(-1))
+        return F.when(match.start < last.start + last.length, taken).otherwise(F.array_append(taken, match))
+
+    def meanings_of(kind: str) -> Column:
+        found = F.flatten(F.filter("taken", lambda match: match.kind == kind)["meanings"])
+        return F.sort_array(F.array_distinct(F.coalesce(found, F.array()))).alias(kind)
+
+    def is_unknown(word: Column, place: Column) -> Column:
+        is_covered = F.exists("taken", lambda match: place.between(match.start, match.start + match.length - 1))
+        return ~is_covered.eqNullSafe(True)
+
+    nothing = F.array().cast(matches.schema["matches"].dataType.simpleString())
     return (
-        questions.join(mentions, "question_id", "left")
-        .withColumn("wording", F.array_join(outside_names, " "))
-        .select(
-            "question_id",
-            "tenant_id",
-            "question",
-            *[F.sort_array(F.coalesce(name, F.array())).alias(name) for name in FILTERS],
-            F.when(F.col("wording").rlike(PASSENGERS), "pax").otherwise("value").alias("measure_name"),
-            F.coalesce(months_ahead, F.lit(HORIZON_MONTHS)).alias("months_ahead"),
-            F.array_compact(F.array(*breakdowns)).alias("breakdowns"),
-            threshold.try_cast("decimal(10,4)").alias("shortfall_pct"),
-            F.array_except(F.split(leftover, " "), F.lit(["", *FILLER_WORDS])).alias("unknown_words"),
-        )
+        questions.join(matches, "question_id", "left")
+        .withColumn("taken", F.aggregate("matches", nothing, take_unless_covered))
+        .select(*QUESTIONS.fieldNames(), *map(meanings_of, KINDS), F.filter("words", is_unknown).alias("unknown_words"))
     )
 
 
@@ -246,46 +304,68 @@ def look_up_answers(questions: DataFrame, position: DataFrame, snapshot_date: da
     return (
         lookups.withColumn("series", F.struct(*FILTERS))
         .join(sums, ["tenant_id", "series", "breakdown"])
-        .where(F.col("rdm") <= F.col("months_ahead"))
+        .where(F.array_contains("rdms", F.col("rdm")))
         .groupBy(*MEANING, "item")
         .agg(*year_comparison(F.col("snapshot_date") == snapshot_date))
         .select(*MEANING, "item", F.inline(totals_by_measure()))
     )
 
 
-def answer_questions(questions: DataFrame, store: str, snapshot_date: date = REPORT_DATE) -> DataFrame:
+def answer_questions(
+    questions: DataFrame, store: str, snapshot_date: date = REPORT_DATE, glossary: DataFrame | None = None
+) -> DataFrame:
     """Answer questions (``question_id``, ``tenant_id``, ``question``) from a store's two snapshot tables.
 
     A question such as "How many passengers for Walking in Peru over the next 6 months, by month?" or
     "Which months is Peru more than 10% below last year?" gets one row per ``item`` of its breakdown, or
     a single row with a null item for a total or when nothing matches.
 
-    Nothing is guessed. The status is 'not_understood' if a word is unknown or the question makes no
-    sense, and 'several_tags' if the answer would sum across tags.
+    A question may use the names in its tenant's snapshots, the built-in ``WORDING``, and the phrases of a
+    ``glossary`` (phrase, kind, meanings), such as regions and synonyms. Repeated rows count once.
+
+    Nothing is guessed. The status is 'not_built' if the tenant is unknown or lacks a snapshot of either year,
+    'not_understood' if a word is unknown or the question makes no sense, and 'several_tags' if the answer
+    would sum across tags. The snapshots count no bookings, so a question for their number is not understood.
     """
     spark = questions.sparkSession
     ensure_checkpoint_dir(spark)
     # Earlier years only add names, so that a country which no longer sells is answered with 0.
     dates = anniversaries(snapshot_date)
-    by_country = stored_position(spark, store, dates, by_tag=False).withColumn("has_tags", F.lit(False))
-    by_tag = stored_position(spark, store, dates, by_tag=True).withColumn("has_tags", F.lit(True))
+    ready = [tenant for tenant, is_ready in tenant_readiness(spark, store, dates[:2]).items() if is_ready]
+    by_country = read_table(spark, store, COUNTRY_SNAPSHOT, ready, dates).withColumn("has_tags", F.lit(False))
+    by_tag = read_table(spark, store, TAG_SNAPSHOT, ready, dates).withColumn("has_tags", F.lit(True))
     position = by_country.unionByName(by_tag, allowMissingColumns=True).withColumn(
         "departure_month", F.date_format(F.add_months(F.lit(snapshot_date), F.col("rdm") - 1), "yyyy-MM")
     )
 
+    every_month = F.sequence(F.lit(1), F.lit(HORIZON_MONTHS))
+    months_ahead = F.col("months_ahead").try_cast("array<int>")
+    named_months = F.array_union(
+        F.col("rdm").try_cast("array<int>"), F.filter(every_month, lambda rdm: rdm <= F.array_max(months_ahead))
+    )
     makes_sense = (
-        F.col("tenant_id").isNotNull()
-        & F.col("question").rlike(WORD)
+        F.col("question").rlike(WORD)
         & (F.size("unknown_words") == 0)
-        & (F.size("breakdowns") <= 1)
-        & F.col("months_ahead").between(1, HORIZON_MONTHS)
+        & (F.greatest(F.size("measure"), F.size("group"), F.size("below")) <= 1)
+        & (F.size(F.array_except(months_ahead, every_month)) == 0)
+    )
+    group = F.coalesce(F.get("group", 0), F.lit("total"))
+    status = (
+        F.when(~F.col("tenant_id").isin(ready).eqNullSafe(True), "not_built")
+        .when(~makes_sense.eqNullSafe(True), "not_understood")
+        .when((F.size("tag_name") > 1) & (group != "tag_name"), "several_tags")
+        .otherwise("ok")
     )
-    sums_tags = (F.size("tag_name") > 1) & (F.col("breakdown") != "tag_name")
     asked = (
-        interpret_questions(questions, position)
-        .withColumn("breakdown", F.coalesce(F.get("breakdowns", 0), F.lit("total")))
-        .withColumn(
-            "status", F.when(makes_sense, F.when(sums_tags, "several_tags").otherwise("ok")).otherwise("not_understood")
+        interpret_questions(questions.select(*QUESTIONS.fieldNames()).distinct(), known_phrases(position, glossary))
+        .withColumns(
+            {
+                "status": status,
+                "measure_name": F.when(F.array_contains("measure", "no_of_pax"), "pax").otherwise("value"),
+                "breakdown": F.when(group == "rdm", "departure_month").otherwise(group),
+                "rdms": F.when(F.size(named_months) > 0, F.sort_array(named_months)).otherwise(every_month),
+                "shortfall_pct": F.get("below", 0).try_cast("decimal(10,4)"),
+            }
         )
         .checkpoint()
     )
@@ -311,3 +391,16 @@ def answer_questions(questions: DataFrame, store: str, snapshot_date: date = REP
         F.coalesce(prior, empty_total).alias("prior_total"),
         variance_pct(current, prior).alias("variance_pct"),
     )
+
+
+def answer_text_questions(
+    spark: SparkSession, data_dir: str, store: str | None = None, snapshot_date: date = REPORT_DATE
+) -> DataFrame:
+    """Build both snapshots from the feeds, and answer all of ``questions`` with the glossary ``question_phrases``."""
+    store = store or new_output_dir(spark, "store")
+    questions = spark.read.schema(QUESTIONS).parquet(f"{data_dir}/questions.parquet")
+    glossary = spark.read.schema(QUESTION_PHRASES).parquet(f"{data_dir}/question_phrases.parquet")
+
+    snapshot_country(spark, data_dir, store, snapshot_date)
+    snapshot_country_tag(spark, data_dir, store, snapshot_date)
+    return answer_questions(questions, store, snapshot_date, glossary)

@@ -75,7 +75,7 @@ def validate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the quarantine of the whole feeds, by tenant, and return it as stored."""
+    """Write the quarantine of the whole feeds, by tenant and in place of any earlier one, and return it as stored."""
     headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
     countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
     tags = spark.read.schema(TAG_FEED).parquet(f"{data_dir}/tag_feed.parquet")
@@ -85,11 +85,11 @@ def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = N
         find_rejects(headers, countries, tags)
         .hint("rebalance", "tenant_id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("tenant_id")
         .parquet(f"{output_dir}/{QUARANTINE.name}")
     )
-    return read_table(spark, output_dir, QUARANTINE).drop("source_file")
+    return read_table(spark, output_dir, QUARANTINE)
 
 
 def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Loading the fact tables: merge a batch of change-feed rows into a store, and check or repair the result.
 
-A merge first works out everything that has to change and checkpoints it. It then rewrites each affected
-booking month once per table: the country facts, the tag facts, and the booking state last. A booking's
-old rows are always removed before its new ones are added, and the state only moves on when the facts
-are in place. So a merge that stopped anywhere can simply be run again.
+A merge first works out everything that has to change and checkpoints it. It then reads each affected
+booking month once, stages its new content, and publishes that: the country facts, the tag facts, and the
+booking state last. If a merge stops before all is staged, the tables are as they were. If it stops later,
+the next job finishes the publishing before it does anything else.
 """
 
-from collections.abc import Collection
-from datetime import UTC, datetime
+from collections.abc import Collection, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,29 +16,64 @@ from forwardbook.functions.rules import takes_effect
 from forwardbook.operators.bookings import assemble_versions, build_facts, fact_attributes, version_headers
 from forwardbook.operators.changes import classify_versions
 from forwardbook.operators.validation import find_rejects
-from forwardbook.schemas import BOOKING, COUNTRY_COLUMNS, COUNTRY_FEED, HEADER_FEED, TAG_FEED, VERSION
-from forwardbook.sources.extracts import is_pending, read_marks, record_load
+from forwardbook.schemas import (
+    BOOKING,
+    COUNTRY_COLUMNS,
+    COUNTRY_FEED,
+    FEEDS,
+    HEADER_FEED,
+    RAW_FEED_ROWS,
+    TAG_FEED,
+    VERSION,
+)
+from forwardbook.sources.extracts import read_changes, read_marks, record_load, type_raw_rows
 from forwardbook.sources.store import (
     BOOKING_STATE,
     BROADCAST_ROW_LIMIT,
+    CANCELLED_BOOKINGS,
     COUNTRY_FACTS,
     QUARANTINE,
+    RAW_QUARANTINE,
     RUNS,
     TAG_FACTS,
     Table,
     ensure_checkpoint_dir,
+    finish_interrupted_writes,
+    list_partitions,
     new_output_dir,
+    read_partitions,
     read_table,
-    replace_partitions,
-    retire_partitions,
+    replace_together,
 )
 
 # The order in which a merge writes. The state must come last.
-MERGED_TABLES = [COUNTRY_FACTS, TAG_FACTS, BOOKING_STATE]
+MERGED_TABLES = (COUNTRY_FACTS, TAG_FACTS, BOOKING_STATE)
 
 
-def plan_merge(store: str, headers: DataFrame, countries: DataFrame, tags: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Classify a batch against the stored state, without changing anything.
+def look_up_state(store: str, versions: DataFrame) -> DataFrame:
+    """What a store knows of the bookings of some versions: their rows of the state, or when they were cancelled."""
+    spark = versions.sparkSession
+    versions_by_tenant = dict(versions.groupBy("tenant_id").count().collect())
+    finish_interrupted_writes(spark, store, MERGED_TABLES, versions_by_tenant)
+    live = read_table(spark, store, BOOKING_STATE, versions_by_tenant).withColumn("is_live", F.lit(True))
+    cancelled = read_table(spark, store, CANCELLED_BOOKINGS, versions_by_tenant).withColumn("is_live", F.lit(False))
+    known = live.unionByName(cancelled, allowMissingColumns=True)
+
+    # A day's changes are few beside the state, which then need not be shuffled.
+    is_small = sum(versions_by_tenant.values()) <= BROADCAST_ROW_LIMIT
+    if is_small:
+        known = known.join(F.broadcast(versions.select(*BOOKING)), BOOKING, "left_semi")
+    # A booking in the state has been revived since any cancellation. Otherwise the latest cancellation counts.
+    entry = F.struct("is_live", "version_at", "booking_month", "data_hash", "created_on", "updated_on")
+    state = known.groupBy(*BOOKING).agg(F.max(entry).alias("entry")).select(*BOOKING, "entry.*")
+    # After a checkpoint, a join shuffles the state afresh, which lets adaptive execution split a hot booking.
+    return F.broadcast(state) if is_small else state.checkpoint()
+
+
+def plan_merge(
+    store: str, headers: DataFrame, countries: DataFrame, tags: DataFrame, trust_state: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Classify a batch against the stored state or, unless ``trust_state``, as if nothing were stored.
 
     Returns the outcome of each version, and the *changes*: one row per booking whose state moves on,
     with its new state, its latest version and the ``months`` in which rows of it may lie. Both are
@@ -53,11 +88,7 @@ def plan_merge(store: str, headers: DataFrame, countries: DataFrame, tags: DataF
         .checkpoint()
     )
 
-    versions_by_tenant = dict(versions.groupBy("tenant_id").count().collect())
-    state = read_table(spark, store, BOOKING_STATE, tenants=versions_by_tenant).drop("source_file")
-    if sum(versions_by_tenant.values()) <= BROADCAST_ROW_LIMIT:
-        # A day's changes are few beside the state, which then need not be shuffled.
-        state = state.join(F.broadcast(versions.select(*BOOKING)), BOOKING, "left_semi")
+    state = look_up_state(store, versions.where(F.lit(trust_state)))
     outcomes = (
         classify_versions(versions, state)
         .select(*VERSION, "outcome", "booking_month", "stored_month", "data_hash", "state")
@@ -91,50 +122,86 @@ def plan_merge(store: str, headers: DataFrame, countries: DataFrame, tags: DataF
     return outcomes.drop("data_hash", "state"), changes
 
 
-def apply_changes(store: str, table: Table, changes: DataFrame) -> None:
-    """Rewrite the months of one table that hold, or are to hold, a changed booking.
-
-    Insert, replace, move and delete are all the same operation: drop every row of the changed bookings
-    and add their new rows. Other months are not even read.
-    """
+def new_rows(changes: DataFrame, table: Table) -> DataFrame:
+    """The rows that changed bookings are to have in one of the merged tables."""
+    live = changes.where(F.col("is_live"))
     if table == BOOKING_STATE:
-        new_rows = changes.withColumnRenamed("modified_at", "version_at")
-    else:
-        changes = changes.where(F.col("alters_facts"))
-        children = "countries" if table == COUNTRY_FACTS else "tags"
-        new_rows = changes.where(F.col("is_live")).select(*BOOKING, *fact_attributes(), F.inline(children))
-
-    # The touched partitions, tenants times months at most, become literals by which the scan is pruned.
-    touched = changes.select("tenant_id", F.explode("months").alias("month")).groupBy("tenant_id", "month").count()
-    bookings_by_month = {(row.tenant_id, row.month): row["count"] for row in touched.collect()}
-    if not bookings_by_month:
-        return
-    is_touched = F.concat_ws("/", "tenant_id", "booking_month").isin(["/".join(key) for key in bookings_by_month])
-    tenants, months = map(set, zip(*bookings_by_month))
-    stored = read_table(changes.sparkSession, store, table, tenants, months).where(is_touched)
+        return live.withColumnRenamed("modified_at", "version_at").select(*table.columns)
+    children = "countries" if table == COUNTRY_FACTS else "tags"
+    return live.select(*BOOKING, *fact_attributes(), F.inline(children)).select(*table.columns)
+
+
+def record_cancellations(store: str, changes: DataFrame) -> None:
+    """Append the changes that cancel a booking. They have no effect until the booking has left the state."""
+    (
+        changes.where(~F.col("is_live"))
+        .select(*BOOKING, F.col("modified_at").alias("version_at"))
+        .hint("rebalance", "tenant_id")
+        .write.mode("append")
+        .partitionBy("tenant_id")
+        .parquet(f"{store}/{CANCELLED_BOOKINGS.name}")
+    )
 
-    keys = changes.select(*BOOKING)
-    if sum(bookings_by_month.values()) <= BROADCAST_ROW_LIMIT:
-        keys = F.broadcast(keys)
-    rows = stored.join(keys, BOOKING, "left_anti").select(*table.columns).unionByName(new_rows.select(*table.columns))
-    replace_partitions(rows, stored, store, table)
 
+def apply_changes(
+    store: str, changes: DataFrame, tables: Sequence[Table] = MERGED_TABLES, keep_state: bool = True
+) -> None:
+    """Rewrite the months of the ``tables`` that hold, or are to hold, a changed booking.
 
-def quarantine(store: str, rejects: DataFrame) -> None:
-    """Append rejected rows to the store's quarantine, except those that an earlier attempt put there."""
+    Insert, replace, move and delete are all the same operation: drop every row of the changed bookings
+    and add their new rows. Other months are not even read. Applying the same changes again does no harm.
+    Unless ``keep_state``, the changed bookings become the whole state.
+    """
+    spark = changes.sparkSession
+    alters_facts, is_live = F.col("alters_facts"), F.col("is_live")
+    affects = {table: alters_facts | is_live if table == BOOKING_STATE else alters_facts for table in tables}
+    # One row per touched partition comes back, which is tenants times months at most.
+    census = (
+        changes.withColumn("month", F.explode("months"))
+        .groupBy("tenant_id", "month")
+        .agg(
+            F.count_if(~is_live).alias("cancelled"),
+            *[F.count_if(affects[table]).alias(table.name) for table in tables],
+        )
+        .collect()
+    )
+    if not census:
+        return
+    finish_interrupted_writes(spark, store, MERGED_TABLES, {row.tenant_id for row in census})
+
+    replacements = {}
+    for table in tables:
+        changed = changes.where(affects[table])
+        if table == BOOKING_STATE and not keep_state:
+            replacements[table] = (new_rows(changed, table), list_partitions(spark, store, table))
+            continue
+        touched = {(row.tenant_id, row.month): row[table.name] for row in census if row[table.name]}
+        keys = changed.select(*BOOKING)
+        if sum(touched.values()) <= BROADCAST_ROW_LIMIT:
+            keys = F.broadcast(keys)
+        unchanged = read_partitions(spark, store, table, touched).join(keys, BOOKING, "left_anti")
+        replacements[table] = (unchanged.unionByName(new_rows(changed, table)), touched)
+
+    if BOOKING_STATE in tables and any(row.cancelled for row in census):
+        record_cancellations(store, changes)
+    replace_together(spark, store, replacements)
+
+
+def quarantine(store: str, rejects: DataFrame, table: Table = QUARANTINE) -> None:
+    """Append rejected rows to one of the store's quarantines, except those that an earlier attempt put there."""
     ensure_checkpoint_dir(rejects.sparkSession)
-    rejects = rejects.checkpoint()
+    rejects = rejects.select(*table.columns).checkpoint()
     oldest = rejects.agg(F.min("modified_at")).first()[0]
     if oldest is None:
         return
     # The quarantine grows in order of time, so this bound skips nearly all of its files.
-    known = read_table(rejects.sparkSession, store, QUARANTINE).where(F.col("modified_at") >= oldest.astimezone(UTC))
+    known = read_table(rejects.sparkSession, store, table).where(F.col("modified_at") >= oldest.astimezone(UTC))
     (
-        rejects.join(known, ["row_seq", "tenant_id", "feed", "modified_at"], "left_anti")
+        rejects.join(known, ["row_seq", "tenant_id", "reason", "modified_at"], "left_anti")
         .hint("rebalance", "tenant_id")
         .write.mode("append")
         .partitionBy("tenant_id")
-        .parquet(f"{store}/{QUARANTINE.name}")
+        .parquet(f"{store}/{table.name}")
     )
 
 
@@ -146,8 +213,7 @@ def merge_feeds(store: str, headers: DataFrame, countries: DataFrame, tags: Data
     """
     quarantine(store, find_rejects(headers, countries, tags))
     outcomes, changes = plan_merge(store, headers, countries, tags)
-    for table in MERGED_TABLES:
-        apply_changes(store, table, changes)
+    apply_changes(store, changes)
     return outcomes
 
 
@@ -164,15 +230,8 @@ def load_pending(
     Changes that are saved while it runs are thus taken again next time, which does no harm.
     """
     run_time = until or datetime.now(UTC)
-    is_wanted = is_pending(read_marks(read_table(spark, store, RUNS, tenants), "fact"))
-    if tenants is not None:
-        is_wanted &= F.col("tenant_id").isin(*tenants)
-    if until is not None:
-        is_wanted &= F.col("modified_at") < until
-
-    headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet").where(is_wanted)
-    countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet").where(is_wanted)
-    tags = spark.read.schema(TAG_FEED).parquet(f"{data_dir}/tag_feed.parquet").where(is_wanted)
+    marks = read_marks(read_table(spark, store, RUNS, tenants), "fact")
+    headers, countries, tags = read_changes(spark, data_dir, tenants, marks, "daily", until)
     outcomes = merge_feeds(store, headers, countries, tags)
     record_load(store, "fact", headers, run_time)
     return outcomes
@@ -191,12 +250,41 @@ def initial_fact_load(spark: SparkSession, data_dir: str, store: str | None = No
     return store_totals(spark, store, ["tenant_id", "booking_month"]).drop("state_month", "data_hash")
 
 
+def raw_feed_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load one extract of untyped result rows, and return per tenant what came in and what the store then holds.
+
+    A row that does not parse goes to the raw quarantine and plays no further part, so a bad value never passes
+    for a null or a cancellation. The other rows of a booking are one version. It is dated by when the extract's
+    files were written, so loading the same extract again changes nothing.
+    """
+    store = store or new_output_dir(spark, "store")
+    ensure_checkpoint_dir(spark)
+    raw = spark.read.schema(RAW_FEED_ROWS).parquet(f"{data_dir}/raw_feed_rows.parquet")
+    extracted_at = (raw.agg(F.max("_metadata.file_modification_time")).first()[0] or datetime.now()).astimezone(UTC)
+
+    typed = type_raw_rows(raw).withColumn("modified_at", F.lit(extracted_at)).checkpoint()
+    quarantine(store, typed.where(F.col("reason").isNotNull()), RAW_QUARANTINE)
+    readable = typed.where(F.col("reason").isNull()).withColumn("children_only", F.lit(False))
+    feeds = [readable.where(F.col("feed") == feed).select(*schema.fieldNames()) for feed, schema in FEEDS.items()]
+    merge_feeds(store, *feeds)
+    record_load(store, "fact", feeds[0], extracted_at)
+
+    rejected = read_table(spark, store, QUARANTINE).where(F.col("modified_at") == extracted_at)
+    return (
+        typed.groupBy("tenant_id")
+        .agg(F.count("*").alias("rows_in"), F.count("reason").alias("unreadable_rows"))
+        .join(rejected.groupBy("tenant_id").agg(F.count("*").alias("rejected_rows")), "tenant_id", "left")
+        .join(store_totals(spark, store, ["tenant_id"]).drop("state_month", "data_hash"), "tenant_id", "left")
+        .fillna(0)
+    )
+
+
 def store_totals(spark: SparkSession, store: str, keys: list[str]) -> DataFrame:
     """What the three tables hold per ``keys``: live bookings, fact rows, and the sums of the country facts.
 
     Per booking, ``state_month`` and ``data_hash`` also show its row of the state, if it is live.
     """
-    state = read_table(spark, store, BOOKING_STATE).where(F.col("is_live"))
+    state = read_table(spark, store, BOOKING_STATE)
     countries = read_table(spark, store, COUNTRY_FACTS)
     tags = read_table(spark, store, TAG_FACTS)
     country_rows = countries.select(*keys, F.lit(1).alias("country"), "booking_value", "no_of_pax")
@@ -224,7 +312,6 @@ def locate_bookings(spark: SparkSession, store: str) -> DataFrame:
     """
     return (
         read_table(spark, store, BOOKING_STATE)
-        .where(F.col("is_live"))
         .select(
             "tenant_id",
             "enquiry_no",
@@ -251,7 +338,7 @@ def audit_store(spark: SparkSession, store: str) -> DataFrame:
         F.max("booking_month").alias("last_month"),
         F.count("*").alias("fact_rows"),
     )
-    state_months = state.where(F.col("is_live")).select(*BOOKING, F.col("booking_month").alias("state_month"))
+    state_months = state.select(*BOOKING, F.col("booking_month").alias("state_month"))
     # If rows lie in several months, show one in which they should not.
     fact_month = F.coalesce(F.nullif("first_month", "state_month"), "last_month")
     finding = (
@@ -278,26 +365,27 @@ def rebuild_month(spark: SparkSession, data_dir: str, store: str, booking_month:
 
     No other month is read or written, and the state stays as it is.
     """
+    ensure_checkpoint_dir(spark)
     headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
     countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
 
-    in_month = F.col("booking_month") == booking_month
-    facts = build_facts(headers, countries, COUNTRY_COLUMNS).where(in_month)
-    stored = read_table(spark, store, COUNTRY_FACTS, periods=[booking_month]).where(in_month)
-    replace_partitions(facts, stored, store, COUNTRY_FACTS)
+    # Only bookings that ever lay in the month have to be resolved.
+    first_day = F.lit(date.fromisoformat(f"{booking_month}-01"))
+    ever_in_month = F.col("booking_date").between(first_day, F.last_day(first_day))
+    bookings = headers.where(ever_in_month).select(*BOOKING).distinct().checkpoint()
+    if bookings.count() <= BROADCAST_ROW_LIMIT:
+        bookings = F.broadcast(bookings)
+    headers, countries = headers.join(bookings, BOOKING, "left_semi"), countries.join(bookings, BOOKING, "left_semi")
+    facts = build_facts(headers, countries, COUNTRY_COLUMNS).where(F.col("booking_month") == booking_month)
 
+    finish_interrupted_writes(spark, store, MERGED_TABLES)
+    stored = list_partitions(spark, store, COUNTRY_FACTS, periods=[booking_month])
+    replace_together(spark, store, {COUNTRY_FACTS: (facts, stored)})
 
-def reload_bookings(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
-    """Discard the booking state and merge every booking's current version again. Returns the outcomes.
-
-    This is needed when the feeds' columns change, as all stored fingerprints are then void. The facts
-    stay readable throughout. They are not doubled, because every booking's stored rows are replaced.
-    """
-    ensure_checkpoint_dir(spark)
-    headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
-    countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
-    tags = spark.read.schema(TAG_FEED).parquet(f"{data_dir}/tag_feed.parquet")
 
+def plan_reload(store: str, headers: DataFrame, countries: DataFrame, tags: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Plan a merge of every booking's current version as if it were new. Returns the outcomes and changes."""
+    ensure_checkpoint_dir(headers.sparkSession)
     current = (
         version_headers(headers)
         .where(takes_effect())
@@ -305,11 +393,24 @@ def reload_bookings(spark: SparkSession, data_dir: str, store: str) -> DataFrame
         .agg(F.max("modified_at").alias("modified_at"))
         .checkpoint()
     )
-    retire_partitions(read_table(spark, store, BOOKING_STATE), store, BOOKING_STATE)
     extract = [feed.join(current, VERSION, "left_semi") for feed in (headers, countries, tags)]
-    outcomes, changes = plan_merge(store, *extract)
+    return plan_merge(store, *extract, trust_state=False)
+
+
+def reload_bookings(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Merge every booking's current version again, and replace the booking state last. Returns the outcomes.
+
+    This is needed when the feeds' columns change, as all stored fingerprints are then void, or when the state
+    was lost. The facts stay readable throughout. They are not doubled, because every booking's stored rows
+    are replaced.
+    """
+    headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
+    countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
+    tags = spark.read.schema(TAG_FEED).parquet(f"{data_dir}/tag_feed.parquet")
+    outcomes, changes = plan_reload(store, headers, countries, tags)
 
     # Without a state, only the facts can tell where a booking lies that has since moved or been cancelled.
+    finish_interrupted_writes(spark, store, MERGED_TABLES)
     found = (
         read_table(spark, store, COUNTRY_FACTS)
         .unionByName(read_table(spark, store, TAG_FACTS), allowMissingColumns=True)
@@ -318,7 +419,21 @@ def reload_bookings(spark: SparkSession, data_dir: str, store: str) -> DataFrame
     )
     months = F.array_union("months", F.coalesce("found_in", F.array()))
     changes = changes.join(found, BOOKING, "left").withColumns({"months": months, "alters_facts": F.lit(True)})
-    changes = changes.checkpoint()
-    for table in MERGED_TABLES:
-        apply_changes(store, table, changes)
+    apply_changes(store, changes.checkpoint(), keep_state=False)
+    return outcomes
+
+
+def replace_tenants(store: str, tenants: Collection[str], feeds: Sequence[DataFrame]) -> DataFrame:
+    """Make the facts and state of some tenants exactly what their whole ``feeds`` say. Returns the outcomes.
+
+    Nothing that is stored for them is trusted or even read, so this also repairs damaged files.
+    """
+    spark = feeds[0].sparkSession
+    quarantine(store, find_rejects(*feeds))
+    outcomes, changes = plan_reload(store, *feeds)
+
+    finish_interrupted_writes(spark, store, MERGED_TABLES, tenants)
+    record_cancellations(store, changes)
+    stored = {table: list_partitions(spark, store, table, tenants) for table in MERGED_TABLES}
+    replace_together(spark, store, {table: (new_rows(changes, table), stored[table]) for table in MERGED_TABLES})
     return outcomes

@@ -11,12 +11,13 @@ finishes a date that a stopped job left half written.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
+from itertools import product
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forwardbook.functions.rules import (
@@ -27,9 +28,11 @@ from forwardbook.functions.rules import (
     is_open,
     is_retained,
     relative_month,
+    retention_windows,
 )
 from forwardbook.operators.bookings import build_facts
-from forwardbook.operators.positions import open_facts, position_spans
+from forwardbook.operators.positions import open_facts, position_events, position_spans
+from forwardbook.plans.fact_load import MERGED_TABLES
 from forwardbook.schemas import (
     BOOKING,
     COUNTRY_COLUMNS,
@@ -48,12 +51,18 @@ from forwardbook.sources.store import (
     SNAPSHOT_KEY,
     TAG_FACTS,
     TAG_SNAPSHOT,
+    Partition,
     Table,
+    built_dates,
     ensure_checkpoint_dir,
+    finish_interrupted_writes,
+    list_partitions,
+    log_snapshot_dates,
     new_output_dir,
+    read_partitions,
     read_table,
     replace_partitions,
-    retire_partitions,
+    snapshot_statuses,
 )
 
 logger = logging.getLogger(__name__)
@@ -100,8 +109,9 @@ def snapshot_country(
 
     dates = anniversaries(snapshot_date)
     rows = build_snapshot(build_facts(headers, countries, COUNTRY_COLUMNS), dates).checkpoint()
-    replace_partitions(rows, read_table(spark, store, COUNTRY_SNAPSHOT, periods=dates), store, COUNTRY_SNAPSHOT)
-    return read_table(spark, store, COUNTRY_SNAPSHOT, periods=dates).drop("source_file")
+    tenants = [row.tenant_id for row in headers.select("tenant_id").distinct().collect()]
+    replace_partitions(rows, set(product(tenants, dates)), store, COUNTRY_SNAPSHOT)
+    return read_table(spark, store, COUNTRY_SNAPSHOT, periods=dates)
 
 
 def snapshot_country_tag(
@@ -118,23 +128,19 @@ def snapshot_country_tag(
     version_tags = tags.select(*VERSION, "tag_name").distinct()
     tagged_facts = build_facts(headers, countries, COUNTRY_COLUMNS).join(version_tags, VERSION)
     rows = build_snapshot(tagged_facts, dates).checkpoint()
-    replace_partitions(rows, read_table(spark, store, TAG_SNAPSHOT, periods=dates), store, TAG_SNAPSHOT)
-    return read_table(spark, store, TAG_SNAPSHOT, periods=dates).drop("source_file")
+    tenants = [row.tenant_id for row in headers.select("tenant_id").distinct().collect()]
+    replace_partitions(rows, set(product(tenants, dates)), store, TAG_SNAPSHOT)
+    return read_table(spark, store, TAG_SNAPSHOT, periods=dates)
 
 
 def stored_inventory(
     spark: SparkSession, store: str, tenants: Collection[str] | None = None, dates: Collection[date] | None = None
 ) -> DataFrame:
-    """The dates that a store has rows for, with ``has_a`` and ``has_b``. No data column is read."""
-    dates_a, dates_b = [
-        read_table(spark, store, table, tenants, dates).select(*TENANT_DATE, F.lit(letter).alias("letter"))
-        for letter, table in SNAPSHOT_TABLES.items()
-    ]
-    return (
-        dates_a.union(dates_b)
-        .groupBy(*TENANT_DATE)
-        .agg(*[F.bool_or(F.col("letter") == letter).alias(f"has_{letter}") for letter in SNAPSHOT_TABLES])
-    )
+    """The dates that a store has rows for, with ``has_a`` and ``has_b``. No snapshot file is opened."""
+    in_a, in_b = (built_dates(spark, store, table, tenants, dates) for table in SNAPSHOT_TABLES.values())
+    with_rows = [key for key in in_a | in_b if in_a.get(key) or in_b.get(key)]
+    entries = [(*key, in_a.get(key, False), in_b.get(key, False)) for key in with_rows]
+    return spark.createDataFrame(entries, "tenant_id string, snapshot_date date, has_a boolean, has_b boolean")
 
 
 def snapshot_totals(spark: SparkSession, store: str) -> DataFrame:
@@ -153,6 +159,56 @@ def snapshot_totals(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def tenants_with_facts(spark: SparkSession, store: str, tenants: Collection[str] | None) -> set[str]:
+    """Which tenants have country facts. Only a tenant's latest month is opened, unless that has been emptied."""
+    finish_interrupted_writes(spark, store, MERGED_TABLES, tenants)
+    months, found = sorted(list_partitions(spark, store, COUNTRY_FACTS, tenants)), set()
+    for candidates in (dict(months).items(), months):
+        if in_doubt := [(tenant, month) for tenant, month in candidates if tenant not in found]:
+            facts = read_partitions(spark, store, COUNTRY_FACTS, in_doubt)
+            found |= {row.tenant_id for row in facts.select("tenant_id").distinct().collect()}
+    return found
+
+
+def due_dates(
+    spark: SparkSession, store: str, snapshot_date: date, prior_years: int, tenants: Collection[str] | None = None
+) -> dict[str, list[date]]:
+    """What to build for each tenant with country facts: the date itself, and the prior years that a table lacks."""
+    tenants = tenants_with_facts(spark, store, tenants)
+    prior_dates = anniversaries(snapshot_date, prior_years)[1:]
+    in_a, in_b = (built_dates(spark, store, table, tenants, prior_dates) for table in SNAPSHOT_TABLES.values())
+    present = {key for key in in_a if in_a[key] and in_b.get(key)}
+    return {
+        tenant: [snapshot_date, *(day for day in prior_dates if (tenant, day) not in present)] for tenant in tenants
+    }
+
+
+def expire_snapshots(
+    spark: SparkSession,
+    store: str,
+    run_date: date,
+    retention_days: int = RETENTION_DAYS,
+    prior_years: int = PRIOR_YEARS,
+    tenants: Collection[str] | None = None,
+    keep_later_dates: bool = False,
+) -> None:
+    """Mark the dates outside the retention windows as expired, going by folder names and the log alone.
+
+    From then on every job and view leaves them out, and ``removable_folders`` lists them for the store's owner.
+    """
+    windows = retention_windows(run_date, retention_days, prior_years)
+    if keep_later_dates:
+        windows.append((run_date, date.max))
+    for table in SNAPSHOT_TABLES.values():
+        listed = dict.fromkeys(list_partitions(spark, store, table, tenants))
+        expired = [
+            (tenant, day)
+            for (tenant, day), status in (listed | snapshot_statuses(spark, store, table, tenants)).items()
+            if status != "expired" and not any(first <= day <= last for first, last in windows)
+        ]
+        log_snapshot_dates(spark, store, table, dict.fromkeys(expired, "expired"))
+
+
 def run_snapshots(
     spark: SparkSession,
     store: str,
@@ -161,97 +217,103 @@ def run_snapshots(
     prior_years: int = PRIOR_YEARS,
     tenants: Collection[str] | None = None,
     keep_later_dates: bool = False,
+    due: Mapping[str, Collection[date]] | None = None,
 ) -> dict[str, dict[str, int]]:
     """The daily snapshot job: rebuild a date (today by default), fill in its prior years, apply retention.
 
-    Tenants without country facts are left untouched. Retention also retires dates after
-    ``snapshot_date``, so pass ``keep_later_dates`` when replaying a past date on a live store.
+    Tenants without country facts are left untouched. ``due`` can name the dates to rebuild per tenant
+    instead. Retention also expires dates after ``snapshot_date``, so pass ``keep_later_dates`` when
+    replaying a past date on a live store.
 
-    Returns, per tenant, the date's rows in both tables and the number of prior-year dates filled in.
+    Returns, per tenant, the date's rows in both tables and the number of other dates built.
     """
     ensure_checkpoint_dir(spark)
     snapshot_date = snapshot_date or datetime.now(UTC).date()
-    day = F.col("snapshot_date")
-    is_expired = ~is_retained(day, snapshot_date, retention_days, prior_years)
-    if keep_later_dates:
-        is_expired &= day < snapshot_date
-
-    countries = read_table(spark, store, COUNTRY_FACTS, tenants)
-    tenants = {row.tenant_id for row in countries.select("tenant_id").distinct().collect()}
-    if not tenants:
+    due = due_dates(spark, store, snapshot_date, prior_years, tenants) if due is None else due
+    if not due:
         return {}
-    tags = read_table(spark, store, TAG_FACTS, tenants)
-
-    # The tenants for which each date is due: the date itself always, a prior year unless both tables have it.
-    prior_dates = anniversaries(snapshot_date, prior_years)[1:]
-    due = {due_date: set(tenants) for due_date in [snapshot_date, *prior_dates]}
-    for row in stored_inventory(spark, store, tenants, prior_dates).where(F.col("has_a") & F.col("has_b")).collect():
-        due[row.snapshot_date].remove(row.tenant_id)
-    dates = [due_date for due_date in due if due[due_date]]
-    is_due = reduce(or_, [(day == due_date) & F.col("tenant_id").isin(*due[due_date]) for due_date in dates])
-
-    ever_open = reduce(or_, [is_open(F.lit(due_date)) for due_date in dates])
-    is_relevant = ever_open & (F.col("booking_month") <= f"{snapshot_date:%Y-%m}")
-    countries = countries.where(is_relevant)
+    targets = {(tenant, day) for tenant, days in due.items() for day in days}
+    dates = sorted({day for _, day in targets})
+    is_due = F.lit(False)
+    for day in dates:
+        is_due |= (F.col("snapshot_date") == day) & F.col("tenant_id").isin([key for key in due if day in due[key]])
+
+    ever_open = reduce(or_, [is_open(F.lit(day)) for day in dates])
+    is_relevant = ever_open & (F.col("booking_month") <= f"{dates[-1]:%Y-%m}")
+    countries = read_table(spark, store, COUNTRY_FACTS, due).where(is_relevant)
+    tags = read_table(spark, store, TAG_FACTS, due).where(is_relevant)
     # A booking has each tag once in the tag facts, so this join inflates nothing.
-    tagged = countries.join(tags.where(is_relevant).select(*BOOKING, "tag_name"), BOOKING)
+    tagged = countries.join(tags.select(*BOOKING, "tag_name"), BOOKING)
 
-    counts = {tenant: {"backfill_dates": sum(tenant in due[prior] for prior in prior_dates)} for tenant in tenants}
+    counts = {tenant: {"backfill_dates": len(set(days) - {snapshot_date})} for tenant, days in due.items()}
     for letter, facts in [("a", countries), ("b", tagged)]:
-        table = SNAPSHOT_TABLES[letter]
         rows = build_snapshot(facts, dates).where(is_due).checkpoint()
-        written = replace_partitions(rows, read_table(spark, store, table, tenants, dates).where(is_due), store, table)
-        for tenant in tenants:
+        written = replace_partitions(rows, targets, store, SNAPSHOT_TABLES[letter])
+        for tenant in due:
             counts[tenant][f"snapshot_{letter}_rows"] = written.get((tenant, snapshot_date), 0)
 
-    for table in SNAPSHOT_TABLES.values():
-        retire_partitions(read_table(spark, store, table, tenants).where(is_expired), store, table)
+    expire_snapshots(spark, store, snapshot_date, retention_days, prior_years, due, keep_later_dates)
     return counts
 
 
-def write_date_range(
-    store: str, tenants: Collection[str], countries: DataFrame, wanted: DataFrame, days_per_step: int
-) -> set[tuple[str, date]]:
+def rows_per_day(spans: DataFrame) -> dict[Partition, int]:
+    """How many snapshot rows some spans give per tenant and date, worked out from their ends alone."""
+    ends = F.array(
+        F.struct(F.col("from_date").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.date_add("to_date", 1).alias("day"), F.lit(-1).alias("change")),
+    )
+    by_day = Window.partitionBy("tenant_id").orderBy("day")
+    counts = (
+        spans.select("tenant_id", F.inline(ends))
+        .groupBy("tenant_id", "day")
+        .agg(F.sum("change").alias("change"))
+        .withColumns({"rows": F.sum("change").over(by_day), "last_day": F.date_sub(F.lead("day").over(by_day), 1)})
+        .where(F.col("rows") > 0)
+        .select("tenant_id", F.explode(F.sequence("day", "last_day")), "rows")
+    )
+    return {(tenant, day): rows for tenant, day, rows in counts.collect()}
+
+
+def write_date_range(spark: SparkSession, store: str, wanted: set[Partition], days_per_step: int) -> set[Partition]:
     """Write both snapshots for the ``wanted`` tenants and dates, and return those that received rows.
 
-    The facts are turned into spans once per table, however many dates there are. The dates are then
-    written in steps, so a job that is stopped keeps what it has finished.
+    The facts are turned into spans once per table, however many dates there are, and each day's rows are
+    generated once. The dates are written in steps, so a job that is stopped keeps what it has finished.
     """
-    spark = wanted.sparkSession
-    day = F.col("snapshot_date")
-    start, end = wanted.agg(F.min(day), F.max(day)).first()
-    if start is None:
+    if not wanted:
         return set()
+    tenants, days = map(set, zip(*wanted))
+    start, end = min(days), max(days)
 
     is_relevant = (F.col("booking_month") <= f"{end:%Y-%m}") & (F.col("departure_date") >= start)
-    countries = countries.where(is_relevant)
+    countries = read_table(spark, store, COUNTRY_FACTS, tenants).where(is_relevant)
     tags = read_table(spark, store, TAG_FACTS, tenants).where(is_relevant)
     tagged = countries.join(tags.select(*BOOKING, "tag_name"), BOOKING)
     dimensions = ["booking_fy", "departure_fy", "tour_type", "tour_generic_code", "country_code", "country_name"]
     spans = {
-        "a": position_spans(countries, dimensions, start, end).checkpoint(),
-        "b": position_spans(tagged, [*dimensions, "tag_name"], start, end).checkpoint(),
+        COUNTRY_SNAPSHOT: position_spans(position_events(countries, dimensions, start, end)).checkpoint(),
+        TAG_SNAPSHOT: position_spans(position_events(tagged, [*dimensions, "tag_name"], start, end)).checkpoint(),
     }
-    stored = {letter: read_table(spark, store, table, tenants) for letter, table in SNAPSHOT_TABLES.items()}
+    row_counts = {table: rows_per_day(table_spans) for table, table_spans in spans.items()}
 
     written = set()
     for offset in range(0, (end - start).days + 1, days_per_step):
         first = start + timedelta(days=offset)
         last = min(end, first + timedelta(days=days_per_step - 1))
-        targets = wanted.where(day.between(first, last))
-        if len(tenants) * days_per_step <= BROADCAST_ROW_LIMIT:
+        step = [(tenant, day) for tenant, day in wanted if first <= day <= last]
+        targets = spark.createDataFrame(step, "tenant_id string, snapshot_date date")
+        if len(step) <= BROADCAST_ROW_LIMIT:
             targets = F.broadcast(targets)
-        days = F.sequence(F.greatest("from_date", F.lit(first)), F.least("to_date", F.lit(last)))
-        for letter, table in SNAPSHOT_TABLES.items():
+        step_days = F.sequence(F.greatest("from_date", F.lit(first)), F.least("to_date", F.lit(last)))
+        for table, table_spans in spans.items():
             rows = (
-                spans[letter]
-                .where((F.col("from_date") <= last) & (F.col("to_date") >= first))
-                .withColumn("snapshot_date", F.explode(days))
+                table_spans.where((F.col("from_date") <= last) & (F.col("to_date") >= first))
+                .withColumn("snapshot_date", F.explode(step_days))
                 .join(targets, TENANT_DATE, "left_semi")
-                .withColumn("rdm", relative_month(F.col("departure_month"), day))
+                .withColumn("rdm", relative_month(F.col("departure_month"), F.col("snapshot_date")))
             )
-            outgoing = stored[letter].where(day.between(first, last)).join(targets, TENANT_DATE, "left_semi")
-            written.update(replace_partitions(rows, outgoing, store, table))
+            step_counts = {key: row_counts[table][key] for key in step if key in row_counts[table]}
+            written.update(replace_partitions(rows, step, store, table, step_counts))
         logger.info("Wrote the snapshots from %s to %s", first, last)
     return written
 
@@ -286,26 +348,16 @@ def backfill(
         tenants = [tenant_id]
     ensure_checkpoint_dir(spark)
 
-    countries = read_table(spark, store, COUNTRY_FACTS, tenants)
+    days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
+    calendar = set(product(tenants_with_facts(spark, store, tenants), days))
     if inventory is None:
         inventory = stored_inventory(spark, store, tenants)
-    calendar = (
-        countries.select("tenant_id")
-        .distinct()
-        .withColumn("snapshot_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-        .join(inventory, TENANT_DATE, "left")
-        .select(*TENANT_DATE, (F.col("has_a") & F.col("has_b")).eqNullSafe(True).alias("is_present"))
-        .checkpoint()
-    )
-    built = write_date_range(store, tenants, countries, calendar.where(~F.col("is_present")), days_per_step)
+    present = inventory.where(F.col("has_a") & F.col("has_b")).select(*TENANT_DATE).collect()
+    built = write_date_range(spark, store, calendar - set(present), days_per_step)
 
-    built_dates = spark.createDataFrame(list(built), calendar.select(*TENANT_DATE).schema)
-    actions = calendar.join(built_dates.withColumn("action", F.lit("built")), TENANT_DATE, "left").select(
-        *TENANT_DATE, F.coalesce("action", F.lit("skipped")).alias("action")
-    )
-    for row in sorted(actions.groupBy("tenant_id", "action").count().collect()):
-        logger.info("Tenant %s: %s %d dates", *row)
-    return actions
+    logger.info("Built %d of the tenants' %d dates", len(built), len(calendar))
+    actions = [(*key, "built" if key in built else "skipped") for key in calendar]
+    return spark.createDataFrame(actions, "tenant_id string, snapshot_date date, action string")
 
 
 def refresh_snapshot(facts: DataFrame, store: str, table: Table, dates: list[date]) -> DataFrame:
@@ -336,10 +388,10 @@ def refresh_snapshot(facts: DataFrame, store: str, table: Table, dates: list[dat
         .checkpoint()
     )
     stale = differences.where(F.col("refreshed")).select(*TENANT_DATE)
-    if stale.count() <= BROADCAST_ROW_LIMIT:
+    stale_dates = [tuple(row) for row in stale.collect()]
+    if len(stale_dates) <= BROADCAST_ROW_LIMIT:
         stale = F.broadcast(stale)
-    outgoing = old.join(stale, TENANT_DATE, "left_semi")
-    replace_partitions(new.join(stale, TENANT_DATE, "left_semi"), outgoing, store, table)
+    replace_partitions(new.join(stale, TENANT_DATE, "left_semi"), stale_dates, store, table)
 
     new_values = (
         read_table(spark, store, table, periods=dates)
@@ -354,8 +406,8 @@ def register_views(spark: SparkSession, store: str) -> None:
 
     A view covers the files that exist when it is registered, so register again after a snapshot job.
     """
-    read_table(spark, store, COUNTRY_SNAPSHOT).drop("source_file").createOrReplaceTempView("snapshot_country")
-    read_table(spark, store, TAG_SNAPSHOT).drop("source_file").createOrReplaceTempView("snapshot_country_tag")
+    read_table(spark, store, COUNTRY_SNAPSHOT).createOrReplaceTempView("snapshot_country")
+    read_table(spark, store, TAG_SNAPSHOT).createOrReplaceTempView("snapshot_country_tag")
 
 
 def snapshot_views(

@@ -1,6 +1,7 @@
 """What the load and snapshot jobs return, stated a second time in plain DuckDB SQL for the tests to compare with."""
 
-from forwardbook.operators.sql_equivalents import FEEDS
+from forwardbook.operators.sql_equivalents import FEEDS, REJECTED_ROWS
+from forwardbook.sources.sql_equivalents import CONFORM_FEEDS
 
 INITIAL_FACT_LOAD = f"""{FEEDS}
 SELECT tenant_id, booking_month, bookings, coalesce(country_rows, 0) AS country_rows, coalesce(tag_rows, 0) AS tag_rows,
@@ -13,6 +14,26 @@ LEFT JOIN (
 LEFT JOIN (SELECT tenant_id, booking_month, count(*) AS tag_rows FROM tag_facts GROUP BY ALL)
     USING (tenant_id, booking_month)"""
 
+RAW_FEED_LOAD = f"""
+WITH readable AS (SELECT *, TIMESTAMPTZ '2026-01-01' AS modified_at FROM ({CONFORM_FEEDS}) WHERE bad_cells = 0),
+header_feed AS (SELECT * EXCLUDE (feed, country_code, country_name, tag_name) FROM readable WHERE feed = 'header'),
+country_feed AS (SELECT * EXCLUDE (feed) FROM readable WHERE feed = 'country'),
+tag_feed AS (SELECT * EXCLUDE (feed) FROM readable WHERE feed = 'tag')
+SELECT tenant_id, count(*) FILTER (kind = 'raw') AS rows_in,
+    rows_in - count(*) FILTER (kind = 'readable') AS unreadable_rows,
+    count(*) FILTER (kind = 'rejected') AS rejected_rows, count(*) FILTER (kind = 'booking') AS bookings,
+    count(*) FILTER (kind = 'country') AS country_rows, count(*) FILTER (kind = 'tag') AS tag_rows,
+    coalesce(sum(value), 0)::DECIMAL(28, 2) AS booking_value, coalesce(sum(pax), 0)::BIGINT AS no_of_pax
+FROM (
+    {FEEDS}
+    SELECT tenant_id, 'country' AS kind, booking_value AS value, no_of_pax AS pax FROM country_facts
+    UNION ALL SELECT tenant_id, 'tag', 0, 0 FROM tag_facts
+    UNION ALL SELECT tenant_id, 'booking', 0, 0 FROM live
+    UNION ALL SELECT tenant_id, 'rejected', 0, 0 FROM ({REJECTED_ROWS})
+    UNION ALL SELECT tenant_id, 'readable', 0, 0 FROM readable
+    UNION ALL SELECT tenant_id, 'raw', 0, 0 FROM raw_feed_rows
+) GROUP BY tenant_id"""
+
 SNAPSHOT_COUNTRY = f"{FEEDS} SELECT * FROM snapshot_a"
 
 SNAPSHOT_COUNTRY_TAG = f"{FEEDS} SELECT * FROM snapshot_b"

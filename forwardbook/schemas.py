@@ -112,3 +112,19 @@ SNAPSHOT_FOLDERS = StructType(
         StructField("has_data", BooleanType()),
     ]
 )
+
+QUESTIONS = StructType(
+    [
+        StructField("question_id", LongType()),
+        StructField("tenant_id", StringType()),
+        StructField("question", StringType()),
+    ]
+)
+
+QUESTION_PHRASES = StructType(
+    [
+        StructField("phrase", StringType()),
+        StructField("kind", StringType()),
+        StructField("meanings", ArrayType(StringType())),
+    ]
+)

@@ -4,6 +4,9 @@ Each tenant has a *mark* per process ('fact', 'snapshot' or 'recon'): the latest
 run recorded in the run log. An extract takes the rows modified at or after the mark and lands them
 unchanged, by tenant, as ``header_feed.parquet``, ``country_feed.parquet`` and ``tag_feed.parquet``. A
 landing folder can therefore be given to any job that takes a folder of feeds.
+
+A source is given the mark and a *mode*. In mode 'daily' it may leave out the saves that changed only
+countries or tags, which are costly for it to find. In mode 'recon' it must send those too.
 """
 
 import logging
@@ -14,7 +17,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType
+from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType
 
 from forwardbook.functions.rules import is_valid_header
 from forwardbook.schemas import (
@@ -26,12 +29,15 @@ from forwardbook.schemas import (
     RUN_LOG,
     TAG_COLUMNS,
     TENANTS,
+    VERSION,
 )
-from forwardbook.sources.store import RUNS, new_output_dir, read_table
+from forwardbook.sources.store import RAW_QUARANTINE, RUNS, ensure_checkpoint_dir, new_output_dir, read_table
 
 logger = logging.getLogger(__name__)
 
 PROCESSES = ["fact", "snapshot", "recon"]
+# The process whose mark an extract of each mode starts from.
+MODE_PROCESSES = {"daily": "fact", "recon": "recon"}
 # The mark of a tenant that never ran, so that its first run takes everything.
 FIRST_MARK = datetime(1900, 1, 1, tzinfo=UTC)
 
@@ -54,13 +60,16 @@ class Connection:
 
     The database exposes the views ``<view_prefix>header_feed``, ``country_feed`` and ``tag_feed``. Each
     starts with the columns ``row_seq`` and ``modified_at``, followed by the feed's own columns in their
-    declared order, under any names. ``options`` go to Spark's JDBC reader: user, password and the like.
+    declared order, under any names. A further column, ``extract_mode``, says in which mode a row is offered.
+    Another ``feed_query`` can call a table function instead, as in ``SELECT * FROM {view}({since}, {mode})``.
+    ``options`` go to Spark's JDBC reader: user, password and the like.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     view_prefix: str = ""
     parallel_reads: int = 8
+    feed_query: str = "SELECT * FROM {view} WHERE modified_at >= {since} AND extract_mode = {mode}"
 
 
 def read_marks(run_log: DataFrame, process: str) -> dict[str, datetime]:
@@ -157,15 +166,12 @@ def select_tenants(tenants: DataFrame, tenant_id: str | None = None) -> tuple[di
     return supported, errors
 
 
-def summarise_landing(
-    landing_dir: str, tenants: DataFrame, marks: Mapping[str, datetime], failed: Collection[str]
-) -> DataFrame:
-    """Control totals of the landed rows that await loading, per tenant and feed, or nulls if it failed."""
+def summarise_landing(landing_dir: str, tenants: DataFrame, failed: Collection[str]) -> DataFrame:
+    """Control totals of everything that lies in a landing, per tenant and feed, or nulls if it failed."""
     header_rows, country_rows, tag_rows = [
         tenants.sparkSession.read.schema(schema)
         .parquet(f"{landing_dir}/{feed}_feed.parquet")
         .fillna("", "tenant_id")
-        .where(is_pending(marks))
         .select("tenant_id", F.lit(feed).alias("feed"), "enquiry_no", "booking_value", "modified_at")
         for feed, schema in FEEDS.items()
     ]
@@ -195,11 +201,44 @@ def summarise_landing(
     )
 
 
-def extract_feeds(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """Land each configured tenant's changes since its 'fact' mark from feeds that are replicated as Parquet.
+def read_changes(
+    spark: SparkSession,
+    data_dir: str,
+    tenants: Collection[str] | None,
+    marks: Mapping[str, datetime],
+    mode: str,
+    until: datetime | None = None,
+    narrow_daily: bool = False,
+) -> list[DataFrame]:
+    """Ask feeds that are kept as Parquet for the header, country and tag rows since the tenants' marks.
+
+    A plain replica sends every version in either mode. With ``narrow_daily`` it answers like a source that
+    finds its daily changes by their headers: it withholds the versions flagged ``children_only`` in that mode.
+    """
+    is_wanted = is_pending(marks)
+    if tenants is not None:
+        is_wanted &= F.col("tenant_id").isin(*tenants)
+    if until is not None:
+        is_wanted &= F.col("modified_at") < until
+    feeds = [
+        spark.read.schema(schema).parquet(f"{data_dir}/{feed}_feed.parquet").where(is_wanted)
+        for feed, schema in FEEDS.items()
+    ]
+    if mode == "daily" and narrow_daily:
+        # Inside a struct, null booking numbers match each other.
+        version = F.struct(*VERSION).alias("version")
+        withheld = feeds[0].where(F.col("children_only")).select(*VERSION).distinct().select(version)
+        return [rows.select("*", version).join(withheld, "version", "left_anti").drop("version") for rows in feeds]
+    return feeds
+
+
+def extract_feeds(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None, mode: str = "daily", narrow_daily: bool = False
+) -> DataFrame:
+    """Land each configured tenant's changes since its mark for a ``mode``, from feeds that are kept as Parquet.
 
     Invalid, repeated and orphan rows are landed too, so versions arrive whole. Repeating the extract
-    replaces each tenant's landing. Returns the control totals.
+    replaces the whole landing, also for tenants that now have no changes. Returns the control totals.
     """
     tenants = spark.read.schema(TENANTS).parquet(f"{data_dir}/tenants.parquet")
     run_log = spark.read.schema(RUN_LOG).parquet(f"{data_dir}/run_log.parquet")
@@ -210,19 +249,76 @@ def extract_feeds(spark: SparkSession, data_dir: str, landing_dir: str | None =
     supported, errors = select_tenants(tenants)
     for tenant_id, error in errors.items():
         logger.error("Tenant %s is not extracted: %s", tenant_id, error)
-    marks = read_marks(run_log, "fact")
-    is_wanted = F.col("tenant_id").isin(*supported) & is_pending(marks)
-    for feed, schema in FEEDS.items():
+    marks = read_marks(run_log, MODE_PROCESSES[mode])
+    for feed, rows in zip(FEEDS, read_changes(spark, data_dir, supported, marks, mode, narrow_daily=narrow_daily)):
         (
-            spark.read.schema(schema)
-            .parquet(f"{data_dir}/{feed}_feed.parquet")
-            .where(is_wanted)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
             .partitionBy("tenant_id")
             .parquet(f"{landing_dir}/{feed}_feed.parquet")
         )
-    return summarise_landing(landing_dir, tenants, marks, errors)
+    return summarise_landing(landing_dir, tenants, errors)
+
+
+def recon_mode_extract(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Extract in both modes from sources that narrow their daily selection, and return the control totals.
+
+    Each mode is landed in a folder of its name. The totals show what only a reconciliation would bring in.
+    """
+    landing_dir = landing_dir or new_output_dir(spark, "landing")
+    daily, recon = [
+        extract_feeds(spark, data_dir, f"{landing_dir}/{mode}", mode, narrow_daily=True).select(
+            "tenant_id", F.lit(mode).alias("mode"), "feed", "status", "row_count", "bookings", "value_checksum"
+        )
+        for mode in MODE_PROCESSES
+    ]
+    return daily.union(recon)
+
+
+def with_types(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """Convert columns to their declared ``types``, and count in ``bad_cells`` the values that do not convert.
+
+    Those become null, as do blank ones. Text stays verbatim, and money is rounded to cents.
+    """
+    converted = {}
+    for name, data_type in types.items():
+        source_type, text = rows.schema[name].dataType, F.trim(name)
+        if source_type == data_type:
+            continue
+        if source_type != StringType() or data_type not in (LongType(), MONEY, DateType()):
+            converted[name] = F.col(name).try_cast(data_type)
+        elif data_type == LongType():
+            converted[name] = F.when(text.rlike(INTEGER_CELL), text.try_cast("long"))
+        elif data_type == MONEY:
+            converted[name] = F.when(text.rlike(MONEY_CELL), F.round(text.try_cast(DecimalType(19, 4)), 2).cast(MONEY))
+        else:
+            converted[name] = F.when(text.rlike(DATE_CELL), F.substring(text, 1, 10).try_cast("date"))
+    filled = sum((F.when(F.trim(F.col(name).cast("string")) != "", 1).otherwise(0) for name in converted), F.lit(0))
+    parsed = sum((F.col(name).isNotNull().cast("int") for name in converted), F.lit(0))
+    return rows.withColumns({**converted, "bad_cells": filled}).withColumn("bad_cells", F.col("bad_cells") - parsed)
+
+
+def type_source_rows(rows: DataFrame, feed: str, tenant_id: str) -> tuple[DataFrame, DataFrame]:
+    """Name and type a database's result rows by position.
+
+    Returns the rows of the feed, and apart from them the rows with a value that does not convert, for the
+    raw quarantine. Such a value thus never passes for a null, and never fails its tenant.
+    """
+    types = {column.name: column.dataType for column in FEEDS[feed] if column.name != "tenant_id"}
+    if len(rows.columns) < len(types):
+        raise ValueError(f"The {feed} feed has {len(rows.columns)} columns, but needs {len(types)}")
+    named = rows.select(*[rows[position].alias(name) for position, name in enumerate(types)]).withColumns(
+        {
+            "tenant_id": F.lit(tenant_id),
+            "modified_at": F.concat(F.col("modified_at").cast("string"), F.lit("Z")),
+            "cells": F.array(*[F.col(name).cast("string") for name in types if name not in ("row_seq", "modified_at")]),
+        }
+    )
+    typed = with_types(named, types).withColumns({"feed": F.lit(feed), "reason": F.lit("bad_cells")})
+    return (
+        typed.where(F.col("bad_cells") == 0).select(*FEEDS[feed].fieldNames()),
+        typed.where(F.col("bad_cells") > 0).select(*RAW_QUARANTINE.columns),
+    )
 
 
 def land_database(
@@ -231,6 +327,7 @@ def land_database(
     db_type: str,
     connection: Connection,
     since: datetime,
+    mode: str,
     until: datetime,
     landing_dir: str,
 ) -> None:
@@ -238,8 +335,10 @@ def land_database(
 
     The upper bound keeps the three reads consistent: a booking that is saved while they run is in none
     of them. The database applies both bounds, and each feed is read over several connections, split by
-    ``row_seq``. Sources keep ``modified_at`` in UTC, without a zone.
+    ``row_seq``. Sources keep ``modified_at`` in UTC, without a zone. Rows that cannot be typed are landed
+    apart, in ``raw_quarantine``.
     """
+    ensure_checkpoint_dir(spark)
     options = {
         "url": connection.url,
         "driver": JDBC_DRIVERS[db_type],
@@ -251,7 +350,9 @@ def land_database(
     start, end = (f"{{ts '{moment.astimezone(UTC):%Y-%m-%d %H:%M:%S.%f}'}}" for moment in (since, until))
 
     for feed, schema in FEEDS.items():
-        changes = f"{connection.view_prefix}{feed}_feed WHERE modified_at >= {start} AND modified_at < {end}"
+        view = f"{connection.view_prefix}{feed}_feed"
+        offered = connection.feed_query.format(view=view, since=start, mode=f"'{mode}'")
+        changes = f"({offered}) offered WHERE modified_at < {end}"
         first_seq, last_seq = (
             spark.read.format("jdbc")
             .options(**options, query=f"SELECT MIN(row_seq) AS first_seq, MAX(row_seq) AS last_seq FROM {changes}")
@@ -263,24 +364,19 @@ def land_database(
             .options(**options, dbtable=f"(SELECT * FROM {changes}) changes", partitionColumn="row_seq")
             .options(lowerBound=first_seq or 0, upperBound=last_seq or 0, numPartitions=connection.parallel_reads)
             .load()
+            .checkpoint()
         )
-
-        names = [name for name in schema.fieldNames() if name != "tenant_id"]
-        if len(rows.columns) < len(names):
-            raise ValueError(f"The {feed} feed has {len(rows.columns)} columns, but needs {len(names)}")
-        rows = rows.select(*[rows[position].alias(name) for position, name in enumerate(names)]).withColumns(
-            {
-                "tenant_id": F.lit(tenant_id),
-                "modified_at": F.concat(F.col("modified_at").cast("string"), F.lit("Z")),
-            }
-        )
-        (
-            rows.select(*[F.col(column.name).cast(column.dataType) for column in schema])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("tenant_id")
-            .parquet(f"{landing_dir}/{feed}_feed.parquet")
-        )
+        typed, unreadable = type_source_rows(rows, feed, tenant_id)
+        for landed, name, folders in [
+            (typed, f"{feed}_feed.parquet", ["tenant_id"]),
+            (unreadable, RAW_QUARANTINE.name, ["tenant_id", "feed"]),
+        ]:
+            (
+                landed.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*folders)
+                .parquet(f"{landing_dir}/{name}")
+            )
 
 
 def land_databases(
@@ -288,6 +384,7 @@ def land_databases(
     db_types: Mapping[str, str],
     connections: Mapping[str, Connection],
     marks: Mapping[str, datetime],
+    mode: str,
     until: datetime,
     concurrent_tenants: int = 8,
 ) -> tuple[str, dict[str, str]]:
@@ -307,6 +404,7 @@ def land_databases(
                 db_type,
                 connections[tenant],
                 marks.get(tenant, FIRST_MARK),
+                mode,
                 until,
                 landing_dir,
             )
@@ -335,31 +433,29 @@ def extract_from_databases(
 ) -> DataFrame:
     """Land each configured tenant's changes from its SQL Server, Postgres or MariaDB database.
 
-    A daily extract starts at the 'fact' mark. A reconciliation starts at the older 'recon' mark, and so
-    takes in again whatever the daily runs since then may have missed. Returns the control totals and
-    the ``landing_dir``.
+    A daily extract starts at the 'fact' mark. A reconciliation starts at the older 'recon' mark and asks in
+    that mode, and so takes in whatever the daily runs since then may have missed. Returns the control
+    totals and the ``landing_dir``.
     """
     tenants = spark.read.schema(TENANTS).parquet(f"{data_dir}/tenants.parquet")
     run_log = spark.read.schema(RUN_LOG).parquet(f"{data_dir}/run_log.parquet")
 
     supported, unsupported = select_tenants(tenants)
-    marks = read_marks(run_log, "recon" if reconciliation else "fact")
-    landing_dir, errors = land_databases(spark, supported, connections, marks, until or datetime.now(UTC))
+    mode = "recon" if reconciliation else "daily"
+    marks = read_marks(run_log, MODE_PROCESSES[mode])
+    landing_dir, errors = land_databases(spark, supported, connections, marks, mode, until or datetime.now(UTC))
     if len(errors) == len(supported):
         raise RuntimeError(f"No tenant could be extracted: {unsupported | errors}")
-    totals = summarise_landing(landing_dir, tenants, marks, unsupported | errors)
+    totals = summarise_landing(landing_dir, tenants, unsupported | errors)
     return totals.withColumn("landing_dir", F.lit(landing_dir))
 
 
-def conform_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give raw result rows, whose cells are text in feed order, their column names and types.
+def type_raw_rows(raw: DataFrame) -> DataFrame:
+    """Add named and typed columns to raw result rows, whose ``cells`` are text in feed order.
 
-    Extra cells are dropped, and missing or blank ones are null. Text stays verbatim, and money is
-    rounded to cents. A cell that does not parse becomes null and is counted in ``bad_cells``. Rows with
-    such cells, and rows of an unknown feed, are also written to ``raw_quarantine`` as they came.
+    Extra cells are dropped, and missing or blank ones are null. A cell that does not parse becomes null and is
+    counted in ``bad_cells``. ``reason`` says why a row is unreadable: 'unknown_feed', 'bad_cells', or else null.
     """
-    raw = spark.read.schema(RAW_FEED_ROWS).parquet(f"{data_dir}/raw_feed_rows.parquet")
-
     layouts = {
         "header": ["enquiry_no", *HEADER_COLUMNS],
         "country": ["enquiry_no", *COUNTRY_COLUMNS],
@@ -376,33 +472,25 @@ def conform_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = N
         )
         for name in types
     }
+    is_known_feed = F.col("feed").isin(*layouts).eqNullSafe(True)
+    reason = F.when(~is_known_feed, "unknown_feed").when(F.col("bad_cells") > 0, "bad_cells")
+    return with_types(raw.withColumns(cells), types).withColumn("reason", reason)
 
-    parsed = {}
-    for name, data_type in types.items():
-        text = F.trim(name)
-        if data_type == LongType():
-            parsed[name] = F.when(text.rlike(INTEGER_CELL), text.try_cast("long"))
-        elif data_type == MONEY:
-            parsed[name] = F.when(text.rlike(MONEY_CELL), F.round(text.try_cast(DecimalType(19, 4)), 2).cast(MONEY))
-        elif data_type == DateType():
-            parsed[name] = F.when(text.rlike(DATE_CELL), F.substring(text, 1, 10).try_cast("date"))
-    filled_cells = sum(F.when(F.trim(name) != "", 1).otherwise(0) for name in parsed)
-    parsed_cells = sum(F.col(name).isNotNull().cast("int") for name in parsed)
-    typed = (
-        raw.withColumns(cells)
-        .withColumns({**parsed, "filled_cells": filled_cells})
-        .withColumn("bad_cells", F.col("filled_cells") - parsed_cells)
-    )
 
-    is_known_feed = F.col("feed").isin(*layouts)
-    reason = F.when(F.col("feed").isNull() | ~is_known_feed, "unknown_feed").when(F.col("bad_cells") > 0, "bad_cells")
+def conform_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give the raw result rows of known feeds their column names and types.
+
+    Rows with cells that do not parse, and rows of an unknown feed, replace ``raw_quarantine`` in
+    ``output_dir``, as they came.
+    """
+    typed = type_raw_rows(spark.read.schema(RAW_FEED_ROWS).parquet(f"{data_dir}/raw_feed_rows.parquet"))
     (
-        typed.select("row_seq", "tenant_id", "feed", "cells", reason.alias("reason"))
+        typed.select(*RAW_FEED_ROWS.fieldNames(), "reason")
         .where(F.col("reason").isNotNull())
         .hint("rebalance", "tenant_id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("tenant_id")
-        .parquet(f"{output_dir or new_output_dir(spark, 'conformed')}/raw_quarantine")
+        .parquet(f"{output_dir or new_output_dir(spark, 'conformed')}/{RAW_QUARANTINE.name}")
     )
-    return typed.where(is_known_feed).select("row_seq", "tenant_id", "feed", *types, "bad_cells")
+    return typed.where(F.col("feed").isin(*FEEDS)).drop("cells", "reason")

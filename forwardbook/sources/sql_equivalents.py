@@ -55,3 +55,25 @@ SELECT row_seq, tenant_id, feed, integers[1] AS enquiry_no, header[2] AS client_
     (len([c FOR c IN list_concat(integer_cells, [money_cell], date_cells) IF c <> ''])
         - list_count(integers) - (money IS NOT NULL)::INT - coalesce(list_count(dates), 0))::INT AS bad_cells
 FROM parsed"""
+
+RECON_MODE_EXTRACT = f"""
+WITH asked AS (
+    SELECT tenant_id, {IS_SUPPORTED} AS supported, mark, unnest(['header', 'country', 'tag']) AS feed,
+        CASE process_name WHEN 'fact' THEN 'daily' ELSE 'recon' END AS mode
+    FROM tenants JOIN ({LAST_RUN_MARKS}) USING (tenant_id) WHERE process_name <> 'snapshot'
+), sent AS (
+    SELECT *, bool_or(flagged) OVER (PARTITION BY tenant_id, enquiry_no, modified_at) AS withheld
+    FROM (
+        SELECT 'header' AS feed, tenant_id, enquiry_no, modified_at, booking_value, children_only IS true AS flagged
+        FROM header_feed
+        UNION ALL SELECT 'country', tenant_id, enquiry_no, modified_at, booking_value, false FROM country_feed
+        UNION ALL SELECT 'tag', tenant_id, enquiry_no, modified_at, booking_value, false FROM tag_feed
+    )
+)
+SELECT a.tenant_id, mode, a.feed, CASE WHEN supported THEN 'success' ELSE 'failed' END AS status,
+    CASE WHEN supported THEN count(modified_at) END AS row_count,
+    CASE WHEN supported THEN count(DISTINCT enquiry_no) END AS bookings,
+    CASE WHEN supported THEN coalesce(sum(booking_value), 0) END::DECIMAL(28, 2) AS value_checksum
+FROM asked a LEFT JOIN sent s
+    ON a.tenant_id = s.tenant_id AND a.feed = s.feed AND modified_at >= mark AND (mode = 'recon' OR NOT withheld)
+GROUP BY a.tenant_id, mode, a.feed, supported"""

@@ -5,15 +5,17 @@
     <store>/booking_state/tenant_id=<id>/BookingMonth=<yyyy-MM>/
     <store>/fact_bookingcountries_snapshot/tenant_id=<id>/SnapshotDate=<yyyy-MM-dd>/
     <store>/fact_bookingcountries_snapshot_country_tag/tenant_id=<id>/SnapshotDate=<yyyy-MM-dd>/
+    <store>/cancelled_bookings/tenant_id=<id>/
     <store>/quarantine/tenant_id=<id>/
+    <store>/raw_quarantine/tenant_id=<id>/
     <store>/run_log/tenant_id=<id>/
-    <store>/retired_files/<table>/
+    <store>/snapshot_log/<table>/tenant_id=<id>/
 
-A partition changes only by being replaced whole, through Spark's dynamic partition overwrite, which
-swaps in finished files at the end of a job. That cannot empty a partition, and jobs never delete
-anything themselves. A partition that has to go, because it lost its last row or expired, is *retired*:
-its files are listed under ``retired_files``, readers leave them out from then on, and the store's owner
-can reclaim the space from that list at any time.
+A partition changes only by being replaced whole, through Spark's own writer. One that loses its last row is
+replaced by a file without rows, so any Parquet reader sees the right data in the folders.
+
+Jobs remove nothing that they did not make in the same run. An expired snapshot date is therefore only marked
+in ``snapshot_log``. No job opens its files again, and the store's owner can remove its folder at any time.
 
 Only one job may write to a store at a time.
 """
@@ -22,14 +24,19 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -52,7 +59,13 @@ SMALL_WRITE_ROWS = 1_000_000
 PERIOD_FOLDERS = {
     "booking_month": ("BookingMonth", "*[0-9]-[0-9][0-9]"),
     "snapshot_date": ("SnapshotDate", "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"),
+    "key_range": ("KeyRange", "*[0-9]"),
 }
+# How Spark spells an empty value in a folder name.
+EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+# A tenant and a period.
+Partition = tuple[str, str | date]
 
 
 @dataclass(frozen=True)
@@ -107,15 +120,13 @@ TAG_FACTS = Table(
     period="booking_month",
     row_order=("departure_date", "enquiry_no"),
 )
-# One row per booking. A cancelled booking stays, with is_live false, so that an older version which
-# arrives late cannot revive it. version_at is the modified_at of the latest version that was applied.
+# One row per live booking. version_at is the modified_at of the latest version that was applied.
 BOOKING_STATE = Table(
     "booking_state",
     StructType(
         [
             *BOOKING_KEY_FIELDS,
             StructField("booking_month", StringType()),
-            StructField("is_live", BooleanType()),
             StructField("data_hash", StringType()),
             StructField("version_at", TimestampType()),
             StructField("created_on", TimestampType()),
@@ -125,6 +136,10 @@ BOOKING_STATE = Table(
     period="booking_month",
     row_order=("enquiry_no",),
 )
+# Cancellations are appended here, so that an older version which arrives late cannot revive a booking.
+CANCELLED_BOOKINGS = Table(
+    "cancelled_bookings", StructType([*BOOKING_KEY_FIELDS, StructField("version_at", TimestampType())])
+)
 COUNTRY_SNAPSHOT = Table(
     "fact_bookingcountries_snapshot",
     StructType([*SNAPSHOT_KEY_FIELDS, *SNAPSHOT_MEASURE_FIELDS]),
@@ -149,7 +164,16 @@ QUARANTINE = Table(
         ]
     ),
 )
+# Source rows that could not be typed, with their values as text.
+RAW_QUARANTINE = Table(
+    "raw_quarantine",
+    StructType(
+        [*schemas.RAW_FEED_ROWS, StructField("modified_at", TimestampType()), StructField("reason", StringType())]
+    ),
+)
 RUNS = Table("run_log", schemas.RUN_LOG)
+# What last happened to each snapshot date: it was 'filled', built but 'empty', or has 'expired'.
+SNAPSHOT_LOG = "tenant_id string, snapshot_date date, status string, logged_at timestamp"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -173,6 +197,111 @@ def new_output_dir(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def folder_pattern(store: str, table: Table, tenants: Collection[str] | None, periods: Collection | None) -> str:
+    """A glob that matches a table's partition folders, and no others than those asked for where it can tell."""
+    pattern = f"{store}/{table.name}/tenant_id="
+    # Spark escapes unusual characters in folder names. Such tenants have to be picked after the listing.
+    is_plain = tenants and all(re.fullmatch(r"[A-Za-z0-9_-]+", tenant) for tenant in tenants)
+    pattern += "{" + ",".join(sorted(tenants)) + "}" if is_plain else "*"
+    if table.period:
+        folder, values = PERIOD_FOLDERS[table.period]
+        if periods is not None:
+            values = "{" + ",".join(sorted({str(period) for period in periods})) + "}"
+        pattern += f"/{folder}={values}"
+    return pattern
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that Spark reaches a path through, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def list_partitions(
+    spark: SparkSession,
+    store: str,
+    table: Table,
+    tenants: Collection[str] | None = None,
+    periods: Collection | None = None,
+) -> dict[Partition, str]:
+    """The folder of each partition of a table, from folder names alone. No file is opened or even listed."""
+    files, pattern = hadoop_path(spark, folder_pattern(store, table, tenants, periods))
+    folders = {}
+    for entry in files.globStatus(pattern) or []:
+        folder = entry.getPath().toString()
+        tenant, period = (unquote(name.partition("=")[2]) for name in folder.split("/")[-2:])
+        tenant = "" if tenant == EMPTY_FOLDER_VALUE else tenant
+        if entry.isDirectory() and (tenants is None or tenant in tenants):
+            # A name such as 2025-02-30 is no date, so its folder is a stray one.
+            with suppress(ValueError):
+                folders[tenant, date.fromisoformat(period) if table.period == "snapshot_date" else period] = folder
+    return folders
+
+
+def is_among(partitions: Collection[Partition], table: Table) -> Column:
+    """Whether a stored row lies in one of some partitions. Spark applies this to folders, before it opens a file."""
+    if not partitions:
+        return F.lit(False)
+    periods = defaultdict(list)
+    for tenant, period in partitions:
+        periods[tenant].append(f"<{period}>")
+    listed = F.create_map(*[F.lit(text) for tenant, own in periods.items() for text in (tenant, "".join(own))])
+    own_period = F.concat(F.lit("<"), F.col(table.period).cast("string"), F.lit(">"))
+    return listed[F.col("tenant_id")].contains(own_period).eqNullSafe(True)
+
+
+def log_snapshot_dates(spark: SparkSession, store: str, table: Table, statuses: Mapping[Partition, str]) -> None:
+    """Record what has just happened to some tenants' dates of a snapshot table."""
+    if not statuses:
+        return
+    tenants, dates = zip(*statuses)
+    entries = pa.table({"tenant_id": tenants, "snapshot_date": dates, "status": list(statuses.values())})
+    (
+        spark.createDataFrame(entries)
+        .withColumn("logged_at", F.current_timestamp())
+        .repartition(min(len(set(tenants)), spark.sparkContext.defaultParallelism), "tenant_id")
+        .write.mode("append")
+        .partitionBy("tenant_id")
+        .parquet(f"{store}/snapshot_log/{table.name}")
+    )
+
+
+def snapshot_statuses(
+    spark: SparkSession,
+    store: str,
+    table: Table,
+    tenants: Collection[str] | None = None,
+    dates: Collection[date] | None = None,
+) -> dict[Partition, str]:
+    """The latest logged status of each tenant and date. That is no more than Spark's own listing holds."""
+    try:
+        entries = spark.read.schema(SNAPSHOT_LOG).parquet(f"{store}/snapshot_log/{table.name}").fillna("", "tenant_id")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    if tenants is not None:
+        entries = entries.where(F.col("tenant_id").isin(*tenants))
+    if dates is not None:
+        entries = entries.where(F.col("snapshot_date").isin(*dates))
+    in_order = sorted(entries.select(F.unix_micros("logged_at"), "tenant_id", "snapshot_date", "status").collect())
+    return {(tenant, day): status for _, tenant, day, status in in_order}
+
+
+def built_dates(
+    spark: SparkSession,
+    store: str,
+    table: Table,
+    tenants: Collection[str] | None = None,
+    dates: Collection[date] | None = None,
+) -> dict[Partition, bool]:
+    """The tenants and dates for which a snapshot table is built and not expired, and whether each has rows."""
+    statuses = snapshot_statuses(spark, store, table, tenants, dates)
+    folders = list_partitions(spark, store, table, tenants, dates)
+    built = {key: True for key in folders if statuses.get(key) != "expired"}
+    return built | {key: False for key, status in statuses.items() if status == "empty"}
+
+
 def read_table(
     spark: SparkSession,
     store: str,
@@ -181,125 +310,176 @@ def read_table(
     periods: Collection | None = None,
     skip_unreadable: bool = False,
 ) -> DataFrame:
-    """The current rows of a stored table, plus the ``source_file`` in which each lies.
+    """The current rows of a stored table.
 
-    A table that does not exist yet reads as empty. Stray files and folders and retired files are left
+    A table that does not exist yet reads as empty. Stray files and folders and expired dates are left
     out, and a column that older files lack reads as null. Given ``tenants`` or ``periods`` (booking months
     or snapshot dates), no other folders are even listed.
 
     An unreadable file fails the read, because skipping it understates every total. With
     ``skip_unreadable`` it is left out with a warning. Never write back what was read that way.
     """
-    path = f"{store}/{table.name}"
-    folders, schema = f"{path}/tenant_id=*", table.schema
-    # Spark escapes unusual characters in folder names. Such tenants are only picked by the filter below.
-    if tenants and all(re.fullmatch(r"[A-Za-z0-9_-]+", tenant) for tenant in tenants):
-        folders = f"{path}/tenant_id=" + "{" + ",".join(sorted(tenants)) + "}"
+    schema = table.schema
     if table.period:
-        period_folder, pattern = PERIOD_FOLDERS[table.period]
-        if periods is not None:
-            pattern = "{" + ",".join(sorted({str(period) for period in periods})) + "}"
-        folders += f"/{period_folder}={pattern}"
+        period_folder = PERIOD_FOLDERS[table.period][0]
         schema = StructType([field for field in schema if field.name != table.period]).add(period_folder, StringType())
-
     try:
-        rows = spark.read.schema(schema).options(basePath=path, ignoreCorruptFiles=skip_unreadable).parquet(folders)
+        rows = (
+            spark.read.schema(schema)
+            .options(basePath=f"{store}/{table.name}", ignoreCorruptFiles=skip_unreadable)
+            .parquet(folder_pattern(store, table, tenants, periods))
+        )
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-        return spark.range(0).select(*nulls, F.lit("").alias("source_file")).where(F.lit(False))
+        return spark.range(0).select(*nulls).where(F.lit(False))
 
-    # Spark reads the folder of an empty partition value back as null.
-    rows = rows.withColumns(
-        {
-            "tenant_id": F.coalesce("tenant_id", F.lit("")),
-            "source_file": F.substring_index("_metadata.file_path", "/", -3 if table.period else -2),
-        }
-    )
     if skip_unreadable:
+        name = F.substring_index("_metadata.file_path", f"/{table.name}/", -1)
         listed = {file.rpartition(f"/{table.name}/")[2] for file in rows.inputFiles()}
-        readable = {row.source_file for row in rows.select("source_file").distinct().collect()}
-        for file in sorted(listed - readable):
-            logger.warning("Skipping unreadable file %s of table %s", file, table.name)
+        for file in sorted(listed - {row[0] for row in rows.select(name).distinct().collect()}):
+            logger.warning("Skipping file %s of table %s, which has no readable rows", file, table.name)
+    # Spark reads the folder of an empty partition value back as null.
+    rows = rows.withColumn("tenant_id", F.coalesce("tenant_id", F.lit("")))
     if table.period:
         period = F.col(period_folder).try_cast(table.schema[table.period].dataType)
         rows = rows.where(period.isNotNull()).withColumn(table.period, period)
     if tenants is not None:
         rows = rows.where(F.col("tenant_id").isin(*tenants))
-
-    try:
-        retired = spark.read.text(f"{store}/retired_files/{table.name}").toDF("source_file")
-        rows = rows.join(retired, "source_file", "left_anti")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    return rows.select(*table.columns, "source_file")
-
-
-def retire_partitions(rows: DataFrame, store: str, table: Table) -> None:
-    """Take whole partitions, given as their rows from ``read_table``, out of a table.
-
-    It is the files that are listed, and Spark never reuses a file name. So a partition that is written
-    again later is live again, and purging the listed files can never harm it.
-    """
-    ensure_checkpoint_dir(rows.sparkSession)
-    files = rows.select("source_file").distinct().checkpoint()
-    if not files.isEmpty():
-        files.write.mode("append").text(f"{store}/retired_files/{table.name}")
+    if table.period == "snapshot_date":
+        statuses = snapshot_statuses(spark, store, table, tenants, periods)
+        rows = rows.where(~is_among([key for key, status in statuses.items() if status == "expired"], table))
+    return rows.select(*table.columns)
 
 
-def list_retired_files(spark: SparkSession, store: str) -> DataFrame:
-    """The full ``path`` of every retired file in a store, for its owner's housekeeping to purge."""
-    try:
-        entries = spark.read.option("recursiveFileLookup", True).text(f"{store}/retired_files")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.range(0).select(F.lit("").alias("path"))
-    table_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    # Entries are encoded like the path of a URL, where a plus sign stands for itself.
-    file = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
-    return entries.select(F.concat_ws("/", F.lit(store), table_name, file).alias("path"))
+def read_partitions(spark: SparkSession, store: str, table: Table, partitions: Collection[Partition]) -> DataFrame:
+    """The rows of exactly the given partitions of a table."""
+    tenants, periods = {tenant for tenant, _ in partitions}, {period for _, period in partitions}
+    return read_table(spark, store, table, tenants, periods).where(is_among(partitions, table))
 
 
-def replace_partitions(rows: DataFrame, outgoing: DataFrame, store: str, table: Table) -> dict[tuple, int]:
-    """Write ``rows`` in place of the partitions that ``outgoing`` (from ``read_table``) covers.
+def replace_partitions(
+    rows: DataFrame,
+    replaced: Collection[Partition],
+    store: str,
+    table: Table,
+    row_counts: Mapping[Partition, int] | None = None,
+) -> Mapping[Partition, int]:
+    """Write ``rows`` in place of the ``replaced`` partitions, and return the rows written per partition.
 
-    Partitions that receive rows are overwritten, outgoing ones that receive none are retired, and all
-    others keep their files. Returns the number of rows written per tenant and period.
+    Partitions that receive rows are overwritten, replaced ones that receive none are emptied, and all others
+    keep their files. Snapshot dates are logged as built, also when they are empty.
 
-    ``rows`` is evaluated twice, to count and to write, so checkpoint it if it is costly.
+    Unless the caller knows the ``row_counts``, ``rows`` is read once more to count, so it should be checkpointed.
     """
-    partition = ["tenant_id", table.period]
-    # One row per partition comes back, which is no more than Spark tracks to commit the write.
-    census = (
-        rows.select(*partition, F.lit(1).alias("rows"))
-        .union(outgoing.select(*partition, F.lit(0)))
-        .groupBy(*partition)
-        .sum("rows")
-        .collect()
-    )
-    written = {(tenant_id, period): row_count for tenant_id, period, row_count in census if row_count}
-    emptied = [f"{tenant_id}/{period}" for tenant_id, period, row_count in census if not row_count]
-    # Retiring comes first, so that a job which stops in between leaves no row in two partitions.
-    if emptied:
-        retire_partitions(outgoing.where(F.concat_ws("/", *partition).isin(emptied)), store, table)
-    if not written:
-        return written
-
+    spark = rows.sparkSession
+    if row_counts is None:
+        row_counts = {row[:2]: row[2] for row in rows.groupBy("tenant_id", table.period).count().collect()}
     folders = ["tenant_id", PERIOD_FOLDERS[table.period][0]]
     rows = rows.select(*table.columns).withColumnRenamed(table.period, folders[1])
-    if sum(written.values()) <= SMALL_WRITE_ROWS:
-        rows = rows.repartition(min(len(written), rows.sparkSession.sparkContext.defaultParallelism), *folders)
-    else:
-        # Rebalancing splits a large tenant's partitions over as many tasks and files as they need.
-        rows = rows.hint("rebalance", *folders)
-    (
-        rows.sortWithinPartitions(*folders, *table.row_order)
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", compression="snappy")
-        .partitionBy(*folders)
-        .parquet(f"{store}/{table.name}")
-    )
-    return written
+
+    # Dynamic overwrite skips partitions without new rows. They go first, so that no row is ever in two places.
+    if emptied := set(replaced) - row_counts.keys():
+        existing = list_partitions(spark, store, table, *map(set, zip(*emptied)))
+        for partition in emptied & existing.keys():
+            rows.drop(*folders).limit(0).write.mode("overwrite").parquet(existing[partition])
+
+    if row_counts:
+        if sum(row_counts.values()) <= SMALL_WRITE_ROWS:
+            rows = rows.repartition(min(len(row_counts), spark.sparkContext.defaultParallelism), *folders)
+        else:
+            # Rebalancing splits a large tenant's partitions over as many tasks and files as they need.
+            rows = rows.hint("rebalance", *folders)
+        (
+            rows.sortWithinPartitions(*folders, *table.row_order)
+            .write.mode("overwrite")
+            .options(partitionOverwriteMode="dynamic", compression="snappy")
+            .partitionBy(*folders)
+            .parquet(f"{store}/{table.name}")
+        )
+    if table.period == "snapshot_date":
+        log_snapshot_dates(spark, store, table, dict.fromkeys(emptied, "empty") | dict.fromkeys(row_counts, "filled"))
+    return row_counts
+
+
+def replace_together(
+    spark: SparkSession, store: str, replacements: Mapping[Table, tuple[DataFrame, Collection[Partition]]]
+) -> None:
+    """Replace partitions of several tables, each by its new rows, such that a stop at any point loses nothing.
+
+    New rows often stem from the very files that they replace. So they are all staged in the store first, in one
+    job that evaluates them once. They are then published from there, table by table in the given order. If that
+    is interrupted, ``finish_interrupted_writes`` completes it.
+    """
+    listed = [(table.name, *partition) for table, (_, replaced) in replacements.items() for partition in replaced]
+    entries = pa.array(listed, pa.struct(dict.fromkeys(["target", "tenant_id", "period"], pa.string())))
+    manifest = spark.createDataFrame(pa.Table.from_struct_array(entries)).coalesce(1)
+    parts = [manifest.withColumn("part", F.lit("manifest"))]
+    for table, (rows, _) in replacements.items():
+        columns = [F.col(field.name).cast(field.dataType) for field in table.schema]
+        parts.append(rows.select(*columns, F.col(table.period).alias("period"), F.lit(table.name).alias("part")))
+
+    staging = f"{store}/_staged/{uuid.uuid4().hex}"
+    files, own_folder = hadoop_path(spark, staging)
+    staged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    staged.write.partitionBy("part").parquet(staging)
+    files.createNewFile(own_folder.suffix("/_READY"))
+    publish_staged(spark, store, staging, {table: replaced for table, (_, replaced) in replacements.items()})
+    files.delete(own_folder, True)
+
+
+def publish_staged(
+    spark: SparkSession,
+    store: str,
+    staging: str,
+    replaced: Mapping[Table, Collection[Partition]],
+    tenants: Collection[str] | None = None,
+) -> None:
+    """Write the staged rows of all or some tenants into their tables. Doing so twice does no harm."""
+    is_wanted = F.lit(True) if tenants is None else F.col("tenant_id").isin(*tenants)
+    keys = spark.read.schema("tenant_id string, period string, part string").parquet(staging).where(is_wanted)
+    census = keys.groupBy("part", "tenant_id", "period").count().collect()
+    for table, partitions in replaced.items():
+        rows = spark.read.schema(StructType([*table.schema, keys.schema["part"]])).parquet(staging)
+        row_counts = {(tenant, period): count for part, tenant, period, count in census if part == table.name}
+        replace_partitions(rows.where(is_wanted & (F.col("part") == table.name)), partitions, store, table, row_counts)
+
+
+def finish_interrupted_writes(
+    spark: SparkSession, store: str, tables: Sequence[Table], tenants: Collection[str] | None = None
+) -> None:
+    """Publish whatever a stopped job had staged for all or some tenants. A job calls this before it reads to write.
+
+    Tenants are finished separately, so that one whose folders cannot be written holds up no other. The staged
+    folder is not this run's own, so it is marked as done and left for the store's owner to remove.
+    """
+    files, pattern = hadoop_path(spark, f"{store}/_staged/*/_READY")
+    for folder in [entry.getPath().getParent() for entry in files.globStatus(pattern) or []]:
+        if files.exists(folder.suffix("/_DONE")):
+            continue
+        staged = spark.read.schema("target string, tenant_id string, period string").parquet(folder.toString())
+        listed = staged.select("target", "tenant_id", "period").distinct().collect()
+        markers = {row.tenant_id: f"/_DONE_{row.tenant_id.encode().hex()}" for row in listed}
+        waiting = {tenant for tenant, marker in markers.items() if not files.exists(folder.suffix(marker))}
+        due = waiting if tenants is None else waiting & set(tenants)
+        if due:
+            logger.warning("Finishing an interrupted write for tenants %s", sorted(due))
+            own = [row for row in listed if row.tenant_id in due]
+            replaced = {table: [row[1:] for row in own if row.target == table.name] for table in tables}
+            publish_staged(spark, store, folder.toString(), replaced, due)
+        for marker in ["/_DONE"] if due == waiting else [markers[tenant] for tenant in due]:
+            files.createNewFile(folder.suffix(marker))
+
+
+def removable_folders(spark: SparkSession, store: str) -> DataFrame:
+    """The ``path`` of each folder that no job will read again, for the housekeeping of the store's owner.
+
+    Those are the expired snapshot dates, and the staged copies of interrupted writes that have been finished.
+    """
+    files, pattern = hadoop_path(spark, f"{store}/_staged/*/_DONE")
+    paths = [entry.getPath().getParent().toString() for entry in files.globStatus(pattern) or []]
+    for table in (COUNTRY_SNAPSHOT, TAG_SNAPSHOT):
+        statuses = snapshot_statuses(spark, store, table)
+        paths += [path for key, path in list_partitions(spark, store, table).items() if statuses.get(key) == "expired"]
+    return spark.createDataFrame([(path,) for path in sorted(paths)], "path string")

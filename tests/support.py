@@ -2,14 +2,16 @@
 
 import math
 import random
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from forwardbook import schemas
@@ -221,3 +223,18 @@ def physical_plan(frame: DataFrame, capsys) -> str:
     capsys.readouterr()
     frame.explain("formatted")
     return capsys.readouterr().out
+
+
+@contextmanager
+def failure_after_writing(path_part: str):
+    """Let the first Parquet write to a path that ends in ``path_part`` go through, and then fail."""
+    write, pending = DataFrameWriter.parquet, [OSError("The disk is full")]
+
+    def write_and_fail(writer, path, *args, **options):
+        write(writer, path, *args, **options)
+        if pending and path.endswith(path_part):
+            raise pending.pop()
+
+    with patch.object(DataFrameWriter, "parquet", write_and_fail):
+        yield
+    assert not pending

@@ -1,6 +1,9 @@
 """Merging into a store: every outcome, repeats, late batches, restarts and repairs."""
 
 import logging
+import shutil
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,15 +13,36 @@ import pytest
 from pyspark.sql import functions as F
 
 from forwardbook.operators import sql_equivalents
-from forwardbook.plans import fact_load
+from forwardbook.plans import fact_load, legacy_import
 from forwardbook.sources import store as store_module
-from forwardbook.sources.store import BOOKING_STATE, COUNTRY_FACTS, QUARANTINE, TAG_FACTS, read_table
-from tests.support import Feeds, assert_same_rows, data_files, hostile_feeds, moment, rows_of, run_sql
+from forwardbook.sources.store import (
+    BOOKING_STATE,
+    COUNTRY_FACTS,
+    COUNTRY_SNAPSHOT,
+    QUARANTINE,
+    RAW_QUARANTINE,
+    TAG_FACTS,
+    read_table,
+)
+from tests.support import (
+    Feeds,
+    assert_same_rows,
+    data_files,
+    failure_after_writing,
+    hostile_feeds,
+    moment,
+    rows_of,
+    run_sql,
+)
 
 
 def country_rows(spark, store):
+    """The stored country facts, which must look the same to a reader that knows nothing of the store."""
     facts = read_table(spark, store, COUNTRY_FACTS)
-    return rows_of(facts, "enquiry_no", "booking_month", "country_code", "booking_value")
+    rows = rows_of(facts, "enquiry_no", "booking_month", "country_code", "booking_value")
+    plain = spark.read.parquet(f"{store}/{COUNTRY_FACTS.name}")
+    assert rows_of(plain, "enquiry_no", "BookingMonth", "country_code", "booking_value") == rows
+    return rows
 
 
 def test_every_outcome_and_a_repeat(spark, store, seven_bookings):
@@ -60,6 +84,7 @@ def test_every_outcome_and_a_repeat(spark, store, seven_bookings):
 
     state = {row["enquiry_no"]: row for row in fact_load.locate_bookings(spark, store).toArrow().to_pylist()}
     assert sorted(state) == [1, 2, 3, 4, 6, 7, 8]
+    assert spark.read.parquet(f"{store}/{BOOKING_STATE.name}").count() == 7
     assert state[1]["updated_on"] == state[3]["created_on"] == moment("2026-04-01")
     assert state[3]["updated_on"] == moment("2026-04-02")
     assert state[3]["parquet_file"] == "fact_bookingcountries/BookingMonth=2025-08"
@@ -89,7 +114,7 @@ def test_large_batches_in_any_order_equal_one_load(spark, store, tmp_path, monke
         (TAG_FACTS, sql_equivalents.FACT_TAGS),
         (QUARANTINE, sql_equivalents.REJECTED_ROWS),
     ]:
-        assert_same_rows(read_table(spark, store, table).drop("source_file").toArrow(), run_sql(statement, data_dir))
+        assert_same_rows(read_table(spark, store, table).toArrow(), run_sql(statement, data_dir))
 
 
 def test_restart_strands_nothing_when_the_booking_has_moved_again(spark, store, tmp_path, monkeypatch):
@@ -100,13 +125,7 @@ def test_restart_strands_nothing_when_the_booking_has_moved_again(spark, store,
     data_dir = feeds.write(tmp_path / "data")
     fact_load.load_pending(spark, data_dir, store, until=moment("2026-01-15"))
 
-    def fail_on_tags(rows, outgoing, store, table):
-        if table == TAG_FACTS:
-            raise OSError("The disk is full")
-        return store_module.replace_partitions(rows, outgoing, store, table)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk"):
-        patch.setattr(fact_load, "replace_partitions", fail_on_tags)
+    with pytest.raises(OSError, match="disk"), failure_after_writing(COUNTRY_FACTS.name):
         fact_load.load_pending(spark, data_dir, store, until=moment("2026-02-15"))
     assert rows_of(fact_load.audit_store(spark, store), "finding", "state_month", "fact_month") == [
         ("wrong_month", "2025-01", "2025-02")
@@ -118,6 +137,97 @@ def test_restart_strands_nothing_when_the_booking_has_moved_again(spark, store,
     assert rows_of(read_table(spark, store, BOOKING_STATE), "booking_month") == [("2025-03",)]
 
 
+def test_a_stop_in_the_middle_of_the_swap_loses_no_unchanged_booking(spark, store):
+    first, second, third = Feeds(), Feeds(), Feeds()
+    for tenant, number in [("acme", 1), ("zeta", 11)]:
+        first.save(number, "2026-01-01", "2025-01-10", "2026-06-15", {"IN": 100}, tenant=tenant)
+        first.save(number + 1, "2026-01-01", "2025-01-10", "2026-06-15", {"KE": 7}, tenant=tenant)
+        second.save(number, "2026-01-02", "2025-01-10", "2026-06-15", {"IN": 200}, tenant=tenant)
+    third.save(3, "2026-01-03", "2025-01-10", "2026-06-15", {"PE": 3})
+    fact_load.merge_feeds(store, *first.frames(spark))
+    with pytest.raises(OSError, match="disk"), failure_after_writing(COUNTRY_FACTS.name):
+        fact_load.merge_feeds(store, *second.frames(spark))
+    # This is the worst that a stop can leave: the old months are gone, and the new ones are not yet in place.
+    shutil.rmtree(f"{store}/{COUNTRY_FACTS.name}")
+
+    fact_load.merge_feeds(store, *third.frames(spark))
+    acme = [(1, "2025-01", "IN", 200), (2, "2025-01", "KE", 7), (3, "2025-01", "PE", 3)]
+    assert country_rows(spark, store) == acme
+    assert store_module.removable_folders(spark, store).isEmpty()
+    fact_load.merge_feeds(store, *second.frames(spark))
+    assert country_rows(spark, store) == [*acme, (11, "2025-01", "IN", 200), (12, "2025-01", "KE", 7)]
+    assert store_module.removable_folders(spark, store).count() == 1
+
+
+def test_a_stopped_reload_and_then_a_load_leave_a_booking_in_one_month(spark, store, tmp_path):
+    feeds, later = Feeds(), Feeds()
+    feeds.save(1, "2026-01-01", "2025-01-10", "2026-06-15", {"IN": 100})
+    fact_load.merge_feeds(store, *feeds.frames(spark))
+    feeds.save(1, "2026-02-01", "2025-02-10", "2026-06-15", {"IN": 200})
+    with pytest.raises(OSError, match="disk"), failure_after_writing(COUNTRY_FACTS.name):
+        fact_load.reload_bookings(spark, feeds.write(tmp_path / "data"), store)
+
+    later.save(1, "2026-03-01", "2025-03-10", "2026-06-15", {"IN": 300})
+    assert rows_of(fact_load.merge_feeds(store, *later.frames(spark)), "outcome") == [("D",)]
+    assert country_rows(spark, store) == [(1, "2025-03", "IN", 300)]
+
+
+def test_a_raw_value_that_does_not_parse_fails_alone(spark, store, tmp_path):
+    feeds = Feeds()
+    dates = ["2026-06-15 00:00", None, None, None, "2025-11-10"]
+    for number, value in [("1", "100.005"), ("2", "1,000"), ("-3", "5")]:
+        feeds.add("raw_feed_rows", tenant_id="acme", feed="header", cells=[number, "C1", "FIT", "G1", *dates, value])
+        feeds.add("raw_feed_rows", tenant_id="acme", feed="country", cells=[number, "IN", "India", "100.005", "2"])
+    feeds.add("raw_feed_rows", tenant_id="junk", feed=None, cells=None)
+    data_dir = feeds.write(tmp_path / "data")
+
+    expected = [("acme", 6, 1, 1, 1, 1, 0, Decimal("100.01"), 2), ("junk", 1, 1, 0, 0, 0, 0, 0, 0)]
+    assert rows_of(fact_load.raw_feed_load(spark, data_dir, store), "*") == expected
+    files = data_files(store) - data_files(store, "run_log")
+    assert rows_of(fact_load.raw_feed_load(spark, data_dir, store), "*") == expected
+    assert data_files(store) - data_files(store, "run_log") == files
+    assert rows_of(read_table(spark, store, RAW_QUARANTINE), "reason", F.get("cells", 9)) == [
+        ("bad_cells", "1,000"),
+        ("unknown_feed", None),
+    ]
+
+
+def test_an_imported_store_keeps_its_values_and_can_be_merged_into(spark, store, tmp_path):
+    old_files = {
+        "fact_bookingcountries/BookingMonth=2024-01/data.parquet": {"EnquiryNo": [1], "BookingValue": [0.1 + 0.2]},
+        "fact_bookingcountries/BookingMonth=2024-01/_tmp_1.parquet": {"EnquiryNo": [1], "BookingValue": [9.0]},
+        "fact_bookingcountries/BookingMonth=2024-02/data.parquet": {"EnquiryNo": [], "BookingValue": []},
+        "fact_bookingcountries/BookingMonth=2025-01/data.parquet": {
+            "EnquiryNo": [2, 3],
+            "BookingValue": [Decimal("7.0050"), None],
+            "CountryCode": [None, None],
+        },
+        "fact_bookingcountries_snapshot/SnapshotDate=2025-04-24/data.parquet": {
+            "SnapshotDate": ["2025-04-24"],
+            "RelativeDepartureMonth": [3],
+            "BookingValue": [1e15],
+        },
+    }
+    for name, columns in old_files.items():
+        path = tmp_path / "old" / "tenant_id=0042" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table(columns), path)
+
+    for _ in range(2):
+        legacy_import.import_store(spark, str(tmp_path / "old"), store)
+    unchanged = [(2, "2025-01", None, Decimal("7.01")), (3, "2025-01", None, None)]
+    assert country_rows(spark, store) == [(1, "2024-01", None, Decimal("0.30")), *unchanged]
+    snapshot = read_table(spark, store, COUNTRY_SNAPSHOT)
+    assert rows_of(snapshot, "tenant_id", "snapshot_date", "rdm", "booking_value") == [
+        ("0042", date(2025, 4, 24), 3, 10**15)
+    ]
+
+    batch = Feeds()
+    batch.save(1, "2026-01-01", "2025-06-01", "2026-06-15", {"IN": 100}, tenant="0042")
+    assert rows_of(fact_load.merge_feeds(store, *batch.frames(spark)), "outcome") == [("D",)]
+    assert country_rows(spark, store) == [(1, "2025-06", "IN", 100), *unchanged]
+
+
 def test_a_reload_neither_doubles_nor_strands_rows(spark, store, tmp_path, seven_bookings):
     fact_load.merge_feeds(store, *seven_bookings.frames(spark))
     seven_bookings.cancel(1, "2026-04-02", "2025-11-10")
@@ -128,22 +238,23 @@ def test_a_reload_neither_doubles_nor_strands_rows(spark, store, tmp_path, seven
     assert rows_of(outcomes, "outcome") == [("A",)] * 6 + [("skipped",)]
     assert fact_load.locate_bookings(spark, store).count() == 6
     for table, statement in [(COUNTRY_FACTS, sql_equivalents.FACT_COUNTRIES), (TAG_FACTS, sql_equivalents.FACT_TAGS)]:
-        assert_same_rows(read_table(spark, store, table).drop("source_file").toArrow(), run_sql(statement, data_dir))
+        assert_same_rows(read_table(spark, store, table).toArrow(), run_sql(statement, data_dir))
 
 
-def test_a_month_can_be_emptied_and_filled_again(spark, store, tmp_path, seven_bookings):
+def test_a_month_can_be_emptied_and_filled_again(spark, store, tmp_path, seven_bookings, monkeypatch):
     fact_load.merge_feeds(store, *seven_bookings.frames(spark))
     seven_bookings.write(tmp_path / "data")
     before = country_rows(spark, store)
 
     seven_bookings.cancel(1, "2026-04-02", "2025-11-10")
     seven_bookings.cancel(2, "2026-04-02", "2026-04-24")
-    files = data_files(store)
+    other_months = data_files(store) - data_files(f"{store}/{COUNTRY_FACTS.name}", "2025-11")
     fact_load.rebuild_month(spark, seven_bookings.write(tmp_path / "later"), store, "2025-11")
     assert country_rows(spark, store) == [row for row in before if row[0] != 1]
     assert read_table(spark, store, COUNTRY_FACTS, periods=["2025-11"]).isEmpty()
-    assert data_files(store) == files
+    assert other_months < data_files(store)
 
+    monkeypatch.setattr(fact_load, "BROADCAST_ROW_LIMIT", 0)
     fact_load.rebuild_month(spark, str(tmp_path / "data"), store, "2025-11")
     assert country_rows(spark, store) == before
 

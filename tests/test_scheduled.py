@@ -14,8 +14,8 @@ from forwardbook.plans import scheduled
 from forwardbook.plans.snapshots import stored_inventory
 from forwardbook.schemas import FEEDS
 from forwardbook.sources import extracts
-from forwardbook.sources.store import COUNTRY_FACTS, QUARANTINE, RUNS, read_table
-from tests.support import Feeds, assert_same_rows, data_files, moment, physical_plan, rows_of
+from forwardbook.sources.store import COUNTRY_FACTS, QUARANTINE, RAW_QUARANTINE, RUNS, read_table
+from tests.support import Feeds, assert_same_rows, data_files, failure_after_writing, moment, physical_plan, rows_of
 
 TODAY = date(2026, 4, 24)
 TRIP = ("2025-11-10", "2026-06-15")
@@ -52,11 +52,49 @@ def test_a_failing_tenant_stops_no_other(spark, store, tmp_path):
     assert summary["run_date"] == "2026-04-24"
     assert [tenant["status"] for tenant in summary["tenants"]] == ["success", "failed", "failed"]
 
-    for job in [scheduled.run_daily, scheduled.reconcile]:
+    for job in [scheduled.run_daily, scheduled.reconcile, scheduled.full_reload]:
         with pytest.raises(ValueError, match="Unknown tenant"):
             job(spark, data_dir, store, tenant_id="unconfigured")
 
 
+@pytest.mark.parametrize("table", ["fact_bookingtags", "booking_state", "run_log", "snapshot_country_tag"])
+def test_counts_stay_true_when_a_write_is_tried_again(spark, store, tmp_path, table):
+    feeds = Feeds()
+    feeds.configure(acme="postgres", zeta="mssql")
+    for tenant in ["acme", "zeta"]:
+        feeds.save(1, "2026-04-01", "2025-01-10", "2026-06-15", {"IN": 100}, tenant=tenant)
+        feeds.save(1, "2026-04-10", "2025-01-10", "2026-06-15", {"IN": 200}, ["Family"], tenant=tenant)
+    with failure_after_writing(table):
+        summary = scheduled.run_daily(spark, feeds.write(tmp_path / "data"), store, TODAY, prior_years=1)
+    counts = ["status", "inserted", "replaced", "unchanged", "stale", "snapshot_a_rows", "backfill_dates"]
+    assert rows_of(summary, *counts) == [("success", 1, 1, 0, 0, 1, 1)] * 2
+
+
+def test_a_full_reload_replaces_whatever_was_stored(spark, store, tmp_path):
+    stored, source = Feeds(), Feeds()
+    for tenant in ["acme", "unsupported"]:
+        stored.save(1, "2026-04-09", "2025-01-10", "2026-06-15", {"IN": 1}, tenant=tenant)
+        stored.save(2, "2026-04-09", "2025-02-10", "2026-06-15", {"IN": 2}, tenant=tenant)
+        source.save(1, "2026-04-01", "2025-03-10", "2026-06-15", {"IN": 3}, tenant=tenant)
+    assert main(["load", "--data", stored.write(tmp_path / "stored"), "--store", store]) == 0
+    for file in data_files(store, "tenant_id=acme/BookingMonth=2025-01"):
+        file.write_text("Corrupt content, made up for this test")
+
+    source.configure(acme="postgres", unsupported="flatfile")
+    assert main(["reload", "--data", source.write(tmp_path / "source"), "--store", store]) == 1
+    assert rows_of(read_table(spark, store, COUNTRY_FACTS), "tenant_id", "booking_month", "booking_value") == [
+        ("acme", "2025-03", 3),
+        ("unsupported", "2025-01", 1),
+        ("unsupported", "2025-02", 2),
+    ]
+
+
+def test_the_command_line_prints_every_row(spark, monkeypatch, capsys):
+    monkeypatch.setattr("forwardbook.plans.fact_load.audit_store", lambda spark, store: spark.range(2500))
+    assert main(["audit", "--store", "unused"]) == 0
+    assert capsys.readouterr().out.split() == ["id", *map(str, range(2500))]
+
+
 def test_reconciliation_picks_up_what_the_daily_run_missed(spark, store, tmp_path, capsys):
     feeds = Feeds()
     feeds.configure(acme="mariadb", quiet="mssql")
@@ -117,6 +155,28 @@ def test_repeating_an_extract_adds_no_duplicates(spark, hostile_dir, tmp_path):
         extracts.extract_feeds(spark, hostile_dir, hostile_dir)
 
 
+def test_an_extract_that_is_now_empty_leaves_no_old_rows(spark, tmp_path, seven_bookings):
+    landing_dir = str(tmp_path / "landing")
+    extracts.extract_feeds(spark, seven_bookings.write(tmp_path / "data"), landing_dir)
+    seven_bookings.add("run_log", tenant_id="acme", process_name="fact", last_run_datetime=moment("2026-04-02"))
+    totals = extracts.extract_feeds(spark, seven_bookings.write(tmp_path / "later"), landing_dir)
+    assert rows_of(totals, "row_count") == [(0,)] * 3
+    assert not data_files(landing_dir)
+
+
+def test_database_values_that_do_not_convert_are_set_aside(spark):
+    rows = spark.createDataFrame(
+        [(1, "7", 1e7, 2), (2, "seven", 5.0, 2), (3, "7", 1e30, 2), (4, " ", None, None)],
+        "position int, number string, amount double, party short",
+    ).select("position", F.lit("2026-04-01 10:00:00"), "number", F.lit("Family"), "amount", "party")
+    typed, unreadable = extracts.type_source_rows(rows, "tag", "acme")
+    assert rows_of(typed, "row_seq", "enquiry_no", "booking_value") == [(1, 7, 10_000_000), (4, None, None)]
+    assert rows_of(unreadable, "row_seq", "cells") == [
+        (2, ["seven", "Family", "5.0", "2"]),
+        (3, ["7", "Family", "1.0E30", "2"]),
+    ]
+
+
 def test_unparsable_raw_rows_are_quarantined_as_they_came(spark, tmp_path):
     feeds = Feeds()
     feeds.add("raw_feed_rows", tenant_id="acme", feed="tag", cells=[" 7 ", " Family", "1.005", "", "extra"])
@@ -141,13 +201,20 @@ def test_daily_run_from_databases(spark, store, tmp_path, seven_bookings):
     in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("modified_at").cast("timestamp_ntz"))
     for feed, rows in zip(FEEDS, seven_bookings.frames(spark)):
         rows = rows.drop("tenant_id").withColumns({"modified_at": in_utc, "surplus": F.lit(1)})
+        # Booking 7 is offered only to a reconciliation, and the country of booking 6 has an unreadable value.
+        modes = F.when(F.col("enquiry_no") == 7, F.lit(["recon"])).otherwise(F.lit(["daily", "recon"]))
+        is_bad = (F.col("enquiry_no") == 6) & F.lit(feed == "country")
+        pax = F.when(is_bad, "two").otherwise(F.col("no_of_pax").cast("string"))
+        rows = rows.withColumn("no_of_pax", pax).withColumn("extract_mode", F.explode(modes))
         rows = rows.withColumnRenamed("enquiry_no", "any_name")
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, f"{feed}_feed", properties=options)
+        writer = rows.toDF(*map(str.upper, rows.columns)).write.option("createTableColumnTypes", "EXTRACT_MODE CHAR(5)")
+        writer.jdbc(url, f"{feed}_feed", properties=options)
     connections = {"acme": extracts.Connection(url, options), "offline": extracts.Connection(url, options, "absent_")}
     data_dir = seven_bookings.write(tmp_path / "data")
 
     totals = extracts.extract_from_databases(spark, data_dir, connections, reconciliation=True)
     landing_dir = totals.first().landing_dir
+    seven_bookings.rows["country_feed"] = [row for row in seven_bookings.rows["country_feed"] if row["enquiry_no"] != 6]
     for feed, schema in FEEDS.items():
         landed = spark.read.schema(schema).parquet(f"{landing_dir}/{feed}_feed.parquet").select(*schema.fieldNames())
         assert_same_rows(landed.toArrow(), seven_bookings.table(f"{feed}_feed"))
@@ -155,7 +222,11 @@ def test_daily_run_from_databases(spark, store, tmp_path, seven_bookings):
     with pytest.raises(scheduled.TenantsFailed) as failure:
         scheduled.run_daily(spark, data_dir, store, TODAY, until=moment("2026-04-25"), connections=connections)
     inserted = dict(rows_of(failure.value.result, "tenant_id", "inserted"))
-    assert inserted == {"acme": 7, "offline": None, "unlisted": None}
+    assert inserted == {"acme": 6, "offline": None, "unlisted": None}
+    assert scheduled.full_reload(spark, data_dir, store, "acme", connections).count() == 8
+    assert rows_of(read_table(spark, store, RAW_QUARANTINE), "feed", "cells") == [
+        ("country", ["6", "KE", "Kenya", "250.00", "two"])
+    ]
 
 
 def test_connection_secrets_come_from_the_environment_and_stay_out_of_logs(tmp_path, monkeypatch):

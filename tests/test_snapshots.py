@@ -9,9 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from forwardbook.__main__ import REPORTS
-from forwardbook.operators import reports, sql_equivalents
+from forwardbook.operators import reports, requests, sql_equivalents
 from forwardbook.operators.bookings import build_facts
-from forwardbook.operators.requests import answer_questions
 from forwardbook.plans import snapshots
 from forwardbook.schemas import COUNTRY_COLUMNS, TAG_COLUMNS
 from forwardbook.sources.store import (
@@ -19,8 +18,9 @@ from forwardbook.sources.store import (
     COUNTRY_SNAPSHOT,
     TAG_FACTS,
     TAG_SNAPSHOT,
-    list_retired_files,
+    list_partitions,
     read_table,
+    removable_folders,
     replace_partitions,
 )
 from tests.support import assert_same_rows, data_files, hostile_feeds, physical_plan, rows_of, run_sql
@@ -31,7 +31,7 @@ TODAY, LAST_YEAR = date(2026, 4, 24), date(2025, 4, 24)
 def store_facts(spark, store, feeds):
     headers, countries, tags = feeds.frames(spark)
     for table, children, columns in [(COUNTRY_FACTS, countries, COUNTRY_COLUMNS), (TAG_FACTS, tags, TAG_COLUMNS)]:
-        replace_partitions(build_facts(headers, children, columns), read_table(spark, store, table), store, table)
+        replace_partitions(build_facts(headers, children, columns), list_partitions(spark, store, table), store, table)
 
 
 def value_by_date(spark, store, table=COUNTRY_SNAPSHOT):
@@ -46,7 +46,7 @@ def hostile_store(spark, tmp_path_factory):
     return store
 
 
-def test_the_daily_job_builds_fills_in_and_retires(spark, store, seven_bookings):
+def test_the_daily_job_builds_fills_in_and_expires(spark, store, seven_bookings):
     store_facts(spark, store, seven_bookings)
     counts = snapshots.run_snapshots(spark, store, TODAY)
     assert counts == {"acme": {"snapshot_a_rows": 4, "snapshot_b_rows": 5, "backfill_dates": 5}}
@@ -74,28 +74,38 @@ def test_the_daily_job_builds_fills_in_and_retires(spark, store, seven_bookings)
     assert set(value_by_date(spark, store)) == {yesterday, TODAY}
 
 
-def test_retired_files_stay_until_their_owner_purges_them(spark, store, hostile_store):
+def test_expired_dates_are_never_opened_and_wait_for_their_owner_to_remove_them(spark, store, hostile_store):
     shutil.copytree(hostile_store, store)
-    assert list_retired_files(spark, store).isEmpty()
+    assert removable_folders(spark, store).isEmpty()
     expired = data_files(store, "SnapshotDate") - data_files(store, str(TODAY))
+    for file in expired:
+        file.write_text("Corrupt content, made up for this test")
+    Path(store, COUNTRY_SNAPSHOT.name, "tenant_id=plain", "SnapshotDate=2020-02-30").mkdir()
 
-    snapshots.run_snapshots(spark, store, TODAY, prior_years=0)
+    for _ in range(2):
+        snapshots.run_snapshots(spark, store, TODAY, prior_years=0)
     totals = rows_of(snapshots.snapshot_totals(spark, store), "*")
     assert {row[1] for row in totals} == {TODAY}
-    assert {Path(row.path) for row in list_retired_files(spark, store).collect()} == expired
+    folders = {Path(row.path.removeprefix("file:")) for row in removable_folders(spark, store).collect()}
+    assert folders == {file.parent for file in expired}
 
-    for file in expired:
-        file.unlink()
+    for folder in folders:
+        shutil.rmtree(folder)
+    assert removable_folders(spark, store).isEmpty()
     assert rows_of(snapshots.snapshot_totals(spark, store), "*") == totals
+    snapshots.run_snapshots(spark, store, TODAY, prior_years=1)
+    assert set(value_by_date(spark, store)) == {TODAY, LAST_YEAR}
 
 
-def test_a_resumed_backfill_equals_building_each_date(spark, store, hostile_dir):
+def test_a_resumed_backfill_equals_building_each_date(spark, store, hostile_dir, monkeypatch):
     store_facts(spark, store, hostile_feeds(seed=7))
     tenants = ["", "0042", "a b/c=d", "plain", "idle"]
     days = [date(2026, 3, 29) + timedelta(days=offset) for offset in range(6)]
 
     snapshots.backfill(spark, store, tenants, days[1], days[2], enabled=True)
     finished = data_files(store, "SnapshotDate")
+    # From here on, the dates to write are joined as if there were very many.
+    monkeypatch.setattr(snapshots, "BROADCAST_ROW_LIMIT", 0)
     facts = read_table(spark, store, COUNTRY_FACTS).where(F.col("enquiry_no") < 20)
     snapshots.refresh_snapshot(facts, store, COUNTRY_SNAPSHOT, [days[3]])
 
@@ -107,7 +117,7 @@ def test_a_resumed_backfill_equals_building_each_date(spark, store, hostile_dir)
     for table, source in [(COUNTRY_SNAPSHOT, "country_facts"), (TAG_SNAPSHOT, "tagged_facts")]:
         rows = sql_equivalents.snapshot_of(source, [str(day) for day in days], with_tag=table == TAG_SNAPSHOT)
         expected = run_sql(f"{sql_equivalents.FEEDS} SELECT * FROM {rows}", hostile_dir)
-        assert_same_rows(read_table(spark, store, table).drop("source_file").toArrow(), expected)
+        assert_same_rows(read_table(spark, store, table).toArrow(), expected)
 
 
 def test_stored_rows_are_in_report_order(hostile_store):
@@ -149,6 +159,34 @@ def test_the_headline_grids_worked_out_by_hand(spark, tmp_path, seven_bookings):
     assert [sum(row[-24:]) for row in grid if row.row_order < 3] == [1100, 800, 700, 250]
 
 
+def test_a_tenant_whose_date_was_not_built_is_never_shown_as_lost(spark, store, seven_bookings, caplog):
+    seven_bookings.save(1, "2026-04-01", "2025-01-01", "2026-06-01", {"IN": 800}, tenant="failed")
+    seven_bookings.save(1, "2026-04-01", "2025-01-01", "2025-06-01", {"IN": 70}, tenant="sold_out")
+    seven_bookings.save(1, "2026-04-01", "2020-01-01", "2020-06-01", {"IN": 5}, tenant="dormant")
+    store_facts(spark, store, seven_bookings)
+    due = dict.fromkeys(["acme", "sold_out", "dormant"], [TODAY, LAST_YEAR]) | {"failed": [LAST_YEAR]}
+    snapshots.run_snapshots(spark, store, TODAY, due=due)
+
+    grid = reports.yoy_overall(spark, store, from_store=True).where(F.col("row_order") <= 2)
+    assert rows_of(grid, "tenant_id", "rdm_3") == [("acme", 800), ("acme", 1000), ("sold_out", 0), ("sold_out", 70)]
+    assert "['failed'], which the report leaves out" in caplog.text
+    with pytest.raises(ValueError, match="no snapshot .* of .'failed'."):
+        reports.yoy_overall(spark, store, selection=reports.Selection(tenants=("acme", "failed")), from_store=True)
+
+    reports.publish_grids(spark, store, list(due))
+    assert rows_of(reports.publish_grids(spark, store, ["acme", "failed", "dormant"], top=1), "*") == [
+        ("acme", "by_country", None, "published", 8, 1800, 1050),
+        ("acme", "by_country", "Family", "published", 8, 1300, 800),
+        ("acme", "by_country", "Riding", "published", 8, 1000, 0),
+        ("acme", "overall", None, "published", 4, 1800, 1050),
+        ("acme", "overall", "Family", "published", 4, 1300, 800),
+        ("acme", "overall", "Riding", "published", 4, 1000, 0),
+        ("dormant", None, None, "empty", None, None, None),
+        ("failed", None, None, "not_built", None, None, None),
+    ]
+    assert data_files(f"{store}/reports") == data_files(f"{store}/reports", "tenant_id=acme")
+
+
 def test_reports_refuse_what_they_cannot_answer(spark, hostile_dir, hostile_store):
     with pytest.raises(ValueError, match="no snapshot for 2026-04-25"):
         reports.yoy_overall(spark, hostile_store, date(2026, 4, 25), from_store=True)
@@ -181,7 +219,10 @@ def test_reports_read_no_more_than_they_need(spark, hostile_store, hostile_dir,
     assert "country_name" not in plan
 
 
-def test_questions_in_plain_english(spark, store, seven_bookings):
+@pytest.mark.parametrize("broadcast_limit", [1_000_000, 0])
+def test_questions_in_plain_english(spark, store, seven_bookings, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(requests, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    seven_bookings.save(10, "2026-04-01", "2022-01-01", "2022-06-01", dict.fromkeys(["IS", "IT", "ME", "TO", "CAN"], 1))
     seven_bookings.save(8, "2026-04-01", "2026-01-01", "2026-05-01", {"PG": 70, "GN": 9})
     seven_bookings.save(9, "2026-04-01", "2022-01-01", "2022-06-01", {"IN": 5}, ["Skiing"])
     store_facts(spark, store, seven_bookings)
@@ -202,6 +243,18 @@ def test_questions_in_plain_english(spark, store, seven_bookings):
         "Give me departure months where India is below 10% of last year": [("ok", "2026-06", 600, 800)],
         "Which months is India more than 25.5% down?": [("ok", None, None, None)],
         "Total for Family and Riding": [("several_tags", None, None, None)],
+        "Sales in Peru": [("ok", None, 300, 0)],
+        "Show me how it is looking to Peru": [("ok", None, 300, 0)],
+        "Sales in IN": [("ok", None, 1100, 800)],
+        "How is it looking for IS?": [("ok", None, 0, 0)],
+        "SALES FOR PERU": [("ok", None, 300, 0)],
+        "Sales this month": [("ok", None, 500, 0)],
+        "Horseback turnover for the far south": [("ok", None, 400, 0)],
+        "SALES IN PERU": [("not_understood", None, None, None)],
+        "Can we have sales for Peru": [("not_understood", None, None, None)],
+        "Sales last month": [("not_understood", None, None, None)],
+        "How many bookings do we have?": [("not_understood", None, None, None)],
+        "Sales and passengers": [("not_understood", None, None, None)],
         "Sales to Atlantis": [("not_understood", None, None, None)],
         "Sales not to India": [("not_understood", None, None, None)],
         "Sales over the next 30 months": [("not_understood", None, None, None)],
@@ -210,11 +263,20 @@ def test_questions_in_plain_english(spark, store, seven_bookings):
         None: [("not_understood", None, None, None)],
     }
     questions = spark.createDataFrame(
-        [(number, "acme", question) for number, question in enumerate(expected)],
+        [(number, "acme", question) for number, question in enumerate(expected)] + [(-1, "nobody", "Sales")] * 2,
         ["question_id", "tenant_id", "question"],
     )
+    expected["Sales"] = [("not_built", None, None, None)]
+    glossary = spark.createDataFrame(
+        [
+            ("Far South", "country_code", ["KE", "PE"]),
+            ("horseback", "tag_name", ["Riding"]),
+            ("turnover", "measure", ["booking_value"]),
+        ],
+        ["phrase", "kind", "meanings"],
+    )
     answers = {}
     columns = ["question", "status", "item", "current_total", "prior_total"]
-    for question, *answer in rows_of(answer_questions(questions, store), *columns):
+    for question, *answer in rows_of(requests.answer_questions(questions, store, glossary=glossary), *columns):
         answers.setdefault(question, []).append(tuple(answer))
     assert answers == expected

@@ -58,6 +58,8 @@ STATEMENTS = {
     models.forecast_backtest: operators_sql.FORECAST_BACKTEST,
     extracts.last_run_marks: sources_sql.LAST_RUN_MARKS,
     extracts.extract_feeds: sources_sql.EXTRACT_FEEDS,
+    extracts.recon_mode_extract: sources_sql.RECON_MODE_EXTRACT,
+    fact_load.raw_feed_load: plans_sql.RAW_FEED_LOAD,
     extracts.conform_feeds: sources_sql.CONFORM_FEEDS,
     fact_load.initial_fact_load: plans_sql.INITIAL_FACT_LOAD,
     snapshots.snapshot_country: plans_sql.SNAPSHOT_COUNTRY,
@@ -88,3 +90,9 @@ def test_no_plan_funnels_rows_into_one_task_or_through_python(spark, hostile_dir
 def test_late_arrivals_do_not_depend_on_the_block_size(spark, small_dir):
     expected = run_sql(operators_sql.LATE_ARRIVALS, small_dir)
     assert_same_rows(validation.late_arrivals(spark, small_dir, block_size=7).toArrow(), expected)
+
+
+def test_requests_too_many_to_broadcast_get_the_same_answers(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(requests, "BROADCAST_ROW_LIMIT", 0)
+    expected = run_sql(operators_sql.YOY_REPORT_REQUESTS, hostile_dir)
+    assert_same_rows(requests.yoy_report_requests(spark, hostile_dir).toArrow(), expected)

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from forwardbook.functions.groups import with_group_aggregates
 from forwardbook.llm.texts import expand_ranges, hash_words, slices_by_size, split_words
-from forwardbook.sources.store import BROADCAST_ROW_LIMIT, new_output_dir
+from forwardbook.sources.store import BROADCAST_ROW_LIMIT, hadoop_path, new_output_dir
 
 # Tasks work on about this much text at a time.
 SLICE_BYTES = 1 << 20
@@ -47,13 +47,13 @@ REMOVALS = pa.schema(
 )
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Keep a step's result as a table in the shared folder, and free the step's shuffle files at once.
+def materialize(rows: DataFrame, path: str) -> DataFrame:
+    """Keep a step's result as a new table in the shared folder, and free the step's shuffle files at once.
 
     Spark would otherwise hold them until a garbage collection, and the steps' needs for disk would add up.
     """
     spark = rows.sparkSession
-    path, cleanup = new_output_dir(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP)
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, True)
     try:
         rows.write.parquet(path, compression="zstd")
@@ -183,15 +183,21 @@ def candidate_regions(texts: DataFrame, window: int, anchor: int, by_words: bool
 
 
 def remove_repeats(
-    docs: DataFrame, window: int, anchor: int, by_words: bool, find_repeats: Callable[[DataFrame], DataFrame]
+    docs: DataFrame, window: int, anchor: int, by_words: bool, find_repeats: Callable[[DataFrame, str], DataFrame]
 ) -> DataFrame:
-    """Screen ``docs``, let ``find_repeats`` turn the regions into spans, and cut those out of the texts."""
+    """Screen ``docs``, let ``find_repeats`` turn the regions into spans, and cut those out of the texts.
+
+    ``find_repeats`` is also given a new folder for the tables of its steps, which is removed once the spans stand.
+    """
+    spark = docs.sparkSession
+    steps = new_output_dir(spark, "repeat-steps")
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     ordered = texts.where(F.col("doc_id").isNotNull())
 
     # However many copies a text has, only the first is indexed. Every window of the others is a repeat.
     digests = ordered.select("doc_id", F.xxhash64("text").alias("choice"), F.sha2("text", 256).alias("digest"))
-    digests = materialize(digests.groupBy("doc_id").agg(F.min_by("digest", "choice").alias("digest")), "digests")
+    digests = digests.groupBy("doc_id").agg(F.min_by("digest", "choice").alias("digest"))
+    digests = materialize(digests, f"{steps}/digests")
     copies = (
         with_group_aggregates(digests, ["digest"], "doc_id", F.min("doc_id").alias("first_id"))
         .where(F.col("doc_id") > F.col("first_id"))
@@ -201,8 +207,10 @@ def remove_repeats(
     few_copies = copies.count() <= BROADCAST_ROW_LIMIT
     originals = ordered.join(F.broadcast(copies) if few_copies else copies, "doc_id", "left_anti")
 
-    regions = materialize(candidate_regions(originals, window, anchor, by_words), "regions")
-    repeats = materialize(find_repeats(regions), "repeats")
+    regions = materialize(candidate_regions(originals, window, anchor, by_words), f"{steps}/regions")
+    repeats = materialize(find_repeats(regions, steps), new_output_dir(spark, "repeats"))
+    files, own_folder = hadoop_path(spark, steps)
+    files.delete(own_folder, True)
     whole_copies = copies.withColumn("span", F.lit(SPAN_BASE - 1))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,7 +318,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group_suffixes:
     are judged on the input, not on what is left. The result has ``doc_id``, ``n_words``, ``n_removed``,
     ``removed_spans`` (in words, stop exclusive) and ``text``, the remaining words joined by single spaces.
     """
-    find_repeats = partial(suffix_tree_repeats, window=window, group_suffixes=group_suffixes)
+
+    def find_repeats(regions: DataFrame, steps: str) -> DataFrame:
+        return suffix_tree_repeats(regions, window, group_suffixes)
+
     result = remove_repeats(docs, window, anchor=math.ceil(0.6 * window), by_words=True, find_repeats=find_repeats)
     return result.withColumnRenamed("length", "n_words").withColumn("text", F.col("kept").cast("string")).drop("kept")
 
@@ -356,7 +367,7 @@ def to_be_ranked(group: np.ndarray, positions: np.ndarray, lengths: np.ndarray,
     return pa.record_batch(columns)
 
 
-def rerank(runs: DataFrame, classify: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> DataFrame:
+def rerank(runs: DataFrame, classify: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], path: str) -> DataFrame:
     """Have Spark sort ``runs``, rank each suffix by the earliest that equals it, and discard the unique ones.
 
     ``classify`` cuts rows into parts, and returns each part's row, offset, length and class. Parts of a class
@@ -384,7 +395,7 @@ def rerank(runs: DataFrame, classify: Callable[[pa.RecordBatch], tuple[np.ndarra
                 carried = [rows.filter(leads & (group == group[-1]))]
 
     ranked = runs.repartition("group").sortWithinPartitions("group", "position").mapInArrow(rank_sorted, RANKS)
-    return materialize(ranked, "ranks").withColumn("block", F.shiftright("position", BLOCK_BITS))
+    return materialize(ranked, path).withColumn("block", F.shiftright("position", BLOCK_BITS))
 
 
 def block_ranks(runs: pa.Table) -> tuple[int, np.ndarray]:
@@ -402,7 +413,7 @@ def block_ranks(runs: pa.Table) -> tuple[int, np.ndarray]:
     return base, ranks
 
 
-def first_ranks(blocks: DataFrame, depth: int) -> DataFrame:
+def first_ranks(blocks: DataFrame, depth: int, path: str) -> DataFrame:
     """Rank the suffixes of ``blocks`` by their first ``depth`` bytes.
 
     Suffixes are grouped by the least hash of a short stretch within those bytes. Neighbours mostly agree on it,
@@ -450,10 +461,10 @@ def first_ranks(blocks: DataFrame, depth: int) -> DataFrame:
         return row, expand_ranges(np.zeros_like(lengths), lengths), np.ones_like(row), kind
 
     pieces = blocks.select("block", "text", "bounds").mapInArrow(cut_pieces, f"group int, {RANKS}, content binary")
-    return rerank(pieces, by_bytes)
+    return rerank(pieces, by_bytes, path)
 
 
-def doubled_ranks(ranks: DataFrame, offset: int) -> DataFrame:
+def doubled_ranks(ranks: DataFrame, offset: int, path: str) -> DataFrame:
     """Rank each suffix by the pair of its own rank and that of the suffix ``offset`` bytes further on.
 
     If either of the two is unique, so is the pair. A run of pairs is given by its first rank, its length and the
@@ -484,10 +495,11 @@ def doubled_ranks(ranks: DataFrame, offset: int) -> DataFrame:
         kind = expand_ranges(first_cut, last_cut - first_cut)
         return row, cuts[kind] - starts[row], np.diff(cuts)[kind], kind
 
-    return rerank(ranks.groupBy("block").applyInArrow(pair_up, f"group int, {RANKS}, content binary"), by_overlap)
+    pairs = ranks.groupBy("block").applyInArrow(pair_up, f"group int, {RANKS}, content binary")
+    return rerank(pairs, by_overlap, path)
 
 
-def prefix_doubling_repeats(regions: DataFrame, min_bytes: int) -> DataFrame:
+def prefix_doubling_repeats(regions: DataFrame, steps: str, min_bytes: int) -> DataFrame:
     """The spans of ``regions`` that strings of ``min_bytes`` cover which also start earlier.
 
     Ranks for prefixes of one length give those for twice the length, by a sort of their pairs. Suffixes drop out
@@ -513,14 +525,14 @@ def prefix_doubling_repeats(regions: DataFrame, min_bytes: int) -> DataFrame:
 
     in_order = regions.repartitionByRange("doc_id", "start").sortWithinPartitions("doc_id", "start")
     layout = "block long, text binary, bounds array<long>, doc_ids array<long>, starts array<long>"
-    blocks = materialize(in_order.mapInArrow(lay_out, layout), "blocks")
+    blocks = materialize(in_order.mapInArrow(lay_out, layout), f"{steps}/blocks")
 
     depth = min(FIRST_RANK_BYTES, min_bytes)
-    ranks = first_ranks(blocks, depth)
+    ranks = first_ranks(blocks, depth, f"{steps}/ranks-{depth}")
     while depth < min_bytes and not ranks.isEmpty():
         offset = min(depth, min_bytes - depth)
-        ranks = doubled_ranks(ranks, offset)
         depth += offset
+        ranks = doubled_ranks(ranks, offset, f"{steps}/ranks-{depth}")
 
     def locate(runs: pa.Table, block: pa.Table) -> pa.Table:
         base, rank = block_ranks(runs) if runs.num_rows else (0, np.zeros(0, np.int64))

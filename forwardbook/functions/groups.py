@@ -32,6 +32,6 @@ def with_group_aggregates(
     )
     if within is not None:
         groups = groups.join(within, within.columns, "left_semi")
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    copies = groups.withColumn("salt", every_salt).where(F.bit_get("salts", "salt") == 1).drop("salts")
+    own_salts = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1)
+    copies = groups.withColumn("salt", F.explode(own_salts)).drop("salts")
     return salted.join(copies, [*key, "salt"], "left").drop("salt")

@@ -31,6 +31,8 @@ from forwardbook.sources.store import BROADCAST_ROW_LIMIT, hadoop_path, new_outp
 SLICE_BYTES = 1 << 20
 # The most suffixes in one region. Longer stretches become several regions that overlap.
 REGION_SUFFIXES = 1 << 18
+# A subtree with fewer suffixes than this is never worth splitting.
+SMALL_SUBTREE = 1024
 # A span is packed into one long, as its start times this plus its stop.
 SPAN_BASE = 1 << 32
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -270,8 +272,8 @@ def suffix_tree_repeats(regions: DataFrame, window: int, group_suffixes: int) ->
 
     # A prefix is crowded if it has half a group's suffixes. Counting evenly spaced suffixes tells that closely
     # enough, and no result depends on it. At most about a million prefixes of each length can be crowded.
-    crowded_from = max(total // (2 * groups), total // 1_000_000, 2)
-    spacing = math.ceil(crowded_from / 32)
+    crowded_from = max(total // (2 * groups), total // 1_000_000, SMALL_SUBTREE)
+    spacing = max(crowded_from // 32, SMALL_SUBTREE // 4)
 
     def spaced_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, prefixes in suffixes(batches):

@@ -71,7 +71,7 @@ def test_a_string_needs_a_hundred_bytes_and_may_overlap_itself(spark):
 @pytest.mark.parametrize("window, by_words", [(50, True), (3, True), (100, False), (61, False), (6, False)])
 def test_results_do_not_depend_on_how_the_work_is_split(spark, monkeypatch, window, by_words):
     tiny = {"SLICE_BYTES": 3000, "REGION_SUFFIXES": 333, "CROWDED_GROUP": 256, "RANKS_PER_GROUP": 64}
-    for name, value in (tiny | {"BROADCAST_ROW_LIMIT": 0}).items():
+    for name, value in (tiny | {"SMALL_SUBTREE": 4, "BROADCAST_ROW_LIMIT": 0}).items():
         monkeypatch.setattr(repeats, name, value)
     texts = patchwork(window)
     docs = documents(spark, list(texts.items()))

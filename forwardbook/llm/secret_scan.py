@@ -116,20 +116,18 @@ def escaped_layers(layer: Layer) -> Iterator[Layer]:
         line_start = text.rfind("\n", 0, first.start()) + 1
         line_end = text.find("\n", first.end())
         line_end = len(text) if line_end < 0 else line_end
-        parts, starts, ends, decoders, done = [], [], [], set(), line_start
-        for match in [*ESCAPE.finditer(text, first.start(), line_end), None]:
-            plain_end = match.start() if match else line_end
-            parts.append(text[done:plain_end])
-            starts.extend(range(done, plain_end))
-            ends.extend(range(done + 1, plain_end + 1))
-            if match:
-                parts.append(unescape(match))
-                starts.extend([match.start()] * len(parts[-1]))
-                ends.extend([match.end()] * len(parts[-1]))
-                decoders.add("url" if match.lastgroup == "url" else "unicode")
-                done = match.end()
-        sources = np.stack(layer.locate(np.array(starts, np.int32), np.array(ends, np.int32)))
-        yield layer.unwrap(line_start, line_end, "+".join(sorted(decoders)), "".join(parts), sources)
+        line = text[line_start:line_end]
+        # Each character stems from itself, but those that an escape stands for stem from the whole escape.
+        starts = np.arange(len(line), dtype=np.int32)
+        ends, stays = starts + 1, np.ones(len(line), bool)
+        decoders = set()
+        for match in ESCAPE.finditer(line):
+            start, end = match.span()
+            starts[start:end], ends[start:end] = start, end
+            stays[start + len(unescape(match)) : end] = False
+            decoders.add("url" if match.lastgroup == "url" else "unicode")
+        sources = np.stack(layer.locate(line_start + starts[stays], line_start + ends[stays]))
+        yield layer.unwrap(line_start, line_end, "+".join(sorted(decoders)), ESCAPE.sub(unescape, line), sources)
 
 
 def base64_layers(layer: Layer) -> Iterator[Layer]:
@@ -178,7 +176,7 @@ def compressed_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
 
 def scan_text(text: str, max_expansion: int) -> list[tuple[str, int, int, str]]:
     """The findings in one text as (kind, start, end, layers), each through the fewest layers that show it."""
-    allowance = max_expansion * max(len(text), 1 << 16)
+    allowance = max_expansion * (len(text) + (1 << 19))
     worklist, seen, findings = deque([Layer(text, 0, len(text))]), set(), {}
     while worklist:
         layer = worklist.popleft()
@@ -205,7 +203,7 @@ def scan_text(text: str, max_expansion: int) -> list[tuple[str, int, int, str]]:
     return [(KINDS[kind], start, end, ">".join(path)) for (start, kind, end), path in sorted(findings.items())]
 
 
-def find_secrets(docs: DataFrame, mask: str = "<SECRET>", max_expansion: int = 128) -> DataFrame:
+def find_secrets(docs: DataFrame, mask: str = "<SECRET>", max_expansion: int = 16) -> DataFrame:
     """Add ``secrets`` and ``masked_text`` to each row of ``docs``, in place of any columns of those names.
 
     ``secrets`` lists structs of ``kind``, ``start``, ``end`` (code points, end exclusive) and ``layers``, by
@@ -213,8 +211,8 @@ def find_secrets(docs: DataFrame, mask: str = "<SECRET>", max_expansion: int = 1
     is empty for a secret in plain sight. Behind escapes the span is the secret's own. Behind base64 or
     compression it is the whole encoded run. ``masked_text`` has ``mask`` for each stretch that spans cover.
 
-    All layers of a text together may be ``max_expansion`` times as long as the text, counting short texts as
-    64 KB. That stops decompression bombs. What would go beyond is reported as ``opaque``, never passed as clean.
+    All layers of a text together may be ``max_expansion`` times as long as the text plus half a megabyte.
+    That stops decompression bombs. What would go beyond is reported as ``opaque``, never passed as clean.
 
     Each row is scanned on its own, so ids may be null or repeated. A null text has no secrets and stays null.
     """

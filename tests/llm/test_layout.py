@@ -85,6 +85,15 @@ def test_the_tree_hands_out_every_draw_once_and_evenly(spark):
     assert {sum(row.blocks for row in members) for members in by_shard.values()} == {10, 11}
 
 
+def test_the_tree_splits_millions_of_blocks_without_listing_them(spark):
+    quotas = {1: 60_000_000, 2: 30_000_001, 3: 5}
+    listed = spark.createDataFrame(quotas.items(), "source_no int, blocks long")
+    shares = layout.split_quotas(listed, 8, seed=1).cache()
+    assert dict(shares.groupBy("source_no").sum("blocks").collect()) == quotas
+    # Each shard draws 350,000 blocks, a third of them of source 2, so that count varies by about 280.
+    assert shares.where(F.col("source_no") == 2).agg(F.stddev("blocks")).first()[0] == pytest.approx(279.5, rel=0.15)
+
+
 def test_a_source_that_runs_dry_passes_its_share_on(spark):
     sources = ["small"] * 10 + ["large"] * 60 + [None] * 25 + ["unlisted"] * 5
     docs = documents(spark, [(doc_id, prose(doc_id, 10), source) for doc_id, source in enumerate(sources)])
@@ -173,6 +182,13 @@ def test_batches_give_back_every_word_of_every_row(awkward_docs, no_docs):
     assert layout.plan_batches(no_docs).collect() == []
 
 
+def test_batches_by_another_count_of_tokens_worked_out_by_hand(spark):
+    docs = documents(spark, list(enumerate(["x" * size for size in (1, 2, 2, 3, 7, 8, 11)])))
+    batches = layout.plan_batches(docs, F.length("text"), max_length=8, buckets=2, token_budget=16).collect()
+    # The text of 11 becomes 8 and 3. Padding to 3 and 8 then wastes 5 tokens, and to 2 and 8 it would waste 12.
+    assert Counter((row.batch_id, row.padded_length) for row in batches) == {(0, 3): 5, (1, 8): 2, (2, 8): 1}
+
+
 def test_batch_report_on_the_sample(spark, medium_dir, sample_texts):
     rows = layout.batch_report(spark, medium_dir).collect()
     check_batches(rows, 65_536, 16)

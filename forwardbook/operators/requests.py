@@ -156,6 +156,8 @@ def yoy_report_requests(spark: SparkSession, data_dir: str, default_date: date =
         .withColumn("months_on", F.explode(F.sequence(F.lit(0), F.col("months_ahead") - 1)))
         .withColumn("departure_month", F.add_months(F.trunc("day", "month"), "months_on"))
     )
+    # The calendar bounds both sides of a key, however many requests and bookings share it: two years of spans,
+    # and the distinct questions about those days.
     answers = (
         lookups.join(spans, ["tenant_id", "series", "departure_month"])
         .where(F.col("day").between(F.col("from_date"), F.col("to_date")))

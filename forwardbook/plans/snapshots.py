@@ -17,6 +17,7 @@ from functools import reduce
 from itertools import product
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +70,7 @@ logger = logging.getLogger(__name__)
 
 SNAPSHOT_TABLES = {"a": COUNTRY_SNAPSHOT, "b": TAG_SNAPSHOT}
 TENANT_DATE = ["tenant_id", "snapshot_date"]
+TENANT_DATE_TYPES = {"tenant_id": pa.string(), "snapshot_date": pa.date32()}
 
 POSITION_BY_TOUR_TYPE = """
     SELECT 'all' AS scope, tenant_id, departure_fy, tour_type,
@@ -133,14 +135,12 @@ def snapshot_country_tag(
     return read_table(spark, store, TAG_SNAPSHOT, periods=dates)
 
 
-def stored_inventory(
+def present_dates(
     spark: SparkSession, store: str, tenants: Collection[str] | None = None, dates: Collection[date] | None = None
-) -> DataFrame:
-    """The dates that a store has rows for, with ``has_a`` and ``has_b``. No snapshot file is opened."""
+) -> set[Partition]:
+    """The tenants and dates for which both tables have rows. No snapshot file is opened."""
     in_a, in_b = (built_dates(spark, store, table, tenants, dates) for table in SNAPSHOT_TABLES.values())
-    with_rows = [key for key in in_a | in_b if in_a.get(key) or in_b.get(key)]
-    entries = [(*key, in_a.get(key, False), in_b.get(key, False)) for key in with_rows]
-    return spark.createDataFrame(entries, "tenant_id string, snapshot_date date, has_a boolean, has_b boolean")
+    return {key for key in in_a if in_a[key] and in_b.get(key)}
 
 
 def snapshot_totals(spark: SparkSession, store: str) -> DataFrame:
@@ -176,8 +176,7 @@ def due_dates(
     """What to build for each tenant with country facts: the date itself, and the prior years that a table lacks."""
     tenants = tenants_with_facts(spark, store, tenants)
     prior_dates = anniversaries(snapshot_date, prior_years)[1:]
-    in_a, in_b = (built_dates(spark, store, table, tenants, prior_dates) for table in SNAPSHOT_TABLES.values())
-    present = {key for key in in_a if in_a[key] and in_b.get(key)}
+    present = present_dates(spark, store, tenants, prior_dates)
     return {
         tenant: [snapshot_date, *(day for day in prior_dates if (tenant, day) not in present)] for tenant in tenants
     }
@@ -301,7 +300,7 @@ def write_date_range(spark: SparkSession, store: str, wanted: set[Partition], da
         first = start + timedelta(days=offset)
         last = min(end, first + timedelta(days=days_per_step - 1))
         step = [(tenant, day) for tenant, day in wanted if first <= day <= last]
-        targets = spark.createDataFrame(step, "tenant_id string, snapshot_date date")
+        targets = spark.createDataFrame(pa.Table.from_struct_array(pa.array(step, pa.struct(TENANT_DATE_TYPES))))
         if len(step) <= BROADCAST_ROW_LIMIT:
             targets = F.broadcast(targets)
         step_days = F.sequence(F.greatest("from_date", F.lit(first)), F.least("to_date", F.lit(last)))
@@ -351,13 +350,15 @@ def backfill(
     days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
     calendar = set(product(tenants_with_facts(spark, store, tenants), days))
     if inventory is None:
-        inventory = stored_inventory(spark, store, tenants)
-    present = inventory.where(F.col("has_a") & F.col("has_b")).select(*TENANT_DATE).collect()
-    built = write_date_range(spark, store, calendar - set(present), days_per_step)
+        present = present_dates(spark, store, tenants)
+    else:
+        present = set(inventory.where(F.col("has_a") & F.col("has_b")).select(*TENANT_DATE).collect())
+    built = write_date_range(spark, store, calendar - present, days_per_step)
 
     logger.info("Built %d of the tenants' %d dates", len(built), len(calendar))
     actions = [(*key, "built" if key in built else "skipped") for key in calendar]
-    return spark.createDataFrame(actions, "tenant_id string, snapshot_date date, action string")
+    columns = pa.struct(TENANT_DATE_TYPES | {"action": pa.string()})
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(actions, columns)))
 
 
 def refresh_snapshot(facts: DataFrame, store: str, table: Table, dates: list[date]) -> DataFrame:

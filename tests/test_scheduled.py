@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forwardbook.__main__ import main, read_connections
 from forwardbook.plans import scheduled
-from forwardbook.plans.snapshots import stored_inventory
+from forwardbook.plans.snapshots import present_dates
 from forwardbook.schemas import FEEDS
 from forwardbook.sources import extracts
 from forwardbook.sources.store import COUNTRY_FACTS, QUARANTINE, RAW_QUARANTINE, RUNS, read_table
@@ -136,7 +136,7 @@ def test_maintenance_commands(spark, store, tmp_path, seven_bookings):
     assert main(["backfill", *places, "--enabled", "--first-day", "2026-04-21", "--last-day", "2026-04-23"]) == 0
     retention = ["--retention-days", "1", "--prior-years", "0"]
     assert main(["snapshots", "--store", store, "--date", str(TODAY), *retention]) == 0
-    assert rows_of(stored_inventory(spark, store), "snapshot_date") == [(date(2026, 4, 23),), (TODAY,)]
+    assert present_dates(spark, store) == {("acme", date(2026, 4, 23)), ("acme", TODAY)}
 
 
 def test_marks_of_many_tenants_reach_the_scan(spark, hostile_dir, capsys):

@@ -49,7 +49,7 @@ REMOVALS = pa.schema(
 )
 
 
-def materialize(rows: DataFrame, path: str) -> DataFrame:
+def materialize(rows: DataFrame, path: str, compression: str = "zstd") -> DataFrame:
     """Keep a step's result as a new table in the shared folder, and free the step's shuffle files at once.
 
     Spark would otherwise hold them until a garbage collection, and the steps' needs for disk would add up.
@@ -58,7 +58,7 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
     cleanup = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, True)
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(rows.schema).parquet(path)
@@ -331,7 +331,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group_suffixes:
 # Prefix doubling gives each byte of the regions a position, in corpus order: its block's number, then these bits.
 BLOCK_BITS = 21
 # Suffixes are first ranked by this many bytes, in groups that share the least hash of a shorter stretch.
-FIRST_RANK_BYTES, FIRST_GROUP_BYTES = 25, 10
+FIRST_RANK_BYTES, FIRST_GROUP_BYTES = 32, 10
 # Such a group is split up if it has more suffixes than this. Crowded groups are told by 24 bits of their hash.
 CROWDED_GROUP, GROUP_LABELS = 1 << 17, 1 << 24
 # Pairs are sorted in groups that cover this many first ranks.
@@ -497,7 +497,9 @@ def doubled_ranks(ranks: DataFrame, offset: int, path: str) -> DataFrame:
         kind = expand_ranges(first_cut, last_cut - first_cut)
         return row, cuts[kind] - starts[row], np.diff(cuts)[kind], kind
 
-    pairs = ranks.groupBy("block").applyInArrow(pair_up, f"group int, {RANKS}, content binary")
+    # Blocks are few and large. Ranges share them out more evenly than a hash would.
+    by_block = ranks.repartitionByRange("block").groupBy("block")
+    pairs = by_block.applyInArrow(pair_up, f"group int, {RANKS}, content binary")
     return rerank(pairs, by_overlap, path)
 
 
@@ -527,7 +529,8 @@ def prefix_doubling_repeats(regions: DataFrame, steps: str, min_bytes: int) -> D
 
     in_order = regions.repartitionByRange("doc_id", "start").sortWithinPartitions("doc_id", "start")
     layout = "block long, text binary, bounds array<long>, doc_ids array<long>, starts array<long>"
-    blocks = materialize(in_order.mapInArrow(lay_out, layout), f"{steps}/blocks")
+    # Each byte of a block means much work. Left uncompressed, no more of them go to a task than a split's size says.
+    blocks = materialize(in_order.mapInArrow(lay_out, layout), f"{steps}/blocks", compression="none")
 
     depth = min(FIRST_RANK_BYTES, min_bytes)
     ranks = first_ranks(blocks, depth, f"{steps}/ranks-{depth}")

@@ -141,22 +141,27 @@ def candidate_regions(texts: DataFrame, window: int, anchor: int, by_words: bool
     and one row stands for them all.
     """
 
+    def anchor_rows(symbols: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
+        hashes = prefix_hashes(symbols, anchor)[-1]
+        least = sliding_minimum(hashes, window - anchor + 1)
+        # A run also ends when its anchor slides out and an equal one takes over, as in periodic text.
+        breaks = (least[1:] != least[:-1]) | (hashes[: len(least)] == least)[:-1]
+        text, starts, stops = window_runs(breaks, bounds.clip(0, len(symbols)), window)
+        spans = (starts - bounds[text]) * SPAN_BASE + stops - bounds[text] + window - 1
+        # An anchor that recurs right here is sent to its partition once. The rest go anywhere.
+        keys = pd.Series(least[starts].view(np.int64))
+        spread = np.where(keys.duplicated(), doc_ids[text] ^ spans, keys)
+        columns = [spread, keys.duplicated(keep=False).to_numpy(), doc_ids[text], spans]
+        return pa.record_batch(columns, ["anchor", "recurs", "doc_id", "span"])
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices_by_size(pc.binary_length(batch["text"]), SLICE_BYTES):
                 symbols, bounds = symbols_of(batch["text"][rows], by_words)
-                hashes = prefix_hashes(symbols, anchor)[-1]
-                least = sliding_minimum(hashes, window - anchor + 1)
-                # A run also ends when its anchor slides out and an equal one takes over, as in periodic text.
-                slides_out = hashes[: len(least)] == least
-                text, starts, stops = window_runs((least[1:] != least[:-1]) | slides_out[:-1], bounds, window)
-                spans = (starts - bounds[text]) * SPAN_BASE + stops - bounds[text] + window - 1
-                # An anchor that recurs right here is sent to its partition once. The rest go anywhere.
-                keys = pd.Series(least[starts].view(np.int64))
-                doc_ids = batch["doc_id"][rows].to_numpy()[text]
-                spread = np.where(keys.duplicated(), doc_ids ^ spans, keys)
-                columns = [spread, keys.duplicated(keep=False).to_numpy(), doc_ids, spans]
-                yield pa.record_batch(columns, ["anchor", "recurs", "doc_id", "span"])
+                # Overlapping parts keep the hashes of even a very long text small.
+                for first in range(0, len(symbols), REGION_SUFFIXES):
+                    part = symbols[first : first + REGION_SUFFIXES + window - 1]
+                    yield anchor_rows(part, bounds - first, batch["doc_id"][rows].to_numpy())
 
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

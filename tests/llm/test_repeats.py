@@ -3,6 +3,7 @@ from hashlib import sha256
 from itertools import groupby
 
 import pytest
+import xxhash
 
 from forwardbook.llm import repeats
 from tests.llm.corpora import AWKWARD_ROWS, documents, prose
@@ -86,6 +87,15 @@ def test_awkward_and_empty_tables(awkward_docs, no_docs, window, by_words):
     assert remove(no_docs, window, by_words) == {}
 
 
+@pytest.mark.parametrize("window, by_words", [(50, True), (100, False)])
+def test_an_id_with_several_texts_stands_for_one_of_them(spark, window, by_words):
+    rivals = [prose(1, 200), prose(2, 60), prose(3, 10)]
+    others = {0: prose(2, 60), 2: prose(1, 200), 3: "x " + prose(1, 90)}
+    chosen = min(rivals, key=lambda text: int.from_bytes(xxhash.xxh64_digest(text.encode(), 42), signed=True))
+    docs = documents(spark, [*others.items(), *((1, text) for text in rivals)])
+    assert remove(docs, window, by_words) == remove_by_brute_force(others | {1: chosen}, window, by_words)
+
+
 def test_passage_report_on_the_sample(spark, medium_dir, sample_texts):
     expected = remove_by_brute_force(sample_texts, 50, by_words=True)
     assert sorted(repeats.repeated_passage_report(spark, medium_dir).collect()) == [

@@ -25,6 +25,8 @@ from forwardbook.sources.store import ensure_checkpoint_dir
 
 SHINGLE_SEED = 42
 FANOUT = 4
+# Unrelated fingerprints are dealt into buckets of at most about this size.
+USUAL_BUCKET_ROWS = 512
 # The most fingerprints in one bucket, and about as many as one index holds.
 INDEX_ROWS = 100_000
 # The most pairs of a search and a node that are examined at once.
@@ -128,23 +130,23 @@ def link_buckets(rows: pa.Table, max_distance: int) -> pa.Table:
     return pa.table({"node": distinct[linked], "other": distinct[root][linked]})
 
 
-def deal_into_buckets(fingerprints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
+def deal_into_buckets(fingerprints: DataFrame, max_distance: int, bucket_rows: int, first_bits: int) -> DataFrame:
     """Put distinct fingerprints into buckets (mask, shared_bits) such that every close pair shares one.
 
-    The bits are cut into one more block than may differ, so a close pair agrees on a whole block. A bucket
-    with over ``bucket_rows`` rows is cut in the same way on its other bits, again and again, which loses no
-    pair. Fingerprints that are alone in a bucket are left out of it.
+    The bits are cut into one more block than may differ, so a close pair agrees on a whole block. The leading
+    ``first_bits`` of each block name a bucket. One with over ``bucket_rows`` rows is cut by whole blocks of its
+    other bits, again and again, which loses no pair. Fingerprints that are alone in a bucket are left out of it.
     """
 
+    def widen(mask: int) -> list[int]:
+        bits = np.int64(1) << np.arange(64)
+        blocks = np.array_split(bits[bits & mask == 0], max_distance + 1)
+        return [mask | np.bitwise_or.reduce(block if mask else block[:first_bits]) for block in blocks]
+
     @F.arrow_udf("array<long>")
     def wider_masks(masks: pa.Array) -> pa.Array:
         distinct, mask_at = np.unique(masks.to_numpy(), return_inverse=True)
-        bits = np.int64(1) << np.arange(64)
-        wider = [
-            [mask | np.bitwise_or.reduce(block) for block in np.array_split(bits[bits & mask == 0], max_distance + 1)]
-            for mask in distinct
-        ]
-        return pa.array(wider, pa.list_(pa.int64())).take(mask_at)
+        return pa.array([widen(mask) for mask in distinct], pa.list_(pa.int64())).take(mask_at)
 
     crowded = (F.col("group_size") > bucket_rows) & (64 - F.bit_count("mask") > max_distance)
     pending, settled = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), []
@@ -199,10 +201,11 @@ def group_near_duplicates(
         "doc_id", document_key().alias("document_key"), simhash(shingle_words).alias("fingerprint")
     ).checkpoint()
     fingerprints = rows.select("fingerprint").distinct().checkpoint()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket_rows = bucket_rows or min(max(fingerprints.count() // partitions, 500), INDEX_ROWS)
+    count, partitions = fingerprints.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket_rows = bucket_rows or min(max(count // partitions, 3 * USUAL_BUCKET_ROWS), INDEX_ROWS)
 
-    buckets = deal_into_buckets(fingerprints, max_distance, bucket_rows)
+    first_bits = max((count // USUAL_BUCKET_ROWS).bit_length(), 1)
+    buckets = deal_into_buckets(fingerprints, max_distance, bucket_rows, first_bits)
     indexes = max(8 * partitions, buckets.count() // INDEX_ROWS)
     links = (
         buckets.withColumn("index", F.pmod(F.xxhash64("mask", "shared_bits"), F.lit(indexes)))

@@ -88,7 +88,7 @@ def plan_merge(
         .checkpoint()
     )
 
-    state = look_up_state(store, versions.where(F.lit(trust_state)))
+    state = look_up_state(store, versions if trust_state else versions.limit(0))
     outcomes = (
         classify_versions(versions, state)
         .select(*VERSION, "outcome", "booking_month", "stored_month", "data_hash", "state")

@@ -426,6 +426,8 @@ def replace_together(
     staged.write.partitionBy("part").parquet(staging)
     files.createNewFile(own_folder.suffix("/_READY"))
     publish_staged(spark, store, staging, {table: replaced for table, (_, replaced) in replacements.items()})
+    # The marker goes first, so that a copy which is only half removed is never published again.
+    files.delete(own_folder.suffix("/_READY"), False)
     files.delete(own_folder, True)
 
 
@@ -475,10 +477,15 @@ def finish_interrupted_writes(
 def removable_folders(spark: SparkSession, store: str) -> DataFrame:
     """The ``path`` of each folder that no job will read again, for the housekeeping of the store's owner.
 
-    Those are the expired snapshot dates, and the staged copies of interrupted writes that have been finished.
+    Those are the expired snapshot dates, and what stopped jobs had staged, unless it still has to be published.
+    Ask only while no job is writing.
     """
-    files, pattern = hadoop_path(spark, f"{store}/_staged/*/_DONE")
-    paths = [entry.getPath().getParent().toString() for entry in files.globStatus(pattern) or []]
+    files, pattern = hadoop_path(spark, f"{store}/_staged/*")
+    paths = [
+        folder.toString()
+        for folder in [entry.getPath() for entry in files.globStatus(pattern) or []]
+        if files.exists(folder.suffix("/_DONE")) or not files.exists(folder.suffix("/_READY"))
+    ]
     for table in (COUNTRY_SNAPSHOT, TAG_SNAPSHOT):
         statuses = snapshot_statuses(spark, store, table)
         paths += [path for key, path in list_partitions(spark, store, table).items() if statuses.get(key) == "expired"]

@@ -52,14 +52,16 @@ def read_legacy_table(spark: SparkSession, old_store: str, table: Table) -> Data
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], table.schema)
-    in_files = [name for name in table.columns if name not in ("tenant_id", table.period)]
+    # Tasks get only these plain lists, so executors need not have this package installed.
+    in_folders = ["tenant_id", table.period]
+    in_files = [name for name in table.columns if name not in in_folders]
 
     def values_as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tenant, period, content in zip(*batch.columns):
+            for *keys, content in zip(*batch.columns):
                 for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
                     found = {RENAMED.get(name, name).replace("_", "").lower(): rows[name] for name in rows.column_names}
-                    columns = {"tenant_id": pa.repeat(tenant, len(rows)), table.period: pa.repeat(period, len(rows))}
+                    columns = {name: pa.repeat(key, len(rows)) for name, key in zip(in_folders, keys)}
                     for name in in_files:
                         columns[name] = found.get(name.replace("_", ""), pa.nulls(len(rows))).cast(pa.string())
                     yield pa.record_batch(columns)
@@ -72,7 +74,7 @@ def read_legacy_table(spark: SparkSession, old_store: str, table: Table) -> Data
         files.where(period.try_cast(table.schema[table.period].dataType).isNotNull())
         .select(F.when(escaped == EMPTY_FOLDER_VALUE, "").otherwise(tenant), period, "content")
         .toDF("tenant_id", "period", "content")
-        .mapInArrow(values_as_text, ", ".join(f"{name} string" for name in ["tenant_id", table.period, *in_files]))
+        .mapInArrow(values_as_text, ", ".join(f"{name} string" for name in [*in_folders, *in_files]))
         .select(*[F.col(field.name).cast(field.dataType) for field in table.schema])
     )
 

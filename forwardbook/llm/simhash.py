@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from forwardbook.functions.groups import with_group_aggregates
 from forwardbook.llm.texts import document_key, expand_ranges, with_documents
-from forwardbook.sources.store import ensure_checkpoint_dir
+from forwardbook.sources.store import BROADCAST_ROW_LIMIT, ensure_checkpoint_dir
 
 SHINGLE_SEED = 42
 FANOUT = 4
@@ -135,7 +135,7 @@ def deal_into_buckets(fingerprints: DataFrame, max_distance: int, bucket_rows: i
 
     The bits are cut into one more block than may differ, so a close pair agrees on a whole block. The leading
     ``first_bits`` of each block name a bucket. One with over ``bucket_rows`` rows is cut by whole blocks of its
-    other bits, again and again, which loses no pair. Fingerprints that are alone in a bucket are left out of it.
+    other bits, again and again, which loses no pair.
     """
 
     def widen(mask: int) -> list[int]:
@@ -148,16 +148,23 @@ def deal_into_buckets(fingerprints: DataFrame, max_distance: int, bucket_rows: i
         distinct, mask_at = np.unique(masks.to_numpy(), return_inverse=True)
         return pa.array([widen(mask) for mask in distinct], pa.list_(pa.int64())).take(mask_at)
 
-    crowded = (F.col("group_size") > bucket_rows) & (64 - F.bit_count("mask") > max_distance)
+    bucket = ["mask", "shared_bits"]
+    is_crowded = (F.col("count") > bucket_rows) & (64 - F.bit_count("mask") > max_distance)
     pending, settled = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), []
-    while not settled or not pending.isEmpty():
-        dealt = pending.select("fingerprint", F.explode(wider_masks("mask")).alias("mask"))
-        dealt = dealt.withColumn("shared_bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        sized = with_group_aggregates(dealt, ["mask", "shared_bits"], "fingerprint")
-        sized = sized.where(F.col("group_size").isNotNull()).checkpoint()
-        settled.append(sized.where(~crowded))
-        pending = sized.where(crowded)
-    return reduce(DataFrame.unionByName, settled).drop("group_size")
+    while True:
+        dealt = (
+            pending.select("fingerprint", F.explode(wider_masks("mask")).alias("mask"))
+            .withColumn("shared_bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+            .checkpoint()
+        )
+        crowded = dealt.groupBy(*bucket).count().where(is_crowded).checkpoint()
+        crowded_count = crowded.count()
+        if not crowded_count:
+            return reduce(DataFrame.unionByName, settled, dealt)
+        if crowded_count <= BROADCAST_ROW_LIMIT:
+            crowded = F.broadcast(crowded)
+        settled.append(dealt.join(crowded, bucket, "left_anti"))
+        pending = dealt.join(crowded, bucket, "left_semi")
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -167,11 +174,13 @@ def connect(links: DataFrame) -> DataFrame:
     needs few rounds even for long chains.
     """
     least_neighbour = F.min("other").alias("least")
+    # Links are narrow and are read often. One task per core keeps the shuffles' files few.
+    cores = links.sparkSession.sparkContext.defaultParallelism
     while True:
-        links = links.distinct().checkpoint()
+        links = links.distinct().checkpoint().coalesce(cores)
         back = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
         both_ways = links.select(F.inline(F.array(F.struct("node", "other"), back)))
-        around = with_group_aggregates(both_ways, ["node"], "other", least_neighbour).checkpoint()
+        around = with_group_aggregates(both_ways, ["node"], "other", least_neighbour).checkpoint().coalesce(cores)
         # In a finished star, only the centre has several neighbours, and they are all greater.
         if around.where(F.col("least") < F.col("node")).isEmpty():
             return links
@@ -200,7 +209,7 @@ def group_near_duplicates(
     rows = docs.select(
         "doc_id", document_key().alias("document_key"), simhash(shingle_words).alias("fingerprint")
     ).checkpoint()
-    fingerprints = rows.select("fingerprint").distinct().checkpoint()
+    fingerprints = rows.select("fingerprint").distinct().checkpoint().coalesce(spark.sparkContext.defaultParallelism)
     count, partitions = fingerprints.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucket_rows = bucket_rows or min(max(count // partitions, 3 * USUAL_BUCKET_ROWS), INDEX_ROWS)
 

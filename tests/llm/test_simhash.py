@@ -48,8 +48,9 @@ def test_the_index_finds_every_close_pair_once(monkeypatch, max_distance):
     ]
 
 
-@pytest.mark.parametrize("bucket_rows", [None, 25])
-def test_chains_and_a_crowd_of_near_copies_are_grouped_as_by_brute_force(spark, bucket_rows):
+@pytest.mark.parametrize("bucket_rows, broadcast_limit", [(None, 1000), (25, 50)])
+def test_chains_and_a_crowd_of_near_copies_match_brute_force(spark, monkeypatch, bucket_rows, broadcast_limit):
+    monkeypatch.setattr(simhash, "BROADCAST_ROW_LIMIT", broadcast_limit)
     words = prose(1, 900).split()
     texts = [" ".join(words[start : start + 400]) for start in range(150)]
     texts += [f"{prose(2, 150)} ending{number}" for number in range(150)] + [prose(seed, 30) for seed in range(3, 50)]

@@ -11,7 +11,7 @@ equals their generalised Jaccard similarity: the sum of the smaller weights over
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forwardbook.llm.texts import WORD
@@ -101,58 +101,5 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document, and show how its fingerprint answers to an edit and to an unrelated text.
-
-    The edit replaces the second half of a text by the beginning of the next document by ``doc_id``. The first
-    document follows the last. A null text counts as empty and a null id comes first. Of the rows that share
-    an id, that with the least text stands for the document.
-    """
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(
-        "doc_id", F.coalesce("doc_id", F.lit(-(2**63))).alias("place"), F.coalesce("text", F.lit("")).alias("text")
-    )
-
-    # Some documents, picked by hash, cut the ids into stripes. Each of them opens one stripe and is a guest at
-    # the end of the stripe before. Every document then has its successor at hand, after a single shuffle.
-    stripes = min(16 * int(spark.conf.get("spark.sql.shuffle.partitions")), 200_000)
-    picked = docs.select("place").orderBy(F.xxhash64("place")).limit(stripes).collect()
-    starts = sorted({docs.agg(F.min("place")).first()[0] or 0, *(row.place for row in picked)})
-    start_of = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<long>")
-    bisected = F.aggregate(
-        F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))]),
-        F.lit(0),
-        lambda low, step: F.when(F.get(start_of, low + step) <= F.col("place"), low + step).otherwise(low),
-    )
-    opens_stripe = start_of[F.col("stripe")] == F.col("place")
-    seat = ["stripe", "is_guest", "place"]
-    in_stripe = Window.partitionBy("stripe").orderBy("is_guest", "place")
-    replaced = F.floor(F.col("n_chars") / 2).cast("int")
-    texts = (
-        docs.withColumn("stripe", bisected)
-        .withColumn("is_guest", F.explode(F.when(opens_stripe, F.lit([False, True])).otherwise(F.lit([False]))))
-        .withColumn("stripe", F.pmod(F.col("stripe") - F.col("is_guest").cast("int"), F.lit(len(starts))))
-        .repartition("stripe")
-        .withColumn("copy", F.row_number().over(Window.partitionBy(*seat).orderBy("text")))
-        .where(F.col("copy") == 1)
-        .withColumns({"n_chars": F.length("text"), "next_text": F.lead("text").over(in_stripe)})
-        .withColumn("edited", F.concat(F.left("text", F.col("n_chars") - replaced), F.left("next_text", replaced)))
-    )
-
-    versions = texts.select(*seat, "doc_id", F.posexplode(F.array("text", "edited")).alias("version", "text"))
-    fingerprints = (
-        weighted_fingerprints(versions, [*seat, "doc_id", "version"])
-        .groupBy(*seat, "doc_id")
-        .agg(
-            F.min_by("fingerprint", "version").alias("fingerprint"),
-            F.max_by("fingerprint", "version").alias("edited_fingerprint"),
-        )
-        .withColumn("next_fingerprint", F.lead("fingerprint").over(in_stripe))
-        .withColumn("near_edited", likeness(F.col("fingerprint"), F.col("edited_fingerprint")))
-        .withColumn("near_next", likeness(F.col("fingerprint"), F.col("next_fingerprint")))
-        .where(~F.col("is_guest"))
-    )
-    edits = texts.where(~F.col("is_guest")).select(
-        "place", "doc_id", F.col("n_chars").cast("long"), F.sha2("edited", 256).alias("edited_sha256")
-    )
-    return edits.join(fingerprints.drop("doc_id"), "place").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"
-    )
+    """Every document's fingerprint of 64 samples. ``likeness`` compares any two of them, also across runs."""
+    return weighted_fingerprints(spark.read.parquet(f"{data_dir}/documents.parquet"))

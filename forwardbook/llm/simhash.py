@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forwardbook.functions.groups import with_group_aggregates
-from forwardbook.llm.texts import document_key, expand_ranges, with_documents
+from forwardbook.llm.texts import JOIN_SALTS, document_key, expand_ranges, with_documents
 from forwardbook.sources.store import BROADCAST_ROW_LIMIT, ensure_checkpoint_dir
 
 SHINGLE_SEED = 42
@@ -207,9 +207,17 @@ def group_near_duplicates(
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     rows = docs.select(
-        "doc_id", document_key().alias("document_key"), simhash(shingle_words).alias("fingerprint")
+        "doc_id",
+        document_key().alias("document_key"),
+        simhash(shingle_words).alias("fingerprint"),
+        (F.spark_partition_id() % JOIN_SALTS).alias("salt"),
     ).checkpoint()
-    fingerprints = rows.select("fingerprint").distinct().checkpoint().coalesce(spark.sparkContext.defaultParallelism)
+    fingerprints = (
+        rows.groupBy("fingerprint")
+        .agg(F.collect_set("salt").alias("salts"))
+        .checkpoint()
+        .coalesce(spark.sparkContext.defaultParallelism)
+    )
     count, partitions = fingerprints.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucket_rows = bucket_rows or min(max(count // partitions, 3 * USUAL_BUCKET_ROWS), INDEX_ROWS)
 
@@ -221,8 +229,14 @@ def group_near_duplicates(
         .groupBy("index")
         .applyInArrow(lambda table: link_buckets(table, max_distance), "node long, other long")
     )
-    stars = connect(links).withColumnRenamed("node", "fingerprint")
-    return rows.join(stars, "fingerprint", "left").select(
+    # A link is copied to each salt of its fingerprint, so the copies of one text never meet in one task.
+    stars = (
+        connect(links)
+        .withColumnRenamed("node", "fingerprint")
+        .join(fingerprints, "fingerprint")
+        .select("fingerprint", "other", F.explode("salts").alias("salt"))
+    )
+    return rows.join(stars, ["fingerprint", "salt"], "left").select(
         "doc_id", "document_key", "fingerprint", F.coalesce("other", "fingerprint").alias("component")
     )
 

@@ -86,3 +86,12 @@ def test_report_on_the_sample(spark, medium_dir, sample_texts):
         for group in plain_groups(fingerprints, 3)
         for doc_id in group
     )
+
+
+def test_copies_from_many_partitions_all_reach_their_component(spark):
+    texts = [prose(1, 3000), prose(1, 3000) + " and five more words here", prose(2, 50)]
+    docs = documents(spark, [(doc_id, texts[doc_id % 3]) for doc_id in range(90)]).repartition(7)
+    rows = simhash.group_near_duplicates(docs).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(90))
+    assert len({row.fingerprint for row in rows}) == 3
+    assert len({row.component for row in rows}) == len({(row.doc_id % 3 == 2, row.component) for row in rows}) == 2

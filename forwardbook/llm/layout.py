@@ -13,8 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forwardbook.llm.texts import WORD, document_key, with_documents
-from forwardbook.sources.store import ensure_checkpoint_dir
+from forwardbook.llm.texts import JOIN_SALTS, WORD, document_key, with_documents
+from forwardbook.sources.store import BROADCAST_ROW_LIMIT, ensure_checkpoint_dir
+
+# The repeats of one row are numbered in runs of this many, which go to different tasks.
+COPIES_PER_RUN = 1 << 14
 
 
 def with_offset(rows: DataFrame, group: str, order: list[str], amount: Column, seed: int = 0) -> DataFrame:
@@ -94,8 +97,9 @@ def assign_shards(docs: DataFrame, shards: int = 16, block_groups: int = 20_000)
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.unhex(F.sha2(content, 256)).alias("digest"),
+        (F.spark_partition_id() % JOIN_SALTS).alias("salt"),
     ).checkpoint()
-    groups = rows.groupBy("digest").agg(F.sum("size").alias("bytes"))
+    groups = rows.groupBy("digest").agg(F.sum("size").alias("bytes"), F.collect_set("salt").alias("salts"))
     groups = groups.withColumn("tier", F.floor(F.log2("bytes") / 4)).checkpoint()
 
     # Sizes within a tier differ by less than 16 times, so there are at most 16. Small tiers share a block.
@@ -105,9 +109,11 @@ def assign_shards(docs: DataFrame, shards: int = 16, block_groups: int = 20_000)
             passes.append([])
         passes[-1].append(tier)
 
+    none_placed = groups.select("digest", "bytes", "salts", F.lit(None).cast("int").alias("shard")).limit(0)
+
     def place_tiers(tiers: tuple[int, ...], group_count: int, total_bytes: int, loads: list[int]) -> DataFrame:
         def place_block(block: pa.Table) -> pa.Table:
-            block = block.select(["digest", "bytes"]).sort_by("digest")
+            block = block.select(["digest", "bytes", "salts"]).sort_by("digest")
             sizes = block["bytes"].to_pylist()
             block_bytes, lightest = sum(sizes), min(loads)
             share = [(load - lightest) * block_bytes // total_bytes for load in loads]
@@ -117,18 +123,20 @@ def assign_shards(docs: DataFrame, shards: int = 16, block_groups: int = 20_000)
             groups.where(F.col("tier").isin(*tiers))
             .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(math.ceil(group_count / block_groups))))
             .groupBy("block")
-            .applyInArrow(place_block, "digest binary, bytes long, shard int")
+            .applyInArrow(place_block, none_placed.schema)
             .checkpoint()
         )
 
     loads = [0] * shards
-    placed = [groups.select("digest", F.lit(0).alias("shard"), "bytes").limit(0)]
+    placed = [none_placed]
     for tiers, counts, sizes in (zip(*tiers) for tiers in passes):
         placed.append(place_tiers(tiers, sum(counts), sum(sizes), loads))
         for shard, added in placed[-1].groupBy("shard").sum("bytes").collect():
             loads[shard] += added
 
-    sharded = rows.join(reduce(DataFrame.unionByName, placed), "digest").drop("digest", "bytes").checkpoint()
+    # A group's shard is copied to each of its salts, so the copies of one text never meet in one task.
+    shard_of = reduce(DataFrame.unionByName, placed).select("digest", "shard", F.explode("salts").alias("salt"))
+    sharded = rows.join(shard_of, ["digest", "salt"]).drop("digest", "salt").checkpoint()
     return with_offset(sharded, "shard", ["document_key"], F.lit(1)).withColumnRenamed("offset", "slot")
 
 
@@ -298,7 +306,14 @@ def plan_mix(
         .withColumn("quota", F.ceil(F.col("target") / block_words))
         .checkpoint()
     )
-    documents = sized.join(sources, F.col("source").eqNullSafe(F.col("listed"))).drop("source", "listed").checkpoint()
+    # One source may hold much of the corpus, so its row goes to the documents, by broadcast or once per salt.
+    own_source = F.col("source").eqNullSafe(F.col("listed"))
+    if sources.count() <= BROADCAST_ROW_LIMIT:
+        documents = sized.join(F.broadcast(sources), own_source)
+    else:
+        salted = sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+        documents = sized.join(salted, own_source & (F.col("salt") == F.pmod(F.hash("document_key"), JOIN_SALTS)))
+    documents = documents.drop("source", "listed", "salt").checkpoint()
 
     # A document belongs to the block in which its middle lies.
     middle = F.col("epoch") * F.col("source_size") + F.col("offset") + F.col("size") / 2
@@ -407,7 +422,10 @@ def plan_batches(
         docs.select("doc_id", document_key().alias("document_key"), F.greatest(token_count, F.lit(0)).alias("tokens"))
         .groupBy("doc_id", "document_key", "tokens")
         .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(COPIES_PER_RUN))))
+        .repartition("document_key", "first_copy")
+        .withColumn("last_copy", F.least(F.col("first_copy") + COPIES_PER_RUN, "count") - 1)
+        .withColumn("copy", F.explode(F.sequence("first_copy", "last_copy")))
         .withColumn("last_token", F.greatest(F.col("tokens").cast("long") - 1, F.lit(0)))
         .withColumn("first_token", F.explode(F.sequence(F.lit(0), "last_token", F.lit(max_length))))
         .withColumn("n_tokens", F.least(F.col("tokens") - F.col("first_token"), F.lit(max_length)))

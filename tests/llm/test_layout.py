@@ -195,3 +195,23 @@ def test_batch_report_on_the_sample(spark, medium_dir, sample_texts):
     tokens = {doc_id: sum(row.n_tokens for row in members) for doc_id, members in grouped(rows, "doc_id").items()}
     assert tokens == {doc_id: len(text.encode().split()) for doc_id, text in sample_texts.items()}
     assert sum(row.padded_length for row in rows) < 1.15 * sum(tokens.values())
+
+
+def test_copies_from_many_partitions_keep_their_rows_and_share_a_shard(spark):
+    rows = [(doc_id, prose(doc_id if doc_id % 3 else 0, 20)) for doc_id in range(300)]
+    placed = layout.assign_shards(documents(spark, rows).repartition(7), shards=4).collect()
+    assert sorted(row.doc_id for row in placed) == list(range(300))
+    assert len({row.shard for row in placed if row.doc_id % 3 == 0}) == 1
+
+
+def test_sources_too_many_to_broadcast_give_the_same_mix(awkward_docs, monkeypatch):
+    weights = layout.rotating_weights(awkward_docs)
+    broadcast = sorted(layout.plan_mix(awkward_docs, weights).draws.collect())
+    monkeypatch.setattr(layout, "BROADCAST_ROW_LIMIT", 0)
+    assert sorted(layout.plan_mix(awkward_docs, weights).draws.collect()) == broadcast
+
+
+def test_repeats_of_one_row_are_numbered_without_gaps_across_runs(spark, monkeypatch):
+    monkeypatch.setattr(layout, "COPIES_PER_RUN", 4)
+    batches = layout.plan_batches(documents(spark, [(1, "a b")] * 9 + [(2, "c")] * 4)).collect()
+    assert sorted((row.doc_id, row.copy) for row in batches) == [(1, n) for n in range(9)] + [(2, n) for n in range(4)]

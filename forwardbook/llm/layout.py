@@ -5,6 +5,7 @@ All three jobs plan on one narrow row per document. The texts move only when a p
 
 import heapq
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from forwardbook.llm.texts import JOIN_SALTS, WORD, document_key, with_documents
 from forwardbook.sources.store import BROADCAST_ROW_LIMIT, ensure_checkpoint_dir
@@ -473,6 +475,61 @@ def batched_texts(docs: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def token_batches(
+    docs: DataFrame,
+    tokenizer_path: str,
+    pad_id: int,
+    max_length: int = 2048,
+    buckets: int = 16,
+    token_budget: int = 1 << 16,
+    seed: int = 0,
+) -> DataFrame:
+    """Tokenize ``docs`` and return one row per batch, as ``plan_batches`` forms them, ready for training.
+
+    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, which only the driver has to reach. A row
+    has ``batch_id``, ``padded_length`` and the ``sequences`` by ``slot``, each with ``doc_id``, ``copy``,
+    ``first_token``, ``n_tokens`` and its ``input_ids``, filled up with ``pad_id``.
+
+    Every token of every row is in exactly one batch, so null and empty texts are in none. The spelling of a
+    special token within a text is ordinary text. Ids may be null or repeated, and other columns are ignored.
+    """
+    # The size of a tokenizer depends on its vocabulary, not on the corpus.
+    definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
+
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True
+        for texts in batches:
+            encodings = (tokenizer.encode(text.as_py() or "", add_special_tokens=False) for text in texts)
+            yield pa.array([np.array(encoding.ids, np.int32) for encoding in encodings], pa.list_(pa.int32()))
+
+    ensure_checkpoint_dir(docs.sparkSession)
+    tokenized = docs.select("doc_id", "text", encode(F.make_valid_utf8("text")).alias("ids")).checkpoint()
+    plan = plan_batches(tokenized, F.size("ids"), max_length, buckets, token_budget, seed)
+
+    def sequence_from(first: Column) -> Column:
+        return F.struct(first.alias("first_token"), F.slice("ids", first + 1, max_length).alias("ids"))
+
+    first_tokens = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(max_length))
+    sequences = (
+        tokenized.where(F.size("ids") > 0)
+        .select(document_key().alias("document_key"), "ids")
+        .select("document_key", F.inline(F.transform(first_tokens, sequence_from)))
+        .dropDuplicates(["document_key", "first_token"])
+    )
+    padded = F.concat("ids", F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.size("ids")))
+    in_slot = F.struct("slot", "doc_id", "copy", "first_token", "n_tokens", padded.alias("input_ids"))
+    # The token budget bounds what a batch collects.
+    return (
+        plan.join(sequences, ["document_key", "first_token"])
+        .groupBy("batch_id", "padded_length")
+        .agg(F.sort_array(F.collect_list(in_slot)).alias("sequences"))
+    )
+
+
 def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The padded length, batch and slot of every sequence of every document."""
     return plan_batches(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("document_key")

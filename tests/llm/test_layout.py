@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -7,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from forwardbook.llm import layout
 from tests.llm.corpora import AWKWARD_ROWS, documents, prose
@@ -215,3 +217,23 @@ def test_repeats_of_one_row_are_numbered_without_gaps_across_runs(spark, monkeyp
     monkeypatch.setattr(layout, "COPIES_PER_RUN", 4)
     batches = layout.plan_batches(documents(spark, [(1, "a b")] * 9 + [(2, "c")] * 4)).collect()
     assert sorted((row.doc_id, row.copy) for row in batches) == [(1, n) for n in range(9)] + [(2, n) for n in range(4)]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder of tokenizers")
+@pytest.mark.parametrize("rows", [[*AWKWARD_ROWS, (9, "it ends with <|endoftext|>", "a")], []])
+def test_token_batches_decode_to_the_whole_texts(spark, rows):
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    tokenizer = Tokenizer.from_file(path)
+    pad_id = tokenizer.token_to_id("<|endoftext|>")
+    batches = layout.token_batches(documents(spark, rows), path, pad_id, 128, buckets=3, token_budget=1000).collect()
+    assert sorted(batch.batch_id for batch in batches) == list(range(len(batches)))
+    for batch in batches:
+        assert {len(sequence.input_ids) for sequence in batch.sequences} == {batch.padded_length}
+        assert len(batch.sequences) * batch.padded_length <= 1000
+
+    ids = defaultdict(list)
+    for sequence in sorted((row for batch in batches for row in batch.sequences), key=lambda row: row.first_token):
+        assert set(sequence.input_ids[sequence.n_tokens :]) <= {pad_id}
+        ids[sequence.doc_id, sequence.copy] += sequence.input_ids[: sequence.n_tokens]
+    decoded = Counter((doc_id, tokenizer.decode(own)) for (doc_id, _), own in ids.items())
+    assert decoded == Counter((doc_id, text) for doc_id, text, _ in rows if text)

@@ -1,8 +1,8 @@
 """Finding credentials in documents, also where they are wrapped in layers of encoding, and masking them.
 
 Each text starts a worklist. Every layer taken from it is scanned and then offered to the decoders, which
-put what they can unwrap back on the list: URL and Unicode escapes, base64, and compressed streams. The
-list runs until no decoder yields anything new. A layer knows where each of its characters came from, so
+put what they can unwrap back on the list: URL and Unicode escapes, UTF-16, base64, and compressed streams.
+The list runs until no decoder yields anything new. A layer knows where each of its characters came from, so
 findings are always reported as spans of the original text.
 
 The job is a single pass without a shuffle.
@@ -12,13 +12,14 @@ import binascii
 import bz2
 import html
 import lzma
+import math
 import re
 import unicodedata
 import zlib
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import unquote_plus
 
 import numpy as np
 import pyarrow as pa
@@ -47,12 +48,17 @@ INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 FULL_WIDTH = "\uff01-\uff5e"
 ESCAPE_START = re.compile(rf"[%\\&{INVISIBLE}{FULL_WIDTH}]")
 ESCAPE = re.compile(
-    r"(?P<url>%[0-9A-Fa-f]{2}(?:%[89ABab][0-9A-Fa-f]){0,3})"
+    r"(?P<url>%[0-9A-Fa-f]{2}(?:%[89ABab][0-9A-Fa-f]){0,3}"
+    # Forms write a space as a plus. Away from an escaped ":" or "=" it may be a digit of base64, and stays.
+    r"|\+(?=%3[ADad])|(?<=%3[ADad])\+)"
     r"|(?P<code>[%\\]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2})"
     r"|(?P<entity>&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon);)"
-    r"""|(?P<quoted>\\["'/\\])"""
+    r"""|(?P<quoted>\\["'/\\nrt])"""
     rf"|(?P<invisible>[{INVISIBLE}])|(?P<wide>[{FULL_WIDTH}])"
 )
+CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
+# ASCII that was saved as UTF-16, in either byte order, has a zero between its characters.
+UTF16 = re.compile(r"[\t-~](?:\x00[\t-~]){15,}")
 # Either base64 alphabet. The shortest secret takes 22 characters, and a full line may go on in the next one.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
 TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "\r\n=")
@@ -61,6 +67,16 @@ STREAM_START = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\A\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY)"
     rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
+DECOMPRESSORS = {
+    "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS | 16),
+    "zlib": zlib.decompressobj,
+    "deflate": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
+# Streams are read in pieces of this size. Zstandard takes no limit, but makes at most about 2 MB of one piece.
+PIECE_BYTES = 64
 
 FINDING = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("layers", pa.string())])
 SCAN = pa.struct([("secrets", pa.list_(FINDING)), ("masked_text", pa.string())])
@@ -96,14 +112,14 @@ class Layer:
 def unescape(match: re.Match) -> str:
     escape = match.group()
     if match.lastgroup == "url":
-        return unquote(escape, errors="surrogateescape")
+        return unquote_plus(escape, errors="surrogateescape")
     if match.lastgroup == "code":
         code_point = int(escape[2:], 16)
         return "\ufffd" if 0xD800 <= code_point <= 0xDFFF or code_point > 0x10FFFF else chr(code_point)
     if match.lastgroup == "entity":
         return html.unescape(escape)
     if match.lastgroup == "quoted":
-        return escape[1]
+        return CONTROL_ESCAPES.get(escape[1], escape[1])
     return unicodedata.normalize("NFKC", escape) if match.lastgroup == "wide" else ""
 
 
@@ -130,6 +146,15 @@ def escaped_layers(layer: Layer) -> Iterator[Layer]:
         yield layer.unwrap(line_start, line_end, "+".join(sorted(decoders)), ESCAPE.sub(unescape, line), sources)
 
 
+def utf16_layers(layer: Layer) -> Iterator[Layer]:
+    """Each run of ASCII in UTF-16, without its zeros."""
+    if "\x00" not in layer.text:
+        return
+    for match in UTF16.finditer(layer.text):
+        places = np.arange(*match.span(), 2, dtype=np.int32)
+        yield layer.unwrap(*match.span(), "utf16", match.group()[::2], np.stack(layer.locate(places, places + 1)))
+
+
 def base64_layers(layer: Layer) -> Iterator[Layer]:
     """Each run of base64, decoded from all four alignments, since it may follow other letters directly."""
     for match in BASE64.finditer(layer.text):
@@ -137,41 +162,50 @@ def base64_layers(layer: Layer) -> Iterator[Layer]:
         for skipped in range(4):
             aligned = digits[skipped:]
             data = binascii.a2b_base64((aligned[:-1] if len(aligned) % 4 == 1 else aligned) + "==")
-            # ASCII that was saved as UTF-16 has a zero in every other byte.
-            data = data if any(data[1::2]) else data[::2]
             yield layer.unwrap(*match.span(), "base64", data.decode(errors="surrogateescape"))
 
 
-def decompress(codec: str, stream: memoryview, max_bytes: int) -> tuple[bytes, bytes]:
-    """Up to ``max_bytes`` of a stream's content, and the bytes that follow the stream if its end was reached."""
-    if codec == "zstd":
-        # Only the reader takes a limit, and only the decompressor tells where the stream ends.
-        content = zstandard.ZstdDecompressor().stream_reader(stream).read(max_bytes)
-        if len(content) == max_bytes:
-            return content, b""
-        decompressor = zstandard.ZstdDecompressor().decompressobj()
-        return decompressor.decompress(stream), decompressor.unused_data
-    if codec == "bzip2":
-        decompressor = bz2.BZ2Decompressor()
-    elif codec == "xz":
-        decompressor = lzma.LZMADecompressor(memlimit=1 << 27)
-    else:
-        decompressor = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    return decompressor.decompress(stream, max_bytes), decompressor.unused_data
+def decompress(codec: str, stream: memoryview, max_bytes: int, intact: float = math.inf) -> tuple[bytes, int | None]:
+    """Up to ``max_bytes`` of a stream's content, and the stream's length if its end was reached.
+
+    A damaged stream gives what precedes the damage, because a wrong checksum hides nothing from a reader.
+    For that it is read again, byte by byte after the ``intact`` ones.
+    """
+    decompressor, content, done = DECOMPRESSORS[codec](), bytearray(), 0
+    while done < len(stream) and len(content) < max_bytes and not decompressor.eof:
+        piece = stream[done : done + (PIECE_BYTES if done < intact else 1)]
+        limit = () if codec == "zstd" else (max_bytes - len(content),)
+        try:
+            content += decompressor.decompress(piece, *limit)
+        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+            if done >= intact or codec == "deflate":
+                return bytes(content), None
+            return decompress(codec, stream, max_bytes, intact=done)
+        done += len(piece)
+    return bytes(content[:max_bytes]), done - len(decompressor.unused_data) if decompressor.eof else None
 
 
 def compressed_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    """The content of each compressed stream in a decoded layer, up to ``max_bytes``. Broken streams yield nothing."""
+    """The content of each compressed stream in a decoded layer, up to ``max_bytes`` of each.
+
+    Bare deflate has no leading bytes to know it by, so it counts only if it takes up exactly the whole layer.
+    """
     data = layer.text.encode(errors="surrogateescape")
-    for match in STREAM_START.finditer(data):
-        try:
-            content, rest = decompress(match.lastgroup, memoryview(data)[match.start() :], max_bytes)
-        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+    streams = [("deflate", 0), *((match.lastgroup, match.start()) for match in STREAM_START.finditer(data))]
+    character_ends = None
+    for codec, first_byte in streams:
+        content, length = decompress(codec, memoryview(data)[first_byte:], max_bytes)
+        if len(content) == max_bytes:
+            # Nothing after this can be cleared. One character per byte lets the content's length show that.
+            yield layer.unwrap(0, len(layer.text), codec, content.decode("ascii", "surrogateescape"))
+            return
+        if not content or (codec == "deflate" and length != len(data)):
             continue
-        # Content that was cut off keeps one character per byte, so that its length shows it.
-        text = content.decode("ascii" if len(content) == max_bytes else "utf-8", "surrogateescape")
-        start, end = (len(data[:at].decode(errors="surrogateescape")) for at in (match.start(), len(data) - len(rest)))
-        yield layer.unwrap(start, min(end, len(layer.text)), match.lastgroup, text)
+        if character_ends is None:
+            character_ends = np.cumsum([len(character.encode(errors="surrogateescape")) for character in layer.text])
+        last_byte = first_byte + length - 1 if length else len(data) - 1
+        start, last = np.searchsorted(character_ends, [first_byte, last_byte], "right")
+        yield layer.unwrap(start, last + 1, codec, content.decode(errors="surrogateescape"))
 
 
 def scan_text(text: str, max_expansion: int) -> list[tuple[str, int, int, str]]:
@@ -186,7 +220,7 @@ def scan_text(text: str, max_expansion: int) -> list[tuple[str, int, int, str]]:
                     start, end = layer.locate(*match.span())
                     findings.setdefault((int(start), KINDS.index(kind), int(end)), layer.decoders)
 
-        decoders = [escaped_layers(layer), base64_layers(layer)]
+        decoders = [escaped_layers(layer), utf16_layers(layer), base64_layers(layer)]
         if layer.decoders:
             decoders.append(compressed_layers(layer, allowance + 1))
         for inner in (inner for decoder in decoders for inner in decoder):

@@ -17,7 +17,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~toxicity.is_held_out())
     model = toxicity.train_toxicity(docs, labels)
-    return docs.where(toxicity.toxicity_score(model) < toxicity.TOXIC_FROM)
+    scored = toxicity.score_toxicity(docs.select("text", F.struct("*").alias("document")), model)
+    return scored.where(F.col("score") < toxicity.TOXIC_FROM).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -37,25 +37,26 @@ def with_neighbour(versions: DataFrame, name: str, column: str, look_ahead: bool
 
     One window per booking would do, but a faulty source can save one booking so often that it holds a
     large part of the feed, and all of that would be sorted by one task. So each history is cut into
-    hours. Versions look for their neighbour within their hour, and only the hour's first version, its
-    delegate, meets the booking's other delegates to fetch the value with which the hour opens.
+    minutes. Versions look for their neighbour within their minute, and only the minute's first version,
+    its delegate, meets the booking's other delegates to fetch the value with which the minute opens.
+    That spreads a burst of saves, and a booking has at most about half a million delegates per year.
     """
     order = F.desc("modified_at") if look_ahead else F.asc("modified_at")
-    hour = Window.partitionBy(*BOOKING, "hour").orderBy(order)
-    whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Delegates have a null venue and so come together. All other versions stay with their hour.
-    across_hours = Window.partitionBy(*BOOKING, "venue").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_in_hour = F.last(column, ignorenulls=True).over(hour.rowsBetween(Window.unboundedPreceding, -1))
-    from_delegate = F.first("opening").over(hour.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    minute = Window.partitionBy(*BOOKING, "minute").orderBy(order)
+    whole_minute = minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Delegates have a null venue and so come together. All other versions stay with their minute.
+    across_minutes = Window.partitionBy(*BOOKING, "venue").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_in_minute = F.last(column, ignorenulls=True).over(minute.rowsBetween(Window.unboundedPreceding, -1))
+    from_delegate = F.first("opening").over(minute.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     after_delegate = F.when(F.col("venue").isNotNull(), F.col(column))
     return (
-        versions.withColumn("hour", F.floor(F.unix_seconds("modified_at") / 3600))
-        .withColumn("venue", F.when(F.row_number().over(hour) > 1, F.col("hour")))
-        # An hour closes with the last value after its delegate or, in most hours, with the delegate's own.
-        .withColumn("closing", F.last(after_delegate, ignorenulls=True).over(whole_hour))
-        .withColumn("opening", F.last(F.coalesce("closing", column), ignorenulls=True).over(across_hours))
-        .withColumn(name, F.coalesce(earlier_in_hour, from_delegate))
-        .drop("hour", "venue", "closing", "opening")
+        versions.withColumn("minute", F.floor(F.unix_seconds("modified_at") / 60))
+        .withColumn("venue", F.when(F.row_number().over(minute) > 1, F.col("minute")))
+        # A minute closes with the last value after its delegate or, in most minutes, with the delegate's own.
+        .withColumn("closing", F.last(after_delegate, ignorenulls=True).over(whole_minute))
+        .withColumn("opening", F.last(F.coalesce("closing", column), ignorenulls=True).over(across_minutes))
+        .withColumn(name, F.coalesce(earlier_in_minute, from_delegate))
+        .drop("minute", "venue", "closing", "opening")
     )
 
 

@@ -105,7 +105,8 @@ def test_outcomes_equal_a_replay_one_version_at_a_time(spark):
     assert actual == sorted(expected)
 
 
-def test_a_hot_booking_is_spread_over_tasks(spark):
+@pytest.mark.parametrize("millis_apart, most_rows", [(10_000, 40_000), (18, 50_000)], ids=["for weeks", "in one hour"])
+def test_a_hot_booking_is_spread_over_tasks(spark, millis_apart, most_rows):
     # Spark would merge partitions this small, and so hide how the rows were spread.
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "8")
@@ -114,12 +115,12 @@ def test_a_hot_booking_is_spread_over_tasks(spark):
         "id",
         F.lit(1).alias("enquiry_no"),
         F.lit("acme").alias("tenant_id"),
-        F.timestamp_seconds(F.col("id") * 10).alias("modified_at"),
+        F.timestamp_millis(F.col("id") * millis_apart).alias("modified_at"),
     )
     linked = with_neighbour(versions, "previous", "id")
     is_wrong = F.coalesce("previous", F.lit(-1)) != F.col("id") - 1
     tasks = linked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count_if(is_wrong).alias("wrong"))
-    assert all(task.rows < 40_000 and task.wrong == 0 for task in tasks.collect())
+    assert all(task.rows < most_rows and task.wrong == 0 for task in tasks.collect())
 
 
 def test_group_aggregates_reach_every_row_of_a_hot_group_once(spark):

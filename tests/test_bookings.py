@@ -76,12 +76,14 @@ def test_bad_versions_leave_a_booking_standing_and_tenants_never_mix(spark):
 
 def test_outcomes_equal_a_replay_one_version_at_a_time(spark):
     feeds = hostile_feeds(seed=11)
-    # One booking is also saved many times an hour, with whole hours of failed versions in between.
-    for minute in range(0, 600, 7):
-        at = f"2026-02-01 {minute // 60:02}:{minute % 60:02}"
-        departs = None if minute // 60 in (0, 3, 4) or minute % 5 == 0 else "2026-06-15"
-        value = minute // 20 % 3
-        feeds.save(999, at, f"2025-1{minute // 200}-01", departs, {"IN": value}, pax=int(departs is None))
+    # One booking is also saved many times an hour and another many times a minute, with whole hours or
+    # minutes of failed versions in between.
+    for tick in range(0, 600, 7):
+        clock = f"{tick // 60:02}:{tick % 60:02}"
+        departs = None if tick // 60 in (0, 3, 4) or tick % 5 == 0 else "2026-06-15"
+        value = tick // 20 % 3
+        for enquiry_no, at in [(999, f"2026-02-01 {clock}"), (998, f"2026-02-01 09:{clock}")]:
+            feeds.save(enquiry_no, at, f"2025-1{tick // 200}-01", departs, {"IN": value}, pax=int(departs is None))
     versions = assemble_versions(*feeds.frames(spark))
 
     expected, stored = [], {}

@@ -3,7 +3,8 @@
 Each text starts a worklist. Every layer taken from it is scanned and then offered to the decoders, which
 put what they can unwrap back on the list: URL and Unicode escapes, UTF-16, base64, and compressed streams.
 The list runs until no decoder yields anything new. A layer knows where each of its characters came from, so
-findings are always reported as spans of the original text.
+findings are always reported as spans of the original text. A long stream is scanned in overlapping parts as it
+is decompressed, so its content never has to fit into memory.
 
 The job is a single pass without a shuffle.
 """
@@ -18,7 +19,9 @@ import unicodedata
 import zlib
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
+from typing import NamedTuple
 from urllib.parse import unquote_plus
 
 import numpy as np
@@ -75,8 +78,16 @@ DECOMPRESSORS = {
     "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
     "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
-# Streams are read in pieces of this size. Zstandard takes no limit, but makes at most about 2 MB of one piece.
+# Streams are read in pieces of this size. Only bzip2 can make more than about 2 MB of one, and is held to that.
 PIECE_BYTES = 64
+OUTPUT_BYTES = 1 << 21
+# The most that deflate can shrink anything, even a run of one byte. Decompression bombs are measured against it.
+DEFLATE_RATIO = 1032
+# The parts of a long stream overlap by at least this much, and each starts where no encoded run goes on.
+OVERLAP_BYTES = 1 << 16
+UP_TO_LAST_BREAK = re.compile(rb"(?s).*(?:[\t ,<>(){}\[\]|]|\x00\x00|\n(?<![A-Za-z0-9+/_\x00\r-]{60}\n))")
+# An unbroken run must be decoded in one piece, for which a part may grow to this many times its size.
+LONGEST_RUN_PARTS = 4
 
 FINDING = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("layers", pa.string())])
 SCAN = pa.struct([("secrets", pa.list_(FINDING)), ("masked_text", pa.string())])
@@ -88,6 +99,7 @@ class Layer:
 
     If it maps character by character, ``sources`` holds each character's own start and end in the document.
     Bytes that are not UTF-8 are kept as lone surrogates, so that a later decoder can have them back.
+    ``opaque`` tells that some of what those characters encode could not be unwrapped.
     """
 
     text: str
@@ -95,6 +107,7 @@ class Layer:
     end: int
     decoders: tuple[str, ...] = ()
     sources: np.ndarray | None = None
+    opaque: bool = False
 
     def locate(self, start, end):
         """Where a span of this layer lies in the document. Also takes arrays of spans."""
@@ -109,6 +122,21 @@ class Layer:
         return Layer(text, int(first), int(last), (*self.decoders, decoder), sources)
 
 
+@dataclass
+class Allowance:
+    """How many more bytes may be unfolded before the rest counts as a decompression bomb."""
+
+    left: int
+
+
+class Output(NamedTuple):
+    """Some of a stream's content, how many of the stream's bytes have been read, and whether those are all."""
+
+    content: bytes
+    read: int
+    ended: bool
+
+
 def unescape(match: re.Match) -> str:
     escape = match.group()
     if match.lastgroup == "url":
@@ -165,75 +193,152 @@ def base64_layers(layer: Layer) -> Iterator[Layer]:
             yield layer.unwrap(*match.span(), "base64", data.decode(errors="surrogateescape"))
 
 
-def decompress(codec: str, stream: memoryview, max_bytes: int, intact: float = math.inf) -> tuple[bytes, int | None]:
-    """Up to ``max_bytes`` of a stream's content, and the stream's length if its end was reached.
+def decompress(codec: str, stream: memoryview, intact: float = math.inf, given: int = 0) -> Iterator[Output]:
+    """A stream's content, a little at a time.
 
-    A damaged stream gives what precedes the damage, because a wrong checksum hides nothing from a reader.
-    For that it is read again, byte by byte after the ``intact`` ones.
+    A damaged stream gives what precedes the damage, because a wrong checksum hides nothing from a reader. For that
+    it is read again, byte by byte after the ``intact`` ones, leaving out the content that was already ``given``.
     """
-    decompressor, content, done = DECOMPRESSORS[codec](), bytearray(), 0
-    while done < len(stream) and len(content) < max_bytes and not decompressor.eof:
-        piece = stream[done : done + (PIECE_BYTES if done < intact else 1)]
-        limit = () if codec == "zstd" else (max_bytes - len(content),)
+    decompressor, done, made, fed, pending = DECOMPRESSORS[codec](), 0, 0, 0, False
+    limit = (OUTPUT_BYTES,) if codec == "bzip2" else ()
+    while (pending or done < len(stream)) and not decompressor.eof:
+        piece = b""
+        if not pending:
+            fed, piece = done, stream[done : done + (PIECE_BYTES if done < intact else 1)]
         try:
-            content += decompressor.decompress(piece, *limit)
+            content = decompressor.decompress(piece, *limit)
         except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-            if done >= intact or codec == "deflate":
-                return bytes(content), None
-            return decompress(codec, stream, max_bytes, intact=done)
+            if intact == math.inf and codec != "deflate":
+                yield from decompress(codec, stream, intact=fed, given=made)
+            return
         done += len(piece)
-    return bytes(content[:max_bytes]), done - len(decompressor.unused_data) if decompressor.eof else None
+        yield Output(content[max(given - made, 0) :], done - len(decompressor.unused_data), decompressor.eof)
+        made += len(content)
+        pending = codec == "bzip2" and len(content) == OUTPUT_BYTES
 
 
-def compressed_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    """The content of each compressed stream in a decoded layer, up to ``max_bytes`` of each.
+def measure(codec: str, stream: memoryview, max_bytes: int, max_ratio: int = 0) -> tuple[int, int, bool]:
+    """The size of a stream's content, the bytes read, and whether its end was reached.
 
-    Bare deflate has no leading bytes to know it by, so it counts only if it takes up exactly the whole layer.
+    Reading stops where the content exceeds both ``max_bytes`` and ``max_ratio`` times the bytes read.
+    """
+    size, read, ended = 0, 0, False
+    for content, read, ended in decompress(codec, stream):
+        size += len(content)
+        if size > max(max_bytes, max_ratio * read):
+            break
+    return size, read, ended
+
+
+def stream_starts(data: bytes) -> list[tuple[str, int]]:
+    """The codec and first byte of each possible stream. Bare deflate has no leading bytes to know it by."""
+    return [("deflate", 0), *((match.lastgroup, match.start()) for match in STREAM_START.finditer(data))]
+
+
+def next_part_start(part: bytes, allowance: Allowance) -> int:
+    """From where the next part must repeat ``part``, so that it holds all of an encoded run or stream that goes on."""
+    end = len(part) - OVERLAP_BYTES
+    for codec, first_byte in reversed(stream_starts(part)):
+        if first_byte < end:
+            size, read, _ = measure(codec, memoryview(part)[first_byte:], allowance.left)
+            allowance.left -= size
+            if first_byte + read == len(part) or allowance.left < 0:
+                end = first_byte
+    before = UP_TO_LAST_BREAK.match(part, 0, end)
+    return before.end() if before else 0
+
+
+def in_parts(outputs: Iterator[Output], part_bytes: int, allowance: Allowance) -> Iterator[tuple[bytes, bool]]:
+    """A stream's content in overlapping parts, and whether each tears a run that is too long to be held."""
+    held, due = bytearray(), part_bytes
+    for output in outputs:
+        if len(held) > due and output.content:
+            part = bytes(held)
+            start = next_part_start(part, allowance)
+            if start or len(part) > LONGEST_RUN_PARTS * part_bytes:
+                yield part, not start
+                del held[: start or -OVERLAP_BYTES]
+            due = len(held) + part_bytes
+        held += output.content
+    yield bytes(held), False
+
+
+def compressed_layers(layer: Layer, part_bytes: int, allowance: Allowance, max_ratio: int) -> Iterator[Layer]:
+    """The content of each compressed stream in a decoded layer, in parts of about ``part_bytes``.
+
+    Each stream tops the allowance up to ``max_ratio`` times its length, so a bomb does not starve those after it.
+    Bare deflate counts only if it takes up exactly the whole layer.
     """
     data = layer.text.encode(errors="surrogateescape")
-    streams = [("deflate", 0), *((match.lastgroup, match.start()) for match in STREAM_START.finditer(data))]
     character_ends = None
-    for codec, first_byte in streams:
-        content, length = decompress(codec, memoryview(data)[first_byte:], max_bytes)
-        if len(content) == max_bytes:
-            # Nothing after this can be cleared. One character per byte lets the content's length show that.
-            yield layer.unwrap(0, len(layer.text), codec, content.decode("ascii", "surrogateescape"))
-            return
-        if not content or (codec == "deflate" and length != len(data)):
+    for codec, first_byte in stream_starts(data):
+        stream = memoryview(data)[first_byte:]
+        size, read, ended = measure(codec, stream, allowance.left, max_ratio)
+        exceeds = size > max(allowance.left, max_ratio * read)
+        if not size or (codec == "deflate" and not exceeds and not (ended and read == len(data))):
             continue
-        if character_ends is None:
-            character_ends = np.cumsum([len(character.encode(errors="surrogateescape")) for character in layer.text])
-        last_byte = first_byte + length - 1 if length else len(data) - 1
-        start, last = np.searchsorted(character_ends, [first_byte, last_byte], "right")
-        yield layer.unwrap(start, last + 1, codec, content.decode(errors="surrogateescape"))
+        allowance.left = max(allowance.left, max_ratio * read)
+        start, last = 0, len(layer.text) - 1
+        if layer.sources is not None:
+            if character_ends is None:
+                character_ends = np.cumsum([len(char.encode(errors="surrogateescape")) for char in layer.text])
+            last_byte = first_byte + read - 1 if ended else len(data) - 1
+            start, last = np.searchsorted(character_ends, [first_byte, last_byte], "right")
+        for part, torn in in_parts(decompress(codec, stream), part_bytes, allowance):
+            allowance.left -= len(part)
+            inner = layer.unwrap(start, last + 1, codec, part.decode(errors="surrogateescape"))
+            yield replace(inner, opaque=torn)
+            if allowance.left < 0:
+                yield replace(inner, text="", opaque=True)
+                break
+        if allowance.left < 0 and not max_ratio:
+            yield replace(layer, text="", opaque=True)
+            return
 
 
 def scan_text(text: str, max_expansion: int) -> list[tuple[str, int, int, str]]:
     """The findings in one text as (kind, start, end, layers), each through the fewest layers that show it."""
-    allowance = max_expansion * (len(text) + (1 << 19))
-    worklist, seen, findings = deque([Layer(text, 0, len(text))]), set(), {}
-    while worklist:
-        layer = worklist.popleft()
-        for kind, pattern in SECRET_PATTERNS.items():
-            for match in pattern.finditer(layer.text):
-                if kind != "assign" or len(match.group(2)) >= SHORTEST_ASSIGNED_VALUE:
-                    start, end = layer.locate(*match.span())
-                    findings.setdefault((int(start), KINDS.index(kind), int(end)), layer.decoders)
-
-        decoders = [escaped_layers(layer), utf16_layers(layer), base64_layers(layer)]
+    part_bytes, max_ratio = max_expansion * (len(text) + (1 << 19)), max_expansion * DEFLATE_RATIO
+    outside_streams, inside_streams = Allowance(part_bytes + max_ratio * len(text)), Allowance(part_bytes)
+    seen, findings = {}, {}
+
+    def report(kind: str, start: int, end: int, decoders: tuple[str, ...]) -> None:
+        key = (int(start), KINDS.index(kind), int(end))
+        findings[key] = min(findings.get(key, decoders), decoders, key=len)
+
+    # Each layer whose streams are being read has a worklist of its own, which is emptied before the next part is made.
+    stack = [(deque([Layer(text, 0, len(text))]), iter(()))]
+    while stack:
+        worklist, parts = stack[-1]
+        layer = worklist.popleft() if worklist else next(parts, None)
+        if layer is None:
+            stack.pop()
+            continue
+        if layer.opaque:
+            report(OPAQUE, layer.start, layer.end, layer.decoders)
         if layer.decoders:
-            decoders.append(compressed_layers(layer, allowance + 1))
-        for inner in (inner for decoder in decoders for inner in decoder):
             # The same text from the same place was reached by a cycle, or by decoding in another order.
-            identity = (inner.start, inner.end, xxhash.xxh3_128_digest(inner.text.encode(errors="surrogatepass")))
-            if identity in seen:
+            identity = (layer.start, layer.end, xxhash.xxh3_128_digest(layer.text.encode(errors="surrogatepass")))
+            if seen.get(identity, math.inf) <= len(layer.decoders):
                 continue
-            seen.add(identity)
-            if len(inner.text) > allowance:
-                findings.setdefault((inner.start, KINDS.index(OPAQUE), inner.end), inner.decoders)
+            seen[identity] = len(layer.decoders)
+
+        for kind, pattern in SECRET_PATTERNS.items():
+            for match in pattern.finditer(layer.text):
+                if kind != "assign" or len(match.group(2)) >= SHORTEST_ASSIGNED_VALUE:
+                    report(kind, *layer.locate(*match.span()), layer.decoders)
+
+        in_stream = len(stack) > 1
+        allowance = inside_streams if in_stream else outside_streams
+        for inner in chain(escaped_layers(layer), utf16_layers(layer), base64_layers(layer)):
+            allowance.left -= len(inner.text)
+            if allowance.left < 0:
+                report(OPAQUE, inner.start, inner.end, inner.decoders)
             else:
-                allowance -= len(inner.text)
                 worklist.append(inner)
+        if layer.decoders:
+            # A stream within a stream earns no allowance, or their ratios would multiply.
+            stack.append((deque(), compressed_layers(layer, part_bytes, inside_streams, 0 if in_stream else max_ratio)))
     return [(KINDS[kind], start, end, ">".join(path)) for (start, kind, end), path in sorted(findings.items())]
 
 
@@ -245,8 +350,9 @@ def find_secrets(docs: DataFrame, mask: str = "<SECRET>", max_expansion: int = 1
     is empty for a secret in plain sight. Behind escapes the span is the secret's own. Behind base64 or
     compression it is the whole encoded run. ``masked_text`` has ``mask`` for each stretch that spans cover.
 
-    All layers of a text together may be ``max_expansion`` times as long as the text plus half a megabyte.
-    That stops decompression bombs. What would go beyond is reported as ``opaque``, never passed as clean.
+    Streams are scanned in parts of ``max_expansion`` times the sum of the text's length and half a megabyte. One
+    that unfolds ``max_expansion`` times further than deflate ever can is a bomb. Its unread rest is reported as
+    ``opaque``, never passed as clean, and so is an unbroken run within a stream that is longer than four parts.
 
     Each row is scanned on its own, so ids may be null or repeated. A null text has no secrets and stays null.
     """

@@ -42,7 +42,7 @@ SECRET_PATTERNS = {
     "hex": re.compile(r"[0-9a-f]{16,}"),
 }
 SHORTEST_ASSIGNED_VALUE = 12
-# Encoded text that unfolds beyond a document's allowance cannot be cleared, so it is reported as this kind.
+# Where a caller limits decompression, what lies beyond the limit cannot be cleared and is reported as this kind.
 OPAQUE = "opaque"
 KINDS = [*SECRET_PATTERNS, OPAQUE]
 
@@ -51,7 +51,9 @@ INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 FULL_WIDTH = "\uff01-\uff5e"
 ESCAPE_START = re.compile(rf"[%\\&{INVISIBLE}{FULL_WIDTH}]")
 ESCAPE = re.compile(
-    r"(?P<url>%[0-9A-Fa-f]{2}(?:%[89ABab][0-9A-Fa-f]){0,3}"
+    # An escape character that was escaped again and again comes down to its last level in one step.
+    r"(?P<nested>%(?:25){2,}|&(?:amp;){2,})"
+    r"|(?P<url>%[0-9A-Fa-f]{2}(?:%[89ABab][0-9A-Fa-f]){0,3}"
     # Forms write a space as a plus. Away from an escaped ":" or "=" it may be a digit of base64, and stays.
     r"|\+(?=%3[ADad])|(?<=%3[ADad])\+)"
     r"|(?P<code>[%\\]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2})"
@@ -86,7 +88,9 @@ DEFLATE_RATIO = 1032
 # The parts of a long stream overlap by at least this much, and each starts where no encoded run goes on.
 OVERLAP_BYTES = 1 << 16
 UP_TO_LAST_BREAK = re.compile(rb"(?s).*(?:[\t ,<>(){}\[\]|]|\x00\x00|\n(?<![A-Za-z0-9+/_\x00\r-]{60}\n))")
-# An unbroken run must be decoded in one piece, for which a part may grow to this many times its size.
+# A part is this many times as long as the sum of its document and half a megabyte, unless a limit says otherwise.
+PART_EXPANSION = 16
+# An unbroken run must be decoded in one piece. Under a limit, a part may grow to this many times its size for that.
 LONGEST_RUN_PARTS = 4
 
 FINDING = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("layers", pa.string())])
@@ -126,7 +130,7 @@ class Layer:
 class Allowance:
     """How many more bytes may be unfolded before the rest counts as a decompression bomb."""
 
-    left: int
+    left: float
 
 
 class Output(NamedTuple):
@@ -139,6 +143,8 @@ class Output(NamedTuple):
 
 def unescape(match: re.Match) -> str:
     escape = match.group()
+    if match.lastgroup == "nested":
+        return "%25" if escape[0] == "%" else "&amp;"
     if match.lastgroup == "url":
         return unquote_plus(escape, errors="surrogateescape")
     if match.lastgroup == "code":
@@ -169,7 +175,7 @@ def escaped_layers(layer: Layer) -> Iterator[Layer]:
             start, end = match.span()
             starts[start:end], ends[start:end] = start, end
             stays[start + len(unescape(match)) : end] = False
-            decoders.add("url" if match.lastgroup == "url" else "unicode")
+            decoders.add("url" if match.lastgroup == "url" or match.group().startswith("%25") else "unicode")
         sources = np.stack(layer.locate(line_start + starts[stays], line_start + ends[stays]))
         yield layer.unwrap(line_start, line_end, "+".join(sorted(decoders)), ESCAPE.sub(unescape, line), sources)
 
@@ -217,7 +223,7 @@ def decompress(codec: str, stream: memoryview, intact: float = math.inf, given:
         pending = codec == "bzip2" and len(content) == OUTPUT_BYTES
 
 
-def measure(codec: str, stream: memoryview, max_bytes: int, max_ratio: int = 0) -> tuple[int, int, bool]:
+def measure(codec: str, stream: memoryview, max_bytes: float, max_ratio: int = 0) -> tuple[int, int, bool]:
     """The size of a stream's content, the bytes read, and whether its end was reached.
 
     Reading stops where the content exceeds both ``max_bytes`` and ``max_ratio`` times the bytes read.
@@ -255,10 +261,10 @@ def in_parts(outputs: Iterator[Output], part_bytes: int, allowance: Allowance) -
         if len(held) > due and output.content:
             part = bytes(held)
             start = next_part_start(part, allowance)
-            if start or len(part) > LONGEST_RUN_PARTS * part_bytes:
+            if start or (allowance.left < math.inf and len(part) > LONGEST_RUN_PARTS * part_bytes):
                 yield part, not start
                 del held[: start or -OVERLAP_BYTES]
-            due = len(held) + part_bytes
+            due = len(held) + (part_bytes if allowance.left < math.inf else max(part_bytes, len(held)))
         held += output.content
     yield bytes(held), False
 
@@ -296,10 +302,12 @@ def compressed_layers(layer: Layer, part_bytes: int, allowance: Allowance, max_r
             return
 
 
-def scan_text(text: str, max_expansion: int) -> list[tuple[str, int, int, str]]:
+def scan_text(text: str, max_expansion: int | None = None) -> list[tuple[str, int, int, str]]:
     """The findings in one text as (kind, start, end, layers), each through the fewest layers that show it."""
-    part_bytes, max_ratio = max_expansion * (len(text) + (1 << 19)), max_expansion * DEFLATE_RATIO
-    outside_streams, inside_streams = Allowance(part_bytes + max_ratio * len(text)), Allowance(part_bytes)
+    expansion = max_expansion or PART_EXPANSION
+    part_bytes, max_ratio = expansion * (len(text) + (1 << 19)), expansion * DEFLATE_RATIO
+    allowed = part_bytes if max_expansion else math.inf
+    outside_streams, inside_streams = Allowance(allowed + max_ratio * len(text)), Allowance(allowed)
     seen, findings = {}, {}
 
     def report(kind: str, start: int, end: int, decoders: tuple[str, ...]) -> None:
@@ -342,7 +350,7 @@ def scan_text(text: str, max_expansion: int) -> list[tuple[str, int, int, str]]:
     return [(KINDS[kind], start, end, ">".join(path)) for (start, kind, end), path in sorted(findings.items())]
 
 
-def find_secrets(docs: DataFrame, mask: str = "<SECRET>", max_expansion: int = 16) -> DataFrame:
+def find_secrets(docs: DataFrame, mask: str = "<SECRET>", max_expansion: int | None = None) -> DataFrame:
     """Add ``secrets`` and ``masked_text`` to each row of ``docs``, in place of any columns of those names.
 
     ``secrets`` lists structs of ``kind``, ``start``, ``end`` (code points, end exclusive) and ``layers``, by
@@ -350,11 +358,13 @@ def find_secrets(docs: DataFrame, mask: str = "<SECRET>", max_expansion: int = 1
     is empty for a secret in plain sight. Behind escapes the span is the secret's own. Behind base64 or
     compression it is the whole encoded run. ``masked_text`` has ``mask`` for each stretch that spans cover.
 
-    Streams are scanned in parts of ``max_expansion`` times the sum of the text's length and half a megabyte. One
-    that unfolds ``max_expansion`` times further than deflate ever can is a bomb. Its unread rest is reported as
-    ``opaque``, never passed as clean, and so is an unbroken run within a stream that is longer than four parts.
+    Every layer is unwrapped and every stream is read to its end, in parts, holding only an unbroken run whole. For
+    a corpus that may hold decompression bombs, ``max_expansion`` sets a limit: a stream that unfolds so many times
+    further than deflate ever can is left there. Its unread rest is reported as ``opaque``, never passed as clean,
+    and so is an unbroken run within a stream that is longer than four parts.
 
-    Each row is scanned on its own, so ids may be null or repeated. A null text has no secrets and stays null.
+    Each row is scanned on its own, so ids may be null or repeated. A null text has no secrets and stays null, and
+    an empty table gives no rows.
     """
 
     @F.arrow_udf(from_arrow_type(SCAN))

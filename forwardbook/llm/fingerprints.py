@@ -46,12 +46,16 @@ def bid(bits: Column, weight: Column, ceiling: Column) -> Column:
     )
 
 
-def weighted_fingerprints(docs: DataFrame, key: Sequence[str] = ("doc_id",), bands: int = 4) -> DataFrame:
+def weighted_fingerprints(
+    docs: DataFrame, key: Sequence[str] = ("doc_id",), bands: int = 4, bid_ceiling: float = BID_CEILING
+) -> DataFrame:
     """One row per ``key`` with the ``fingerprint`` of its whole ``text``: 16 samples per band, in hex.
 
     Null and blank texts share one fingerprint, which is like no other. Null is an ordinary key. Rows that
     share a key are one document, in which each word has its greatest count, so repeated rows change nothing.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
+
+    Bids that are sure to exceed ``bid_ceiling`` times the mean lowest bid are not worked out. At infinity all are.
     """
     keys = [f"key_{number}" for number in range(len(key))]
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
@@ -70,7 +74,7 @@ def weighted_fingerprints(docs: DataFrame, key: Sequence[str] = ("doc_id",), ban
         docs.select(*key, F.sort_array(F.transform(words, lambda word: F.xxhash64(word))))
         .toDF(*keys, "hashes")
         .withColumn("ends", run_ends)
-        .select(*keys, (BID_CEILING / F.greatest(F.size(hashes), F.lit(1))).alias("ceiling"), runs.alias("bag"))
+        .select(*keys, (bid_ceiling / F.greatest(F.size(hashes), F.lit(1))).alias("ceiling"), runs.alias("bag"))
     )
 
     samples = [f"sample_{number}" for number in range(BAND_SAMPLES)]

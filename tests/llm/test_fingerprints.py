@@ -4,7 +4,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from forwardbook.llm import fingerprints
 from forwardbook.llm.fingerprints import fingerprint_report, likeness, weighted_fingerprints
 from tests.llm.corpora import AWKWARD_ROWS, documents, prose
 
@@ -32,11 +31,10 @@ def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(spark
         assert estimate == pytest.approx(exact, abs=4 * math.sqrt(exact * (1 - exact) / 4096) + 1e-3)
 
 
-def test_skipping_hopeless_bids_changes_no_sample(spark, monkeypatch):
+def test_skipping_hopeless_bids_changes_no_sample(spark):
     docs = documents(spark, [(seed, prose(seed, 100 * seed, vocabulary=seed**2)) for seed in range(1, 40)])
     pruned = sorted(weighted_fingerprints(docs).collect())
-    monkeypatch.setattr(fingerprints, "BID_CEILING", 1e12)
-    assert sorted(weighted_fingerprints(docs).collect()) == pruned
+    assert sorted(weighted_fingerprints(docs, bid_ceiling=math.inf).collect()) == pruned
 
 
 def test_awkward_and_empty_tables(awkward_docs, no_docs):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forwardbook.llm.texts import JOIN_SALTS, WORD, document_key, with_documents
+from forwardbook.llm.texts import JOIN_SALTS, SPACE, WORD, document_key, with_documents
 from forwardbook.sources.store import BROADCAST_ROW_LIMIT, ensure_checkpoint_dir
 
 # The repeats of one row are numbered in runs of this many, which go to different tasks.
@@ -85,7 +85,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, block_groups: int = 20_000)
     The result has ``doc_id``, ``document_key``, ``size`` (the text's UTF-8 bytes plus a separator),
     ``text_crc32``, ``shard`` and ``slot``, which numbers a shard's rows from 0. A null text counts as empty.
     Ids may be null, and a repeated row gets a slot of its own. Reruns agree. A group of copies that is larger
-    than a fair share fills a shard alone, and the other shards are balanced among themselves.
+    than a fair share fills a shard alone, and the other shards are balanced among themselves. Other columns are
+    ignored, whatever their names, and an empty table gives no rows.
 
     Differencing takes the largest items first. To spread that over tasks, groups are taken in tiers of similar
     size, from heavy to light. A tier is cut into blocks of about ``block_groups``, and each block is differenced
@@ -274,7 +275,8 @@ def plan_mix(
     many more as keep them below ``shard_words``. Only the list of sources ever meets in one task.
 
     Null is an ordinary source and an ordinary id. A source without a positive weight has a target of 0. Texts
-    without words are never drawn. Rows that are equal in id and text count once.
+    without words are never drawn. Rows that are equal in id and text count once. Other columns are ignored,
+    whatever their names, and an empty table gives an empty mix.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -415,6 +417,7 @@ def plan_batches(
     The result has one row per sequence: ``doc_id``, ``document_key``, ``copy`` (which numbers repeated rows),
     ``first_token``, ``n_tokens``, ``padded_length``, ``batch_id`` and ``slot``, both gapless from 0. A null or
     empty document has one row with no tokens and no batch. Ids may be null. Reruns with the same ``seed`` agree.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("A batch needs at least one bucket, and room for a sequence of max_length")
@@ -458,23 +461,40 @@ def plan_batches(
 
 
 def batched_texts(docs: DataFrame, batches: DataFrame) -> DataFrame:
-    """Add each sequence's ``text``, its words joined by spaces, to ``batches`` that were planned by words."""
+    """Add each sequence's ``text`` and ``n_padding`` to ``batches`` that were planned by words.
+
+    A document is cut just before the first word of each sequence, so its sequences join up to exactly its text,
+    white space and all. A null or blank text is kept as it is. No documents give no rows.
+    """
     sequence = F.struct(*[name for name in batches.columns if name != "document_key"])
-    # A document is split into words once, however many sequences it has.
+    # A document is split into words once, however many sequences it has, and not at all if it has only one.
     per_document = batches.groupBy("document_key", "copy").agg(F.collect_list(sequence).alias("sequences"))
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0)
+    is_cut = F.size("sequences") > 1
+    words = F.when(is_cut, F.regexp_extract_all("text", F.lit(rf"{SPACE}*{WORD}{SPACE}*"), 0))
 
     def with_text(row: Column) -> Column:
         own_words = F.slice("words", (row.first_token + 1).cast("int"), row.n_tokens.cast("int"))
-        return row.withField("text", F.array_join(own_words, " "))
+        text = F.when(is_cut, F.array_join(own_words, "")).otherwise(F.col("text"))
+        return row.withField("n_padding", row.padded_length - row.n_tokens).withField("text", text)
 
     return (
         with_documents(per_document, docs.select("doc_id", "text"))
-        .select("sequences", words.alias("words"))
+        .select("sequences", "text", words.alias("words"))
         .select(F.inline(F.transform("sequences", with_text)))
     )
 
 
+def pack_documents(docs: DataFrame, max_length: int = 2048, buckets: int = 16, token_budget: int = 65536) -> DataFrame:
+    """The sequences of ``docs`` with their texts, laid out batch by batch and slot by slot, ready to be written.
+
+    The columns and the odd cases are those of ``plan_batches`` and ``batched_texts``.
+    """
+    sequences = batched_texts(docs, plan_batches(docs, None, max_length, buckets, token_budget))
+    # The token budget bounds a batch. Rows without one are spread out instead.
+    batch = F.coalesce("batch_id", F.xxhash64("doc_id", "copy"))
+    return sequences.repartition(batch).sortWithinPartitions("batch_id", "slot")
+
+
 def token_batches(
     docs: DataFrame,
     tokenizer_path: str,
@@ -531,5 +551,5 @@ def token_batches(
 
 
 def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The padded length, batch and slot of every sequence of every document."""
-    return plan_batches(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("document_key")
+    """All documents as padded batches: each sequence's text, padding, batch and slot."""
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -1,9 +1,11 @@
 import base64
+from collections import defaultdict
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import AWKWARD_ROWS, documents, prose
+from tests.support import data_files
 
 
 def run_stages(spark, tmp_path, docs, labels) -> dict[str, list]:
@@ -33,6 +35,21 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sorted(row.text for row in stages["packing"]) == sorted(row.text for row in stages["source_mixing"])
 
 
+def test_sequences_join_up_to_the_text_and_a_finished_stage_is_not_run_again(spark, tmp_path):
+    code = "\n\tdef f():\n    return 1\r\n\nNext  para \n"
+    texts = {1: code, 2: "".join(f"  {prose(line, 7)}\n" for line in range(1000))}
+    stages = run_stages(spark, tmp_path, documents(spark, list(texts.items())), [])
+    joined = defaultdict(str)
+    for row in sorted(stages["packing"], key=lambda row: row.first_token):
+        assert len(row.text.split()) + row.n_padding == row.padded_length
+        joined[row.doc_id, row.copy] += row.text
+    assert {(doc_id, text) for (doc_id, _), text in joined.items()} == set(texts.items())
+
+    files = data_files(tmp_path / "out")
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count() == len(stages["packing"])
+    assert data_files(tmp_path / "out") == files
+
+
 @pytest.mark.parametrize("rows, packed", [(AWKWARD_ROWS, {4, None, -7, 2**62}), ([], set())])
 def test_awkward_and_empty_tables(spark, tmp_path, rows, packed):
     stages = run_stages(spark, tmp_path, documents(spark, rows), [])

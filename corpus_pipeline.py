@@ -1,18 +1,20 @@
 """From raw documents to padded training batches.
 
-Each stage takes what the one before kept. All but the last return the columns of the documents.
+Each stage takes what the one before kept. All but the last return the columns of the documents, whatever other
+columns those have, and every stage makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forwardbook.llm import layout, secret_scan, simhash, toxicity
-from forwardbook.sources.store import new_output_dir
+from forwardbook.sources.store import hadoop_path, new_output_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn toxicity from the labelled ``docs`` that are not held out, and drop all that score 0.7 or more.
 
+    At most ``toxicity.ROWS_PER_CLASS`` documents of each class are learned from, and all are scored whole.
     Null and empty texts are scored like any text without a toxic word. Without labels, everything stays.
     """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~toxicity.is_held_out())
@@ -49,11 +51,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row per sequence, with its text, padded length, batch and slot.
+    """One row per sequence, with its text, padding, batch and slot. A document's sequences join up to its text.
 
     Each repeat of a document is packed on its own. A null or blank text has one row without a batch.
     """
-    return layout.batched_texts(docs, layout.plan_batches(docs))
+    return layout.pack_documents(docs)
 
 
 STAGES = [
@@ -69,11 +71,16 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
     """Apply all stages to the documents of ``data_dir``, and return the batches.
 
     Each stage's result is written as Parquet to a folder of its name under ``output_dir``, which defaults to a
-    new folder in ``spark.checkpoint.dir``, and is read from there by the next.
+    new folder in ``spark.checkpoint.dir``, and is read from there by the next. Given the ``output_dir`` of a run
+    that was stopped, the stages which that finished are not run again.
     """
     output_dir = output_dir or new_output_dir(spark, "corpus")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{output_dir}/{name}")
+        files, folder = hadoop_path(spark, f"{output_dir}/{name}")
+        if not files.exists(folder.suffix("/_SUCCESS")):
+            # A write that was stopped leaves a folder without data. One that has data is never written over.
+            mode = "errorifexists" if files.globStatus(folder.suffix("/part-*")) else "append"
+            stage(spark, docs, data_dir).write.parquet(f"{output_dir}/{name}", mode)
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs

@@ -10,9 +10,10 @@ they differ, the irregular group is walked token by token, and the shift is what
 Texts never move. Only the counts of linked id pairs are shuffled, after each task has summed its own.
 """
 
+import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import batched, chain, pairwise
@@ -22,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,20 +34,34 @@ from tokenizers import Tokenizer
 from forwardbook.llm.texts import expand_ranges, slices_by_size
 from forwardbook.sources.store import ensure_checkpoint_dir
 
-# The distinct words of this many bytes of text are tokenized once, and this many bytes are aligned at a time.
-VOCABULARY_BYTES, SLICE_BYTES = 1 << 25, 1 << 20
+# The distinct words of this many bytes of text are tokenized once. So many bytes are encoded, and aligned, at a time.
+VOCABULARY_BYTES, ENCODED_BYTES, SLICE_BYTES = 1 << 25, 1 << 12, 1 << 20
 # The end arrays are cut into lanes of this many tokens, which numpy advances side by side.
 LANE_TOKENS = 128
 # The most id pairs whose counts are sent to the tasks, at 17 bytes each.
 IN_MEMORY_PAIRS = 4_000_000
 # The bytes that a byte-level vocabulary writes as themselves. The others are written from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# How a byte-level tokenizer splits a text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Short words in Latin script, which every version of Unicode splits alike.
+PLAIN_WORD = re.compile(r"[\t\n -~\u00c0-\u024f]{1,64}")
+# A token that goes on across one of the places at which texts are cut into words.
+CROSSES_A_CUT = re.compile(rb"(?s)(?:[!-~]|[\xc3-\xdf].|\A[\x80-\xbf]) ")
 SUMMARY = pa.schema(
     dict.fromkeys(["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"], pa.int64())
     | {"groups_sha256": pa.string()}
 )
 
 
+def merges_by_rank(definition: dict) -> bool:
+    """Whether a byte-level tokenizer is the plain kind, whose ids alone tell the order of its merges."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    merged = [model["vocab"].get("".join(merge).replace(" ", "")) for merge in model.get("merges", [])]
+    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not definition["normalizer"]
+    return bool(is_plain and merged == list(range(256, 256 + len(merged))) and merged)
+
+
 def load_tokenizers(spark: SparkSession, byte_level_path: str, sentencepiece_path: str) -> Broadcast:
     """Send both tokenizers and the bytes of their tokens to the tasks. Only the driver has to reach the files.
 
@@ -64,9 +80,13 @@ def load_tokenizers(spark: SparkSession, byte_level_path: str, sentencepiece_pat
         return bytes.fromhex(piece[3:5]) if pieces.is_byte(token_id) else piece.replace("▁", " ").encode()
 
     spellings = [list(map(a_bytes, range(byte_level.get_vocab_size()))), list(map(b_bytes, range(len(pieces))))]
-    stay_in_words = not any(re.search(rb"\S ", token) for token in chain(*spellings))
+    stay_in_words = not any(map(CROSSES_A_CUT.search, chain(*spellings)))
+    has_ranks = merges_by_rank(json.loads(definition))
+    added = byte_level.get_added_tokens_decoder()
+    has_ranks &= all(token.special for token in added.values())
+    ranks = {token: number for number, token in enumerate(spellings[0]) if has_ranks and number not in added}
     tables = [pa.array(tokens, pa.large_binary()) for tokens in spellings]
-    return spark.sparkContext.broadcast((definition, model, tables, stay_in_words))
+    return spark.sparkContext.broadcast((definition, model, tables, stay_in_words, ranks))
 
 
 def offsets_of(values: pa.Array) -> np.ndarray:
@@ -108,11 +128,10 @@ class Tokens:
     bounds: np.ndarray
 
     @classmethod
-    def encode(cls, words: pa.Array, encoder: Callable[[tuple[str, ...]], list[list[int]]]) -> "Tokens":
-        ids = [np.zeros(0, np.int32)]
-        sizes = [0]
-        for some in batched(words.view(pa.large_string()).to_numpy(zero_copy_only=False), 4096):
-            encoded = encoder(some)
+    def encode(cls, words: pa.Array, encoder: Callable[[Iterable[str]], list[list[int]]]) -> "Tokens":
+        ids, sizes = [np.zeros(0, np.int32)], [0]
+        for some in slices_by_size(pc.binary_length(words), ENCODED_BYTES):
+            encoded = encoder(words[some].view(pa.large_string()).to_numpy(zero_copy_only=False))
             ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
             sizes.extend(map(len, encoded))
         return cls(np.concatenate(ids), np.cumsum(sizes))
@@ -206,13 +225,21 @@ def align_batches(
     batches: Iterator[pa.RecordBatch], tokenizers: Broadcast
 ) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
     """Slices of rows with the alignment of their ``text``. One that either tokenizer misspells has no tokens."""
-    definition, model, token_bytes, stay_in_words = tokenizers.value
+    definition, model, token_bytes, stay_in_words, ranks = tokenizers.value
     byte_level, pieces = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
     byte_level.no_truncation()
     byte_level.no_padding()
     byte_level.encode_special_tokens = True
+    by_rank = ranks and tiktoken.Encoding("A", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode_a(word: str) -> list[int]:
+        # Merging by rank gives the same ids in a quarter of the time.
+        if by_rank and PLAIN_WORD.fullmatch(word):
+            return by_rank.encode_ordinary(word)
+        return byte_level.encode(word, add_special_tokens=False).ids
+
     encoders = [
-        lambda words: [encoding.ids for encoding in byte_level.encode_batch_fast(words, add_special_tokens=False)],
+        lambda words: list(map(encode_a, words)),
         lambda words: pieces.encode([word[1:] for word in words], num_threads=1),
     ]
     sizes = [np.diff(offsets_of(table)) for table in token_bytes]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from forwardbook.functions.rules import HORIZON_MONTHS, REPORT_DATE, anniversaries, variance_pct
 from forwardbook.operators.bookings import build_facts
 from forwardbook.operators.positions import position_events, position_spans
+from forwardbook.operators.questions import DIMENSIONS, lowered, well_formed, with_meaning, with_terms
 from forwardbook.operators.reports import MEASURES, tenant_readiness, year_comparison
 from forwardbook.plans.snapshots import snapshot_country, snapshot_country_tag
 from forwardbook.schemas import (
@@ -37,9 +38,10 @@ from forwardbook.sources.store import (
 
 DIMENSION_FILTERS = ["tour_type", "tour_generic_code", "country_code"]
 FILTERS = [*DIMENSION_FILTERS, "tag_name"]
-BREAKDOWNS = [*FILTERS, "departure_month"]
+# The column that shows each dimension in a breakdown.
+BREAKDOWNS = {name: name for name in DIMENSIONS} | {"rdm": "departure_month"}
 # Questions that agree in these columns are about the same sums, however they are worded.
-MEANING = ["tenant_id", "filters", "breakdown", "rdms"]
+MEANING = ["tenant_id", "included", "excluded", "group_by"]
 
 WORD = r"[0-9]+\.[0-9]+|[\p{L}\p{M}\p{N}]+|%"
 NUMBER = r"\A[0-9]{1,4}(\.[0-9]{1,4})?\z"
@@ -63,7 +65,6 @@ WORDING = [
     ("filler", "", "on|or|our|overall|please|position|s|show|tag|tagged|the|to|total|tour|tours|trips|versus|vs"),
     ("filler", "", "we|what|where|with|year on year|yoy"),
 ]
-KINDS = [*FILTERS, "measure", "group", "rdm", "months_ahead", "below"]
 # Where several phrases fit the same words, the one from the later of these origins is meant.
 FROM_SNAPSHOTS, FROM_WORDING, FROM_GLOSSARY = range(3)
 
@@ -210,22 +211,18 @@ def known_phrases(position: DataFrame, glossary: DataFrame | None) -> DataFrame:
     )
     phrases = names.unionByName(wording)
     if glossary is not None:
-        listed = glossary.select("kind", "meanings", words, F.lit(FROM_GLOSSARY).alias("origin"))
+        listed = well_formed(glossary).select("kind", "meanings", words, F.lit(FROM_GLOSSARY).alias("origin"))
         phrases = phrases.unionByName(listed, allowMissingColumns=True)
     return phrases
 
 
-def interpret_questions(questions: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Read each question from left to right, always taking the longest phrase that fits.
+def read_questions(questions: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Add to each question what it means, as ``with_meaning`` describes it, going by the ``known_phrases``.
 
-    Returns the meanings found for each of the ``KINDS``, and the ``unknown_words`` that no phrase covers. Case is
-    ignored, except in short codes: 'IN' is a country, and 'in' is not. A question in capitals does not show which
-    is meant, so there such a word is unknown.
+    Case is ignored, except in short codes: 'IN' is a country, and 'in' is not. A question in capitals does not show
+    which is meant, so there such a word is unknown. So is a number of months that lies beyond the horizon.
     """
 
-    def lowered(words: Column) -> Column:
-        return F.transform(words, lambda word: F.lower(word))
-
     def with_placeholders(words: Column) -> Column:
         return F.transform(words, lambda word: F.regexp_replace(F.lower(word), NUMBER, "#"))
 
@@ -254,62 +251,76 @@ def interpret_questions(questions: DataFrame, phrases: DataFrame) -> DataFrame:
         .groupBy("question_id", "start")
         .agg(F.max(match).alias("best"), F.bool_or(may_be_a_word).alias("unsure"))
         .where(~(F.col("best.is_code") & F.col("unsure")))
-        .groupBy("question_id")
-        .agg(F.sort_array(F.collect_list("best")).alias("matches"))
+        .select("question_id", "best.*")
+    )
+    # So many months ahead are a filter on those months.
+    is_span, months = F.col("kind") == "months_ahead", F.get("meanings", 0).try_cast("int")
+    span = F.when(is_span, F.sequence(F.lit(1), months).cast("array<string>")).otherwise(F.col("meanings"))
+    matches = matches.where(~is_span | months.between(1, HORIZON_MONTHS)).withColumns(
+        {"kind": F.when(is_span, "rdm").otherwise(F.col("kind")), "meanings": span}
     )
+    return with_meaning(with_terms(questions, matches))
 
-    def take_unless_covered(taken: Column, match: Column) -> Column:
-        last = F.try_element_at(taken, F.lit(-1))
-        return F.when(match.start < last.start + last.length, taken).otherwise(F.array_append(taken, match))
 
-    def meanings_of(kind: str) -> Column:
-        found = F.flatten(F.filter("taken", lambda match: match.kind == kind)["meanings"])
-        return F.sort_array(F.array_distinct(F.coalesce(found, F.array()))).alias(kind)
+def values_of(entries: str, dimension: str) -> Column:
+    return F.filter(entries, lambda entry: entry.kind == dimension)["meaning"]
 
-    def is_unknown(word: Column, place: Column) -> Column:
-        is_covered = F.exists("taken", lambda match: place.between(match.start, match.start + match.length - 1))
-        return ~is_covered.eqNullSafe(True)
 
-    nothing = F.array().cast(matches.schema["matches"].dataType.simpleString())
-    return (
-        questions.join(matches, "question_id", "left")
-        .withColumn("taken", F.aggregate("matches", nothing, take_unless_covered))
-        .select(*QUESTIONS.fieldNames(), *map(meanings_of, KINDS), F.filter("words", is_unknown).alias("unknown_words"))
-    )
+def look_up_answers(questions: DataFrame, position: DataFrame, snapshot_date: date) -> DataFrame:
+    """Both years' totals per ``MEANING`` of some questions, per combination of ``items`` and per measure.
+
+    A question covers one *series* for each combination of the values that it names. Where it only excludes values,
+    it covers the unfiltered series, and theirs with a negative sign. That also holds for a tag: what is not tagged
+    is the country snapshot less the tag's part of the other.
+    """
 
+    def signed(values: Column, sign: int) -> Column:
+        return F.transform(values, lambda value: F.struct(value.alias("value"), F.lit(sign).alias("sign")))
 
-def look_up_answers(questions: DataFrame, position: DataFrame, snapshot_date: date) -> DataFrame:
-    """Both years' totals per ``MEANING`` of some interpreted questions, per ``item`` and per measure."""
-    # A shape says which dimensions are filtered and which is broken down. A tenant has 96 at most.
-    shapes = questions.select(
+    lookups = questions.select(*MEANING).distinct().withColumn("sign", F.lit(1))
+    for name in FILTERS:
+        included, excluded = values_of("included", name), values_of("excluded", name)
+        all_but = F.concat(signed(F.array(F.lit(None).cast("string")), 1), signed(excluded, -1))
+        parts = F.when(F.size(included) > 0, signed(F.array_except(included, excluded), 1)).otherwise(all_but)
+        lookups = lookups.withColumn("part", F.explode(parts))
+        lookups = lookups.withColumns({name: F.col("part.value"), "sign": F.col("sign") * F.col("part.sign")})
+
+    # A shape says which dimensions are filtered and which are broken down. A tenant has 512 at most.
+    shapes = lookups.select(
         "tenant_id",
-        "breakdown",
-        *[(F.size(name) > 0).alias(f"by_{name}") for name in FILTERS],
-        ((F.size("tag_name") > 0) | (F.col("breakdown") == "tag_name")).alias("has_tags"),
+        "group_by",
+        *[F.col(name).isNotNull().alias(f"by_{name}") for name in FILTERS],
+        (F.col("tag_name").isNotNull() | F.array_contains("group_by", "tag_name")).alias("has_tags"),
     ).distinct()
     if shapes.count() <= BROADCAST_ROW_LIMIT:
         shapes = F.broadcast(shapes)
+    shown = F.create_map(*[part for name, column in BREAKDOWNS.items() for part in (F.lit(name), F.col(column))])
     members = position.join(shapes, ["tenant_id", "has_tags"]).withColumn(
-        "item", F.coalesce(*[F.when(F.col("breakdown") == name, F.col(name)) for name in BREAKDOWNS])
+        "items", F.transform("group_by", lambda name: shown[name])
     )
     for name in FILTERS:
         is_used = F.col(f"by_{name}")
         members = members.where(~is_used | F.col(name).isNotNull()).withColumn(name, F.when(is_used, F.col(name)))
-    sums = members.groupBy(
-        "tenant_id", F.struct(*FILTERS).alias("series"), "breakdown", "item", "snapshot_date", "rdm"
-    ).agg(F.sum("booking_value").alias("booking_value"), F.sum("no_of_pax").alias("no_of_pax"))
+    additive = ("booking_value", "no_of_pax", "rows")
+    sums = (
+        members.withColumn("rows", F.lit(1))
+        .groupBy("tenant_id", F.struct(*FILTERS).alias("series"), "group_by", "items", "snapshot_date", "rdm")
+        .agg(*[F.sum(name).alias(name) for name in additive])
+    )
 
-    # A question that names several values of a dimension covers one series for each.
-    lookups = questions.select(*MEANING).distinct()
-    for name in FILTERS:
-        lookups = lookups.withColumn(name, F.explode_outer(f"filters.{name}"))
+    months, other_months, rdm = values_of("included", "rdm"), values_of("excluded", "rdm"), F.col("rdm").cast("string")
+    is_asked = ((F.size(months) == 0) | F.array_contains(months, rdm)) & ~F.array_contains(other_months, rdm)
+    totals = [F.col(f"{year}_{measure}") for year in ("current", "prior") for measure in MEASURES]
     return (
         lookups.withColumn("series", F.struct(*FILTERS))
-        .join(sums, ["tenant_id", "series", "breakdown"])
-        .where(F.array_contains("rdms", F.col("rdm")))
-        .groupBy(*MEANING, "item")
-        .agg(*year_comparison(F.col("snapshot_date") == snapshot_date))
-        .select(*MEANING, "item", F.inline(totals_by_measure()))
+        .join(sums, ["tenant_id", "series", "group_by"])
+        .where(is_asked)
+        .withColumns({name: F.col(name) * F.col("sign") for name in additive})
+        .groupBy(*MEANING, "items")
+        .agg(*year_comparison(F.col("snapshot_date") == snapshot_date), F.sum("rows").alias("rows"))
+        # An item that is excluded has cancelled itself out.
+        .where(F.exists(F.array("rows", *totals), lambda total: total != 0))
+        .select(*MEANING, "items", F.inline(totals_by_measure()))
     )
 
 
@@ -320,14 +331,16 @@ def answer_questions(
 
     A question such as "How many passengers for Walking in Peru over the next 6 months, by month?" or
     "Which months is Peru more than 10% below last year?" gets one row per ``item`` of its breakdown, or
-    a single row with a null item for a total or when nothing matches.
+    a single row with a null item for a total or when nothing matches. "Escorted versus Tailored, by month, not
+    tagged Walking" has two breakdowns and an exclusion. Its items are their values joined by ' | '.
 
     A question may use the names in its tenant's snapshots, the built-in ``WORDING``, and the phrases of a
     ``glossary`` (phrase, kind, meanings), such as regions and synonyms. Repeated rows count once.
 
     Nothing is guessed. The status is 'not_built' if the tenant is unknown or lacks a snapshot of either year,
-    'not_understood' if a word is unknown or the question makes no sense, and 'several_tags' if the answer
-    would sum across tags. The snapshots count no bookings, so a question for their number is not understood.
+    'not_understood' if a word is unknown or the question can be read in several ways, as with 'or' between a tour
+    and a tag, and 'several_tags' if the answer would sum across tags. The snapshots count no bookings, so a
+    question for their number is not understood.
     """
     spark = questions.sparkSession
     ensure_checkpoint_dir(spark)
@@ -340,45 +353,34 @@ def answer_questions(
         "departure_month", F.date_format(F.add_months(F.lit(snapshot_date), F.col("rdm") - 1), "yyyy-MM")
     )
 
-    every_month = F.sequence(F.lit(1), F.lit(HORIZON_MONTHS))
-    months_ahead = F.col("months_ahead").try_cast("array<int>")
-    named_months = F.array_union(
-        F.col("rdm").try_cast("array<int>"), F.filter(every_month, lambda rdm: rdm <= F.array_max(months_ahead))
-    )
-    makes_sense = (
-        F.col("question").rlike(WORD)
-        & (F.size("unknown_words") == 0)
-        & (F.greatest(F.size("measure"), F.size("group"), F.size("below")) <= 1)
-        & (F.size(F.array_except(months_ahead, every_month)) == 0)
-    )
-    group = F.coalesce(F.get("group", 0), F.lit("total"))
     status = (
         F.when(~F.col("tenant_id").isin(ready).eqNullSafe(True), "not_built")
-        .when(~makes_sense.eqNullSafe(True), "not_understood")
-        .when((F.size("tag_name") > 1) & (group != "tag_name"), "several_tags")
-        .otherwise("ok")
+        .when(F.col("status").isin("unclear", "ambiguous"), "not_understood")
+        .otherwise(F.col("status"))
     )
+    shown = F.replace(F.array_join("group_by", ", "), F.lit("rdm"), F.lit(BREAKDOWNS["rdm"]))
     asked = (
-        interpret_questions(questions.select(*QUESTIONS.fieldNames()).distinct(), known_phrases(position, glossary))
+        read_questions(questions.select(*QUESTIONS.fieldNames()).distinct(), known_phrases(position, glossary))
         .withColumns(
             {
                 "status": status,
-                "measure_name": F.when(F.array_contains("measure", "no_of_pax"), "pax").otherwise("value"),
-                "breakdown": F.when(group == "rdm", "departure_month").otherwise(group),
-                "rdms": F.when(F.size(named_months) > 0, F.sort_array(named_months)).otherwise(every_month),
-                "shortfall_pct": F.get("below", 0).try_cast("decimal(10,4)"),
+                "measure_name": F.when(F.array_contains("measures", "no_of_pax"), "pax").otherwise("value"),
+                "breakdown": F.when(F.size("group_by") > 0, shown).otherwise("total"),
+                "shortfall_pct": F.get("percentages", 0),
             }
         )
+        .drop("words", "terms")
         .checkpoint()
     )
-    answerable = asked.where(F.col("status") == "ok").withColumn("filters", F.struct(*FILTERS))
+    answerable = asked.where(F.col("status") == "ok")
+    item = F.when(F.size("items") > 1, F.array_join("items", " | ", "")).otherwise(F.get("items", 0))
 
     two_years = position.where(F.col("snapshot_date").isin(dates[:2]))
     current, prior, threshold = F.col("current_total"), F.col("prior_total"), F.col("shortfall_pct")
     lines = (
         answerable.join(look_up_answers(answerable, two_years, snapshot_date), [*MEANING, "measure_name"])
         .where(threshold.isNull() | ((prior > 0) & (current * 100 < prior * (100 - threshold))))
-        .select("question_id", "item", "current_total", "prior_total")
+        .select("question_id", item.alias("item"), "current_total", "prior_total")
     )
     empty_total = F.when((F.col("status") == "ok") & (F.col("breakdown") == "total") & threshold.isNull(), 0)
     return asked.join(lines, "question_id", "left").select(

@@ -67,6 +67,16 @@ HEADER_FEED = StructType([*FEED_KEY_FIELDS, *HEADER_FIELDS, StructField("childre
 COUNTRY_FEED = StructType([*FEED_KEY_FIELDS, *COUNTRY_FIELDS])
 TAG_FEED = StructType([*FEED_KEY_FIELDS, *TAG_FIELDS])
 FEEDS = {"header": HEADER_FEED, "country": COUNTRY_FEED, "tag": TAG_FEED}
+# Rows of all three feeds side by side, each with the name of its own.
+MIXED_FEED = StructType(
+    [
+        StructField("feed", StringType()),
+        *HEADER_FEED,
+        COUNTRY_FEED["country_code"],
+        COUNTRY_FEED["country_name"],
+        TAG_FEED["tag_name"],
+    ]
+)
 
 RAW_FEED_ROWS = StructType(
     [
@@ -123,6 +133,7 @@ QUESTIONS = StructType(
 
 QUESTION_PHRASES = StructType(
     [
+        StructField("phrase_id", LongType()),
         StructField("phrase", StringType()),
         StructField("kind", StringType()),
         StructField("meanings", ArrayType(StringType())),

@@ -256,9 +256,28 @@ def test_questions_in_plain_english(spark, store, seven_bookings, monkeypatch, b
         "How many bookings do we have?": [("not_understood", None, None, None)],
         "Sales and passengers": [("not_understood", None, None, None)],
         "Sales to Atlantis": [("not_understood", None, None, None)],
-        "Sales not to India": [("not_understood", None, None, None)],
+        "Sales not to India": [("ok", None, 779, 250)],
+        "Sales not tagged Family": [("ok", None, 579, 250)],
+        "Sales except Family, not India": [("ok", None, 79, 250)],
+        "Sales by country except India or Papua New Guinea and Guinea": [("ok", "KE", 400, 250), ("ok", "PE", 300, 0)],
+        "Sales by tag except Riding": [("ok", "Family", 1300, 800)],
+        "Sales for the far south, not Peru, not next month": [("ok", None, 400, 0)],
+        "Sales for India, not India": [("ok", None, 0, 0)],
+        "Family sales, not Riding": [("several_tags", None, None, None)],
+        "Sales not by month": [("not_understood", None, None, None)],
+        "Sales for Kenya or Peru": [("ok", None, 700, 250)],
+        "Sales for GRP or Riding": [("not_understood", None, None, None)],
+        "FIT versus GRP": [("ok", "FIT", 1579, 1050), ("ok", "GRP", 300, 0)],
+        "Sales this month vs next month": [("ok", "2026-04", 500, 0), ("ok", "2026-05", 79, 250)],
+        "Kenya versus last year": [("ok", None, 400, 250)],
         "Sales over the next 30 months": [("not_understood", None, None, None)],
-        "Sales by month and by country": [("not_understood", None, None, None)],
+        "Sales to India and Kenya by month and by country": [
+            ("ok", "IN | 2026-04", 500, 0),
+            ("ok", "IN | 2026-06", 600, 800),
+            ("ok", "KE | 2026-05", 0, 250),
+            ("ok", "KE | 2026-06", 400, 0),
+        ],
+        "Sales to Kenya by month and by tag": [("ok", "2026-06 | Family", 400, 0), ("ok", "2026-06 | Riding", 400, 0)],
         "?": [("not_understood", None, None, None)],
         None: [("not_understood", None, None, None)],
     }

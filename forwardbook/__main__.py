@@ -20,8 +20,8 @@ from forwardbook.operators.requests import answer_questions
 from forwardbook.plans import fact_load, legacy_import, scheduled, snapshots
 from forwardbook.schemas import QUESTION_PHRASES, TENANTS
 from forwardbook.sources.extracts import Connection
-from forwardbook.sources.store import removable_folders
-from forwardbook.streaming.feeds import merge_stream
+from forwardbook.sources.store import compact_store, removable_folders
+from forwardbook.streaming.feeds import MERGE_FILES, merge_separate_feeds, merge_stream, waiting_rows
 
 logger = logging.getLogger("forwardbook")
 
@@ -81,6 +81,8 @@ def parse_arguments(arguments: list[str] | None) -> argparse.Namespace:
     commands.add_parser("reset-state", parents=[feeds, store], help="load all bookings again for new fingerprints")
     commands.add_parser("audit", parents=[store, output], help="compare the booking state with the facts")
     commands.add_parser("removable", parents=[store, output], help="list the folders that no job will read again")
+    commands.add_parser("compact", parents=[store, tenant, output], help="fold the appended tables' files into few")
+    commands.add_parser("waiting", parents=[store, output], help="list the streamed rows that still lack a header")
     commands.add_parser("publish", parents=[feeds, store, day, output], help="write all tenants' grids to the store")
 
     command = commands.add_parser("import", parents=[store], help="take over a single-machine pipeline's store")
@@ -94,6 +96,8 @@ def parse_arguments(arguments: list[str] | None) -> argparse.Namespace:
 
     command = commands.add_parser("stream", parents=[store], help="merge the change files that have arrived")
     command.add_argument("--inbox", required=True)
+    command.add_argument("--separate", action="store_true", help="the inbox has folders header, country and tag")
+    command.add_argument("--files-per-batch", type=int, default=MERGE_FILES)
 
     command = commands.add_parser("snapshots", parents=[store, day, retention, output], help="the snapshot job alone")
     command.add_argument("--keep-later-dates", action="store_true", help="for replaying a past date")
@@ -154,7 +158,12 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame | No
         case "rebuild-month":
             fact_load.rebuild_month(spark, args.data, args.store, args.month)
         case "stream":
-            merge_stream(spark, args.inbox, args.store)
+            merge = merge_separate_feeds if args.separate else merge_stream
+            merge(spark, args.inbox, args.store, args.files_per_batch)
+        case "waiting":
+            return waiting_rows(spark, args.store)
+        case "compact":
+            return compact_store(spark, args.store, args.tenant and [args.tenant])
         case "snapshots":
             snapshots.run_snapshots(
                 spark,

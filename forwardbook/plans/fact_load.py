@@ -1,11 +1,12 @@
 """Loading the fact tables: merge a batch of change-feed rows into a store, and check or repair the result.
 
-A merge first works out everything that has to change and checkpoints it. It then reads each affected
-booking month once, stages its new content, and publishes that: the country facts, the tag facts, and the
+A merge first works out everything that has to change and checkpoints it. It then reads the key ranges of
+the affected months once, stages their new content, and publishes that: the country facts, the tag facts, and the
 booking state last. If a merge stops before all is staged, the tables are as they were. If it stops later,
 the next job finishes the publishing before it does anything else.
 """
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from datetime import UTC, date, datetime
 
@@ -26,7 +27,8 @@ from forwardbook.schemas import (
     TAG_FEED,
     VERSION,
 )
-from forwardbook.sources.extracts import read_changes, read_marks, record_load, type_raw_rows
+from forwardbook.sources.extracts import read_changes, record_load, stored_marks, type_raw_rows
+from forwardbook.sources.lookup import BatchKeys, look_up_state
 from forwardbook.sources.store import (
     BOOKING_STATE,
     BROADCAST_ROW_LIMIT,
@@ -34,11 +36,12 @@ from forwardbook.sources.store import (
     COUNTRY_FACTS,
     QUARANTINE,
     RAW_QUARANTINE,
-    RUNS,
     TAG_FACTS,
     Table,
+    append_rows,
     ensure_checkpoint_dir,
     finish_interrupted_writes,
+    key_range,
     list_partitions,
     new_output_dir,
     read_partitions,
@@ -48,47 +51,26 @@ from forwardbook.sources.store import (
 
 # The order in which a merge writes. The state must come last.
 MERGED_TABLES = (COUNTRY_FACTS, TAG_FACTS, BOOKING_STATE)
+# What the fact rows of a version are made from.
+FACT_INPUTS = ["booking_date", "departure_date", "tour_type", "tour_generic_code", "countries", "tags"]
 
 
-def look_up_state(store: str, versions: DataFrame) -> DataFrame:
-    """What a store knows of the bookings of some versions: their rows of the state, or when they were cancelled."""
-    spark = versions.sparkSession
-    versions_by_tenant = dict(versions.groupBy("tenant_id").count().collect())
-    finish_interrupted_writes(spark, store, MERGED_TABLES, versions_by_tenant)
-    live = read_table(spark, store, BOOKING_STATE, versions_by_tenant).withColumn("is_live", F.lit(True))
-    cancelled = read_table(spark, store, CANCELLED_BOOKINGS, versions_by_tenant).withColumn("is_live", F.lit(False))
-    known = live.unionByName(cancelled, allowMissingColumns=True)
+def stored_state(store: str, versions: DataFrame) -> DataFrame:
+    """What a store knows of the bookings of some versions, once all that was staged for them is in place."""
+    keys = BatchKeys.of(versions)
+    finish_interrupted_writes(versions.sparkSession, store, keys.tenants)
+    return look_up_state(store, keys)
 
-    # A day's changes are few beside the state, which then need not be shuffled.
-    is_small = sum(versions_by_tenant.values()) <= BROADCAST_ROW_LIMIT
-    if is_small:
-        known = known.join(F.broadcast(versions.select(*BOOKING)), BOOKING, "left_semi")
-    # A booking in the state has been revived since any cancellation. Otherwise the latest cancellation counts.
-    entry = F.struct("is_live", "version_at", "booking_month", "data_hash", "created_on", "updated_on")
-    state = known.groupBy(*BOOKING).agg(F.max(entry).alias("entry")).select(*BOOKING, "entry.*")
-    # After a checkpoint, a join shuffles the state afresh, which lets adaptive execution split a hot booking.
-    return F.broadcast(state) if is_small else state.checkpoint()
 
+def whole_versions(headers: DataFrame, countries: DataFrame, tags: DataFrame) -> DataFrame:
+    """The valid versions of a batch with what a merge needs of them, checkpointed."""
+    ensure_checkpoint_dir(headers.sparkSession)
+    versions = assemble_versions(headers, countries, tags)
+    return versions.select(*VERSION, "data_hash", "booking_value", "no_of_pax", *FACT_INPUTS).checkpoint()
 
-def plan_merge(
-    store: str, headers: DataFrame, countries: DataFrame, tags: DataFrame, trust_state: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """Classify a batch against the stored state or, unless ``trust_state``, as if nothing were stored.
-
-    Returns the outcome of each version, and the *changes*: one row per booking whose state moves on,
-    with its new state, its latest version and the ``months`` in which rows of it may lie. Both are
-    checkpointed. Evaluated again after the state is written, they would find nothing changed.
-    """
-    spark = headers.sparkSession
-    ensure_checkpoint_dir(spark)
-    fact_inputs = ["booking_date", "departure_date", "tour_type", "tour_generic_code", "countries", "tags"]
-    versions = (
-        assemble_versions(headers, countries, tags)
-        .select(*VERSION, "data_hash", "booking_value", "no_of_pax", *fact_inputs)
-        .checkpoint()
-    )
 
-    state = look_up_state(store, versions if trust_state else versions.limit(0))
+def net_changes(versions: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The checkpointed outcomes of some versions, and what they add up to for each booking whose state moves on."""
     outcomes = (
         classify_versions(versions, state)
         .select(*VERSION, "outcome", "booking_month", "stored_month", "data_hash", "state")
@@ -105,6 +87,7 @@ def plan_merge(
         outcomes.where(~outcome.isin("errors", "stale"))
         .groupBy(*BOOKING)
         .agg(
+            F.min(saved_at).alias("first_saved_at"),
             F.max(saved_at).alias("modified_at"),
             F.max("state.version_at").alias("applied_up_to"),
             F.bool_or(outcome.isin("A", "C", "D", "E")).alias("alters_facts"),
@@ -116,12 +99,61 @@ def plan_merge(
             F.when(is_live, updated_on).alias("updated_on"),
         )
         .where(F.col("alters_facts") | ~saved_at.eqNullSafe(F.col("applied_up_to")))
-        .join(versions.select(*VERSION, *fact_inputs), VERSION)
-        .checkpoint()
+        .join(versions.select(*VERSION, *FACT_INPUTS), VERSION)
     )
     return outcomes.drop("data_hash", "state"), changes
 
 
+def plan_merge(
+    store: str, headers: DataFrame, countries: DataFrame, tags: DataFrame, trust_state: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Classify a batch against the stored state or, unless ``trust_state``, as if nothing were stored.
+
+    Returns the outcome of each version, and the *changes*: one row per booking whose state moves on,
+    with its new state, its latest version and the ``months`` in which rows of it may lie. Both are
+    checkpointed. Evaluated again after the state is written, they would find nothing changed.
+    """
+    versions = whole_versions(headers, countries, tags)
+    outcomes, changes = net_changes(versions, stored_state(store, versions if trust_state else versions.limit(0)))
+    return outcomes, changes.checkpoint()
+
+
+def plan_replay(store: str, headers: DataFrame, countries: DataFrame, tags: DataFrame) -> DataFrame:
+    """The changes that make some bookings what all their rows so far say, although parts were merged before.
+
+    A further row can alter a version that is already stored: it adds a country, overrules the header, or makes the
+    version fail, so that an earlier one counts again. A stored booking that stems from one of these versions is
+    therefore worked out afresh, and changed only if it comes out differently. One that stems from another source
+    is merged into as usual.
+    """
+    versions = whole_versions(headers, countries, tags)
+    state = stored_state(store, versions).checkpoint()
+    seen = versions.select(*BOOKING, F.col("modified_at").alias("version_at"))
+    reopened = state.join(seen, seen.columns, "left_semi").select(*BOOKING, F.struct("*").alias("stored"))
+    _, changes = net_changes(versions, state.join(seen, seen.columns, "left_anti"))
+
+    stored, is_reopened, is_live = F.col("stored"), F.col("stored").isNotNull(), F.col("is_live").eqNullSafe(True)
+    # A booking may have been created, and even last changed, before the first of these versions.
+    is_older = stored.created_on < F.col("first_saved_at")
+    times = {
+        name: F.when(is_older & (F.col(name) == F.col("first_saved_at")), stored[name]).otherwise(F.col(name))
+        for name in ("created_on", "updated_on")
+    }
+    hash_differs = ~F.col("data_hash").eqNullSafe(stored.data_hash)
+    times["updated_on"] = F.when(hash_differs, F.col("updated_on")).otherwise(times["updated_on"])
+    both_months = F.array_compact(F.array(F.when(is_live, F.col("booking_month")), stored.booking_month))
+    months = F.when(is_reopened, F.array_distinct(both_months)).otherwise(F.col("months"))
+    now = F.struct(F.col("modified_at").alias("version_at"), "created_on", "updated_on")
+    before = F.struct(stored.version_at, stored.created_on, stored.updated_on)
+    return (
+        changes.join(reopened, BOOKING, "full")
+        .withColumns(times | {"is_live": is_live, "months": months})
+        .withColumn("alters_facts", F.when(is_reopened, hash_differs).otherwise(F.col("alters_facts")))
+        .where(~is_reopened | hash_differs | (now != before))
+        .checkpoint()
+    )
+
+
 def new_rows(changes: DataFrame, table: Table) -> DataFrame:
     """The rows that changed bookings are to have in one of the merged tables."""
     live = changes.where(F.col("is_live"))
@@ -131,34 +163,30 @@ def new_rows(changes: DataFrame, table: Table) -> DataFrame:
     return live.select(*BOOKING, *fact_attributes(), F.inline(children)).select(*table.columns)
 
 
-def record_cancellations(store: str, changes: DataFrame) -> None:
+def record_cancellations(store: str, changes: DataFrame, tenants: Collection[str]) -> None:
     """Append the changes that cancel a booking. They have no effect until the booking has left the state."""
-    (
-        changes.where(~F.col("is_live"))
-        .select(*BOOKING, F.col("modified_at").alias("version_at"))
-        .hint("rebalance", "tenant_id")
-        .write.mode("append")
-        .partitionBy("tenant_id")
-        .parquet(f"{store}/{CANCELLED_BOOKINGS.name}")
-    )
+    cancellations = changes.where(~F.col("is_live")).withColumnRenamed("modified_at", "version_at")
+    partitions = {(tenant,) for tenant in tenants}
+    append_rows(cancellations.where(F.col("version_at").isNotNull()), store, CANCELLED_BOOKINGS, partitions)
 
 
 def apply_changes(
     store: str, changes: DataFrame, tables: Sequence[Table] = MERGED_TABLES, keep_state: bool = True
 ) -> None:
-    """Rewrite the months of the ``tables`` that hold, or are to hold, a changed booking.
+    """Rewrite the partitions of the ``tables`` that hold, or are to hold, a changed booking.
 
     Insert, replace, move and delete are all the same operation: drop every row of the changed bookings
-    and add their new rows. Other months are not even read. Applying the same changes again does no harm.
-    Unless ``keep_state``, the changed bookings become the whole state.
+    and add their new rows. One booking thus costs one key range of the state and one of its month in each fact
+    table, or of two months if it moves. No other partition is even read. Applying the same changes again does no
+    harm. Unless ``keep_state``, the changed bookings become the whole state.
     """
     spark = changes.sparkSession
     alters_facts, is_live = F.col("alters_facts"), F.col("is_live")
     affects = {table: alters_facts | is_live if table == BOOKING_STATE else alters_facts for table in tables}
-    # One row per touched partition comes back, which is tenants times months at most.
+    # One row per touched partition comes back, which is no more than Spark's own listing of them holds.
     census = (
-        changes.withColumn("month", F.explode("months"))
-        .groupBy("tenant_id", "month")
+        changes.withColumn("booking_month", F.explode_outer("months"))
+        .groupBy("tenant_id", "booking_month", key_range().alias("key_range"))
         .agg(
             F.count_if(~is_live).alias("cancelled"),
             *[F.count_if(affects[table]).alias(table.name) for table in tables],
@@ -167,7 +195,7 @@ def apply_changes(
     )
     if not census:
         return
-    finish_interrupted_writes(spark, store, MERGED_TABLES, {row.tenant_id for row in census})
+    finish_interrupted_writes(spark, store, {row.tenant_id for row in census})
 
     replacements = {}
     for table in tables:
@@ -175,34 +203,35 @@ def apply_changes(
         if table == BOOKING_STATE and not keep_state:
             replacements[table] = (new_rows(changed, table), list_partitions(spark, store, table))
             continue
-        touched = {(row.tenant_id, row.month): row[table.name] for row in census if row[table.name]}
-        keys = changed.select(*BOOKING)
-        if sum(touched.values()) <= BROADCAST_ROW_LIMIT:
+        touched = Counter()
+        for row in census:
+            touched[row.tenant_id, *(row[level] for level in table.levels)] += row[table.name]
+        keys, touched = changed.select(*BOOKING), +touched
+        if touched.total() <= BROADCAST_ROW_LIMIT:
             keys = F.broadcast(keys)
         unchanged = read_partitions(spark, store, table, touched).join(keys, BOOKING, "left_anti")
         replacements[table] = (unchanged.unionByName(new_rows(changed, table)), touched)
 
-    if BOOKING_STATE in tables and any(row.cancelled for row in census):
-        record_cancellations(store, changes)
-    replace_together(spark, store, replacements)
+    if BOOKING_STATE in tables and (cancelling := {row.tenant_id for row in census if row.cancelled}):
+        record_cancellations(store, changes, cancelling)
+    if any(touched for _, touched in replacements.values()) or not keep_state:
+        replace_together(spark, store, replacements)
 
 
 def quarantine(store: str, rejects: DataFrame, table: Table = QUARANTINE) -> None:
     """Append rejected rows to one of the store's quarantines, except those that an earlier attempt put there."""
-    ensure_checkpoint_dir(rejects.sparkSession)
+    spark = rejects.sparkSession
+    ensure_checkpoint_dir(spark)
     rejects = rejects.select(*table.columns).checkpoint()
-    oldest = rejects.agg(F.min("modified_at")).first()[0]
-    if oldest is None:
+    oldest = dict(rejects.groupBy("tenant_id").agg(F.min(F.unix_micros("modified_at"))).collect())
+    if not oldest:
         return
-    # The quarantine grows in order of time, so this bound skips nearly all of its files.
-    known = read_table(rejects.sparkSession, store, table).where(F.col("modified_at") >= oldest.astimezone(UTC))
-    (
-        rejects.join(known, ["row_seq", "tenant_id", "reason", "modified_at"], "left_anti")
-        .hint("rebalance", "tenant_id")
-        .write.mode("append")
-        .partitionBy("tenant_id")
-        .parquet(f"{store}/{table.name}")
-    )
+    finish_interrupted_writes(spark, store, oldest, touching=table)
+    # The quarantine is in order of time, so this bound skips nearly all of its rows.
+    since = F.timestamp_micros(F.lit(min(time or 0 for time in oldest.values())))
+    known = read_table(spark, store, table, oldest).where(F.col("modified_at") >= since)
+    unknown = rejects.join(known, ["row_seq", "tenant_id", "reason", "modified_at"], "left_anti")
+    append_rows(unknown, store, table, {(tenant,) for tenant in oldest})
 
 
 def merge_feeds(store: str, headers: DataFrame, countries: DataFrame, tags: DataFrame) -> DataFrame:
@@ -230,7 +259,7 @@ def load_pending(
     Changes that are saved while it runs are thus taken again next time, which does no harm.
     """
     run_time = until or datetime.now(UTC)
-    marks = read_marks(read_table(spark, store, RUNS, tenants), "fact")
+    marks = stored_marks(spark, store, "fact", tenants)
     headers, countries, tags = read_changes(spark, data_dir, tenants, marks, "daily", until)
     outcomes = merge_feeds(store, headers, countries, tags)
     record_load(store, "fact", headers, run_time)
@@ -378,7 +407,7 @@ def rebuild_month(spark: SparkSession, data_dir: str, store: str, booking_month:
     headers, countries = headers.join(bookings, BOOKING, "left_semi"), countries.join(bookings, BOOKING, "left_semi")
     facts = build_facts(headers, countries, COUNTRY_COLUMNS).where(F.col("booking_month") == booking_month)
 
-    finish_interrupted_writes(spark, store, MERGED_TABLES)
+    finish_interrupted_writes(spark, store)
     stored = list_partitions(spark, store, COUNTRY_FACTS, periods=[booking_month])
     replace_together(spark, store, {COUNTRY_FACTS: (facts, stored)})
 
@@ -410,7 +439,7 @@ def reload_bookings(spark: SparkSession, data_dir: str, store: str) -> DataFrame
     outcomes, changes = plan_reload(store, headers, countries, tags)
 
     # Without a state, only the facts can tell where a booking lies that has since moved or been cancelled.
-    finish_interrupted_writes(spark, store, MERGED_TABLES)
+    finish_interrupted_writes(spark, store)
     found = (
         read_table(spark, store, COUNTRY_FACTS)
         .unionByName(read_table(spark, store, TAG_FACTS), allowMissingColumns=True)
@@ -432,8 +461,8 @@ def replace_tenants(store: str, tenants: Collection[str], feeds: Sequence[DataFr
     quarantine(store, find_rejects(*feeds))
     outcomes, changes = plan_reload(store, *feeds)
 
-    finish_interrupted_writes(spark, store, MERGED_TABLES, tenants)
-    record_cancellations(store, changes)
+    finish_interrupted_writes(spark, store, tenants)
+    record_cancellations(store, changes, tenants)
     stored = {table: list_partitions(spark, store, table, tenants) for table in MERGED_TABLES}
     replace_together(spark, store, {table: (new_rows(changes, table), stored[table]) for table in MERGED_TABLES})
     return outcomes

@@ -4,15 +4,15 @@ Such a store nests its folders as ``tenant_id=<id>/<table>/BookingMonth=<yyyy-MM
 Its snapshots record positions that today's facts can no longer reproduce, so they are copied and never rebuilt.
 """
 
-from collections.abc import Iterator
+import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forwardbook.plans.fact_load import MERGED_TABLES
+from forwardbook.functions.rules import utc_day
 from forwardbook.schemas import BOOKING
 from forwardbook.sources.extracts import FIRST_MARK
 from forwardbook.sources.store import (
@@ -26,57 +26,66 @@ from forwardbook.sources.store import (
     Table,
     ensure_checkpoint_dir,
     finish_interrupted_writes,
+    glob,
     replace_partitions,
 )
 
 # The old columns whose names differ from ours in more than their spelling.
 RENAMED = {"RelativeDepartureMonth": "rdm"}
+FOOTER_READS = 16
+
+
+def files_by_schema(spark: SparkSession, pattern: str) -> list[list[str]]:
+    """The Parquet files with rows that a pattern matches, in groups of the same schema. Only footers are read."""
+    reader, settings = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader, spark._jsc.hadoopConfiguration()
+
+    def describe(entry) -> tuple[str, str | None]:
+        footer = reader.readFooter(settings, entry.getPath())
+        has_rows = any(block.getRowCount() for block in footer.getBlocks())
+        return entry.getPath().toString(), footer.getFileMetaData().getSchema().toString() if has_rows else None
+
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(FOOTER_READS) as pool:
+        for path, schema in pool.map(describe, list(glob(spark, pattern))):
+            # Spark takes a path as a pattern.
+            groups[schema].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+    return [paths for schema, paths in groups.items() if schema]
+
+
+def unescaped(text: Column) -> Column:
+    """Folder names and file addresses escape characters as URLs do, except that a plus sign stands for itself."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def read_legacy_table(spark: SparkSession, old_store: str, table: Table) -> DataFrame:
     """All tenants' rows of one table of an old store, with this store's column names and types.
 
     The old pipeline inferred types file by file, so money may be floating point in one and decimal in the next.
-    A Parquet scan cannot span that. Tasks therefore open the files themselves, each of which once fitted into
-    one machine's memory, and pass the values on as text. Columns may be spelled ``EnquiryNo`` or ``enquiry_no``.
-    Files whose names start with an underscore are leftovers, and a missing table is empty.
+    One Parquet scan cannot span that, so there is one for each schema. Columns may be spelled ``EnquiryNo`` or
+    ``enquiry_no``. Files whose names start with an underscore are leftovers, and a missing table is empty.
     """
     period_folder, period_pattern = PERIOD_FOLDERS[table.period]
-    try:
-        files = (
-            spark.read.format("binaryFile")
-            .options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-            .load(f"{old_store}/tenant_id=*/{table.name}/{period_folder}={period_pattern}")
-        )
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], table.schema)
-    # Tasks get only these plain lists, so executors need not have this package installed.
-    in_folders = ["tenant_id", table.period]
-    in_files = [name for name in table.columns if name not in in_folders]
-
-    def values_as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for *keys, content in zip(*batch.columns):
-                for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
-                    found = {RENAMED.get(name, name).replace("_", "").lower(): rows[name] for name in rows.column_names}
-                    columns = {name: pa.repeat(key, len(rows)) for name, key in zip(in_folders, keys)}
-                    for name in in_files:
-                        columns[name] = found.get(name.replace("_", ""), pa.nulls(len(rows))).cast(pa.string())
-                    yield pa.record_batch(columns)
-
-    # Folder names escape unusual characters as URLs do, except that a plus sign stands for itself.
-    escaped = F.regexp_extract("path", r"/tenant_id=([^/]*)/[^/]+/[^/]+/[^/]+\z", 1)
-    tenant = F.coalesce(F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), escaped)
-    period = F.regexp_extract("path", r"=([^/=]+)/[^/]+\z", 1)
-    return (
-        files.where(period.try_cast(table.schema[table.period].dataType).isNotNull())
-        .select(F.when(escaped == EMPTY_FOLDER_VALUE, "").otherwise(tenant), period, "content")
-        .toDF("tenant_id", "period", "content")
-        .mapInArrow(values_as_text, ", ".join(f"{name} string" for name in [*in_folders, *in_files]))
-        .select(*[F.col(field.name).cast(field.dataType) for field in table.schema])
-    )
+    pattern = f"{old_store}/tenant_id=*/{table.name}/{period_folder}={period_pattern}/[^_.]*.parquet"
+    path = F.col("_metadata.file_path")
+    tenant = unescaped(unescaped(F.regexp_extract(path, r"/tenant_id=([^/]*)/[^/]+/[^/]+/[^/]+\z", 1)))
+    in_folders = {
+        "tenant_id": F.when(tenant == EMPTY_FOLDER_VALUE, "").otherwise(tenant),
+        table.period: F.regexp_extract(path, r"=([^/=]+)/[^/]+\z", 1).try_cast(table.schema[table.period].dataType),
+    }
+
+    def conformed(rows: DataFrame) -> DataFrame:
+        # A column that held only nulls has no type of its own. Any type can be read as text, and then as what it is.
+        found = {
+            RENAMED.get(name, name).replace("_", "").lower(): utc_day(rows[name]) if kind == "timestamp" else rows[name]
+            for name, kind in rows.dtypes
+        }
+        columns = {name: found.get(name.replace("_", ""), F.lit(None)).cast("string") for name in table.columns}
+        columns |= in_folders
+        return rows.select(*[columns[field.name].cast(field.dataType).alias(field.name) for field in table.schema])
+
+    scans = [conformed(spark.read.parquet(*paths)) for paths in files_by_schema(spark, pattern)]
+    rows = reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], table.schema)
+    return rows.where(F.col(table.period).isNotNull())
 
 
 def import_store(spark: SparkSession, old_store: str, store: str) -> None:
@@ -87,7 +96,7 @@ def import_store(spark: SparkSession, old_store: str, store: str) -> None:
     fingerprints, so the next version of each booking replaces, moves or deletes its imported rows.
     """
     ensure_checkpoint_dir(spark)
-    finish_interrupted_writes(spark, store, MERGED_TABLES)
+    finish_interrupted_writes(spark, store)
     imported = {}
     for table in (COUNTRY_FACTS, TAG_FACTS, COUNTRY_SNAPSHOT, TAG_SNAPSHOT):
         imported[table] = read_legacy_table(spark, old_store, table).checkpoint()

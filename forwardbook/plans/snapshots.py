@@ -33,7 +33,6 @@ from forwardbook.functions.rules import (
 )
 from forwardbook.operators.bookings import build_facts
 from forwardbook.operators.positions import open_facts, position_events, position_spans
-from forwardbook.plans.fact_load import MERGED_TABLES
 from forwardbook.schemas import (
     BOOKING,
     COUNTRY_COLUMNS,
@@ -64,6 +63,7 @@ from forwardbook.sources.store import (
     read_table,
     replace_partitions,
     snapshot_statuses,
+    start_snapshot_log,
 )
 
 logger = logging.getLogger(__name__)
@@ -160,11 +160,11 @@ def snapshot_totals(spark: SparkSession, store: str) -> DataFrame:
 
 
 def tenants_with_facts(spark: SparkSession, store: str, tenants: Collection[str] | None) -> set[str]:
-    """Which tenants have country facts. Only a tenant's latest month is opened, unless that has been emptied."""
-    finish_interrupted_writes(spark, store, MERGED_TABLES, tenants)
-    months, found = sorted(list_partitions(spark, store, COUNTRY_FACTS, tenants)), set()
-    for candidates in (dict(months).items(), months):
-        if in_doubt := [(tenant, month) for tenant, month in candidates if tenant not in found]:
+    """Which tenants have country facts. Only a tenant's last partition is opened, unless that has been emptied."""
+    finish_interrupted_writes(spark, store, tenants)
+    partitions, found = sorted(list_partitions(spark, store, COUNTRY_FACTS, tenants)), set()
+    for candidates in ({partition[0]: partition for partition in partitions}.values(), partitions):
+        if in_doubt := [partition for partition in candidates if partition[0] not in found]:
             facts = read_partitions(spark, store, COUNTRY_FACTS, in_doubt)
             found |= {row.tenant_id for row in facts.select("tenant_id").distinct().collect()}
     return found
@@ -191,7 +191,7 @@ def expire_snapshots(
     tenants: Collection[str] | None = None,
     keep_later_dates: bool = False,
 ) -> None:
-    """Mark the dates outside the retention windows as expired, going by folder names and the log alone.
+    """Mark the dates outside the retention windows as expired, going by the log of live dates alone.
 
     From then on every job and view leaves them out, and ``removable_folders`` lists them for the store's owner.
     """
@@ -199,12 +199,9 @@ def expire_snapshots(
     if keep_later_dates:
         windows.append((run_date, date.max))
     for table in SNAPSHOT_TABLES.values():
-        listed = dict.fromkeys(list_partitions(spark, store, table, tenants))
-        expired = [
-            (tenant, day)
-            for (tenant, day), status in (listed | snapshot_statuses(spark, store, table, tenants)).items()
-            if status != "expired" and not any(first <= day <= last for first, last in windows)
-        ]
+        start_snapshot_log(spark, store, table)
+        live = snapshot_statuses(spark, store, table, tenants)
+        expired = [(tenant, day) for tenant, day in live if not any(first <= day <= last for first, last in windows)]
         log_snapshot_dates(spark, store, table, dict.fromkeys(expired, "expired"))
 
 

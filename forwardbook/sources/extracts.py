@@ -31,7 +31,15 @@ from forwardbook.schemas import (
     TENANTS,
     VERSION,
 )
-from forwardbook.sources.store import RAW_QUARANTINE, RUNS, ensure_checkpoint_dir, new_output_dir, read_table
+from forwardbook.sources.store import (
+    RAW_QUARANTINE,
+    RUNS,
+    append_rows,
+    ensure_checkpoint_dir,
+    finish_interrupted_writes,
+    new_output_dir,
+    read_table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -83,6 +91,14 @@ def read_marks(run_log: DataFrame, process: str) -> dict[str, datetime]:
     return {row.tenant_id: row.mark.astimezone(UTC) for row in marks}
 
 
+def stored_marks(
+    spark: SparkSession, store: str, process: str, tenants: Collection[str] | None = None
+) -> dict[str, datetime]:
+    """The marks in a store's run log, for a job that is about to write to the store."""
+    finish_interrupted_writes(spark, store, tenants, touching=RUNS)
+    return read_marks(read_table(spark, store, RUNS, tenants), process)
+
+
 def is_pending(marks: Mapping[str, datetime]) -> Column:
     """Whether a feed row was modified at or after its tenant's mark.
 
@@ -103,6 +119,7 @@ def record_run(spark: SparkSession, store: str, process: str, tenants: Collectio
     if not tenants:
         return
 
+    finish_interrupted_writes(spark, store, touching=RUNS)
     last_seq_no = read_table(spark, store, RUNS).agg(F.zeroifnull(F.max("seq_no"))).first()[0]
     entries = (
         spark.range(1, numPartitions=1)
@@ -115,7 +132,7 @@ def record_run(spark: SparkSession, store: str, process: str, tenants: Collectio
             F.current_timestamp().alias("updated_datetime"),
         )
     )
-    entries.write.mode("append").partitionBy("tenant_id").parquet(f"{store}/{RUNS.name}")
+    append_rows(entries, store, RUNS, {(tenant,) for tenant in tenants})
 
 
 def record_load(store: str, process: str, headers: DataFrame, run_time: datetime) -> None:

@@ -1,8 +1,9 @@
 """The store: a folder of plain Parquet tables that all tenants share.
 
-    <store>/fact_bookingcountries/tenant_id=<id>/BookingMonth=<yyyy-MM>/
-    <store>/fact_bookingtags/tenant_id=<id>/BookingMonth=<yyyy-MM>/
-    <store>/booking_state/tenant_id=<id>/BookingMonth=<yyyy-MM>/
+    <store>/fact_bookingcountries/tenant_id=<id>/BookingMonth=<yyyy-MM>/KeyRange=<n>/
+    <store>/fact_bookingtags/tenant_id=<id>/BookingMonth=<yyyy-MM>/KeyRange=<n>/
+    <store>/booking_state/tenant_id=<id>/KeyRange=<n>/
+    <store>/feed_journal/tenant_id=<id>/KeyRange=<n>/
     <store>/fact_bookingcountries_snapshot/tenant_id=<id>/SnapshotDate=<yyyy-MM-dd>/
     <store>/fact_bookingcountries_snapshot_country_tag/tenant_id=<id>/SnapshotDate=<yyyy-MM-dd>/
     <store>/cancelled_bookings/tenant_id=<id>/
@@ -11,8 +12,12 @@
     <store>/run_log/tenant_id=<id>/
     <store>/snapshot_log/<table>/tenant_id=<id>/
 
-A partition changes only by being replaced whole, through Spark's own writer. One that loses its last row is
-replaced by a file without rows, so any Parquet reader sees the right data in the folders.
+A *partition* is one of the innermost folders. A *key range* is a run of booking numbers, so a booking's number
+tells its folder, and what a changed booking costs to look up and rewrite does not grow with its month or tenant.
+
+A partition is appended to, or replaced whole through Spark's own writer. One that loses its last row is replaced
+by a file without rows, so any Parquet reader sees the right data in the folders. One that has gathered many small
+files by appending is replaced by the same rows in few.
 
 Jobs remove nothing that they did not make in the same run. An expired snapshot date is therefore only marked
 in ``snapshot_log``. No job opens its files again, and the store's owner can remove its folder at any time.
@@ -21,11 +26,13 @@ Only one job may write to a store at a time.
 """
 
 import logging
+import math
 import re
 import tempfile
 import uuid
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
@@ -33,6 +40,7 @@ from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +62,14 @@ logger = logging.getLogger(__name__)
 BROADCAST_ROW_LIMIT = 1_000_000
 # Up to this many rows, the time of a write goes into opening files rather than filling them.
 SMALL_WRITE_ROWS = 1_000_000
+# A key range holds this many consecutive booking numbers. Ranges wrap around, so that scattered numbers cannot make
+# more than so many folders. Both are part of the layout: a store must be read with the values that wrote it.
+BOOKINGS_PER_RANGE, KEY_RANGES = 20_000, 4096
+# Tables that are looked up by key have pages of this many rows, which a filter on the key skips one by one.
+LOOKUP_PAGE_ROWS = 1000
+# Compaction fills files up to this many rows. It starts by itself in a partition whose small files outnumber its
+# large ones by more than SPARE_FILES, so a large table is rewritten the more rarely the larger it is.
+COMPACT_FILE_ROWS, SMALL_FILE_BYTES, SPARE_FILES = 1_000_000, 1 << 22, 8
 
 # How each kind of period is spelled in folder names, and the glob that its values match.
 PERIOD_FOLDERS = {
@@ -64,23 +80,60 @@ PERIOD_FOLDERS = {
 # How Spark spells an empty value in a folder name.
 EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-# A tenant and a period.
-Partition = tuple[str, str | date]
+# A tenant, followed by a value for each of a table's levels.
+Partition = tuple[str | date, ...]
+
+
+def key_range() -> Column:
+    """The range of a booking's number. Numbers are given out in order, so most changes fall into the last few."""
+    return F.pmod(F.floor(F.zeroifnull("enquiry_no") / BOOKINGS_PER_RANGE), F.lit(KEY_RANGES)).cast("string")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. It is partitioned by tenant and, if it has one, by its ``period`` column."""
+    """A stored table. It is partitioned by tenant, by its ``period`` column if it has one, and ``by_key`` range.
+
+    Jobs add files to a table that ``is_appended``. If it has a ``latest`` column, only the row with the greatest
+    value there counts among those that agree in the ``row_order`` columns, and compaction drops the others.
+    """
 
     name: str
     schema: StructType
     period: str | None = None
     row_order: tuple[str, ...] = ()
+    by_key: bool = False
+    is_appended: bool = False
+    latest: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def levels(self) -> list[str]:
+        """The columns that name the folders below a tenant's."""
+        return [self.period] * bool(self.period) + ["key_range"] * self.by_key
+
+    @property
+    def folders(self) -> list[str]:
+        return ["tenant_id", *(PERIOD_FOLDERS[level][0] for level in self.levels)]
+
+    def with_levels(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of some rows, with all that names their partitions."""
+        return rows.select(*self.columns, *[key_range().alias("key_range")] * self.by_key)
+
+    def in_folders(self, rows: DataFrame) -> DataFrame:
+        """Some rows as they are written, with their levels under the names of the folders."""
+        return self.with_levels(rows).withColumnsRenamed(dict(zip(self.levels, self.folders[1:])))
+
+    def current_rows(self, rows: DataFrame) -> DataFrame:
+        """Some of the table's rows without those that a later one has overruled."""
+        if not self.latest:
+            return rows
+        key = ["tenant_id", *self.row_order]
+        newest_first = F.struct(self.latest, *[name for name in self.columns if name not in [*key, self.latest]])
+        return rows.groupBy(*key).agg(F.max(newest_first).alias("last")).select(*key, "last.*").select(*self.columns)
+
 
 BOOKING_KEY_FIELDS = [StructField("tenant_id", StringType()), StructField("enquiry_no", LongType())]
 FACT_ATTRIBUTE_FIELDS = [
@@ -113,12 +166,14 @@ COUNTRY_FACTS = Table(
     StructType([*BOOKING_KEY_FIELDS, *schemas.COUNTRY_FIELDS, *FACT_ATTRIBUTE_FIELDS]),
     period="booking_month",
     row_order=("departure_date", "enquiry_no"),
+    by_key=True,
 )
 TAG_FACTS = Table(
     "fact_bookingtags",
     StructType([*BOOKING_KEY_FIELDS, *schemas.TAG_FIELDS, *FACT_ATTRIBUTE_FIELDS]),
     period="booking_month",
     row_order=("departure_date", "enquiry_no"),
+    by_key=True,
 )
 # One row per live booking. version_at is the modified_at of the latest version that was applied.
 BOOKING_STATE = Table(
@@ -133,13 +188,19 @@ BOOKING_STATE = Table(
             StructField("updated_on", TimestampType()),
         ]
     ),
-    period="booking_month",
     row_order=("enquiry_no",),
+    by_key=True,
 )
 # Cancellations are appended here, so that an older version which arrives late cannot revive a booking.
 CANCELLED_BOOKINGS = Table(
-    "cancelled_bookings", StructType([*BOOKING_KEY_FIELDS, StructField("version_at", TimestampType())])
+    "cancelled_bookings",
+    StructType([*BOOKING_KEY_FIELDS, StructField("version_at", TimestampType())]),
+    row_order=("enquiry_no",),
+    is_appended=True,
+    latest="version_at",
 )
+# Every feed row with a booking number that a stream has received. Versions are put together from here.
+FEED_JOURNAL = Table("feed_journal", schemas.MIXED_FEED, row_order=("enquiry_no",), by_key=True, is_appended=True)
 COUNTRY_SNAPSHOT = Table(
     "fact_bookingcountries_snapshot",
     StructType([*SNAPSHOT_KEY_FIELDS, *SNAPSHOT_MEASURE_FIELDS]),
@@ -163,6 +224,8 @@ QUARANTINE = Table(
             StructField("reason", StringType()),
         ]
     ),
+    row_order=("modified_at",),
+    is_appended=True,
 )
 # Source rows that could not be typed, with their values as text.
 RAW_QUARANTINE = Table(
@@ -170,10 +233,27 @@ RAW_QUARANTINE = Table(
     StructType(
         [*schemas.RAW_FEED_ROWS, StructField("modified_at", TimestampType()), StructField("reason", StringType())]
     ),
+    row_order=("modified_at",),
+    is_appended=True,
 )
-RUNS = Table("run_log", schemas.RUN_LOG)
-# What last happened to each snapshot date: it was 'filled', built but 'empty', or has 'expired'.
-SNAPSHOT_LOG = "tenant_id string, snapshot_date date, status string, logged_at timestamp"
+RUNS = Table("run_log", schemas.RUN_LOG, row_order=("seq_no",), is_appended=True)
+# What last happened to each date of a snapshot table: it was 'filled', built but 'empty', or has 'expired'.
+SNAPSHOT_STATUS = StructType(
+    [*SNAPSHOT_KEY_FIELDS[:2], StructField("status", StringType()), StructField("logged_at", TimestampType())]
+)
+SNAPSHOT_LOGS = {
+    table: Table(
+        f"snapshot_log/{table.name}",
+        SNAPSHOT_STATUS,
+        row_order=("snapshot_date",),
+        is_appended=True,
+        latest="logged_at",
+    )
+    for table in (COUNTRY_SNAPSHOT, TAG_SNAPSHOT)
+}
+APPENDED_TABLES = (RUNS, QUARANTINE, RAW_QUARANTINE, CANCELLED_BOOKINGS, FEED_JOURNAL, *SNAPSHOT_LOGS.values())
+# The tables whose new rows are staged, in the order in which they are published. The state follows the facts.
+STAGED_TABLES = (COUNTRY_FACTS, TAG_FACTS, BOOKING_STATE, *APPENDED_TABLES)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -197,26 +277,48 @@ def new_output_dir(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def folder_pattern(store: str, table: Table, tenants: Collection[str] | None, periods: Collection | None) -> str:
-    """A glob that matches a table's partition folders, and no others than those asked for where it can tell."""
+def folder_pattern(store: str, table: Table, tenants: Collection[str] | None = None, *values: Collection | None) -> str:
+    """A glob that matches a table's partitions, and where it can tell, only those with the ``values`` per level."""
     pattern = f"{store}/{table.name}/tenant_id="
     # Spark escapes unusual characters in folder names. Such tenants have to be picked after the listing.
     is_plain = tenants and all(re.fullmatch(r"[A-Za-z0-9_-]+", tenant) for tenant in tenants)
     pattern += "{" + ",".join(sorted(tenants)) + "}" if is_plain else "*"
-    if table.period:
-        folder, values = PERIOD_FOLDERS[table.period]
-        if periods is not None:
-            values = "{" + ",".join(sorted({str(period) for period in periods})) + "}"
-        pattern += f"/{folder}={values}"
+    for level, wanted in zip(table.levels, [*values, None, None]):
+        folder, anything = PERIOD_FOLDERS[level]
+        pattern += f"/{folder}=" + (anything if wanted is None else "{" + ",".join(sorted(set(map(str, wanted)))) + "}")
     return pattern
 
 
+def loose_file_pattern(store: str, table: Table, tenants: Collection[str] | None, months: Collection | None) -> str:
+    """A glob for the files that lie directly in a fact table's months, as a writer without key ranges leaves them."""
+    return folder_pattern(store, table, tenants, months).rpartition("/")[0] + "/[^_.K]*"
+
+
+def per_level(partitions: Collection[Partition], table: Table) -> list[set]:
+    """The tenants of some partitions, and their values at each level."""
+    return [{partition[level] for partition in partitions} for level in range(len(table.folders))]
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The file system that Spark reaches a path through, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def glob(spark: SparkSession, pattern: str) -> Sequence:
+    """The status of each file or folder that a pattern matches."""
+    files, path = hadoop_path(spark, pattern)
+    return files.globStatus(path) or []
+
+
+def partition_of(folder: str, table: Table) -> Partition:
+    """The partition that a folder's path names. A date such as 2025-02-30 raises a ``ValueError``."""
+    tenant, *values = (unquote(name.partition("=")[2]) for name in folder.split("/")[-len(table.folders) :])
+    if table.period == "snapshot_date":
+        values[0] = date.fromisoformat(values[0])
+    return "" if tenant == EMPTY_FOLDER_VALUE else tenant, *values
+
+
 def list_partitions(
     spark: SparkSession,
     store: str,
@@ -225,81 +327,50 @@ def list_partitions(
     periods: Collection | None = None,
 ) -> dict[Partition, str]:
     """The folder of each partition of a table, from folder names alone. No file is opened or even listed."""
-    files, pattern = hadoop_path(spark, folder_pattern(store, table, tenants, periods))
     folders = {}
-    for entry in files.globStatus(pattern) or []:
+    for entry in glob(spark, folder_pattern(store, table, tenants, periods)):
         folder = entry.getPath().toString()
-        tenant, period = (unquote(name.partition("=")[2]) for name in folder.split("/")[-2:])
-        tenant = "" if tenant == EMPTY_FOLDER_VALUE else tenant
-        if entry.isDirectory() and (tenants is None or tenant in tenants):
-            # A name such as 2025-02-30 is no date, so its folder is a stray one.
-            with suppress(ValueError):
-                folders[tenant, date.fromisoformat(period) if table.period == "snapshot_date" else period] = folder
+        with suppress(ValueError):
+            partition = partition_of(folder, table)
+            if (tenants is None or partition[0] in tenants) and entry.isDirectory():
+                folders[partition] = folder
     return folders
 
 
 def is_among(partitions: Collection[Partition], table: Table) -> Column:
-    """Whether a stored row lies in one of some partitions. Spark applies this to folders, before it opens a file."""
+    """Whether a scanned row lies in one of some partitions. Spark applies this to folders, before it opens a file."""
     if not partitions:
         return F.lit(False)
-    periods = defaultdict(list)
-    for tenant, period in partitions:
-        periods[tenant].append(f"<{period}>")
-    listed = F.create_map(*[F.lit(text) for tenant, own in periods.items() for text in (tenant, "".join(own))])
-    own_period = F.concat(F.lit("<"), F.col(table.period).cast("string"), F.lit(">"))
-    return listed[F.col("tenant_id")].contains(own_period).eqNullSafe(True)
-
-
-def log_snapshot_dates(spark: SparkSession, store: str, table: Table, statuses: Mapping[Partition, str]) -> None:
-    """Record what has just happened to some tenants' dates of a snapshot table."""
-    if not statuses:
-        return
-    tenants, dates = zip(*statuses)
-    entries = pa.table({"tenant_id": tenants, "snapshot_date": dates, "status": list(statuses.values())})
-    (
-        spark.createDataFrame(entries)
-        .withColumn("logged_at", F.current_timestamp())
-        .repartition(min(len(set(tenants)), spark.sparkContext.defaultParallelism), "tenant_id")
-        .write.mode("append")
-        .partitionBy("tenant_id")
-        .parquet(f"{store}/snapshot_log/{table.name}")
-    )
+    # In hex, any tenant can be spelled in SQL. The list then reaches Spark in one piece, and becomes a hash set.
+    names = ",".join(f"'{'/'.join(map(str, partition)).encode().hex().upper()}'" for partition in partitions)
+    return F.expr(f"hex(concat_ws('/', tenant_id, {', '.join(table.levels) or 'NULL'})) IN ({names})")
 
 
-def snapshot_statuses(
-    spark: SparkSession,
-    store: str,
-    table: Table,
-    tenants: Collection[str] | None = None,
-    dates: Collection[date] | None = None,
-) -> dict[Partition, str]:
-    """The latest logged status of each tenant and date. That is no more than Spark's own listing holds."""
+def scan(spark: SparkSession, store: str, table: Table, pattern: str, skip_unreadable: bool = False) -> DataFrame:
+    """The rows in the folders or files of a table that a pattern matches, with their levels."""
+    in_files = [field for field in table.schema if field.name != table.period]
+    schema = StructType([*in_files, *(StructField(folder, StringType()) for folder in table.folders[1:])])
     try:
-        entries = spark.read.schema(SNAPSHOT_LOG).parquet(f"{store}/snapshot_log/{table.name}").fillna("", "tenant_id")
+        options = {"basePath": f"{store}/{table.name}", "ignoreCorruptFiles": skip_unreadable}
+        rows = spark.read.schema(schema).options(**options).parquet(pattern)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return {}
-    if tenants is not None:
-        entries = entries.where(F.col("tenant_id").isin(*tenants))
-    if dates is not None:
-        entries = entries.where(F.col("snapshot_date").isin(*dates))
-    in_order = sorted(entries.select(F.unix_micros("logged_at"), "tenant_id", "snapshot_date", "status").collect())
-    return {(tenant, day): status for _, tenant, day, status in in_order}
-
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
+        return table.with_levels(spark.range(0).select(*nulls).where(F.lit(False)))
 
-def built_dates(
-    spark: SparkSession,
-    store: str,
-    table: Table,
-    tenants: Collection[str] | None = None,
-    dates: Collection[date] | None = None,
-) -> dict[Partition, bool]:
-    """The tenants and dates for which a snapshot table is built and not expired, and whether each has rows."""
-    statuses = snapshot_statuses(spark, store, table, tenants, dates)
-    folders = list_partitions(spark, store, table, tenants, dates)
-    built = {key: True for key in folders if statuses.get(key) != "expired"}
-    return built | {key: False for key, status in statuses.items() if status == "empty"}
+    if skip_unreadable:
+        name = F.substring_index("_metadata.file_path", f"/{table.name}/", -1)
+        listed = {file.rpartition(f"/{table.name}/")[2] for file in rows.inputFiles()}
+        for file in sorted(listed - {row[0] for row in rows.select(name).distinct().collect()}):
+            logger.warning("Skipping file %s of table %s, which has no readable rows", file, table.name)
+    rows = rows.withColumnsRenamed(dict(zip(table.folders[1:], table.levels)))
+    # Spark reads the folder of an empty partition value back as null.
+    rows = rows.withColumn("tenant_id", F.coalesce("tenant_id", F.lit("")))
+    if table.period:
+        period = F.col(table.period).try_cast(table.schema[table.period].dataType)
+        rows = rows.where(period.isNotNull()).withColumn(table.period, period)
+    return rows
 
 
 def read_table(
@@ -314,49 +385,104 @@ def read_table(
 
     A table that does not exist yet reads as empty. Stray files and folders and expired dates are left
     out, and a column that older files lack reads as null. Given ``tenants`` or ``periods`` (booking months
-    or snapshot dates), no other folders are even listed.
+    or snapshot dates), no other folders are even listed. Nor are the files of dates that no tenant keeps.
 
     An unreadable file fails the read, because skipping it understates every total. With
     ``skip_unreadable`` it is left out with a warning. Never write back what was read that way.
     """
-    schema = table.schema
-    if table.period:
-        period_folder = PERIOD_FOLDERS[table.period][0]
-        schema = StructType([field for field in schema if field.name != table.period]).add(period_folder, StringType())
-    try:
-        rows = (
-            spark.read.schema(schema)
-            .options(basePath=f"{store}/{table.name}", ignoreCorruptFiles=skip_unreadable)
-            .parquet(folder_pattern(store, table, tenants, periods))
-        )
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-        return spark.range(0).select(*nulls).where(F.lit(False))
-
-    if skip_unreadable:
-        name = F.substring_index("_metadata.file_path", f"/{table.name}/", -1)
-        listed = {file.rpartition(f"/{table.name}/")[2] for file in rows.inputFiles()}
-        for file in sorted(listed - {row[0] for row in rows.select(name).distinct().collect()}):
-            logger.warning("Skipping file %s of table %s, which has no readable rows", file, table.name)
-    # Spark reads the folder of an empty partition value back as null.
-    rows = rows.withColumn("tenant_id", F.coalesce("tenant_id", F.lit("")))
-    if table.period:
-        period = F.col(period_folder).try_cast(table.schema[table.period].dataType)
-        rows = rows.where(period.isNotNull()).withColumn(table.period, period)
+    live, expired = None, []
+    if table in SNAPSHOT_LOGS and periods is not None:
+        statuses = snapshot_statuses(spark, store, table, tenants, periods)
+        expired = [partition for partition, status in statuses.items() if status == "expired"]
+    elif table in SNAPSHOT_LOGS and has_rows(spark, store, SNAPSHOT_LOGS[table]):
+        # Tenants expire a date at different times. The join prunes their folders at run time.
+        live = snapshot_log(spark, store, table, tenants).where(F.col("status") == "filled")
+        periods = dict(live.groupBy("snapshot_date").count().collect())
+        live = F.broadcast(live) if sum(periods.values()) <= BROADCAST_ROW_LIMIT else live
+
+    rows = scan(spark, store, table, folder_pattern(store, table, tenants, periods), skip_unreadable)
+    if table.period and table.by_key and glob(spark, loose := loose_file_pattern(store, table, tenants, periods)):
+        rows = rows.unionByName(scan(spark, store, table, loose, skip_unreadable))
     if tenants is not None:
         rows = rows.where(F.col("tenant_id").isin(*tenants))
-    if table.period == "snapshot_date":
-        statuses = snapshot_statuses(spark, store, table, tenants, periods)
-        rows = rows.where(~is_among([key for key, status in statuses.items() if status == "expired"], table))
-    return rows.select(*table.columns)
+    if live is not None:
+        rows = rows.join(live, ["tenant_id", "snapshot_date"], "left_semi")
+    return rows.where(~is_among(expired, table)).select(*table.columns)
 
 
 def read_partitions(spark: SparkSession, store: str, table: Table, partitions: Collection[Partition]) -> DataFrame:
     """The rows of exactly the given partitions of a table."""
-    tenants, periods = {tenant for tenant, _ in partitions}, {period for _, period in partitions}
-    return read_table(spark, store, table, tenants, periods).where(is_among(partitions, table))
+    rows = scan(spark, store, table, folder_pattern(store, table, *per_level(partitions, table)))
+    return rows.where(is_among(partitions, table)).select(*table.columns)
+
+
+def has_rows(spark: SparkSession, store: str, table: Table) -> bool:
+    return bool(glob(spark, folder_pattern(store, table)))
+
+
+def snapshot_log(spark: SparkSession, store: str, table: Table, tenants: Collection[str] | None = None) -> DataFrame:
+    """The ``status`` of each tenant and date of a snapshot table, as last logged."""
+    log = SNAPSHOT_LOGS[table]
+    return log.current_rows(read_table(spark, store, log, tenants)).drop("logged_at")
+
+
+def log_snapshot_dates(spark: SparkSession, store: str, table: Table, statuses: Mapping[Partition, str]) -> None:
+    """Record what has just happened to some tenants' dates of a snapshot table."""
+    if not statuses:
+        return
+    tenants, dates = zip(*statuses)
+    entries = pa.table({"tenant_id": tenants, "snapshot_date": dates, "status": list(statuses.values())})
+    rows = spark.createDataFrame(entries).withColumn("logged_at", F.current_timestamp())
+    append_rows(rows, store, SNAPSHOT_LOGS[table], {(tenant,) for tenant in tenants})
+
+
+def start_snapshot_log(spark: SparkSession, store: str, table: Table) -> None:
+    """Before a snapshot table is first changed, log the dates that it came with, so that they stay readable."""
+    finish_interrupted_writes(spark, store, touching=SNAPSHOT_LOGS[table])
+    if not has_rows(spark, store, SNAPSHOT_LOGS[table]):
+        log_snapshot_dates(spark, store, table, dict.fromkeys(list_partitions(spark, store, table), "filled"))
+
+
+def snapshot_statuses(
+    spark: SparkSession,
+    store: str,
+    table: Table,
+    tenants: Collection[str] | None = None,
+    dates: Collection[date] | None = None,
+) -> dict[Partition, str]:
+    """The status of each tenant on the given ``dates``, or without any, on all its dates that have not expired."""
+    wanted = F.col("status") != "expired" if dates is None else F.col("snapshot_date").isin(*dates)
+    if not has_rows(spark, store, SNAPSHOT_LOGS[table]):
+        return dict.fromkeys(list_partitions(spark, store, table, tenants, dates), "filled")
+    return {row[:2]: row.status for row in snapshot_log(spark, store, table, tenants).where(wanted).collect()}
+
+
+def built_dates(
+    spark: SparkSession,
+    store: str,
+    table: Table,
+    tenants: Collection[str] | None = None,
+    dates: Collection[date] | None = None,
+) -> dict[Partition, bool]:
+    """The tenants and dates for which a snapshot table is built and not expired, and whether each has rows."""
+    statuses = snapshot_statuses(spark, store, table, tenants, dates)
+    folders = list_partitions(spark, store, table, tenants, {day for _, day in statuses})
+    built = {key: True for key in folders if statuses.get(key) == "filled"}
+    return built | {key: False for key, status in statuses.items() if status == "empty"}
+
+
+def write_folders(rows: DataFrame, store: str, table: Table, mode: str) -> None:
+    """Sort rows that are already spread over tasks, and append them or put them in place of their partitions."""
+    options = {"partitionOverwriteMode": "dynamic", "compression": "snappy"}
+    if table.row_order[:1] == ("enquiry_no",):
+        options["parquet.page.row.count.limit"] = LOOKUP_PAGE_ROWS
+    (
+        rows.sortWithinPartitions(*table.folders, *table.row_order)
+        .write.mode(mode)
+        .options(**options)
+        .partitionBy(*table.folders)
+        .parquet(f"{store}/{table.name}")
+    )
 
 
 def replace_partitions(
@@ -373,36 +499,46 @@ def replace_partitions(
 
     Unless the caller knows the ``row_counts``, ``rows`` is read once more to count, so it should be checkpointed.
     """
-    spark = rows.sparkSession
+    spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
+    rows = table.in_folders(rows)
     if row_counts is None:
-        row_counts = {row[:2]: row[2] for row in rows.groupBy("tenant_id", table.period).count().collect()}
-    folders = ["tenant_id", PERIOD_FOLDERS[table.period][0]]
-    rows = rows.select(*table.columns).withColumnRenamed(table.period, folders[1])
+        row_counts = {row[:-1]: row[-1] for row in rows.groupBy(*table.folders).count().collect()}
+    if table in SNAPSHOT_LOGS:
+        start_snapshot_log(spark, store, table)
 
     # Dynamic overwrite skips partitions without new rows. They go first, so that no row is ever in two places.
     if emptied := set(replaced) - row_counts.keys():
-        existing = list_partitions(spark, store, table, *map(set, zip(*emptied)))
-        for partition in emptied & existing.keys():
-            rows.drop(*folders).limit(0).write.mode("overwrite").parquet(existing[partition])
-
-    if row_counts:
-        if sum(row_counts.values()) <= SMALL_WRITE_ROWS:
-            rows = rows.repartition(min(len(row_counts), spark.sparkContext.defaultParallelism), *folders)
+        existing = list_partitions(spark, store, table, *per_level(emptied, table)[:2])
+        nothing = rows.drop(*table.folders).limit(0)
+        empty = inheritable_thread_target(spark)(lambda folder: nothing.write.mode("overwrite").parquet(folder))
+        with ThreadPoolExecutor(min(cores, 32)) as pool:
+            list(pool.map(empty, [existing[partition] for partition in emptied & existing.keys()]))
+
+    if total := sum(row_counts.values()):
+        if table.is_appended:
+            rows = rows.repartitionByRange(math.ceil(total / COMPACT_FILE_ROWS), *table.folders, *table.row_order)
+        elif total <= SMALL_WRITE_ROWS:
+            rows = rows.repartition(min(len(row_counts), cores), *table.folders)
         else:
             # Rebalancing splits a large tenant's partitions over as many tasks and files as they need.
-            rows = rows.hint("rebalance", *folders)
-        (
-            rows.sortWithinPartitions(*folders, *table.row_order)
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", compression="snappy")
-            .partitionBy(*folders)
-            .parquet(f"{store}/{table.name}")
-        )
-    if table.period == "snapshot_date":
+            rows = rows.hint("rebalance", *table.folders)
+        write_folders(rows, store, table, "overwrite")
+    if table in SNAPSHOT_LOGS:
         log_snapshot_dates(spark, store, table, dict.fromkeys(emptied, "empty") | dict.fromkeys(row_counts, "filled"))
     return row_counts
 
 
+def require_key_ranges(spark: SparkSession, store: str, table: Table, partitions: Collection[Partition]) -> None:
+    """Refuse to work by key range on rows that lie in none, as they would be missed and then stay beside new ones."""
+    tenants, *values = per_level(partitions, table)
+    if table.period:
+        pattern = loose_file_pattern(store, table, tenants, values[0])
+    else:
+        pattern = folder_pattern(store, table, tenants).rpartition("/")[0] + "/BookingMonth=*"
+    if table.by_key and partitions and (found := glob(spark, pattern)):
+        raise ValueError(f"{found[0].getPath().toString()} lies in no key range. Load the feeds into new tables")
+
+
 def replace_together(
     spark: SparkSession, store: str, replacements: Mapping[Table, tuple[DataFrame, Collection[Partition]]]
 ) -> None:
@@ -412,13 +548,16 @@ def replace_together(
     job that evaluates them once. They are then published from there, table by table in the given order. If that
     is interrupted, ``finish_interrupted_writes`` completes it.
     """
-    listed = [(table.name, *partition) for table, (_, replaced) in replacements.items() for partition in replaced]
-    entries = pa.array(listed, pa.struct(dict.fromkeys(["target", "tenant_id", "period"], pa.string())))
+    listed = [(table.name, key[0], key[1:]) for table, (_, replaced) in replacements.items() for key in replaced]
+    fields = {"target": pa.string(), "tenant_id": pa.string(), "place": pa.list_(pa.string())}
+    entries = pa.array(listed, pa.struct(fields))
     manifest = spark.createDataFrame(pa.Table.from_struct_array(entries)).coalesce(1)
     parts = [manifest.withColumn("part", F.lit("manifest"))]
-    for table, (rows, _) in replacements.items():
+    for table, (rows, replaced) in replacements.items():
+        require_key_ranges(spark, store, table, replaced)
         columns = [F.col(field.name).cast(field.dataType) for field in table.schema]
-        parts.append(rows.select(*columns, F.col(table.period).alias("period"), F.lit(table.name).alias("part")))
+        place = F.array(*table.levels).cast("array<string>").alias("place")
+        parts.append(table.with_levels(rows).select(*columns, place, F.lit(table.name).alias("part")))
 
     staging = f"{store}/_staged/{uuid.uuid4().hex}"
     files, own_folder = hadoop_path(spark, staging)
@@ -440,40 +579,106 @@ def publish_staged(
 ) -> None:
     """Write the staged rows of all or some tenants into their tables. Doing so twice does no harm."""
     is_wanted = F.lit(True) if tenants is None else F.col("tenant_id").isin(*tenants)
-    keys = spark.read.schema("tenant_id string, period string, part string").parquet(staging).where(is_wanted)
-    census = keys.groupBy("part", "tenant_id", "period").count().collect()
+    keys = spark.read.schema("tenant_id string, place array<string>, part string").parquet(staging).where(is_wanted)
+    census = keys.groupBy("part", "tenant_id", "place").count().collect()
     for table, partitions in replaced.items():
         rows = spark.read.schema(StructType([*table.schema, keys.schema["part"]])).parquet(staging)
-        row_counts = {(tenant, period): count for part, tenant, period, count in census if part == table.name}
+        row_counts = {(tenant, *place): count for part, tenant, place, count in census if part == table.name}
         replace_partitions(rows.where(is_wanted & (F.col("part") == table.name)), partitions, store, table, row_counts)
 
 
 def finish_interrupted_writes(
-    spark: SparkSession, store: str, tables: Sequence[Table], tenants: Collection[str] | None = None
+    spark: SparkSession,
+    store: str,
+    tenants: Collection[str] | None = None,
+    tables: Sequence[Table] = STAGED_TABLES,
+    touching: Table | None = None,
 ) -> None:
     """Publish whatever a stopped job had staged for all or some tenants. A job calls this before it reads to write.
 
-    Tenants are finished separately, so that one whose folders cannot be written holds up no other. The staged
-    folder is not this run's own, so it is marked as done and left for the store's owner to remove.
+    Tenants are finished separately, so that one whose folders cannot be written holds up no other. A job that needs
+    one table can ask for only the writes ``touching`` it. The staged folder is not this run's own, so it is marked
+    as done and left for the store's owner to remove.
     """
     files, pattern = hadoop_path(spark, f"{store}/_staged/*/_READY")
     for folder in [entry.getPath().getParent() for entry in files.globStatus(pattern) or []]:
         if files.exists(folder.suffix("/_DONE")):
             continue
-        staged = spark.read.schema("target string, tenant_id string, period string").parquet(folder.toString())
-        listed = staged.select("target", "tenant_id", "period").distinct().collect()
+        staged = spark.read.schema("target string, tenant_id string, place array<string>").parquet(folder.toString())
+        listed = staged.select("target", "tenant_id", "place").distinct().collect()
+        targets = {row.target for row in listed}
+        if not targets <= {table.name for table in tables} or (touching and touching.name not in targets):
+            continue
         markers = {row.tenant_id: f"/_DONE_{row.tenant_id.encode().hex()}" for row in listed}
         waiting = {tenant for tenant, marker in markers.items() if not files.exists(folder.suffix(marker))}
         due = waiting if tenants is None else waiting & set(tenants)
         if due:
             logger.warning("Finishing an interrupted write for tenants %s", sorted(due))
-            own = [row for row in listed if row.tenant_id in due]
-            replaced = {table: [row[1:] for row in own if row.target == table.name] for table in tables}
+            own = [(row.target, (row.tenant_id, *row.place)) for row in listed if row.tenant_id in due]
+            replaced = {table: [key for target, key in own if target == table.name] for table in tables}
             publish_staged(spark, store, folder.toString(), replaced, due)
         for marker in ["/_DONE"] if due == waiting else [markers[tenant] for tenant in due]:
             files.createNewFile(folder.suffix(marker))
 
 
+def count_files(
+    spark: SparkSession, store: str, table: Table, partitions: Collection[Partition] | None = None
+) -> dict[Partition, Counter]:
+    """How many 'small' and 'large' data files there are in each of some partitions of a table, or in all."""
+    pattern = folder_pattern(store, table, *([] if partitions is None else per_level(partitions, table)))
+    counts = {}
+    for entry in glob(spark, f"{pattern}/[^_.]*"):
+        partition = partition_of(entry.getPath().toString().rpartition("/")[0], table)
+        if partitions is None or partition in partitions:
+            counts.setdefault(partition, Counter())["small" if entry.getLen() < SMALL_FILE_BYTES else "large"] += 1
+    return counts
+
+
+def compact_partitions(spark: SparkSession, store: str, partitions: Mapping[Table, Collection[Partition]]) -> None:
+    """Replace partitions of appended tables by their current rows, sorted and in as few files as hold them."""
+    replacements = {
+        table: (table.current_rows(read_partitions(spark, store, table, own)), own)
+        for table, own in partitions.items()
+        if own
+    }
+    if replacements:
+        replace_together(spark, store, replacements)
+
+
+def append_rows(rows: DataFrame, store: str, table: Table, partitions: Collection[Partition]) -> None:
+    """Add rows to the given ``partitions`` of a table, and compact those that now have too many small files."""
+    spark = rows.sparkSession
+    # A compaction that was stopped would otherwise be finished later, without these rows.
+    finish_interrupted_writes(spark, store, {partition[0] for partition in partitions}, touching=table)
+    write_folders(table.in_folders(rows).hint("rebalance", *table.folders), store, table, "append")
+    files = count_files(spark, store, table, partitions)
+    crowded = [partition for partition, own in files.items() if own["small"] > own["large"] + SPARE_FILES]
+    compact_partitions(spark, store, {table: crowded})
+
+
+def compact_store(spark: SparkSession, store: str, tenants: Collection[str] | None = None) -> DataFrame:
+    """Fold the files of every appended table into few, and return ``files_before`` and ``files_after`` per tenant.
+
+    The logs of runs, the quarantines and the journal keep every row. Of a booking's cancellations, and of what was
+    logged about a snapshot date, only the latest stays. Facts, state and snapshots keep their files. A missing table
+    is no error, and a compaction that is stopped is finished by the next job that needs its tables.
+    """
+    finish_interrupted_writes(spark, store, tenants)
+    before = {table: count_files(spark, store, table) for table in APPENDED_TABLES}
+    own = {table: {key for key in files if tenants is None or key[0] in tenants} for table, files in before.items()}
+    compact_partitions(spark, store, own)
+    counts = [
+        (table.name, partition[0], before[table][partition].total(), after.total())
+        for table, partitions in own.items()
+        for partition, after in count_files(spark, store, table, partitions).items()
+    ]
+    return (
+        spark.createDataFrame(counts, "table_name string, tenant_id string, before long, after long")
+        .groupBy("table_name", "tenant_id")
+        .agg(F.sum("before").alias("files_before"), F.sum("after").alias("files_after"))
+    )
+
+
 def removable_folders(spark: SparkSession, store: str) -> DataFrame:
     """The ``path`` of each folder that no job will read again, for the housekeeping of the store's owner.
 
@@ -486,7 +691,8 @@ def removable_folders(spark: SparkSession, store: str) -> DataFrame:
         for folder in [entry.getPath() for entry in files.globStatus(pattern) or []]
         if files.exists(folder.suffix("/_DONE")) or not files.exists(folder.suffix("/_READY"))
     ]
-    for table in (COUNTRY_SNAPSHOT, TAG_SNAPSHOT):
-        statuses = snapshot_statuses(spark, store, table)
-        paths += [path for key, path in list_partitions(spark, store, table).items() if statuses.get(key) == "expired"]
+    for table in SNAPSHOT_LOGS:
+        folders = list_partitions(spark, store, table)
+        statuses = snapshot_statuses(spark, store, table, dates={day for _, day in folders})
+        paths += [path for key, path in folders.items() if statuses.get(key) == "expired"]
     return spark.createDataFrame([(path,) for path in sorted(paths)], "path string")

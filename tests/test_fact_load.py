@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from forwardbook.operators import sql_equivalents
 from forwardbook.plans import fact_load, legacy_import
+from forwardbook.sources import lookup
 from forwardbook.sources import store as store_module
 from forwardbook.sources.store import (
     BOOKING_STATE,
@@ -102,6 +103,7 @@ def test_every_outcome_and_a_repeat(spark, store, seven_bookings):
 def test_large_batches_in_any_order_equal_one_load(spark, store, tmp_path, monkeypatch):
     # With the limits at 0, these small batches take the paths meant for very large ones.
     monkeypatch.setattr(fact_load, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_ROW_LIMIT", 0)
     monkeypatch.setattr(store_module, "SMALL_WRITE_ROWS", 0)
     feeds = hostile_feeds(seed=3)
     batch_no = F.pmod(F.hash("enquiry_no", "modified_at"), 3)

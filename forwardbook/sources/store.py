@@ -606,7 +606,7 @@ def finish_interrupted_writes(
             continue
         staged = spark.read.schema("target string, tenant_id string, place array<string>").parquet(folder.toString())
         listed = staged.select("target", "tenant_id", "place").distinct().collect()
-        targets = {row.target for row in listed}
+        targets = {row.target for row in listed if row.target}
         if not targets <= {table.name for table in tables} or (touching and touching.name not in targets):
             continue
         markers = {row.tenant_id: f"/_DONE_{row.tenant_id.encode().hex()}" for row in listed}

@@ -1,7 +1,7 @@
 """Loading the fact tables: merge a batch of change-feed rows into a store, and check or repair the result.
 
 A merge first works out everything that has to change and checkpoints it. It then reads the key ranges of
-the affected months once, stages their new content, and publishes that: the country facts, the tag facts, and the
+the affected months once, stages their new content, and publishes that: both fact tables first, and the
 booking state last. If a merge stops before all is staged, the tables are as they were. If it stops later,
 the next job finishes the publishing before it does anything else.
 """
@@ -37,6 +37,7 @@ from forwardbook.sources.store import (
     QUARANTINE,
     RAW_QUARANTINE,
     TAG_FACTS,
+    Partition,
     Table,
     append_rows,
     ensure_checkpoint_dir,
@@ -47,9 +48,9 @@ from forwardbook.sources.store import (
     read_partitions,
     read_table,
     replace_together,
+    side_by_side,
 )
 
-# The order in which a merge writes. The state must come last.
 MERGED_TABLES = (COUNTRY_FACTS, TAG_FACTS, BOOKING_STATE)
 # What the fact rows of a version are made from.
 FACT_INPUTS = ["booking_date", "departure_date", "tour_type", "tour_generic_code", "countries", "tags"]
@@ -197,12 +198,10 @@ def apply_changes(
         return
     finish_interrupted_writes(spark, store, {row.tenant_id for row in census})
 
-    replacements = {}
-    for table in tables:
+    def replacement(table: Table) -> tuple[DataFrame, Collection[Partition]]:
         changed = changes.where(affects[table])
         if table == BOOKING_STATE and not keep_state:
-            replacements[table] = (new_rows(changed, table), list_partitions(spark, store, table))
-            continue
+            return new_rows(changed, table), list_partitions(spark, store, table)
         touched = Counter()
         for row in census:
             touched[row.tenant_id, *(row[level] for level in table.levels)] += row[table.name]
@@ -210,8 +209,9 @@ def apply_changes(
         if touched.total() <= BROADCAST_ROW_LIMIT:
             keys = F.broadcast(keys)
         unchanged = read_partitions(spark, store, table, touched).join(keys, BOOKING, "left_anti")
-        replacements[table] = (unchanged.unionByName(new_rows(changed, table)), touched)
+        return unchanged.unionByName(new_rows(changed, table)), touched
 
+    replacements = dict(zip(tables, side_by_side(spark, replacement, tables)))
     if BOOKING_STATE in tables and (cancelling := {row.tenant_id for row in census if row.cancelled}):
         record_cancellations(store, changes, cancelling)
     if any(touched for _, touched in replacements.values()) or not keep_state:
@@ -240,9 +240,13 @@ def merge_feeds(store: str, headers: DataFrame, countries: DataFrame, tags: Data
     Merging is idempotent, and batches may come in any order: the store ends up as if all versions had
     been loaded at once.
     """
-    quarantine(store, find_rejects(headers, countries, tags))
-    outcomes, changes = plan_merge(store, headers, countries, tags)
-    apply_changes(store, changes)
+    ensure_checkpoint_dir(headers.sparkSession)
+    # Neither of these touches the store, so they need not wait for each other.
+    steps = [lambda *feeds: find_rejects(*feeds).checkpoint(), whole_versions]
+    rejects, versions = side_by_side(headers.sparkSession, lambda step: step(headers, countries, tags), steps)
+    quarantine(store, rejects)
+    outcomes, changes = net_changes(versions, stored_state(store, versions))
+    apply_changes(store, changes.checkpoint())
     return outcomes
 
 

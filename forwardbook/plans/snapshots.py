@@ -62,6 +62,7 @@ from forwardbook.sources.store import (
     read_partitions,
     read_table,
     replace_partitions,
+    side_by_side,
     snapshot_statuses,
     start_snapshot_log,
 )
@@ -241,10 +242,12 @@ def run_snapshots(
     # A booking has each tag once in the tag facts, so this join inflates nothing.
     tagged = countries.join(tags.select(*BOOKING, "tag_name"), BOOKING)
 
+    def write(table: Table) -> Mapping[Partition, int]:
+        rows = build_snapshot(tagged if table == TAG_SNAPSHOT else countries, dates).where(is_due)
+        return replace_partitions(rows.checkpoint(), targets, store, table)
+
     counts = {tenant: {"backfill_dates": len(set(days) - {snapshot_date})} for tenant, days in due.items()}
-    for letter, facts in [("a", countries), ("b", tagged)]:
-        rows = build_snapshot(facts, dates).where(is_due).checkpoint()
-        written = replace_partitions(rows, targets, store, SNAPSHOT_TABLES[letter])
+    for letter, written in zip(SNAPSHOT_TABLES, side_by_side(spark, write, SNAPSHOT_TABLES.values())):
         for tenant in due:
             counts[tenant][f"snapshot_{letter}_rows"] = written.get((tenant, snapshot_date), 0)
 
@@ -301,15 +304,19 @@ def write_date_range(spark: SparkSession, store: str, wanted: set[Partition], da
         if len(step) <= BROADCAST_ROW_LIMIT:
             targets = F.broadcast(targets)
         step_days = F.sequence(F.greatest("from_date", F.lit(first)), F.least("to_date", F.lit(last)))
-        for table, table_spans in spans.items():
+
+        def write(table: Table) -> Mapping[Partition, int]:
             rows = (
-                table_spans.where((F.col("from_date") <= last) & (F.col("to_date") >= first))
+                spans[table]
+                .where((F.col("from_date") <= last) & (F.col("to_date") >= first))
                 .withColumn("snapshot_date", F.explode(step_days))
                 .join(targets, TENANT_DATE, "left_semi")
                 .withColumn("rdm", relative_month(F.col("departure_month"), F.col("snapshot_date")))
             )
             step_counts = {key: row_counts[table][key] for key in step if key in row_counts[table]}
-            written.update(replace_partitions(rows, step, store, table, step_counts))
+            return replace_partitions(rows, step, store, table, step_counts)
+
+        written.update(*side_by_side(spark, write, spans))
         logger.info("Wrote the snapshots from %s to %s", first, last)
     return written
 

@@ -31,7 +31,7 @@ import re
 import tempfile
 import uuid
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
@@ -62,6 +62,7 @@ logger = logging.getLogger(__name__)
 BROADCAST_ROW_LIMIT = 1_000_000
 # Up to this many rows, the time of a write goes into opening files rather than filling them.
 SMALL_WRITE_ROWS = 1_000_000
+CONCURRENT_JOBS = 8
 # A key range holds this many consecutive booking numbers. Ranges wrap around, so that scattered numbers cannot make
 # more than so many folders. Both are part of the layout: a store must be read with the values that wrote it.
 BOOKINGS_PER_RANGE, KEY_RANGES = 20_000, 4096
@@ -252,7 +253,7 @@ SNAPSHOT_LOGS = {
     for table in (COUNTRY_SNAPSHOT, TAG_SNAPSHOT)
 }
 APPENDED_TABLES = (RUNS, QUARANTINE, RAW_QUARANTINE, CANCELLED_BOOKINGS, FEED_JOURNAL, *SNAPSHOT_LOGS.values())
-# The tables whose new rows are staged, in the order in which they are published. The state follows the facts.
+# The tables whose new rows are staged before they are published.
 STAGED_TABLES = (COUNTRY_FACTS, TAG_FACTS, BOOKING_STATE, *APPENDED_TABLES)
 
 
@@ -277,6 +278,16 @@ def new_output_dir(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """The results of a job for each item. Their Spark jobs run at the same time, and fill each other's idle cores.
+
+    All are waited for, also if one fails.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in started]
+
+
 def folder_pattern(store: str, table: Table, tenants: Collection[str] | None = None, *values: Collection | None) -> str:
     """A glob that matches a table's partitions, and where it can tell, only those with the ``values`` per level."""
     pattern = f"{store}/{table.name}/tenant_id="
@@ -509,10 +520,8 @@ def replace_partitions(
     # Dynamic overwrite skips partitions without new rows. They go first, so that no row is ever in two places.
     if emptied := set(replaced) - row_counts.keys():
         existing = list_partitions(spark, store, table, *per_level(emptied, table)[:2])
-        nothing = rows.drop(*table.folders).limit(0)
-        empty = inheritable_thread_target(spark)(lambda folder: nothing.write.mode("overwrite").parquet(folder))
-        with ThreadPoolExecutor(min(cores, 32)) as pool:
-            list(pool.map(empty, [existing[partition] for partition in emptied & existing.keys()]))
+        nothing, folders = rows.drop(*table.folders).limit(0), [existing[key] for key in emptied & existing.keys()]
+        side_by_side(spark, lambda folder: nothing.write.mode("overwrite").parquet(folder), folders)
 
     if total := sum(row_counts.values()):
         if table.is_appended:
@@ -545,7 +554,7 @@ def replace_together(
     """Replace partitions of several tables, each by its new rows, such that a stop at any point loses nothing.
 
     New rows often stem from the very files that they replace. So they are all staged in the store first, in one
-    job that evaluates them once. They are then published from there, table by table in the given order. If that
+    job that evaluates them once. They are then published from there, the booking state after all others. If that
     is interrupted, ``finish_interrupted_writes`` completes it.
     """
     listed = [(table.name, key[0], key[1:]) for table, (_, replaced) in replacements.items() for key in replaced]
@@ -581,10 +590,16 @@ def publish_staged(
     is_wanted = F.lit(True) if tenants is None else F.col("tenant_id").isin(*tenants)
     keys = spark.read.schema("tenant_id string, place array<string>, part string").parquet(staging).where(is_wanted)
     census = keys.groupBy("part", "tenant_id", "place").count().collect()
-    for table, partitions in replaced.items():
+
+    def publish(table: Table) -> None:
         rows = spark.read.schema(StructType([*table.schema, keys.schema["part"]])).parquet(staging)
+        rows = rows.where(is_wanted & (F.col("part") == table.name))
         row_counts = {(tenant, *place): count for part, tenant, place, count in census if part == table.name}
-        replace_partitions(rows.where(is_wanted & (F.col("part") == table.name)), partitions, store, table, row_counts)
+        replace_partitions(rows, replaced[table], store, table, row_counts)
+
+    side_by_side(spark, publish, [table for table in replaced if table != BOOKING_STATE])
+    if BOOKING_STATE in replaced:
+        publish(BOOKING_STATE)
 
 
 def finish_interrupted_writes(

@@ -27,11 +27,13 @@ LEADING_SHARE = 0.75
 ROUNDING_MARGIN = 1e-9
 # Bounds are computed for this many queries and items at a time.
 STRIP_ROWS = 1024
+# At most this many components are rotated. Any further ones only add to a vector's residual.
+ROTATED_COMPONENTS = 2048
 MATCHES = "query_id long, vec_id long, score long"
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """One row per vector, padded with zeros. Components beyond ``width`` would only meet zeros."""
+    """The first ``width`` components of each vector as one row, padded with zeros."""
     vectors = pc.list_slice(vectors, 0, width)
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
@@ -58,15 +60,28 @@ def singular_vectors(items: DataFrame, width: int) -> tuple[np.ndarray, int]:
 def search_block(queries: pa.Table, items: pa.Table, rotation: np.ndarray, leading: int, k: int) -> pa.Table:
     """Each query's ``k`` best items of one block, as far as they score at least the query's ``floor``."""
 
-    def prepare(rows: pa.Table) -> tuple[np.ndarray, ...]:
+    def prepare(rows: pa.Table) -> tuple:
         vectors = as_matrix(rows["vector"], len(rotation))
         rotated = vectors @ rotation
-        return vectors, rows["length"].to_numpy(), rotated[:, :leading], np.linalg.norm(rotated[:, leading:], axis=1)
+        rests = np.linalg.norm(rotated[:, leading:], axis=1)
+        longer = np.flatnonzero(pc.list_value_length(rows["vector"]).to_numpy() > len(rotation)).tolist()
+        tails = {row: rows["vector"][row].values.to_numpy()[len(rotation) :] for row in longer}
+        rests[longer] = np.hypot(rests[longer], [np.linalg.norm(tail) for tail in tails.values()])
+        return vectors, rows["length"].to_numpy(), rotated[:, :leading], rests, tails
+
+    def exact_scores(query: int, chosen: np.ndarray, dtype: type) -> np.ndarray:
+        scores = item_vectors[chosen] @ query_vectors[query].astype(dtype)
+        if query in query_tails:
+            for place, item in enumerate(chosen.tolist()):
+                if item in item_tails:
+                    shorter, longer = sorted([query_tails[query], item_tails[item]], key=len)
+                    scores[place] += longer[: len(shorter)] @ shorter.astype(dtype)
+        return scores
 
     items = items.sort_by([("length", "descending")])
     query_ids, item_ids = queries["query_id"].to_numpy(), items["vec_id"].to_numpy()
-    query_vectors, query_lengths, query_heads, query_rests = prepare(queries)
-    item_vectors, item_lengths, item_heads, item_rests = prepare(items)
+    query_vectors, query_lengths, query_heads, query_rests, query_tails = prepare(queries)
+    item_vectors, item_lengths, item_heads, item_rests, item_tails = prepare(items)
     floors = queries["floor"].to_numpy().copy()
     best = [np.empty((2, 0), np.int64)] * len(query_ids)
 
@@ -84,10 +99,10 @@ def search_block(queries: pa.Table, items: pa.Table, rotation: np.ndarray, leadi
             hopeful &= query_ids[active, None] != item_ids[strip]
             for row in np.flatnonzero(hopeful.any(axis=1)):
                 query, chosen = active[row], first_item + np.flatnonzero(hopeful[row])
-                vector, candidates = query_vectors[query], item_vectors[chosen]
-                if ceilings[row] >= 2**63 and np.abs(candidates @ vector.astype(float)).max() >= 2**63:
+                if ceilings[row] >= 2**63 and np.abs(exact_scores(query, chosen, float)).max() >= 2**63:
                     raise OverflowError(f"A score of query {query_ids[query]} does not fit into 64 bits")
-                ids, scores = found = np.hstack([best[query], [item_ids[chosen], candidates @ vector]])
+                scored = [item_ids[chosen], exact_scores(query, chosen, np.int64)]
+                ids, scores = found = np.hstack([best[query], scored])
                 best[query] = found[:, np.lexsort((ids, -scores))[:k]]
                 if len(ids) >= k:
                     floors[query] = max(floors[query], best[query][1, -1])
@@ -103,7 +118,8 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int = 20, block_
     Vectors are arrays of integers, so scores are exact. The result has ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``. Ties go to the smaller ``vec_id``, and an item is no match for the query with its
     own id. Rows with a null id, vector or component take no part, repeated rows count once, and shorter
-    vectors are padded with zeros. A score beyond 64 bits is an error rather than a wrong answer.
+    vectors are padded with zeros. A score beyond 64 bits is an error rather than a wrong answer. Other
+    columns are ignored, whatever their names, and without queries or items there are no rows.
     """
     spark = items.sparkSession
     ensure_checkpoint_dir(spark)
@@ -119,11 +135,13 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int = 20, block_
 
     queries, items = with_length(queries, "query_id"), with_length(items, "vec_id")
     items = items.withColumn("band", F.floor(BANDS_PER_DOUBLING * F.log2(F.col("length") + 1)))
-    census = items.groupBy("band").agg(F.count("*"), F.max("length"), F.max(F.size("vector"))).collect()
+    census = items.groupBy("band").agg(F.count("*"), F.max("length"), F.sum(F.size("vector"))).collect()
     if not census:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    bands, counts, longest, widths = (list(column) for column in zip(*sorted(census, reverse=True)))
-    rotation, leading = singular_vectors(items, max(*widths, 1))
+    bands, counts, longest, components = (list(column) for column in zip(*sorted(census, reverse=True)))
+    # The usual number of components is rotated, so a few vectors with very many more cost only their own size.
+    usual = math.ceil(sum(components) / sum(counts))
+    rotation, leading = singular_vectors(items, min(max(usual, 1), ROTATED_COMPONENTS))
 
     # Bands are laid end to end from the longest down, and a hash spreads each band over its own stretch.
     # Small inputs get small blocks, so that all executors take part.

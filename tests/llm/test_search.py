@@ -39,6 +39,14 @@ def test_scores_stay_exact_beyond_floating_point(spark):
     assert top(spark, [(0, [2**30, 1])], items, 2) == [(0, 1, 2, 2**61 + 1), (0, 2, 1, 2**61)]
 
 
+def test_a_few_very_long_vectors_are_scored_whole(spark):
+    generator = np.random.default_rng(0)
+    sizes = [60_000, 50_000, 50_000, *[4] * 300]
+    items = [(vec_id, generator.integers(-9, 10, size).tolist()) for vec_id, size in enumerate(sizes)]
+    assert top(spark, items[:5], items, 303) == top_by_brute_force(items[:5], items, 303)
+    assert top(spark, items[:5], items, 1) == top_by_brute_force(items[:5], items, 1)
+
+
 def test_awkward_and_empty_tables(spark):
     items = [(1, [1, 2]), (1, [1, 2]), (2, None), (3, [None, 9]), (None, [9, 9]), (4, [-3]), (5, [])]
     queries = [(0, [1, 1, 7]), (0, [1, 1, 7]), (2, None), (5, [])]

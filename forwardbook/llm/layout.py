@@ -464,7 +464,7 @@ def batched_texts(docs: DataFrame, batches: DataFrame) -> DataFrame:
     """Add each sequence's ``text`` and ``n_padding`` to ``batches`` that were planned by words.
 
     A document is cut just before the first word of each sequence, so its sequences join up to exactly its text,
-    white space and all. A null or blank text is kept as it is. No documents give no rows.
+    white space and all. A blank text is kept, and a null one counts as empty. No documents give no rows.
     """
     sequence = F.struct(*[name for name in batches.columns if name != "document_key"])
     # A document is split into words once, however many sequences it has, and not at all if it has only one.
@@ -474,7 +474,7 @@ def batched_texts(docs: DataFrame, batches: DataFrame) -> DataFrame:
 
     def with_text(row: Column) -> Column:
         own_words = F.slice("words", (row.first_token + 1).cast("int"), row.n_tokens.cast("int"))
-        text = F.when(is_cut, F.array_join(own_words, "")).otherwise(F.col("text"))
+        text = F.when(is_cut, F.array_join(own_words, "")).otherwise(F.coalesce("text", F.lit("")))
         return row.withField("n_padding", row.padded_length - row.n_tokens).withField("text", text)
 
     return (

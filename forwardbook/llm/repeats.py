@@ -323,7 +323,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group_suffixes:
 
     Overlapping windows join up into maximal repeats. What a document only repeats of itself stays, and windows
     are judged on the input, not on what is left. The result has ``doc_id``, ``n_words``, ``n_removed``,
-    ``removed_spans`` (in words, stop exclusive) and ``text``, the remaining words joined by single spaces.
+    ``removed_spans`` (in words, stop exclusive) and ``text``, the remaining words joined by single spaces. An empty
+    table gives no rows.
     """
 
     def find_repeats(regions: DataFrame, steps: str) -> DataFrame:
@@ -564,7 +565,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     Earlier means in a document with a smaller id, or further up in the same one, even if the two overlap. No
     string crosses documents, and strings are judged on the input, not on what is left. The result has ``doc_id``,
     ``n_bytes``, ``n_removed``, the maximal ``removed_spans`` (in bytes, stop exclusive) and ``kept``. That is
-    binary, because a cut can fall inside a character.
+    binary, because a cut can fall inside a character. An empty table gives no rows.
     """
     find_repeats, anchor = partial(prefix_doubling_repeats, min_bytes=min_bytes), math.ceil(0.4 * min_bytes)
     result = remove_repeats(docs, min_bytes, anchor, by_words=False, find_repeats=find_repeats)

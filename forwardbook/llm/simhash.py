@@ -202,7 +202,8 @@ def group_near_duplicates(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component`` is the least
     fingerprint that chains of links reach. A text with fewer words than a shingle is one shingle. Null and
     blank texts have the fingerprint zero, which links like any other. Ids may be null or repeated, and other
-    columns are ignored. ``bucket_rows`` only changes how the work is split, and defaults to a task's share.
+    columns are ignored. ``bucket_rows`` only changes how the work is split, and defaults to a task's share. An empty
+    table gives no rows.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)

@@ -37,6 +37,31 @@ def test_differencing_gives_the_textbook_partitions(shards, expected):
     assert sorted(totals.values()) == expected
 
 
+@pytest.mark.parametrize("shards", [2, 5, 16])
+def test_differencing_equals_combining_whole_partitions_one_by_one(shards):
+    generator = random.Random(shards)
+    sizes, loads = ([generator.randrange(10**12) for _ in range(count)] for count in (200, shards))
+    partitions = [sorted(loads), *([0] * (shards - 1) + [size] for size in sizes)]
+    while len(partitions) > 1:
+        *partitions, one, other = sorted(partitions, key=lambda parts: parts[-1] - parts[0])
+        partitions.append(sorted(map(sum, zip(one, reversed(other)))))
+    for size, shard in zip(sizes, layout.difference(sizes, loads)):
+        loads[shard] += size
+    assert sorted(loads) == partitions[0]
+
+
+def test_the_tree_spreads_sources_over_shards_as_shuffling_all_blocks_does(spark):
+    quotas = [6400, 4800, 1600]
+    shares = layout.split_quotas(spark.createDataFrame(list(enumerate(quotas)), "source_no int, blocks long"), 8, 0)
+    by_tree = np.zeros((256, 3))
+    for row in shares.collect():
+        by_tree[row.shard, row.source_no] = row.blocks
+    blocks, generator = np.repeat([0, 1, 2], quotas), np.random.default_rng(0)
+    shuffled = np.concatenate([generator.permutation(blocks).reshape(256, 50) for _ in range(20)])
+    by_shuffling = np.stack([(shuffled == source).sum(axis=1) for source in range(3)], axis=1)
+    assert np.cov(by_tree.T) == pytest.approx(np.cov(by_shuffling.T), rel=0.25, abs=1)
+
+
 def test_blocks_even_out_around_a_group_that_outweighs_a_shard(spark):
     generator = random.Random(1)
     texts = [f"{number} " + "x" * int(generator.lognormvariate(5, 1)) for number in range(2000)] + ["copy " * 50] * 1000

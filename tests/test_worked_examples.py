@@ -6,7 +6,10 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from forwardbook.operators import bookings, changes, insights, models, positions, reports, validation
+from forwardbook.operators import bookings, changes, insights, models, positions, reports, requests, validation
+from forwardbook.plans import snapshots
+from forwardbook.sources import extracts
+from forwardbook.sources.store import COUNTRY_SNAPSHOT, TAG_SNAPSHOT
 from tests.support import Feeds, moment, rows_of
 
 TODAY, LAST_YEAR = date(2026, 4, 24), date(2025, 4, 24)
@@ -32,11 +35,107 @@ def history_dir(tmp_path_factory):
     # Booking 5 is fetched 51 days late, has already departed, and its share does not match its header.
     feeds.save(5, "2026-03-01", "2026-03-01", "2026-04-05", {"PE": 50}, booking_value=60)
     feeds.add("run_log", tenant_id="acme", process_name="fact", last_run_datetime=moment("2026-04-01"))
+    asked = [
+        {},
+        {"measure_name": "pax", "months_ahead": 2},
+        {"country_code": "KE", "tag_names": ["Riding", None, "Riding"]},
+        {"tag_names": ["Family", "Riding"]},
+        {"months_ahead": 25},
+    ]
+    for request_id, parameters in enumerate(asked):
+        feeds.add("report_requests", request_id=request_id, tenant_id="acme", **parameters)
+    for table, day, has_data in [
+        (COUNTRY_SNAPSHOT, "2026-03-24", True),
+        (COUNTRY_SNAPSHOT, "2025-03-25", True),
+        (TAG_SNAPSHOT, "2025-03-25", True),
+        (TAG_SNAPSHOT, "2026-04-25", False),
+        (TAG_SNAPSHOT, "2026-02-30", True),
+    ]:
+        entry = {"table_name": table.name, "entry_name": f"SnapshotDate={day}", "has_data": has_data}
+        feeds.add("snapshot_folders", tenant_id="acme", is_folder=True, **entry)
     return feeds.write(tmp_path_factory.mktemp("history"))
 
 
 # Each case is a job, the columns to look at, and their rows.
 CASES = {
+    "validate_headers": (
+        validation.validate_headers,
+        "status enquiry_no",
+        [("bad_key", 0), ("cancellation", 2), *[("ok", n) for n in (1, 1, 2, 3, 4, 4, 4, 5, 6)], ("unconverted", 7)],
+    ),
+    "rejected_rows": (
+        validation.rejected_rows,
+        "feed enquiry_no reason",
+        [("header", 0, "bad_key"), ("tag", 6, "duplicate_tag")],
+    ),
+    "change_counts": (
+        changes.change_counts,
+        "change_date inserted unchanged replaced moved deleted",
+        [
+            (date(2025, 1, 10), 1, 0, 0, 0, 0),
+            (date(2025, 2, 1), 1, 0, 0, 0, 0),
+            (date(2025, 5, 5), 0, 0, 1, 0, 0),
+            (date(2025, 5, 10), 1, 0, 0, 0, 0),
+            (date(2025, 5, 20), 0, 0, 0, 0, 1),
+            (date(2026, 1, 15), 1, 0, 0, 0, 0),
+            (date(2026, 2, 1), 0, 1, 0, 0, 0),
+            (date(2026, 3, 1), 1, 0, 0, 0, 0),
+            (date(2026, 4, 10), 0, 0, 0, 1, 0),
+            (date(2026, 4, 20), 1, 0, 0, 0, 0),
+        ],
+    ),
+    "top_countries": (
+        reports.top_countries,
+        "country_rank country_name current_value prior_value combined_value",
+        [(1, "India", 500, 900, 1400), (2, "Kenya", 170, 0, 170)],
+    ),
+    "tag_breakdown": (
+        reports.tag_breakdown,
+        "tag_name current_value prior_value current_pax prior_pax",
+        [("Family", 670, 900, 3, 2), ("Riding", 600, 0, 2, 0)],
+    ),
+    "yoy_filtered_pax": (
+        partial(reports.yoy_filtered_pax, selection=reports.Selection(tour_types=("FIT",), country_codes=("IN", "PE"))),
+        "row_order rdm_2 rdm_3",
+        [(1, 0, 1), (2, 0, 2), (3, 0, -1), (4, None, -50)],
+    ),
+    "yoy_price_volume": (
+        reports.yoy_price_volume,
+        "country_code volume_effect price_effect",
+        [("IN", -450, 50), ("KE", 170, 0)],
+    ),
+    "yoy_client_retention": (
+        insights.yoy_client_retention,
+        "segment clients current_value prior_value",
+        [("retained", 1, 670, 900)],
+    ),
+    "yoy_report_requests": (
+        requests.yoy_report_requests,
+        "request_id status current_total prior_total",
+        [(0, "ok", 670, 900), (1, "ok", 1, 0), (2, "ok", 100, 0), (3, "several_tags", None, None)]
+        + [(4, "invalid", None, None)],
+    ),
+    "country_name_history": (
+        bookings.country_name_history,
+        "country_code country_name versions is_latest",
+        [("IN", "India", 6, True), ("KE", "Kenya", 5, True), ("PE", "Peru", 2, True)],
+    ),
+    "snapshot_inventory": (
+        snapshots.snapshot_inventory,
+        "snapshot_date has_a has_b",
+        [(date(2025, 3, 25), True, True), (date(2026, 3, 24), True, False)],
+    ),
+    "retention_plan": (
+        snapshots.retention_plan,
+        "snapshot_date action",
+        [(None, "ignore"), *[(date(2025, 3, 25), "keep")] * 2]
+        + [(date(2026, 3, 24), "delete"), (date(2026, 4, 25), "delete")],
+    ),
+    "snapshot_views": (
+        partial(snapshots.snapshot_views, tag="Riding"),
+        "scope departure_fy tour_type booking_value no_of_pax",
+        [("all", "2025-2026", "FIT", 670, 3), ("tag", "2025-2026", "FIT", 600, 2)],
+    ),
     "validation_counts": (
         validation.validation_counts,
         "feed rows_in rows_valid rows_rejected rows_dropped",
@@ -143,6 +242,27 @@ def test_whole_result(spark, history_dir, name):
     assert rows_of(job(spark, history_dir), *columns.split()) == expected
 
 
+def test_only_the_process_that_has_run_has_a_mark_of_its_own(spark, history_dir):
+    marks = extracts.last_run_marks(spark, history_dir).toArrow().sort_by("process_name").to_pylist()
+    assert [(row["process_name"], row["mark"], row["runs"]) for row in marks] == [
+        ("fact", moment("2026-04-01"), 1),
+        ("recon", moment("1900-01-01"), 0),
+        ("snapshot", moment("1900-01-01"), 0),
+    ]
+
+
+def test_a_booking_is_open_from_the_day_it_is_made_to_the_day_it_departs(spark, history_dir):
+    days = [date(2026, 4, day) for day in (5, 6, 20)]
+    history = positions.open_book_history(spark, history_dir).where(F.col("snapshot_date").isin(days))
+    assert rows_of(history, F.dayofmonth("snapshot_date"), "rdm", "bookings", "booking_value") == [
+        (5, 1, 1, 50),
+        (5, 3, 1, 600),
+        (6, 3, 1, 600),
+        (20, 2, 1, 70),
+        (20, 3, 1, 600),
+    ]
+
+
 def test_the_one_late_arrival(spark, history_dir):
     late = validation.late_arrivals(spark, history_dir).where(F.col("late_rows") > 0)
     assert rows_of(late, "change_month", "late_rows", "over_a_week", "longest_delay_hours") == [("2026-03", 1, 1, 1224)]

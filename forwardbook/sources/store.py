@@ -29,6 +29,7 @@ import logging
 import math
 import re
 import tempfile
+import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
@@ -252,6 +253,8 @@ SNAPSHOT_LOGS = {
     )
     for table in (COUNTRY_SNAPSHOT, TAG_SNAPSHOT)
 }
+# The two snapshot tables are written side by side. Neither must take the other log's compaction for a stopped one.
+SNAPSHOT_LOG_LOCK = threading.RLock()
 APPENDED_TABLES = (RUNS, QUARANTINE, RAW_QUARANTINE, CANCELLED_BOOKINGS, FEED_JOURNAL, *SNAPSHOT_LOGS.values())
 # The tables whose new rows are staged before they are published.
 STAGED_TABLES = (COUNTRY_FACTS, TAG_FACTS, BOOKING_STATE, *APPENDED_TABLES)
@@ -405,7 +408,7 @@ def read_table(
     if table in SNAPSHOT_LOGS and periods is not None:
         statuses = snapshot_statuses(spark, store, table, tenants, periods)
         expired = [partition for partition, status in statuses.items() if status == "expired"]
-    elif table in SNAPSHOT_LOGS and has_rows(spark, store, SNAPSHOT_LOGS[table]):
+    elif table in SNAPSHOT_LOGS and is_written(spark, store, SNAPSHOT_LOGS[table]):
         # Tenants expire a date at different times. The join prunes their folders at run time.
         live = snapshot_log(spark, store, table, tenants).where(F.col("status") == "filled")
         periods = dict(live.groupBy("snapshot_date").count().collect())
@@ -427,7 +430,8 @@ def read_partitions(spark: SparkSession, store: str, table: Table, partitions: C
     return rows.where(is_among(partitions, table)).select(*table.columns)
 
 
-def has_rows(spark: SparkSession, store: str, table: Table) -> bool:
+def is_written(spark: SparkSession, store: str, table: Table) -> bool:
+    """Whether a table has any partition."""
     return bool(glob(spark, folder_pattern(store, table)))
 
 
@@ -444,13 +448,15 @@ def log_snapshot_dates(spark: SparkSession, store: str, table: Table, statuses:
     tenants, dates = zip(*statuses)
     entries = pa.table({"tenant_id": tenants, "snapshot_date": dates, "status": list(statuses.values())})
     rows = spark.createDataFrame(entries).withColumn("logged_at", F.current_timestamp())
-    append_rows(rows, store, SNAPSHOT_LOGS[table], {(tenant,) for tenant in tenants})
+    with SNAPSHOT_LOG_LOCK:
+        append_rows(rows, store, SNAPSHOT_LOGS[table], {(tenant,) for tenant in tenants})
 
 
 def start_snapshot_log(spark: SparkSession, store: str, table: Table) -> None:
     """Before a snapshot table is first changed, log the dates that it came with, so that they stay readable."""
-    finish_interrupted_writes(spark, store, touching=SNAPSHOT_LOGS[table])
-    if not has_rows(spark, store, SNAPSHOT_LOGS[table]):
+    with SNAPSHOT_LOG_LOCK:
+        finish_interrupted_writes(spark, store, touching=SNAPSHOT_LOGS[table])
+    if not is_written(spark, store, SNAPSHOT_LOGS[table]):
         log_snapshot_dates(spark, store, table, dict.fromkeys(list_partitions(spark, store, table), "filled"))
 
 
@@ -463,7 +469,7 @@ def snapshot_statuses(
 ) -> dict[Partition, str]:
     """The status of each tenant on the given ``dates``, or without any, on all its dates that have not expired."""
     wanted = F.col("status") != "expired" if dates is None else F.col("snapshot_date").isin(*dates)
-    if not has_rows(spark, store, SNAPSHOT_LOGS[table]):
+    if not is_written(spark, store, SNAPSHOT_LOGS[table]):
         return dict.fromkeys(list_partitions(spark, store, table, tenants, dates), "filled")
     return {row[:2]: row.status for row in snapshot_log(spark, store, table, tenants).where(wanted).collect()}
 

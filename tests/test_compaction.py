@@ -145,3 +145,17 @@ def test_dates_that_a_store_came_with_stay_readable_and_can_expire(spark, store)
     compact_store(spark, store)
     assert read_table(spark, store, COUNTRY_SNAPSHOT).count() == 4
     assert stores.removable_folders(spark, store).count() == 2
+
+
+def test_both_snapshot_logs_can_be_written_and_compacted_side_by_side(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "SPARE_FILES", 1)
+
+    def log_days(table: stores.Table) -> None:
+        for status in ("filled", "expired", "filled", "empty"):
+            stores.log_snapshot_dates(spark, store, table, {("acme", TODAY): status})
+
+    stores.side_by_side(spark, log_days, stores.SNAPSHOT_LOGS)
+    for table, log in stores.SNAPSHOT_LOGS.items():
+        assert rows_of(read_table(spark, store, log), "status") == [("empty",)]
+        assert stores.built_dates(spark, store, table) == {("acme", TODAY): False}
+    assert stores.removable_folders(spark, store).isEmpty()

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from forwardbook.__main__ import main
 from forwardbook.plans import fact_load
 from forwardbook.schemas import FEEDS, MIXED_FEED
 from forwardbook.sources.store import BOOKING_STATE, COUNTRY_FACTS, FEED_JOURNAL, QUARANTINE, TAG_FACTS, read_table
@@ -120,3 +121,18 @@ def test_the_live_position_follows_header_rows_that_arrive_one_file_at_a_time(sp
 
     position = streams.track_position(spark, inbox, country_feed, str(tmp_path / "out"), date(2026, 4, 24), 1)
     assert rows_of(position, "rdm", "current_value", "prior_value") == [(3, 1, 0), (4, 3, 0), (15, 0, 1), (16, 0, 3)]
+
+
+def test_the_commands_stream_list_what_waits_and_compact(spark, store, tmp_path, capsys):
+    feeds, inbox = Feeds(), tmp_path / "inbox"
+    feeds.save(1, "2026-01-01", *TRIP, {"IN": 1, "KE": 2})
+    for feed in FEEDS:
+        Path(inbox, feed).mkdir(parents=True)
+    feeds.frames(spark)[1].repartitionByRange(2, "row_seq").write.mode("append").parquet(f"{inbox}/country")
+    assert main(["stream", "--store", store, "--inbox", str(inbox), "--separate", "--files-per-batch", "1"]) == 0
+
+    capsys.readouterr()
+    assert main(["compact", "--store", store]) == 0
+    assert capsys.readouterr().out.splitlines()[1:] == ["feed_journal\tacme\t2\t1"]
+    assert main(["waiting", "--store", store]) == 0
+    assert [line.split("\t")[5] for line in sorted(capsys.readouterr().out.splitlines()[1:])] == ["IN", "KE"]

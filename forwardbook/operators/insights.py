@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forwardbook.functions.components import connect
 from forwardbook.functions.groups import with_group_aggregates
 from forwardbook.functions.rules import (
     PRIOR_YEARS,
@@ -199,41 +200,6 @@ def approx_top_clients(spark: SparkSession, data_dir: str, min_share: float = 0.
     )
 
 
-def collapse_to_stars(edges: DataFrame) -> DataFrame:
-    """Connected components: rewire edges (``tenant_id``, ``high``, ``low``) until each component is a star.
-
-    In the result every node but a component's least appears once as ``high``, with that least node as
-    ``low``. This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014). Chains halve in each round, edges never multiply, and no node's
-    neighbours are collected.
-    """
-    both_ways = F.array(
-        F.struct(F.col("high").alias("node"), F.col("low").alias("neighbour")),
-        F.struct(F.col("low").alias("node"), F.col("high").alias("neighbour")),
-    )
-    least_neighbour = F.min("neighbour").alias("least")
-    while True:
-        edges = edges.where(F.col("high") != F.col("low")).distinct().checkpoint()
-        links = edges.select("tenant_id", F.inline(both_ways))
-        nodes = links.groupBy("tenant_id", "node").agg(least_neighbour, F.count("*").alias("degree"))
-        # In a star, a node that has a smaller neighbour has no other.
-        if nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
-            return edges
-
-        # Large star: each node attaches its greater neighbours to the least node that it knows.
-        edges = (
-            with_group_aggregates(links, ["tenant_id", "node"], "neighbour", least_neighbour)
-            .where(F.col("neighbour") > F.col("node"))
-            .select("tenant_id", F.col("neighbour").alias("high"), F.least("node", "least").alias("low"))
-        )
-        # Small star: each node attaches itself and its smaller neighbours to the least of them.
-        edges = with_group_aggregates(edges, ["tenant_id", "high"], "low", F.min("low").alias("least")).select(
-            "tenant_id",
-            F.when(F.col("low") > F.col("least"), F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.least("low", "least").alias("low"),
-        )
-
-
 def duplicate_booking_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group live bookings that look like one trip keyed in several times, following chains of matches.
 
@@ -266,8 +232,9 @@ def duplicate_booking_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .checkpoint()
     )
 
-    stars = collapse_to_stars(matched.select("tenant_id", "high", "low"))
-    roots = stars.select("tenant_id", F.col("high").alias("low"), F.col("low").alias("root"))
+    links = matched.where(F.col("high") != F.col("low")).select("tenant_id", "high", "low")
+    stars = connect(links.toDF("tenant_id", "node", "other"), ["tenant_id"])
+    roots = stars.select("tenant_id", F.col("node").alias("low"), F.col("other").alias("root"))
     members = matched.join(roots, ["tenant_id", "low"], "left").withColumn("group_no", F.coalesce("root", "low"))
     group_value = F.zeroifnull(F.sum("booking_value")).alias("group_value")
     return with_group_aggregates(members, ["tenant_id", "group_no"], "enquiry_no", group_value).select(

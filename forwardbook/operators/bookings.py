@@ -6,6 +6,7 @@ shuffle, so a booking that is saved or repeated millions of times sends one row
 that a caller does not use are never read.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,7 @@ from forwardbook.functions.rules import (
     takes_effect,
     utc_day,
 )
+from forwardbook.functions.screens import KeyScreen
 from forwardbook.schemas import (
     BOOKING,
     COUNTRY_COLUMNS,
@@ -28,6 +30,7 @@ from forwardbook.schemas import (
     TAG_FEED,
     VERSION,
 )
+from forwardbook.sources.store import ensure_checkpoint_dir
 
 
 def version_headers(headers: DataFrame) -> DataFrame:
@@ -111,6 +114,31 @@ def build_facts(headers: DataFrame, children: DataFrame, columns: list[str]) ->
     return kept_rows(children, columns).drop("row_seq").join(bookings, VERSION)
 
 
+@dataclass(frozen=True)
+class CurrentVersions:
+    """The current versions of some live bookings, resolved once, and a screen that knows their keys.
+
+    ``build_facts`` is one lazy plan, into which Spark pushes the caller's filters, but it shuffles the children of
+    every version that a booking ever had. Here those of superseded versions, of cancelled bookings and of bookings
+    that are not wanted are dropped as they are read. The facts are the same.
+    """
+
+    bookings: DataFrame
+    screen: KeyScreen
+
+    @classmethod
+    def of(cls, headers: DataFrame, wanted: Column | None = None) -> "CurrentVersions":
+        """All live bookings, or those whose current version has ``wanted`` fact attributes."""
+        ensure_checkpoint_dir(headers.sparkSession)
+        bookings = live_bookings(headers).select(*VERSION, *fact_attributes())
+        bookings = (bookings if wanted is None else bookings.where(wanted)).checkpoint()
+        return cls(bookings, KeyScreen.of(bookings, VERSION))
+
+    def facts(self, children: DataFrame, columns: list[str]) -> DataFrame:
+        """The bookings' country or tag facts. The screen passes all of a version's rows or none."""
+        return kept_rows(self.screen.apply(children), columns).drop("row_seq").join(self.bookings, VERSION)
+
+
 def row_text(columns: list[str]) -> Column:
     """A feed row as the fingerprint sees it: the booking number and the values, joined by '|'."""
     values = [F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in ["enquiry_no", *columns]]
@@ -182,16 +210,16 @@ def fact_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per live booking and country, carrying that country's share of the booking's value."""
     headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
     countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
-    return build_facts(headers, countries, COUNTRY_COLUMNS).select(
-        "tenant_id", "enquiry_no", *COUNTRY_COLUMNS, *fact_attributes()
-    )
+    facts = CurrentVersions.of(headers).facts(countries, COUNTRY_COLUMNS)
+    return facts.select("tenant_id", "enquiry_no", *COUNTRY_COLUMNS, *fact_attributes())
 
 
 def fact_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per live booking and tag. Each carries the whole booking's value, so tags never add up."""
     headers = spark.read.schema(HEADER_FEED).parquet(f"{data_dir}/header_feed.parquet")
     tags = spark.read.schema(TAG_FEED).parquet(f"{data_dir}/tag_feed.parquet")
-    return build_facts(headers, tags, TAG_COLUMNS).select("tenant_id", "enquiry_no", *TAG_COLUMNS, *fact_attributes())
+    facts = CurrentVersions.of(headers).facts(tags, TAG_COLUMNS)
+    return facts.select("tenant_id", "enquiry_no", *TAG_COLUMNS, *fact_attributes())
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,12 +28,16 @@ from forwardbook.operators.bookings import build_facts, kept_rows, live_bookings
 from forwardbook.schemas import BOOKING, COUNTRY_COLUMNS, COUNTRY_FEED, HEADER_FEED, MONEY_TOTAL, TAG_FEED, VERSION
 
 
+def is_ever_open(dates: list[date]) -> Column:
+    """Whether a booking or fact is open on any of some dates."""
+    return reduce(or_, [is_open(F.lit(day)) for day in dates])
+
+
 def open_facts(facts: DataFrame, dates: list[date]) -> DataFrame:
     """Each fact once per ``snapshot_date`` on which it is open, with its relative departure month ``rdm``."""
     # This filter adds nothing to the result, but Spark can push it below joins and into the scan.
-    ever_open = reduce(or_, [is_open(F.lit(day)) for day in dates])
     return (
-        facts.where(ever_open)
+        facts.where(is_ever_open(dates))
         .withColumn("snapshot_date", F.explode(F.lit(dates)))
         .where(is_open(F.col("snapshot_date")))
         .withColumn("rdm", relative_month(F.col("departure_date"), F.col("snapshot_date")))

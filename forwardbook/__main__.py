@@ -19,6 +19,7 @@ from forwardbook.operators import reports
 from forwardbook.operators.requests import answer_questions
 from forwardbook.plans import fact_load, legacy_import, scheduled, snapshots
 from forwardbook.schemas import QUESTION_PHRASES, TENANTS
+from forwardbook.sources.bucketed import bucket_facts
 from forwardbook.sources.extracts import Connection
 from forwardbook.sources.store import compact_store, removable_folders
 from forwardbook.streaming.feeds import MERGE_FILES, merge_separate_feeds, merge_stream, waiting_rows
@@ -91,6 +92,9 @@ def parse_arguments(arguments: list[str] | None) -> argparse.Namespace:
     command = commands.add_parser("reconcile", parents=[feeds, store, tenant, sources], help="the weekly safety net")
     command.add_argument("--overlap-days", type=int, default=0, help="how far to reach back beyond the mark")
 
+    command = commands.add_parser("bucket", parents=[store, output], help="copy the facts for joins without a shuffle")
+    command.add_argument("--buckets", type=int, help="default: as many as the facts' size asks for")
+
     command = commands.add_parser("rebuild-month", parents=[feeds, store], help="replace one month of country facts")
     command.add_argument("month", help="booking month as yyyy-MM")
 
@@ -162,6 +166,8 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame | No
             merge(spark, args.inbox, args.store, args.files_per_batch)
         case "waiting":
             return waiting_rows(spark, args.store)
+        case "bucket":
+            return bucket_facts(spark, args.store, args.buckets)
         case "compact":
             return compact_store(spark, args.store, args.tenant and [args.tenant])
         case "snapshots":

@@ -13,9 +13,7 @@ finishes a date that a stopped job left half written.
 import logging
 from collections.abc import Collection, Mapping
 from datetime import UTC, date, datetime, timedelta
-from functools import reduce
 from itertools import product
-from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,15 +24,13 @@ from forwardbook.functions.rules import (
     REPORT_DATE,
     RETENTION_DAYS,
     anniversaries,
-    is_open,
     is_retained,
     relative_month,
     retention_windows,
 )
-from forwardbook.operators.bookings import build_facts
-from forwardbook.operators.positions import open_facts, position_events, position_spans
+from forwardbook.operators.bookings import CurrentVersions
+from forwardbook.operators.positions import is_ever_open, open_facts, position_events, position_spans
 from forwardbook.schemas import (
-    BOOKING,
     COUNTRY_COLUMNS,
     COUNTRY_FEED,
     HEADER_FEED,
@@ -44,12 +40,12 @@ from forwardbook.schemas import (
     TENANTS,
     VERSION,
 )
+from forwardbook.sources.bucketed import tagged_facts
 from forwardbook.sources.store import (
     BROADCAST_ROW_LIMIT,
     COUNTRY_FACTS,
     COUNTRY_SNAPSHOT,
     SNAPSHOT_KEY,
-    TAG_FACTS,
     TAG_SNAPSHOT,
     Partition,
     Table,
@@ -111,7 +107,8 @@ def snapshot_country(
     countries = spark.read.schema(COUNTRY_FEED).parquet(f"{data_dir}/country_feed.parquet")
 
     dates = anniversaries(snapshot_date)
-    rows = build_snapshot(build_facts(headers, countries, COUNTRY_COLUMNS), dates).checkpoint()
+    facts = CurrentVersions.of(headers, is_ever_open(dates)).facts(countries, COUNTRY_COLUMNS)
+    rows = build_snapshot(facts, dates).checkpoint()
     tenants = [row.tenant_id for row in headers.select("tenant_id").distinct().collect()]
     replace_partitions(rows, set(product(tenants, dates)), store, COUNTRY_SNAPSHOT)
     return read_table(spark, store, COUNTRY_SNAPSHOT, periods=dates)
@@ -128,9 +125,9 @@ def snapshot_country_tag(
     tags = spark.read.schema(TAG_FEED).parquet(f"{data_dir}/tag_feed.parquet")
 
     dates = anniversaries(snapshot_date)
-    version_tags = tags.select(*VERSION, "tag_name").distinct()
-    tagged_facts = build_facts(headers, countries, COUNTRY_COLUMNS).join(version_tags, VERSION)
-    rows = build_snapshot(tagged_facts, dates).checkpoint()
+    current = CurrentVersions.of(headers, is_ever_open(dates))
+    version_tags = current.screen.apply(tags).select(*VERSION, "tag_name").distinct()
+    rows = build_snapshot(current.facts(countries, COUNTRY_COLUMNS).join(version_tags, VERSION), dates).checkpoint()
     tenants = [row.tenant_id for row in headers.select("tenant_id").distinct().collect()]
     replace_partitions(rows, set(product(tenants, dates)), store, TAG_SNAPSHOT)
     return read_table(spark, store, TAG_SNAPSHOT, periods=dates)
@@ -235,12 +232,9 @@ def run_snapshots(
     for day in dates:
         is_due |= (F.col("snapshot_date") == day) & F.col("tenant_id").isin([key for key in due if day in due[key]])
 
-    ever_open = reduce(or_, [is_open(F.lit(day)) for day in dates])
-    is_relevant = ever_open & (F.col("booking_month") <= f"{dates[-1]:%Y-%m}")
+    is_relevant = is_ever_open(dates) & (F.col("booking_month") <= f"{dates[-1]:%Y-%m}")
     countries = read_table(spark, store, COUNTRY_FACTS, due).where(is_relevant)
-    tags = read_table(spark, store, TAG_FACTS, due).where(is_relevant)
-    # A booking has each tag once in the tag facts, so this join inflates nothing.
-    tagged = countries.join(tags.select(*BOOKING, "tag_name"), BOOKING)
+    tagged = tagged_facts(spark, store, due, is_relevant)
 
     def write(table: Table) -> Mapping[Partition, int]:
         rows = build_snapshot(tagged if table == TAG_SNAPSHOT else countries, dates).where(is_due)
@@ -286,8 +280,7 @@ def write_date_range(spark: SparkSession, store: str, wanted: set[Partition], da
 
     is_relevant = (F.col("booking_month") <= f"{end:%Y-%m}") & (F.col("departure_date") >= start)
     countries = read_table(spark, store, COUNTRY_FACTS, tenants).where(is_relevant)
-    tags = read_table(spark, store, TAG_FACTS, tenants).where(is_relevant)
-    tagged = countries.join(tags.select(*BOOKING, "tag_name"), BOOKING)
+    tagged = tagged_facts(spark, store, tenants, is_relevant)
     dimensions = ["booking_fy", "departure_fy", "tour_type", "tour_generic_code", "country_code", "country_name"]
     spans = {
         COUNTRY_SNAPSHOT: position_spans(position_events(countries, dimensions, start, end)).checkpoint(),

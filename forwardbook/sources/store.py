@@ -11,6 +11,7 @@
     <store>/raw_quarantine/tenant_id=<id>/
     <store>/run_log/tenant_id=<id>/
     <store>/snapshot_log/<table>/tenant_id=<id>/
+    <store>/bucketed_facts/<number>/
 
 A *partition* is one of the innermost folders. A *key range* is a run of booking numbers, so a booking's number
 tells its folder, and what a changed booking costs to look up and rewrite does not grow with its month or tenant.
@@ -79,6 +80,8 @@ PERIOD_FOLDERS = {
     "snapshot_date": ("SnapshotDate", "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"),
     "key_range": ("KeyRange", "*[0-9]"),
 }
+# The folder of the facts' bucketed copies, which are numbered in the order in which they were begun.
+BUCKETED_FACTS = "bucketed_facts"
 # How Spark spells an empty value in a folder name.
 EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -700,11 +703,18 @@ def compact_store(spark: SparkSession, store: str, tenants: Collection[str] | No
     )
 
 
+def bucketed_copies(spark: SparkSession, store: str) -> dict[str, bool]:
+    """The folders of the facts' bucketed copies, oldest first, and whether each was written to its end."""
+    files, pattern = hadoop_path(spark, f"{store}/{BUCKETED_FACTS}/{'[0-9]' * 8}")
+    folders = [entry.getPath() for entry in files.globStatus(pattern) or []]
+    return dict(sorted((folder.toString(), files.exists(folder.suffix("/_READY"))) for folder in folders))
+
+
 def removable_folders(spark: SparkSession, store: str) -> DataFrame:
     """The ``path`` of each folder that no job will read again, for the housekeeping of the store's owner.
 
-    Those are the expired snapshot dates, and what stopped jobs had staged, unless it still has to be published.
-    Ask only while no job is writing.
+    Those are the expired snapshot dates, all bucketed copies but the last whole one, and what stopped jobs had
+    staged, unless it still has to be published. Ask only while no job is writing.
     """
     files, pattern = hadoop_path(spark, f"{store}/_staged/*")
     paths = [
@@ -712,6 +722,8 @@ def removable_folders(spark: SparkSession, store: str) -> DataFrame:
         for folder in [entry.getPath() for entry in files.globStatus(pattern) or []]
         if files.exists(folder.suffix("/_DONE")) or not files.exists(folder.suffix("/_READY"))
     ]
+    copies = bucketed_copies(spark, store)
+    paths += copies.keys() - [folder for folder, is_whole in copies.items() if is_whole][-1:]
     for table in SNAPSHOT_LOGS:
         folders = list_partitions(spark, store, table)
         statuses = snapshot_statuses(spark, store, table, dates={day for _, day in folders})

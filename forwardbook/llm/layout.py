@@ -90,7 +90,9 @@ def assign_shards(docs: DataFrame, shards: int = 16, block_groups: int = 20_000)
 
     Differencing takes the largest items first. To spread that over tasks, groups are taken in tiers of similar
     size, from heavy to light. A tier is cut into blocks of about ``block_groups``, and each block is differenced
-    against its share of the imbalance so far. So lighter tiers even out whatever the heavier ones left.
+    against its share of the imbalance so far. So lighter tiers even out whatever the heavier ones left. One block
+    of the lightest tier waits. The partitions of all others enter its differencing as one partial partition, so
+    their remainders cancel there and do not add up with the number of blocks.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -114,26 +116,32 @@ def assign_shards(docs: DataFrame, shards: int = 16, block_groups: int = 20_000)
 
     none_placed = groups.select("digest", "bytes", "salts", F.lit(None).cast("int").alias("shard")).limit(0)
 
-    def place_tiers(tiers: tuple[int, ...], group_count: int, total_bytes: int, loads: list[int]) -> DataFrame:
+    def place_blocks(blocks: DataFrame, total_bytes: int | None, loads: list[int]) -> DataFrame:
         def place_block(block: pa.Table) -> pa.Table:
             block = block.select(["digest", "bytes", "salts"]).sort_by("digest")
             sizes = block["bytes"].to_pylist()
             block_bytes, lightest = sum(sizes), min(loads)
-            share = [(load - lightest) * block_bytes // total_bytes for load in loads]
+            share = [(load - lightest) * block_bytes // (total_bytes or block_bytes) for load in loads]
             return block.append_column("shard", pa.array(difference(sizes, share), pa.int32()))
 
-        return (
-            groups.where(F.col("tier").isin(*tiers))
-            .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(math.ceil(group_count / block_groups))))
-            .groupBy("block")
-            .applyInArrow(place_block, none_placed.schema)
-            .checkpoint()
-        )
+        return blocks.groupBy("block").applyInArrow(place_block, none_placed.schema).checkpoint()
+
+    # A step is some blocks, and the bytes among which they share the imbalance. The closing block takes it all.
+    steps = []
+    for own in passes:
+        tiers, counts, sizes = zip(*own)
+        block_count = math.ceil(sum(counts) / block_groups)
+        blocks = groups.where(F.col("tier").isin(*tiers))
+        blocks = blocks.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(block_count)))
+        if own is passes[-1] and block_count > 1:
+            steps += [(blocks.where(F.col("block") > 0), sum(sizes)), (blocks.where(F.col("block") == 0), None)]
+        else:
+            steps.append((blocks, sum(sizes)))
 
     loads = [0] * shards
     placed = [none_placed]
-    for tiers, counts, sizes in (zip(*tiers) for tiers in passes):
-        placed.append(place_tiers(tiers, sum(counts), sum(sizes), loads))
+    for blocks, total_bytes in steps:
+        placed.append(place_blocks(blocks, total_bytes, loads))
         for shard, added in placed[-1].groupBy("shard").sum("bytes").collect():
             loads[shard] += added
 

@@ -73,6 +73,13 @@ def test_blocks_even_out_around_a_group_that_outweighs_a_shard(spark):
     assert sorted(layout.assign_shards(docs.repartition(5), shards=8, block_groups=300).collect()) == sorted(rows)
 
 
+def test_the_remainders_of_many_blocks_cancel(spark):
+    generator = random.Random(2)
+    docs = documents(spark, [(number, f"{number:04}" + "x" * generator.randrange(12, 250)) for number in range(6000)])
+    whole, in_blocks = (shard_bytes(layout.assign_shards(docs, 4, size).collect()) for size in (6000, 150))
+    assert whole[-1] - whole[0] <= 1 and in_blocks[-1] - in_blocks[0] <= 1
+
+
 def test_written_shards_hold_every_row(spark, awkward_docs, no_docs, tmp_path):
     layout.write_shards(awkward_docs, str(tmp_path / "shards"), shards=3)
     rows = spark.read.parquet(str(tmp_path / "shards")).collect()

@@ -66,12 +66,15 @@ def test_only_key_ranges_that_changed_since_are_read_from_the_facts(spark, store
     feeds.save(20_001, "2026-04-10", "2025-12-01", "2026-07-01", {"KE": 5}, ["Walking"], tenant="a b/c=d")
     feeds.cancel(40_001, "2026-04-10", TRIP[0], tenant="")
     feeds.save(60_001, "2026-04-10", *TRIP, {"PE": 7}, ["Family"], tenant="new")
+    feeds.save(60_001, "2026-04-10", *TRIP, {"PE": 7}, tenant="0042")
     merge_feeds(store, *feeds.frames(spark))
 
     bridge, expected = tagged_facts(spark, store), plain_bridge(spark, store)
     assert rows_of(bridge, "*") == expected
     assert live_files(bridge) == {"KeyRange=1", "KeyRange=2", "KeyRange=3"}
-    assert not live_files(tagged_facts(spark, store, ["0042"]))
+    one_tenant = tagged_facts(spark, store, ["0042"])
+    assert rows_of(one_tenant, "*") == [row for row in expected if row[0] == "0042"]
+    assert live_files(one_tenant) <= {"KeyRange=3"}
     assert rows_of(tagged_facts(spark, store, ["new"]), "enquiry_no", "tag_name") == [(60_001, "Family")]
 
     snapshots.run_snapshots(spark, store, TODAY, prior_years=0)

@@ -54,6 +54,21 @@ def find_rejects(headers: DataFrame, countries: DataFrame, tags: DataFrame) -> D
     return rejects.select(*QUARANTINE.columns)
 
 
+def overruled_failures(headers: DataFrame) -> DataFrame:
+    """The headers that would be rejected for 'no_departure', had no later row of their version taken their place.
+
+    They are the only rejects that further rows can undo. A fault stays a fault, and a repeat stays a repeat.
+    """
+    valid = headers.where(is_valid_header())
+    last_rows = valid.groupBy(*VERSION).agg(F.max("row_seq").alias("last_seq"))
+    return (
+        valid.where(F.col("departure_date").isNull() & ~is_cancellation())
+        .join(last_rows, VERSION)
+        .where(F.col("row_seq") < F.col("last_seq"))
+        .select(F.lit("header").alias("feed"), "row_seq", *VERSION, F.lit("no_departure").alias("reason"))
+    )
+
+
 def validate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every header row its status.
 

@@ -9,6 +9,7 @@ the next job finishes the publishing before it does anything else.
 from collections import Counter
 from collections.abc import Collection, Sequence
 from datetime import UTC, date, datetime
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,8 @@ from forwardbook.sources.store import (
 MERGED_TABLES = (COUNTRY_FACTS, TAG_FACTS, BOOKING_STATE)
 # What the fact rows of a version are made from.
 FACT_INPUTS = ["booking_date", "departure_date", "tour_type", "tour_generic_code", "countries", "tags"]
+# What tells the rows of a quarantine apart.
+REJECT_KEY = ["row_seq", "tenant_id", "reason", "modified_at"]
 
 
 def stored_state(store: str, versions: DataFrame) -> DataFrame:
@@ -218,20 +221,37 @@ def apply_changes(
         replace_together(spark, store, replacements)
 
 
-def quarantine(store: str, rejects: DataFrame, table: Table = QUARANTINE) -> None:
-    """Append rejected rows to one of the store's quarantines, except those that an earlier attempt put there."""
+def earlier_rejects(store: str, rejects: DataFrame, table: Table) -> tuple[set[Partition], DataFrame]:
+    """The partitions in which some checkpointed rejects belong, and the stored rows there that they could be."""
     spark = rejects.sparkSession
-    ensure_checkpoint_dir(spark)
-    rejects = rejects.select(*table.columns).checkpoint()
     oldest = dict(rejects.groupBy("tenant_id").agg(F.min(F.unix_micros("modified_at"))).collect())
     if not oldest:
-        return
+        return set(), rejects
     finish_interrupted_writes(spark, store, oldest, touching=table)
     # The quarantine is in order of time, so this bound skips nearly all of its rows.
     since = F.timestamp_micros(F.lit(min(time or 0 for time in oldest.values())))
     known = read_table(spark, store, table, oldest).where(F.col("modified_at") >= since)
-    unknown = rejects.join(known, ["row_seq", "tenant_id", "reason", "modified_at"], "left_anti")
-    append_rows(unknown, store, table, {(tenant,) for tenant in oldest})
+    return {(tenant,) for tenant in oldest}, known
+
+
+def quarantine(store: str, rejects: DataFrame, table: Table = QUARANTINE) -> None:
+    """Append rejected rows to one of the store's quarantines, except those that an earlier attempt put there."""
+    ensure_checkpoint_dir(rejects.sparkSession)
+    rejects = rejects.select(*table.columns).checkpoint()
+    partitions, known = earlier_rejects(store, rejects, table)
+    if partitions:
+        append_rows(rejects.join(known, REJECT_KEY, "left_anti"), store, table, partitions)
+
+
+def withdraw_rejects(store: str, overruled: DataFrame) -> None:
+    """Take rows out of the quarantine that later ones have overruled. Only tenants that have one there are rewritten."""
+    spark = overruled.sparkSession
+    overruled = overruled.select(*REJECT_KEY).checkpoint()
+    partitions, known = earlier_rejects(store, overruled, QUARANTINE)
+    holders = known.join(overruled, REJECT_KEY, "left_semi").select("tenant_id").distinct()
+    if partitions and (partitions := [tuple(row) for row in holders.collect()]):
+        kept = read_partitions(spark, store, QUARANTINE, partitions).join(overruled, REJECT_KEY, "left_anti")
+        replace_together(spark, store, {QUARANTINE: (kept, partitions)})
 
 
 def merge_feeds(store: str, headers: DataFrame, countries: DataFrame, tags: DataFrame) -> DataFrame:
@@ -240,13 +260,20 @@ def merge_feeds(store: str, headers: DataFrame, countries: DataFrame, tags: Data
     Merging is idempotent, and batches may come in any order: the store ends up as if all versions had
     been loaded at once.
     """
-    ensure_checkpoint_dir(headers.sparkSession)
+    spark = headers.sparkSession
+    ensure_checkpoint_dir(spark)
     # Neither of these touches the store, so they need not wait for each other.
     steps = [lambda *feeds: find_rejects(*feeds).checkpoint(), whole_versions]
-    rejects, versions = side_by_side(headers.sparkSession, lambda step: step(headers, countries, tags), steps)
-    quarantine(store, rejects)
-    outcomes, changes = net_changes(versions, stored_state(store, versions))
-    apply_changes(store, changes.checkpoint())
+    rejects, versions = side_by_side(spark, lambda step: step(headers, countries, tags), steps)
+    state = stored_state(store, versions)
+
+    def plan() -> tuple[DataFrame, DataFrame]:
+        outcomes, changes = net_changes(versions, state)
+        return outcomes, changes.checkpoint()
+
+    # The plan only reads, and not the quarantine, so that is written meanwhile.
+    (outcomes, changes), _ = side_by_side(spark, call, [plan, lambda: quarantine(store, rejects)])
+    apply_changes(store, changes)
     return outcomes
 
 

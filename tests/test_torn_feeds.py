@@ -36,11 +36,26 @@ def test_one_file_per_batch_in_any_order_and_over_several_starts_equals_one_load
         streams.merge_stream(spark, inbox, store, files_per_batch=1)
 
     assert len(list(Path(store, "checkpoints", "merge", "commits").glob("[0-9]"))) == 4
-    for table in (COUNTRY_FACTS, TAG_FACTS, BOOKING_STATE):
+    for table in (COUNTRY_FACTS, TAG_FACTS, BOOKING_STATE, QUARANTINE):
         assert_same_rows(read_table(spark, store, table).toArrow(), read_table(spark, loaded, table).toArrow())
-    streamed, expected = (read_table(spark, folder, QUARANTINE) for folder in (store, loaded))
-    assert expected.exceptAll(streamed).isEmpty()
-    assert {row.reason for row in streamed.exceptAll(expected).collect()} <= {"no_departure"}
+
+
+def test_a_failed_header_leaves_the_quarantine_when_a_later_row_overrules_it(spark, store):
+    first, second = Feeds(), Feeds()
+    for tenant, number in [("acme", 1), ("acme", 2), ("solo", 1), ("zeta", 1)]:
+        first.save(number, "2026-01-01", TRIP[0], None, {"IN": 1}, tenant=tenant)
+    second.last_seq = first.last_seq
+    for tenant in ("acme", "solo"):
+        second.save(1, "2026-01-01", *TRIP, booking_value=1, tenant=tenant)
+    streams.merge_rows(store, mixed(spark, first))
+    untouched = data_files(store, "quarantine/tenant_id=zeta")
+
+    with pytest.raises(OSError, match="disk"), failure_after_writing(QUARANTINE.name):
+        streams.merge_rows(store, mixed(spark, second))
+    streams.merge_rows(store, mixed(spark, second))
+    assert rows_of(read_table(spark, store, QUARANTINE), "tenant_id", "enquiry_no") == [("acme", 2), ("zeta", 1)]
+    assert rows_of(read_table(spark, store, COUNTRY_FACTS), "tenant_id", "enquiry_no") == [("acme", 1), ("solo", 1)]
+    assert len(untouched) == 1 and data_files(store, "quarantine/tenant_id=zeta") == untouched
 
 
 def test_children_wait_for_their_header_across_starts(spark, store, tmp_path):

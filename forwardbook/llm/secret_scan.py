@@ -50,9 +50,16 @@ KINDS = [*SECRET_PATTERNS, OPAQUE]
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 FULL_WIDTH = "\uff01-\uff5e"
 ESCAPE_START = re.compile(rf"[%\\&{INVISIBLE}{FULL_WIDTH}]")
+# What makes "%", "\" or "&" into one of them again. It follows that character, or an escape which stands for it.
+ESCAPED_AGAIN = (
+    r"(?:(?<=%)|(?<=25)|(?<=25;)|(?<=37;))(?:u00)?(?:25|26|5[Cc])"
+    r"|(?:(?<=\\)|(?<=5[Cc])|(?<=5[Cc];)|(?<=92;))(?:x|u00|U000000)(?:25|26|5[Cc])"
+    r"|(?:(?<=&)|(?<=26)|(?<=26;)|(?<=38;)|(?<=amp;))(?:amp;|#0{0,5}(?:37|38|92);|#[xX]0{0,4}(?:25|26|5[Cc]);)"
+)
 ESCAPE = re.compile(
-    # An escape character that was escaped again and again comes down to its last level in one step.
-    r"(?P<nested>%(?:25){2,}|&(?:amp;){2,})"
+    # An escape character that was escaped many times comes down to its last level in one step. With fewer levels it
+    # keeps pace with the rest of its line, which may be a compressed stream that is intact at one level only.
+    rf"(?P<nested>[%\\&](?P<last_level>{ESCAPED_AGAIN}){{16,}})"
     r"|(?P<url>%[0-9A-Fa-f]{2}(?:%[89ABab][0-9A-Fa-f]){0,3}"
     # Forms write a space as a plus. Away from an escaped ":" or "=" it may be a digit of base64, and stays.
     r"|\+(?=%3[ADad])|(?<=%3[ADad])\+)"
@@ -144,7 +151,8 @@ class Output(NamedTuple):
 def unescape(match: re.Match) -> str:
     escape = match.group()
     if match.lastgroup == "nested":
-        return "%25" if escape[0] == "%" else "&amp;"
+        last = match["last_level"]
+        return ("&" if last.endswith(";") else "%" if last[0].isdigit() else "\\") + last
     if match.lastgroup == "url":
         return unquote_plus(escape, errors="surrogateescape")
     if match.lastgroup == "code":
@@ -175,7 +183,7 @@ def escaped_layers(layer: Layer) -> Iterator[Layer]:
             start, end = match.span()
             starts[start:end], ends[start:end] = start, end
             stays[start + len(unescape(match)) : end] = False
-            decoders.add("url" if match.lastgroup == "url" or match.group().startswith("%25") else "unicode")
+            decoders.add("url" if match.lastgroup == "url" or match.group().startswith(("%2", "%5")) else "unicode")
         sources = np.stack(layer.locate(line_start + starts[stays], line_start + ends[stays]))
         yield layer.unwrap(line_start, line_end, "+".join(sorted(decoders)), ESCAPE.sub(unescape, line), sources)
 

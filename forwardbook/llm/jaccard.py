@@ -343,3 +343,37 @@ def group_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
 def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of documents that share 85% of their four-word shingles, directly or through others."""
     return group_similar(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle_words=4, percent=85)
+
+
+SIMILAR_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), places AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    FROM places
+    WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 0)
+), sets AS (
+    SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id
+), postings AS (
+    SELECT doc_id, size, shingle FROM shingles JOIN sets USING (doc_id)
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM postings a JOIN postings b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reachable AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT reachable.doc_id, other FROM reachable JOIN links ON links.doc_id = reached
+)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(reached) AS component_id
+FROM reachable LEFT JOIN sets USING (doc_id)
+GROUP BY doc_id
+"""

@@ -3,7 +3,10 @@ from bisect import bisect_left
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from forwardbook.llm import jaccard
@@ -100,3 +103,11 @@ def test_awkward_rows_the_exact_threshold_and_no_rows(spark, no_docs):
 def test_the_sample_equals_all_pairs(spark, medium_dir, sample_texts):
     report = jaccard.similarity_report(spark, medium_dir)
     assert Counter(map(tuple, report.collect())) == plain_groups(list(sample_texts.items()), 4, 85)
+
+
+def test_the_report_equals_its_sql(spark, sample_texts, tmp_path):
+    texts = [*sample_texts.values(), *(text for _, text in tangled_rows()), None, "", " \t", "Few words", "few\vWORDS "]
+    docs = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    expected = duckdb.connect().register("documents", docs).sql(jaccard.SIMILAR_GROUPS_SQL).fetchall()
+    assert sorted(jaccard.similarity_report(spark, str(tmp_path)).collect()) == sorted(expected)

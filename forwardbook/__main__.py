@@ -22,7 +22,13 @@ from forwardbook.schemas import QUESTION_PHRASES, TENANTS
 from forwardbook.sources.bucketed import bucket_facts
 from forwardbook.sources.extracts import Connection
 from forwardbook.sources.store import compact_store, removable_folders
-from forwardbook.streaming.feeds import MERGE_FILES, merge_separate_feeds, merge_stream, waiting_rows
+from forwardbook.streaming.feeds import (
+    MERGE_FILES,
+    merge_separate_feeds,
+    merge_stream,
+    track_separate_feeds,
+    waiting_rows,
+)
 
 logger = logging.getLogger("forwardbook")
 
@@ -103,6 +109,10 @@ def parse_arguments(arguments: list[str] | None) -> argparse.Namespace:
     command.add_argument("--separate", action="store_true", help="the inbox has folders header, country and tag")
     command.add_argument("--files-per-batch", type=int, default=MERGE_FILES)
 
+    command = commands.add_parser("live", parents=[store, day, output], help="update and show the live position")
+    command.add_argument("--inbox", required=True, help="has the folders header and country")
+    command.add_argument("--files-per-batch", type=int, default=MERGE_FILES)
+
     command = commands.add_parser("snapshots", parents=[store, day, retention, output], help="the snapshot job alone")
     command.add_argument("--keep-later-dates", action="store_true", help="for replaying a past date")
 
@@ -164,6 +174,10 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame | No
         case "stream":
             merge = merge_separate_feeds if args.separate else merge_stream
             merge(spark, args.inbox, args.store, args.files_per_batch)
+        case "live":
+            folder = f"{args.store}/live_position"
+            position = track_separate_feeds(spark, args.inbox, folder, args.date, args.files_per_batch)
+            return position.orderBy("tenant_id", "rdm")
         case "waiting":
             return waiting_rows(spark, args.store)
         case "bucket":

@@ -151,3 +151,13 @@ def test_the_commands_stream_list_what_waits_and_compact(spark, store, tmp_path,
     assert capsys.readouterr().out.splitlines()[1:] == ["feed_journal\tacme\t2\t1"]
     assert main(["waiting", "--store", store]) == 0
     assert [line.split("\t")[5] for line in sorted(capsys.readouterr().out.splitlines()[1:])] == ["IN", "KE"]
+
+
+def test_the_live_command_shows_the_position(spark, store, tmp_path, capsys):
+    feeds, inbox = Feeds(), tmp_path / "inbox"
+    feeds.save(1, "2026-01-01", "2026-01-01", TRIP[1], {"IN": 1, "KE": 2})
+    for feed, rows in zip(FEEDS, feeds.frames(spark)):
+        rows.write.parquet(f"{inbox}/{feed}")
+    assert main(["live", "--store", store, "--inbox", str(inbox), "--date", "2026-04-24"]) == 0
+    lines = capsys.readouterr().out.splitlines()[1:]
+    assert [line.split("\t")[:4] for line in lines] == [["acme", "3", "3.00", "0.00"]]

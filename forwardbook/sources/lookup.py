@@ -5,10 +5,13 @@ spans of its booking numbers reach the Parquet scan, which skips the row groups
 sorted by number. A join then keeps exactly the batch's bookings.
 """
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from forwardbook.schemas import BOOKING
 from forwardbook.sources.store import (
     BOOKING_STATE,
+    BOOKINGS_PER_RANGE,
     BROADCAST_ROW_LIMIT,
     CANCELLED_BOOKINGS,
     Partition,
@@ -28,22 +32,47 @@ from forwardbook.sources.store import (
 
 # The scan is given at most this many spans. Beyond that, the closest ones are joined up.
 PUSHED_SPANS = 32
+# A key range is cut into slices of this many numbers, few enough for each to have a bit of one long.
+SLICE_NUMBERS = BOOKINGS_PER_RANGE // 50
+
+
+class RangeKeys(NamedTuple):
+    """A batch's ``rows`` in one key range, their least and greatest number, and a bit for each slice that has one."""
+
+    rows: int
+    low: int
+    high: int
+    slices: int
+
+    def spans(self) -> Iterator[tuple[int, int]]:
+        """Runs of numbers that hold all of them. Numbers that wrapped around into the same range give a single run."""
+        first = self.low - self.low % BOOKINGS_PER_RANGE
+        if self.high >= first + BOOKINGS_PER_RANGE:
+            yield self.low, self.high
+            return
+        for run in re.finditer("1+", f"{self.slices:b}"[::-1]):
+            start, stop = (first + SLICE_NUMBERS * bit for bit in run.span())
+            yield max(start, self.low), min(stop - 1, self.high)
 
 
 @dataclass(frozen=True)
 class BatchKeys:
-    """The ``bookings`` of a batch, repeats allowed, with their count and least and greatest number per key range."""
+    """The ``bookings`` of a batch, repeats allowed, and where their numbers lie in each tenant's key ranges."""
 
     bookings: DataFrame
-    ranges: dict[Partition, tuple[int, int, int]]
+    ranges: dict[Partition, RangeKeys]
 
     @classmethod
     def of(cls, rows: DataFrame) -> "BatchKeys":
         """The keys of some rows, which are read again by every lookup and so should be checkpointed."""
         bookings = rows.select(*BOOKING).dropna()
+        own_slice = F.floor(F.pmod("enquiry_no", F.lit(BOOKINGS_PER_RANGE)) / SLICE_NUMBERS).cast("int")
+        own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), own_slice)
         # One row per tenant and key range comes back, however large the batch is.
-        census = bookings.groupBy("tenant_id", key_range()).agg(F.count("*"), F.min("enquiry_no"), F.max("enquiry_no"))
-        return cls(bookings, {row[:2]: row[2:] for row in census.collect()})
+        census = bookings.groupBy("tenant_id", key_range()).agg(
+            F.count("*"), F.min("enquiry_no"), F.max("enquiry_no"), F.bit_or(own_bit)
+        )
+        return cls(bookings, {row[:2]: RangeKeys(*row[2:]) for row in census.collect()})
 
     @property
     def tenants(self) -> set[str]:
@@ -51,13 +80,13 @@ class BatchKeys:
 
     @property
     def is_small(self) -> bool:
-        return sum(count for count, _, _ in self.ranges.values()) <= BROADCAST_ROW_LIMIT
+        return sum(keys.rows for keys in self.ranges.values()) <= BROADCAST_ROW_LIMIT
 
     def in_spans(self) -> Column:
         """A condition on the booking number that all the batch's bookings meet, and that a scan can apply."""
         spans = []
-        for low, high in sorted(span[1:] for span in self.ranges.values()):
-            if spans and low <= spans[-1][1]:
+        for low, high in sorted(span for keys in self.ranges.values() for span in keys.spans()):
+            if spans and low <= spans[-1][1] + 1:
                 low, high = spans[-1][0], max(spans.pop()[1], high)
             spans.append((low, high))
         if not spans:

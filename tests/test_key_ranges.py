@@ -1,5 +1,6 @@
 """What a changed booking costs: the partitions that a merge rewrites, and the rows that a lookup reads."""
 
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -123,10 +124,20 @@ def test_the_rows_that_a_lookup_reads_follow_the_batch_and_not_the_store(spark,
 
     assert rows_read(50_000, [25_500]) == rows_read(900_000, [25_500]) == LOOKUP_PAGE_ROWS
     assert rows_read(900_000, [25_500, 425_500, 825_500]) == 3 * LOOKUP_PAGE_ROWS
+    # Bookings at both ends of one range do not cost all that lies between them.
+    assert rows_read(900_000, [20_000, 30_500, 39_999]) == 3 * LOOKUP_PAGE_ROWS
     # More spans than the scan is given are joined up, and still none is lost.
     assert rows_read(900_000, list(range(500, 900_000, BOOKINGS_PER_RANGE))) < 900_000 / 3
 
 
+def test_the_spans_of_a_batch_hold_every_one_of_its_numbers(spark):
+    scattered, huge = random.Random(3).sample(range(100_000), 90), [2**62 + 9000 * step for step in range(9)]
+    edges = [-(2**63), -BOOKINGS_PER_RANGE, -1, 0, lookup.SLICE_NUMBERS - 1, lookup.SLICE_NUMBERS, NEIGHBOUR, 2**63 - 1]
+    for numbers in (edges, [FIRST, WRAPPED], huge, scattered):
+        batch = spark.createDataFrame([("acme", number) for number in numbers], "tenant_id string, enquiry_no long")
+        assert batch.where(BatchKeys.of(batch).in_spans()).count() == len(numbers)
+
+
 def test_rows_outside_any_range_can_be_read_but_are_never_merged_into(spark, ranged_store):
     loose = Path(ranged_store, COUNTRY_FACTS.name, "tenant_id=acme", "BookingMonth=2025-03", "data.parquet")
     pq.write_table(pa.table({"enquiry_no": [77]}), loose)

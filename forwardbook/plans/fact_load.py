@@ -244,7 +244,7 @@ def quarantine(store: str, rejects: DataFrame, table: Table = QUARANTINE) -> Non
 
 
 def withdraw_rejects(store: str, overruled: DataFrame) -> None:
-    """Take rows out of the quarantine that later ones have overruled. Only tenants that have one there are rewritten."""
+    """Take rows out of the quarantine that later ones have overruled. Only their tenants are rewritten."""
     spark = overruled.sparkSession
     overruled = overruled.select(*REJECT_KEY).checkpoint()
     partitions, known = earlier_rejects(store, overruled, QUARANTINE)

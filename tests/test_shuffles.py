@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from forwardbook import schemas
 from forwardbook.functions import groups
 from forwardbook.functions.screens import bitmap_of, in_bitmap
 from forwardbook.operators.validation import find_rejects
-from forwardbook.plans import fact_load
-from forwardbook.sources.store import FEED_JOURNAL, read_table
+from forwardbook.plans import fact_load, scheduled
+from forwardbook.sources.store import FEED_JOURNAL, QUARANTINE, read_table
 from forwardbook.streaming import feeds as streams
 from tests.support import Feeds, hostile_feeds
 
@@ -84,3 +85,11 @@ def test_the_journal_takes_each_row_once_without_a_copy_of_its_history(spark, st
         assert streams.add_to_journal(store, batch).count() == so_far
     assert counted(read_table(spark, store, FEED_JOURNAL)) == counted(rows)
     assert not checkpointed
+
+
+def test_the_daily_run_finds_its_rejects_while_it_plans(spark, store, tmp_path, seven_bookings, checkpointed):
+    seven_bookings.save(8, "2026-04-02", "2026-01-15", None, {"IN": 150}, ["Riding", "Riding"])
+    scheduled.run_daily(spark, seven_bookings.write(tmp_path / "feeds"), store, date(2026, 4, 24))
+    assert checkpointed[:2] == [["enquiry_no, tenant_id"], []]
+    reasons = counted(read_table(spark, store, QUARANTINE).select("reason"))
+    assert reasons == {("no_departure",): 1, ("duplicate_tag",): 1}

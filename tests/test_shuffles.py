@@ -12,7 +12,7 @@ from forwardbook.functions import groups
 from forwardbook.functions.screens import bitmap_of, in_bitmap
 from forwardbook.operators.validation import find_rejects
 from forwardbook.plans import fact_load, scheduled
-from forwardbook.sources.store import FEED_JOURNAL, QUARANTINE, read_table
+from forwardbook.sources.store import COUNTRY_FACTS, FEED_JOURNAL, QUARANTINE, read_table
 from forwardbook.streaming import feeds as streams
 from tests.support import Feeds, hostile_feeds
 
@@ -50,7 +50,7 @@ def test_only_a_group_too_large_for_a_task_is_set_apart(spark, monkeypatch):
     assert groups.find_crowds(rows.distinct(), ["key"]) is None
 
 
-@pytest.mark.parametrize("work_out", [fact_load.net_changes, fact_load.replayed_changes])
+@pytest.mark.parametrize("work_out", [fact_load.net_changes, fact_load.replayed_changes, fact_load.current_changes])
 def test_crowded_bookings_are_planned_like_all_others(spark, store, monkeypatch, work_out):
     feeds = hostile_feeds(seed=3, bookings=12).frames(spark)
     fact_load.merge_feeds(store, *[feed.where(F.col("row_seq") % 3 > 0) for feed in feeds])
@@ -93,3 +93,15 @@ def test_the_daily_run_finds_its_rejects_while_it_plans(spark, store, tmp_path,
     assert checkpointed[:2] == [["enquiry_no, tenant_id"], []]
     reasons = counted(read_table(spark, store, QUARANTINE).select("reason"))
     assert reasons == {("no_departure",): 1, ("duplicate_tag",): 1}
+
+
+def test_a_reload_shuffles_the_feeds_once_and_finds_moved_rows(spark, store, tmp_path, seven_bookings, checkpointed):
+    fact_load.merge_feeds(store, *seven_bookings.frames(spark))
+    seven_bookings.save(5, "2026-04-02", "2025-11-01", "2026-06-20", {"IN": 900})
+    seven_bookings.cancel(6, "2026-04-02", "2025-11-01")
+    checkpointed.clear()
+    outcomes = fact_load.reload_bookings(spark, seven_bookings.write(tmp_path / "feeds"), store)
+    assert checkpointed == [["enquiry_no, tenant_id"]]
+    assert counted(outcomes.select("outcome")) == {("A",): 6, ("skipped",): 1}
+    facts = read_table(spark, store, COUNTRY_FACTS).where(F.col("enquiry_no").isin(5, 6))
+    assert counted(facts.select("enquiry_no", "booking_month")) == {(5, "2025-11"): 1}

@@ -105,3 +105,11 @@ def test_a_reload_shuffles_the_feeds_once_and_finds_moved_rows(spark, store, tmp
     assert counted(outcomes.select("outcome")) == {("A",): 6, ("skipped",): 1}
     facts = read_table(spark, store, COUNTRY_FACTS).where(F.col("enquiry_no").isin(5, 6))
     assert counted(facts.select("enquiry_no", "booking_month")) == {(5, "2025-11"): 1}
+
+
+def test_replacing_a_tenant_quarantines_old_versions_in_the_same_pass(spark, store, seven_bookings, checkpointed):
+    seven_bookings.save(7, "2026-03-01", "2026-01-15", "2026-04-23", {"IN": 150}, ["Riding", "Riding"])
+    outcomes = fact_load.replace_tenants(store, ["acme"], seven_bookings.frames(spark))
+    assert checkpointed == [["enquiry_no, tenant_id"], []]
+    assert counted(outcomes.select("outcome")) == {("A",): 7}
+    assert counted(read_table(spark, store, QUARANTINE).select("enquiry_no", "reason")) == {(7, "duplicate_tag"): 1}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forwardbook import schemas
 from forwardbook.functions import groups
 from forwardbook.functions.screens import bitmap_of, in_bitmap
+from forwardbook.operators.changes import amendment_fields, booking_history, classify_changes
 from forwardbook.operators.validation import find_rejects
 from forwardbook.plans import fact_load, scheduled
 from forwardbook.sources.store import COUNTRY_FACTS, FEED_JOURNAL, QUARANTINE, read_table
@@ -113,3 +114,11 @@ def test_replacing_a_tenant_quarantines_old_versions_in_the_same_pass(spark, sto
     assert checkpointed == [["enquiry_no, tenant_id"], []]
     assert counted(outcomes.select("outcome")) == {("A",): 7}
     assert counted(read_table(spark, store, QUARANTINE).select("enquiry_no", "reason")) == {(7, "duplicate_tag"): 1}
+
+
+@pytest.mark.parametrize("report", [amendment_fields, booking_history, classify_changes])
+def test_reports_on_changes_shuffle_the_feeds_once(spark, hostile_dir, monkeypatch, report):
+    rows = report(spark, hostile_dir)
+    assert [keys for keys in shuffles(rows) if "field_name" not in keys] == ["enquiry_no, tenant_id"]
+    monkeypatch.setattr(groups, "CROWD_ROWS", 15)
+    assert counted(report(spark, hostile_dir)) == counted(rows)

@@ -20,6 +20,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -40,6 +41,8 @@ from forwardbook.sources.store import BROADCAST_ROW_LIMIT, new_output_dir
 SLICE_BYTES = 1 << 21
 # The screen looks at this many times the share of shingles that a set may have to itself.
 SCREEN_MARGIN = 5 / 3
+# Shingles are shuffled in this many passes, so the disk holds only that fraction of them at a time.
+SHINGLE_PASSES = 4
 # The shingles in one block of a bucket.
 BLOCK_SHINGLES = 250_000
 # DivideSkip's coefficient, which weighs the cost of merging against that of probing.
@@ -88,6 +91,39 @@ def shingled(shingle_words: int, share: float = 1.0) -> Column:
     return as_set(F.make_valid_utf8("text"))
 
 
+def in_passes(sets: DataFrame, job: Callable[[DataFrame, str], DataFrame], folder: str) -> DataFrame:
+    """The stored results of a job for each part of the postings of some sets. A shingle's postings are all in one.
+
+    The job is also given a path of its own. Each pass frees its shuffle files before the next begins.
+    """
+    postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
+    results = []
+    for part in range(SHINGLE_PASSES):
+        own = postings.where(F.pmod("shingle", F.lit(SHINGLE_PASSES)) == part)
+        results.append(materialize(job(own, f"{folder}/work-{part}"), f"{folder}/part-{part}"))
+    return reduce(DataFrame.union, results)
+
+
+def count_unshared(postings: DataFrame) -> DataFrame:
+    """How many of its shingles each set has to itself."""
+    return (
+        postings.groupBy("shingle")
+        .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last_set"))
+        .where(F.col("set_id") == F.col("last_set"))
+        .groupBy("set_id")
+        .agg(F.count("*").alias("unshared"))
+    )
+
+
+def count_shared(postings: DataFrame, path: str) -> DataFrame:
+    """How many of each set's shingles are on shared lists, by their ``length`` and ``bucket``."""
+    # Lists that have the same least set are one bucket, so the copies of a passage meet once, not once per shingle.
+    lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("set_id").alias("bucket"))
+    # The lists grow with the corpus, and take many times their stored size in a broadcast.
+    lists = materialize(lists.where(F.col("length") > 1), path).hint("merge")
+    return postings.join(lists, "shingle").groupBy("set_id", "size", "length", "bucket").count()
+
+
 def merge_skip(lists: list[WeightedList], threshold: int, next_wanted: NextWanted) -> Iterator[tuple[int, int]]:
     """The wanted members whose lists weigh at least ``threshold``, ascending, each with that weight."""
     heap = [(members[0], number) for number, (members, _) in enumerate(lists)]
@@ -202,12 +238,9 @@ class ShingleIndex:
         documents = materialize(documents, f"{folder}/documents")
 
         unshared = (
-            documents.select("set_id", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last_set"))
-            .where(F.col("set_id") == F.col("last_set"))
+            in_passes(documents, lambda postings, _: count_unshared(postings), f"{folder}/unshared")
             .groupBy("set_id")
-            .agg(F.count("*").alias("unshared"))
+            .agg(F.sum("unshared").alias("unshared"))
         )
         hopeful = (
             documents.where(size > 0)
@@ -221,15 +254,9 @@ class ShingleIndex:
         chosen = texts.join(keys, "document_key", "left_semi").select(shingled(shingle_words).alias("set"))
         sets = materialize(chosen.select("set.*").dropDuplicates(["set_id"]), f"{folder}/sets")
 
-        # Lists that have the same least set are one bucket, so the copies of a passage meet once, not once per shingle.
-        postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-        lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("set_id").alias("bucket"))
-        lists = materialize(lists.where(F.col("length") > 1), f"{folder}/lists")
         longest_first = Window.partitionBy("set_id").orderBy(F.desc("length"), F.desc("bucket"))
         reached = (
-            postings.join(lists, "shingle")
-            .groupBy("set_id", "size", "length", "bucket")
-            .count()
+            in_passes(sets, count_shared, f"{folder}/shared")
             .withColumn("room", F.sum("count").over(longest_first))
             .where(100 * F.col("room") >= percent * size)
             .groupBy("set_id", "size", "bucket")

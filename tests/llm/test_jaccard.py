@@ -111,3 +111,16 @@ def test_the_report_equals_its_sql(spark, sample_texts, tmp_path):
     pq.write_table(docs, tmp_path / "documents.parquet")
     expected = duckdb.connect().register("documents", docs).sql(jaccard.SIMILAR_GROUPS_SQL).fetchall()
     assert sorted(jaccard.similarity_report(spark, str(tmp_path)).collect()) == sorted(expected)
+
+
+def test_each_pass_takes_a_fraction_of_the_shingles_with_all_their_postings(spark, tmp_path):
+    rows = [(1, 80, list(range(-40, 40))), (2, 60, list(range(60)))]
+    sets, taken = spark.createDataFrame(rows, "set_id long, size long, shingles array<long>"), []
+
+    def job(postings, _):
+        taken.append(postings.count())
+        return jaccard.count_unshared(postings)
+
+    unshared = jaccard.in_passes(sets, job, str(tmp_path)).groupBy("set_id").sum("unshared")
+    assert dict(unshared.collect()) == {1: 40, 2: 20}
+    assert taken == [35] * 4

@@ -13,7 +13,7 @@ from forwardbook.functions.screens import bitmap_of, in_bitmap
 from forwardbook.operators.changes import amendment_fields, booking_history, classify_changes
 from forwardbook.operators.validation import find_rejects
 from forwardbook.plans import fact_load, scheduled
-from forwardbook.sources.store import COUNTRY_FACTS, FEED_JOURNAL, QUARANTINE, read_table
+from forwardbook.sources.store import COUNTRY_FACTS, FEED_JOURNAL, QUARANTINE, ensure_checkpoint_dir, read_table
 from forwardbook.streaming import feeds as streams
 from tests.support import Feeds, hostile_feeds
 
@@ -122,3 +122,17 @@ def test_reports_on_changes_shuffle_the_feeds_once(spark, hostile_dir, monkeypat
     assert [keys for keys in shuffles(rows) if "field_name" not in keys] == ["enquiry_no, tenant_id"]
     monkeypatch.setattr(groups, "CROWD_ROWS", 15)
     assert counted(report(spark, hostile_dir)) == counted(rows)
+
+
+def test_the_ledger_sums_only_the_countries_of_current_versions(spark, store, monkeypatch):
+    feeds, summed, version_totals = Feeds(), [], streams.version_totals
+    for day in range(1, 10):
+        feeds.save(1, f"2026-04-0{day}", "2025-11-10", "2026-06-15", {"IN": day, "KE": 100})
+    feeds.save(2, "2026-04-01", "2025-11-10", "2026-06-15", {"IN": 50})
+    feeds.cancel(2, "2026-04-02", "2025-11-10")
+    headers, countries, _ = [rows.withColumn("feed", F.lit(f)) for f, rows in zip(schemas.FEEDS, feeds.frames(spark))]
+    monkeypatch.setattr(streams, "version_totals", lambda rows: summed.append(rows.count()) or version_totals(rows))
+    ensure_checkpoint_dir(spark)
+    entries = streams.post_to_ledger(headers.unionByName(countries, allowMissingColumns=True), None, store, 0)
+    assert counted(entries.select("enquiry_no", "added.booking_value")) == {(1, 109): 1, (2, None): 1}
+    assert summed == [2]

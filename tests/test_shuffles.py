@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forwardbook import schemas
-from forwardbook.functions import groups
+from forwardbook.functions import groups, screens
 from forwardbook.functions.screens import bitmap_of, in_bitmap
 from forwardbook.operators.changes import amendment_fields, booking_history, classify_changes
 from forwardbook.operators.validation import find_rejects
@@ -136,3 +136,19 @@ def test_the_ledger_sums_only_the_countries_of_current_versions(spark, store, mo
     entries = streams.post_to_ledger(headers.unionByName(countries, allowMissingColumns=True), None, store, 0)
     assert counted(entries.select("enquiry_no", "added.booking_value")) == {(1, 109): 1, (2, None): 1}
     assert summed == [2]
+
+
+@pytest.mark.parametrize("fullest_block", [screens.FULLEST_BLOCK, 0])
+def test_a_reconciliation_joins_no_children(spark, store, tmp_path, seven_bookings, monkeypatch, fullest_block):
+    seven_bookings.save(7, "2026-03-01", "2026-01-15", "2026-04-23", {"PE": 90}, ["Riding", "Riding"])
+    merged, merge_feeds = [], scheduled.merge_feeds
+    monkeypatch.setattr(screens, "FULLEST_BLOCK", fullest_block)
+    monkeypatch.setattr(scheduled, "merge_feeds", lambda *given: merged.extend(given[1:]) or merge_feeds(*given))
+    outcomes = scheduled.reconcile(spark, seven_bookings.write(tmp_path / "feeds"), store)
+    for feed in merged:
+        plan = feed._jdf.queryExecution().optimizedPlan().toString()
+        assert not re.search(r"Join LeftSemi, \(*tenant_id", plan)
+    assert counted(outcomes.select("outcome")) == {("A",): 7}
+    facts = read_table(spark, store, COUNTRY_FACTS).where(F.col("enquiry_no") == 7)
+    assert counted(facts.select("country_code")) == {("IN",): 1}
+    assert read_table(spark, store, QUARANTINE).isEmpty()

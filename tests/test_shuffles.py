@@ -1,6 +1,7 @@
 """Jobs move each feed row once, and give the same results by the way that crowded bookings take."""
 
 import re
+import uuid
 from collections import Counter
 from datetime import date
 
@@ -11,17 +12,44 @@ from forwardbook import schemas
 from forwardbook.functions import groups, screens
 from forwardbook.functions.screens import bitmap_of, in_bitmap
 from forwardbook.operators.changes import amendment_fields, booking_history, classify_changes
-from forwardbook.operators.validation import find_rejects
+from forwardbook.operators.validation import find_rejects, overruled_failures
 from forwardbook.plans import fact_load, scheduled
-from forwardbook.sources.store import COUNTRY_FACTS, FEED_JOURNAL, QUARANTINE, ensure_checkpoint_dir, read_table
+from forwardbook.sources.store import (
+    BOOKING_STATE,
+    COUNTRY_FACTS,
+    FEED_JOURNAL,
+    QUARANTINE,
+    ensure_checkpoint_dir,
+    read_table,
+    replace_partitions,
+)
 from forwardbook.streaming import feeds as streams
-from tests.support import Feeds, hostile_feeds
+from tests.support import Feeds, data_files, hostile_feeds
 
 
 def counted(rows) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
+def shuffled_rows(spark, job) -> int:
+    """How many rows a job writes to shuffles, by Spark's own count."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        jobs = [tracker.getJobInfo(number) for number in tracker.getJobIdsForGroup(group)]
+        stages = {stage for own in jobs for stage in own.stageIds}
+        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return so_far()
+
+
 def shuffles(rows) -> list[str]:
     """The keys of each shuffle in a plan."""
     plan = rows._jdf.queryExecution().executedPlan().toString()
@@ -152,3 +180,21 @@ def test_a_reconciliation_joins_no_children(spark, store, tmp_path, seven_bookin
     facts = read_table(spark, store, COUNTRY_FACTS).where(F.col("enquiry_no") == 7)
     assert counted(facts.select("country_code")) == {("IN",): 1}
     assert read_table(spark, store, QUARANTINE).isEmpty()
+
+
+def test_only_versions_with_a_failed_header_are_searched_for_a_later_row(spark):
+    feeds, found = Feeds(), Counter()
+    for number in range(1, 301):
+        feeds.save(number, "2026-04-01", "2025-11-10", None if number <= 2 else "2026-06-15")
+    feeds.save(1, "2026-04-01", "2025-11-10", "2026-06-15")
+    headers = feeds.frames(spark)[0]
+    assert shuffled_rows(spark, lambda: found.update(counted(overruled_failures(headers).select("enquiry_no")))) < 50
+    assert found == {(1,): 1}
+
+
+def test_a_stored_fingerprint_takes_less_room_than_its_text(spark, store):
+    bookings = spark.range(1, 5001).select(F.lit("acme").alias("tenant_id"), F.col("id").alias("enquiry_no"))
+    state = bookings.withColumn("data_hash", F.sha2(F.col("enquiry_no").cast("string"), 256)).to(BOOKING_STATE.schema)
+    replace_partitions(state, [], store, BOOKING_STATE)
+    assert sum(file.stat().st_size for file in data_files(store)) < 5000 * 45
+    assert counted(read_table(spark, store, BOOKING_STATE)) == counted(state)

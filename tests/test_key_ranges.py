@@ -151,3 +151,25 @@ def test_rows_outside_any_range_can_be_read_but_are_never_merged_into(spark, ran
     with pytest.raises(ValueError, match="BookingMonth=2025-03 lies in no key range"):
         fact_load.merge_feeds(ranged_store, *batch.frames(spark))
     assert data_files(ranged_store) == files
+
+
+def test_many_key_ranges_are_listed_by_few_tasks(spark, store):
+    context, setting = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    ranges, usual = 40 + 2 * context.defaultParallelism, spark.conf.get(setting)
+    for key_range in range(ranges):
+        folder = Path(store, BOOKING_STATE.name, "tenant_id=acme", f"KeyRange={key_range}")
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table({"enquiry_no": [key_range * BOOKINGS_PER_RANGE]}), folder / "data.parquet")
+    spark.conf.set(setting, 10_000)
+    context.setLocalProperty("spark.jobGroup.id", store)
+    try:
+        state = read_table(spark, store, BOOKING_STATE)
+        assert spark.conf.get(setting) == "10000"
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set(setting, usual)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(store) for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [2 * context.defaultParallelism]
+    assert state.count() == ranges

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from forwardbook import schemas
 from forwardbook.functions import groups, screens
 from forwardbook.functions.screens import bitmap_of, in_bitmap
+from forwardbook.operators.bookings import build_facts
 from forwardbook.operators.changes import amendment_fields, booking_history, classify_changes
 from forwardbook.operators.validation import find_rejects, overruled_failures
-from forwardbook.plans import fact_load, scheduled
+from forwardbook.plans import fact_load, scheduled, snapshots
 from forwardbook.sources.store import (
     BOOKING_STATE,
     COUNTRY_FACTS,
+    COUNTRY_SNAPSHOT,
     FEED_JOURNAL,
     QUARANTINE,
     ensure_checkpoint_dir,
@@ -198,3 +200,17 @@ def test_a_stored_fingerprint_takes_less_room_than_its_text(spark, store):
     replace_partitions(state, [], store, BOOKING_STATE)
     assert sum(file.stat().st_size for file in data_files(store)) < 5000 * 45
     assert counted(read_table(spark, store, BOOKING_STATE)) == counted(state)
+
+
+@pytest.mark.parametrize("task_rows", [2_000_000, 500])
+def test_a_backfill_shuffles_spans_and_not_the_rows_of_each_day(spark, store, monkeypatch, task_rows):
+    monkeypatch.setattr(snapshots, "TASK_ROWS", task_rows, raising=False)
+    feeds, days = Feeds(), [date(2026, 1, day) for day in range(1, 25)]
+    feeds.save(1, "2026-04-01", "2025-11-10", "2026-06-15", {f"C{number}": number for number in range(200)})
+    feeds.save(2, "2026-04-01", "2026-01-04", "2026-01-19", {"C1": 5})
+    facts = build_facts(*feeds.frames(spark)[:2], schemas.COUNTRY_COLUMNS)
+    replace_partitions(facts, [], store, COUNTRY_FACTS)
+    moved = shuffled_rows(spark, lambda: snapshots.backfill(spark, store, ["acme"], days[0], days[-1], enabled=True))
+    expected = snapshots.build_snapshot(facts, days).select(*COUNTRY_SNAPSHOT.columns)
+    assert counted(read_table(spark, store, COUNTRY_SNAPSHOT)) == counted(expected)
+    assert moved < 200 * len(days) / 2

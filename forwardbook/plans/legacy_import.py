@@ -25,9 +25,11 @@ from forwardbook.sources.store import (
     TAG_SNAPSHOT,
     Table,
     ensure_checkpoint_dir,
+    few_listing_tasks,
     finish_interrupted_writes,
     glob,
     replace_partitions,
+    side_by_side,
 )
 
 # The old columns whose names differ from ours in more than their spelling.
@@ -66,11 +68,16 @@ def read_legacy_table(spark: SparkSession, old_store: str, table: Table) -> Data
     """
     period_folder, period_pattern = PERIOD_FOLDERS[table.period]
     pattern = f"{old_store}/tenant_id=*/{table.name}/{period_folder}={period_pattern}/[^_.]*.parquet"
-    path = F.col("_metadata.file_path")
-    tenant = unescaped(unescaped(F.regexp_extract(path, r"/tenant_id=([^/]*)/[^/]+/[^/]+/[^/]+\z", 1)))
+
+    def folder_value(depth: int) -> Column:
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth), "/", 1)
+        return F.substr(folder, F.instr(folder, "=") + 1)
+
+    # This runs for every row, so only names that hold an escape are decoded.
+    tenant = F.when(folder_value(4).contains("%"), unescaped(unescaped(folder_value(4)))).otherwise(folder_value(4))
     in_folders = {
         "tenant_id": F.when(tenant == EMPTY_FOLDER_VALUE, "").otherwise(tenant),
-        table.period: F.regexp_extract(path, r"=([^/=]+)/[^/]+\z", 1).try_cast(table.schema[table.period].dataType),
+        table.period: F.substring_index(folder_value(2), "=", -1).try_cast(table.schema[table.period].dataType),
     }
 
     def conformed(rows: DataFrame) -> DataFrame:
@@ -79,11 +86,16 @@ def read_legacy_table(spark: SparkSession, old_store: str, table: Table) -> Data
             RENAMED.get(name, name).replace("_", "").lower(): utc_day(rows[name]) if kind == "timestamp" else rows[name]
             for name, kind in rows.dtypes
         }
-        columns = {name: found.get(name.replace("_", ""), F.lit(None)).cast("string") for name in table.columns}
+        columns = {name: found.get(name.replace("_", ""), F.lit(None)) for name in table.columns}
+        for own, field in zip(rows.select(*columns.values()).schema, table.schema):
+            if own.dataType != field.dataType:
+                columns[field.name] = columns[field.name].cast("string")
         columns |= in_folders
         return rows.select(*[columns[field.name].cast(field.dataType).alias(field.name) for field in table.schema])
 
-    scans = [conformed(spark.read.parquet(*paths)) for paths in files_by_schema(spark, pattern)]
+    groups = files_by_schema(spark, pattern)
+    with few_listing_tasks(spark):
+        scans = [conformed(spark.read.parquet(*paths)) for paths in groups]
     rows = reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], table.schema)
     return rows.where(F.col(table.period).isNotNull())
 
@@ -97,14 +109,16 @@ def import_store(spark: SparkSession, old_store: str, store: str) -> None:
     """
     ensure_checkpoint_dir(spark)
     finish_interrupted_writes(spark, store)
-    imported = {}
-    for table in (COUNTRY_FACTS, TAG_FACTS, COUNTRY_SNAPSHOT, TAG_SNAPSHOT):
-        imported[table] = read_legacy_table(spark, old_store, table).checkpoint()
-        replace_partitions(imported[table], [], store, table)
 
+    def copy(table: Table) -> DataFrame:
+        # The old files do not change, so each pass reads just its own columns from them and no copy is kept.
+        rows = read_legacy_table(spark, old_store, table)
+        replace_partitions(rows, [], store, table)
+        return rows
+
+    countries, tags, *_ = side_by_side(spark, copy, (COUNTRY_FACTS, TAG_FACTS, COUNTRY_SNAPSHOT, TAG_SNAPSHOT))
     state = (
-        imported[COUNTRY_FACTS]
-        .unionByName(imported[TAG_FACTS], allowMissingColumns=True)
+        countries.unionByName(tags, allowMissingColumns=True)
         .groupBy(*BOOKING)
         .agg(F.max("booking_month").alias("booking_month"), F.lit(FIRST_MARK).alias("version_at"))
         .to(BOOKING_STATE.schema)

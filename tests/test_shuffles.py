@@ -5,6 +5,8 @@ import uuid
 from collections import Counter
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from forwardbook.functions.screens import bitmap_of, in_bitmap
 from forwardbook.operators.bookings import build_facts
 from forwardbook.operators.changes import amendment_fields, booking_history, classify_changes
 from forwardbook.operators.validation import find_rejects, overruled_failures
-from forwardbook.plans import fact_load, scheduled, snapshots
+from forwardbook.plans import fact_load, legacy_import, scheduled, snapshots
 from forwardbook.sources.store import (
     BOOKING_STATE,
     COUNTRY_FACTS,
@@ -214,3 +216,15 @@ def test_a_backfill_shuffles_spans_and_not_the_rows_of_each_day(spark, store, mo
     expected = snapshots.build_snapshot(facts, days).select(*COUNTRY_SNAPSHOT.columns)
     assert counted(read_table(spark, store, COUNTRY_SNAPSHOT)) == counted(expected)
     assert moved < 200 * len(days) / 2
+
+
+def test_an_import_keeps_no_copy_of_the_old_tables(spark, store, tmp_path, checkpointed):
+    for tenant in ("0042", "a%3Db c+d"):
+        folder = tmp_path / "old" / f"tenant_id={tenant}" / COUNTRY_FACTS.name / "BookingMonth=2025-03"
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table({"EnquiryNo": [7], "BookingValue": [2.5], "CountryCode": ["IN"]}), folder / "a.parquet")
+    legacy_import.import_store(spark, str(tmp_path / "old"), store)
+    assert checkpointed == [["enquiry_no, tenant_id"]]
+    facts = read_table(spark, store, COUNTRY_FACTS)
+    found = counted(facts.select("tenant_id", "booking_month", "country_code", "booking_value"))
+    assert found == {(tenant, "2025-03", "IN", 2.5): 1 for tenant in ("0042", "a=b c+d")}

@@ -2,8 +2,10 @@
 
 import pytest
 
+from forwardbook.functions import groups
 from forwardbook.operators.bookings import assemble_versions
-from tests.support import Feeds, physical_plan
+from forwardbook.plans import fact_load
+from tests.support import Feeds, physical_plan, rows_of
 
 TRIP = ("2025-11-10", "2026-06-15")
 
@@ -28,3 +30,13 @@ def test_the_last_header_and_the_first_of_each_child_count(spark, crowded):
     )
     assert [tag.tag_name for tag in version.tags] == [None, "NULL"]
     assert crowded or [repeat.feed for repeat in version.repeats] == ["country", "country", "tag", "tag"]
+
+
+def test_the_tasks_that_plan_a_merge_grow_with_its_feeds(spark, store, monkeypatch):
+    monkeypatch.setattr(groups, "SORT_ROWS", 10, raising=False)
+    feeds = Feeds()
+    for number in range(1, 61):
+        feeds.save(number, "2026-04-01", *TRIP, {"IN": number})
+    outcomes, _ = fact_load.plan_merge(store, *feeds.frames(spark))
+    assert outcomes.rdd.getNumPartitions() == 12
+    assert rows_of(outcomes, "enquiry_no", "outcome") == [(number, "A") for number in range(1, 61)]

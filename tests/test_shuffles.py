@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forwardbook import schemas
 from forwardbook.functions import groups, screens
 from forwardbook.functions.screens import bitmap_of, in_bitmap
-from forwardbook.operators.bookings import build_facts
+from forwardbook.operators.bookings import CurrentVersions, booking_sizes, build_facts
 from forwardbook.operators.changes import amendment_fields, booking_history, classify_changes
 from forwardbook.operators.validation import find_rejects, overruled_failures
 from forwardbook.plans import fact_load, legacy_import, scheduled, snapshots
@@ -228,3 +228,13 @@ def test_an_import_keeps_no_copy_of_the_old_tables(spark, store, tmp_path, check
     facts = read_table(spark, store, COUNTRY_FACTS)
     found = counted(facts.select("tenant_id", "booking_month", "country_code", "booking_value"))
     assert found == {(tenant, "2025-03", "IN", 2.5): 1 for tenant in ("0042", "a=b c+d")}
+
+
+@pytest.mark.parametrize(("crowd_rows", "per_feed"), [(groups.CROWD_ROWS, 1), (1, 2)])
+def test_facts_take_one_shuffle_per_feed_unless_crowded(spark, monkeypatch, checkpointed, crowd_rows, per_feed):
+    monkeypatch.setattr(groups, "CROWD_ROWS", crowd_rows)
+    headers, countries, _ = feeds = hostile_feeds(seed=3, bookings=12).frames(spark)
+    facts = CurrentVersions.of(headers, sizes=booking_sizes(feeds)).facts(countries, schemas.COUNTRY_COLUMNS)
+    assert [len(plan) for plan in checkpointed] == [per_feed]
+    assert sum("country_code" in keys for keys in shuffles(facts)) == per_feed - 1
+    assert counted(facts) == counted(build_facts(headers, countries, schemas.COUNTRY_COLUMNS))

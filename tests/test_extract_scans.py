@@ -1,8 +1,10 @@
 """An incremental load searches the history of its feeds only once."""
 
+from datetime import date
+
 import pytest
 
-from forwardbook.plans import fact_load
+from forwardbook.plans import fact_load, scheduled
 from forwardbook.sources.extracts import record_run
 from forwardbook.sources.store import COUNTRY_FACTS, read_table
 from tests.support import moment, rows_of
@@ -33,3 +35,9 @@ def test_a_load_keeps_its_extract_until_it_is_merged(spark, store, data_dir, pla
     fact_load.load_pending(spark, data_dir, store)
     assert [(was_kept, feed.storageLevel.useDisk) for feed, was_kept in planned] == [(True, False)] * 3
     assert rows_of(read_table(spark, store, COUNTRY_FACTS), "enquiry_no") == [(8,)]
+
+
+def test_a_daily_run_keeps_its_extract_until_it_is_planned(spark, store, data_dir, planned):
+    scheduled.run_daily(spark, data_dir, store, date(2026, 4, 24), prior_years=0, tenant_id="acme")
+    assert [(was_kept, feed.storageLevel.useDisk) for feed, was_kept in planned] == [(True, False)] * 3
+    assert rows_of(read_table(spark, store, COUNTRY_FACTS), "enquiry_no") == [(8,)]
